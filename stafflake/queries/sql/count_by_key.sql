@@ -1,0 +1,3 @@
+-- The number of events of each id.
+-- uses: events
+SELECT id, count(*) AS row_count FROM events GROUP BY id

@@ -1,0 +1,3 @@
+-- Each employee's movement count beside the joined count.
+-- uses: profiles
+SELECT id, event_count, total_movimentacoes FROM profiles

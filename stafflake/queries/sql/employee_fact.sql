@@ -1,0 +1,3 @@
+-- The fact of the snapshot day.
+-- uses: fact
+SELECT * FROM fact

@@ -1,0 +1,3 @@
+-- The employees with a high attrition risk.
+-- uses: fact
+SELECT * FROM fact WHERE risco_saida = 'Alto'

@@ -1,0 +1,3 @@
+-- Each employee's status beside their termination flag.
+-- uses: profiles
+SELECT id, terminated, status_colaborador FROM profiles

@@ -1,0 +1,3 @@
+-- The cleaned events that are terminations.
+-- uses: events
+SELECT * FROM events WHERE tipo_movimentacao = 'Desligamento'

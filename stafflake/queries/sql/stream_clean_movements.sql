@@ -1,0 +1,3 @@
+-- Silver events after all days have streamed in.
+-- uses: all_events
+SELECT * FROM all_events

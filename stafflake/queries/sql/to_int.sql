@@ -1,0 +1,3 @@
+-- Each raw age beside its number.
+-- uses: parsed_employees
+SELECT dt_ingestao, id, idade, age FROM parsed_employees
