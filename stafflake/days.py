@@ -1,6 +1,7 @@
 """Run dates and reporting dates, as callers pass them in."""
 
-from datetime import date, datetime
+from calendar import monthrange
+from datetime import date, datetime, timedelta
 
 Day = date | str
 
@@ -22,3 +23,16 @@ def as_date(day: Day | None = None) -> date:
 def as_text(day: Day | None = None) -> str:
     """Validate a date and write it as ``YYYY-MM-DD``, the form that ingestion days are kept in."""
     return as_date(day).isoformat()
+
+
+def years_before(day: Day, years: int) -> date:
+    """Go back whole calendar years; 29 February becomes the 28th where it has to."""
+    day = as_date(day)
+    year = day.year - years
+    return day.replace(year=year, day=min(day.day, monthrange(year, day.month)[1]))
+
+
+def last_quarter_end(day: Day) -> date:
+    """Return the latest last day of a calendar quarter that is not after the given day."""
+    tomorrow = as_date(day) + timedelta(days=1)
+    return date(tomorrow.year, (tomorrow.month - 1) // 3 * 3 + 1, 1) - timedelta(days=1)

@@ -113,7 +113,7 @@ def merge_fact_changes(lake: Lake, day: Day) -> DataFrame:
 
 
 def backfill_fact(lake: Lake, days: Collection[Day]) -> None:
-    """Rebuild the given days of the fact's history in one pass. Silver and gold stay as they are."""
+    """Rebuild the given days of the fact's history in one pass, leaving silver and gold alone."""
     employees = silver.clean_employees_by_day(lake.raw_employees_on(days))
     movements = silver.clean_movements_by_day(lake.raw_movements_on(days))
     replace_days(fact_by_day(employees, movements), lake.path(*_HISTORY), INGESTION_DAY, days)

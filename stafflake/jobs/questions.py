@@ -80,7 +80,7 @@ class QueryDesk:
             state.functionRegistry().dropFunction(self._parser.parseFunctionIdentifier(name))
 
     def query(self, sql: str, parameters: Parameters | None = None) -> DataFrame:
-        """Plan a query, binding ``:name`` or ``?`` parameters; raise ``RefusedQueryError`` if not."""
+        """Plan a query with ``:name`` or ``?`` parameters bound, or raise ``RefusedQueryError``."""
         try:
             answer = self._session.sql(self._single_query(sql), parameters)
         except PySparkException as error:
@@ -142,10 +142,13 @@ def answer_requests(
     spark = requests.sparkSession
     desk = QueryDesk(spark)
 
+    def folder(request_id: int) -> str:
+        return f"{path}/request_id={request_id}"
+
     @inheritable_thread_target(spark)
     def refusal(request: Row) -> tuple[int, str | None]:
         try:
-            desk.answer(request.sql_text or "", f"{path}/request_id={request.request_id}", parameters)
+            desk.answer(request.sql_text or "", folder(request.request_id), parameters)
         except RefusedQueryError as error:
             return request.request_id, str(error)
         return request.request_id, None
@@ -154,7 +157,7 @@ def answer_requests(
         texts = requests.select("request_id", "sql_text").toLocalIterator()
         refusals = list(pool.map(refusal, texts))
 
-    folders = [f"{path}/request_id={number}" for number, message in refusals if message is None]
+    folders = [folder(request_id) for request_id, message in refusals if message is None]
     reader = spark.read.schema(_ANSWER_LINES).option("basePath", path)
     lines = reader.text(folders) if folders else empty_frame(spark, _ANSWER_LINES)
     outcomes = small_frame(spark, refusals, _REFUSALS)

@@ -112,6 +112,6 @@ def odds_ratios(at_cutoffs: DataFrame) -> DataFrame:
     if observations and 0 < mean_label < 1:
         fitted = _fit(cases, usual_age=0.0, penalty=0.0).stages[-1]
         coefficients = [fitted.intercept, *map(float, fitted.coefficients)]
-    rows = [(name, value, observations or 0) for name, value in zip(names, coefficients, strict=True)]
+    rows = [(*term, observations or 0) for term in zip(names, coefficients, strict=True)]
     logarithms = small_frame(at_cutoffs.sparkSession, rows, ODDS_RATIOS)
     return logarithms.withColumn("odds_ratio", F.exp("odds_ratio"))

@@ -63,6 +63,6 @@ def segment_workforce(
     profiles = assigned.groupBy("segment").agg(
         F.count("*").alias("employees"), *(F.avg(name).alias(name) for name in FEATURES)
     )
-    overwrite_table(small_frame(fact.sparkSession, scaling, SCALING).coalesce(1), f"{folder}/scaling")
+    overwrite_table(small_frame(fact.sparkSession, scaling, SCALING), f"{folder}/scaling")
     overwrite_table(profiles, f"{folder}/centres")
     return assigned.select("id", "segment")

@@ -1,9 +1,10 @@
 """Weighted k-means from a start that the data decides, so that every run finds the same clusters.
 
-Points are rows with an array ``point`` and a ``weight``. Each step is one aggregation over them, and
-only the centres are fetched.
+Points are rows with an array ``point`` and a ``weight``. Each step is one aggregation over them,
+and only the centres are fetched.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def _best_even_split(points: DataFrame, dimensions: int, clusters: int) -> Centr
     for place, _, mean in sorted(slices.agg(_weighted_mean(dimensions)).collect()):
         slicings.setdefault(place, []).append(mean)
     # With slices of equal weight, the farther their means lie apart, the tighter the slices are.
-    return max(slicings.values(), key=lambda means: sum(x * x for m in means for x in m), default=[])
+    return max(slicings.values(), key=lambda means: np.var(means, axis=0).sum(), default=[])
 
 
 def _farthest_point(points: DataFrame, centres: Centres) -> Centres:

@@ -61,7 +61,9 @@ def _hook_lesser_neighbours(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Tell whether every node with a parent has only that one link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "member"))
-    degrees = ends.groupBy("member").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
+    degrees = ends.groupBy("member").agg(
+        F.max("is_child").alias("is_child"), F.count("*").alias("links")
+    )
     return degrees.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
 
 

@@ -55,8 +55,8 @@ def weekly_department_activity(employees: DataFrame, movements: DataFrame) -> Da
 def mover_sketches(bronze_movements: DataFrame) -> DataFrame:
     """Summarise the ids with a dated event in one HyperLogLog ``sketch`` per day, year and kind."""
     dated = typed_movements(bronze_movements, INGESTION_DAY).where(F.isnotnull(EVENT_DATE))
-    kind = F.when(has_known_type(), F.col(EVENT_TYPE)).otherwise(OTHER_KIND)
-    groups = dated.groupBy(F.year(EVENT_DATE).alias("event_year"), kind.alias("kind"), INGESTION_DAY)
+    kind = F.when(has_known_type(), F.col(EVENT_TYPE)).otherwise(OTHER_KIND).alias("kind")
+    groups = dated.groupBy(F.year(EVENT_DATE).alias("event_year"), kind, INGESTION_DAY)
     return groups.agg(F.hll_sketch_agg("id", _SKETCH_BITS).alias("sketch"))
 
 

@@ -108,7 +108,7 @@ def position_history(movements: DataFrame, as_of: Day | None = None) -> DataFram
 
 
 def standing_from_events(movements: DataFrame, as_of: Day | None = None) -> DataFrame:
-    """Give each id the struct ``events``: its first hire date, latest role and latest department."""
+    """Give each id the struct ``events``: first hire date, latest role and latest department."""
     standing = F.struct(
         F.min("last_hire").alias(HIRE_DATE),
         F.max_by("cargo", "day").alias("cargo"),
@@ -171,13 +171,12 @@ def movement_sequence_faults(movements: DataFrame) -> DataFrame:
         .when(~employed, "after_termination")
     )
     steps = _career_steps(movements).withColumn("state", F.last(turn, True).over(earlier))
-    return steps.where(fault.isNotNull()).select(
-        "id", EVENT_DATE, EVENT_TYPE, fault.alias("fault"), F.col("state.since").alias("state_since")
-    )
+    described = steps.withColumns({"fault": fault, "state_since": F.col("state.since")})
+    return described.where(F.isnotnull("fault")).drop("state")
 
 
 def career_patterns(movements: DataFrame, as_of: Day | None = None) -> DataFrame:
-    """Count each sequence of three consecutive event types, with its ids and mean length in days."""
+    """Count each sequence of three consecutive event types, with its ids and mean duration."""
     steps = _career_steps(movements.where(F.col(EVENT_DATE) <= date_of(as_of)))
     order = _step_by_step()
     triples = steps.select(

@@ -16,6 +16,7 @@ from stafflake.operators.rows import filter_event_type, one_row_each, require_no
 from stafflake.operators.similarity import one_edit_links
 from stafflake.plans.careers import standing_from_events
 from stafflake.plans.fact import event_measures
+from stafflake.plans.silver import typed_id
 from stafflake.schemas import EVENT_DATE, HIRE_DATE, INGESTION_DAY
 
 # The fields that both sources know, and the flag that says that events filled each.
@@ -32,7 +33,7 @@ def orphan_movements(
     """Summarise the events of ids that are no employee, with the last export that listed each."""
     summary = movements.groupBy("id").agg(F.min(EVENT_DATE).alias("first_date"), *event_measures())
     last_listed = F.max(date_of(F.col(INGESTION_DAY))).cast("string").alias("last_listed")
-    listings = bronze_employees.groupBy("id").agg(last_listed)
+    listings = bronze_employees.groupBy(typed_id(bronze_employees).alias("id")).agg(last_listed)
     # An anti join would be pushed below the aggregation, where a shared id still has all its rows.
     known = employees.select("id", F.lit(True).alias("is_employee"))
     orphans = summary.join(known, "id", "left").where(F.isnull("is_employee"))

@@ -58,7 +58,9 @@ def employee_profiles(
     return with_metrics(employees.join(summary, "id", "left"), as_of)
 
 
-def employee_fact(employees: DataFrame, movements: DataFrame, as_of: Day | None = None) -> DataFrame:
+def employee_fact(
+    employees: DataFrame, movements: DataFrame, as_of: Day | None = None
+) -> DataFrame:
     """Build the fact from silver. Every row of ``movements`` counts as an event.
 
     ``as_of``, today by default, is the date up to which time in role is measured. It filters
@@ -75,8 +77,10 @@ def fact_by_day(employees_by_day: DataFrame, movements_by_day: DataFrame) -> Dat
     return profiles.select(INGESTION_DAY, *FACT.names)
 
 
-def effect_of_copies(employees: DataFrame, stored: DataFrame, as_of: Day | None = None) -> DataFrame:
-    """Give each employee's count and risk with every stored row counting, and without the copies."""
+def effect_of_copies(
+    employees: DataFrame, stored: DataFrame, as_of: Day | None = None
+) -> DataFrame:
+    """Give each employee's count and risk with every stored row counting, and without copies."""
     events = stored.groupBy(*stored.columns).agg(F.count("*").alias("copies"))
     profiles = employee_profiles(employees, events, as_of, F.sum("copies").alias("stored_rows"))
     inflated = count_or_zero("stored_rows")

@@ -83,7 +83,7 @@ def advance_versions(versions: DataFrame, employees: DataFrame, day: Day) -> Dat
 
 
 def newer_employees(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Pick per id the arriving row that beats the stored one: by day, then by the usual tie rule."""
+    """Pick per id the arriving row that beats the stored one: by day, then by the tie rule."""
     columns = SILVER_EMPLOYEES.names
     candidates = stored.select(*columns, F.lit(False).alias("arrived")).unionByName(
         arrivals.select(*columns, F.lit(True).alias("arrived"))

@@ -1,4 +1,4 @@
-"""How people move inside the company: promotions between roles and transfers between departments."""
+"""Moves inside the company: promotions between roles and transfers between departments."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -39,19 +39,24 @@ def _with_faults(rows: DataFrame, faults: dict[str, Column], required: Sequence[
 
 
 def faulty_employees(bronze: DataFrame) -> DataFrame:
-    """Keep the raw rows that cleaning drops, blanks or chooses between, and name their faults."""
-    keys = [INGESTION_DAY, "id"]
-    copies = bronze.where(F.isnotnull("id")).groupBy(*keys).agg(F.count("*").alias("copies"))
+    """Keep the raw rows that cleaning drops, blanks or chooses between, and name their faults.
+
+    Ids that were landed as text are read as cleaning reads them, so only they can be a ``bad_id``.
+    """
+    keys = [INGESTION_DAY, "_id"]
+    numbered = bronze.withColumn("_id", silver.typed_id(bronze))
+    copies = numbered.where(F.isnotnull("_id")).groupBy(*keys).agg(F.count("*").alias("_copies"))
     faults = {
         "missing_id": F.isnull("id"),
+        "bad_id": F.isnotnull("id") & F.isnull("_id"),
         "missing_name": F.isnull("nome"),
         "blank_name": is_blank(F.col("nome")),
         "bad_age": F.isnotnull("idade") & to_int(F.col("idade")).isNull(),
         "bad_hire_date": F.isnotnull(HIRE_DATE) & parse_date(F.col(HIRE_DATE)).isNull(),
-        "repeated_id": F.isnotnull("copies"),
+        "repeated_id": F.isnotnull("_copies"),
     }
-    counted = attach(bronze, copies.where(F.col("copies") > 1), keys)
-    return _with_faults(counted, faults, silver.REQUIRED_OF_EMPLOYEES).drop("copies")
+    counted = attach(numbered, copies.where(F.col("_copies") > 1), keys)
+    return _with_faults(counted, faults, silver.REQUIRED_OF_EMPLOYEES).drop("_id", "_copies")
 
 
 def faulty_movements(bronze: DataFrame) -> DataFrame:

@@ -181,7 +181,7 @@ def fact_at_cutoffs(
 
 
 def risk_rule_backtest(at_cutoffs: DataFrame) -> DataFrame:
-    """Measure per cutoff of ``fact_at_cutoffs`` how often each risk level was followed by an exit."""
+    """Measure per cutoff of ``fact_at_cutoffs`` how often an exit followed each risk level."""
     levels = at_cutoffs.groupBy("cutoff", RISK).agg(
         F.count("*").alias("employees"), F.count_if("left_within_year").alias("leavers")
     )

@@ -32,7 +32,8 @@ MOVEMENT_COLUMNS = {
 }
 
 
-def _typed_id(rows: DataFrame) -> Column:
+def typed_id(rows: DataFrame) -> Column:
+    """Read the column ``id`` as a 64-bit number, whether it was landed as one or as text."""
     if isinstance(rows.schema["id"].dataType, IntegralType):
         return F.col("id").cast("bigint")
     return to_long(F.col("id"))
@@ -46,7 +47,7 @@ def typed_employees(bronze: DataFrame) -> DataFrame:
         .transform(trim_text, TRIMMED_COLUMNS)
         .withColumns(
             {
-                "id": _typed_id(bronze),
+                "id": typed_id(bronze),
                 "idade": to_int(F.col("idade")),
                 HIRE_DATE: parse_date(F.col(HIRE_DATE)),
             }
@@ -82,7 +83,7 @@ def typed_movements(bronze: DataFrame, *keep: str) -> DataFrame:
     """Clean each feed row on its own, leaving repeats in and adding the columns in ``keep``."""
     complete = require_not_null(bronze, REQUIRED_OF_MOVEMENTS)
     events = project_rename(complete, MOVEMENT_COLUMNS | {name: name for name in keep})
-    return events.withColumns({"id": _typed_id(events), EVENT_DATE: parse_date(F.col(EVENT_DATE))})
+    return events.withColumns({"id": typed_id(events), EVENT_DATE: parse_date(F.col(EVENT_DATE))})
 
 
 def clean_movements(bronze: DataFrame) -> DataFrame:

@@ -6,108 +6,108 @@ from stafflake.jobs import gold, monitoring
 from stafflake.operators.rows import flatten_details
 from stafflake.plans import careers, consistency, history, quality, source_audits
 from stafflake.plans.silver import clean_employees_by_day
-from stafflake.queries.dataset import RUN_DAY, Dataset
+from stafflake.queries.dataset import DataDir, dataset
 
 
-def employee_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_file_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check each CSV file's header, and count the records that ingestion would pad or cut."""
-    return source_audits.employee_file_audit(Dataset(spark, data_dir).employee_files())
+    return source_audits.employee_file_audit(dataset(spark, data_dir).employee_files())
 
 
-def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_schema_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the keys and JSON types that the feed sends, and say which keys are declared."""
-    return source_audits.feed_schema_drift(Dataset(spark, data_dir).responses())
+    return source_audits.feed_schema_drift(dataset(spark, data_dir).responses())
 
 
-def quarantine_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_employees(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Store and return the faulty raw employee rows of every day, with their faults."""
-    lake = Dataset(spark, data_dir).bronze_lake()
+    lake = dataset(spark, data_dir).bronze_lake()
     return monitoring.quarantine_employees(lake, lake.employee_days())
 
 
-def quarantine_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Store and return the faulty raw events of every day, with their faults."""
-    lake = Dataset(spark, data_dir).bronze_lake()
+    lake = dataset(spark, data_dir).bronze_lake()
     return flatten_details(monitoring.quarantine_movements(lake, lake.movement_days()))
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Account for every bronze row as incomplete, duplicate or kept in silver."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return quality.layer_reconciliation(data.bronze_employees(), data.bronze_movements())
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Profile every bronze column per day, to notice when a source changes."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return quality.bronze_column_profile(data.bronze_employees(), data.bronze_movements())
 
 
-def movement_details_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_details_conformance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check that each type of event fills the detail fields it should, and no others."""
-    return quality.movement_details_conformance(Dataset(spark, data_dir).movements())
+    return quality.movement_details_conformance(dataset(spark, data_dir).movements())
 
 
-def late_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure how late or early new events reach the feed."""
-    return quality.late_movements(Dataset(spark, data_dir).bronze_movements())
+    return quality.late_movements(dataset(spark, data_dir).bronze_movements())
 
 
-def frequent_movement_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_movement_ids(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the shared or placeholder ids that hold an outsized part of a day's feed."""
-    return quality.frequent_movement_ids(Dataset(spark, data_dir).bronze_movements())
+    return quality.frequent_movement_ids(dataset(spark, data_dir).bronze_movements())
 
 
-def gold_quality_gate(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:
+def gold_quality_gate(spark: SparkSession, data_dir: DataDir, tolerance: float = 0.02) -> DataFrame:
     """Check the fact, publish it only if every check passes, and return the stored report."""
-    data = Dataset(spark, data_dir)
-    return gold.publish_if_sound(data.empty_lake(), data.fact(), RUN_DAY, tolerance)
+    data = dataset(spark, data_dir)
+    return gold.publish_if_sound(data.empty_lake(), data.fact(), data.run_day, tolerance)
 
 
-def snapshot_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_field_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List what changed in the employee export from each day to the next, field by field."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     exports = clean_employees_by_day(data.bronze_employees())
     return history.snapshot_field_changes(exports, data.employee_days())
 
 
-def orphan_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Summarise the events that gold ignores because their id is no employee."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return consistency.orphan_movements(data.employees(), data.movements(), data.bronze_employees())
 
 
-def terminated_but_working(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminated_but_working(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the employees marked as terminated who were rehired or are serving notice."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     events = data.movements_with_repeats()
-    return consistency.terminated_but_working(data.employees(), events, RUN_DAY)
+    return consistency.terminated_but_working(data.employees(), events, data.run_day)
 
 
-def fill_gaps_from_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_gaps_from_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fill employees' missing hire dates, roles and departments from their events."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     events = data.movements_with_repeats()
-    return consistency.fill_gaps_from_movements(data.employees(), events, RUN_DAY)
+    return consistency.fill_gaps_from_movements(data.employees(), events, data.run_day)
 
 
-def snapshot_event_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_event_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the hire dates, roles and departments on which export and events disagree."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     events = data.movements_with_repeats()
-    return consistency.snapshot_event_conflicts(data.employees(), events, RUN_DAY)
+    return consistency.snapshot_event_conflicts(data.employees(), events, data.run_day)
 
 
-def movement_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_sequence_faults(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the events that cannot follow what came before, such as a second hire."""
-    return careers.movement_sequence_faults(Dataset(spark, data_dir).movements_with_repeats())
+    return careers.movement_sequence_faults(dataset(spark, data_dir).movements_with_repeats())
 
 
-def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_variants(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Map the spelling variants of roles and departments to their commonest spelling."""
-    return consistency.label_variants(Dataset(spark, data_dir).employees())
+    return consistency.label_variants(dataset(spark, data_dir).employees())
 
 
-def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_person_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the people who are registered under several ids."""
-    return consistency.duplicate_person_clusters(Dataset(spark, data_dir).employees())
+    return consistency.duplicate_person_clusters(dataset(spark, data_dir).employees())

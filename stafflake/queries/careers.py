@@ -2,127 +2,136 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stafflake.days import Day, last_quarter_end
 from stafflake.jobs.monitoring import sketch_movers
 from stafflake.plans import activity, careers, exits, mobility, retention
-from stafflake.queries.dataset import RUN_DAY, YEAR_AGO, Dataset
+from stafflake.queries.dataset import DataDir, Dataset, dataset
 
-FIRST_REPORTED_DAY = "2017-01-01"
+# The day on which the monthly and quarterly series begin unless a caller says otherwise.
+FIRST_DAY = "2017-01-01"
 
 
 def _department_stays(data: Dataset) -> DataFrame:
-    return careers.department_stays(data.employees(), data.movements_with_repeats(), RUN_DAY)
+    return careers.department_stays(data.employees(), data.movements_with_repeats(), data.run_day)
 
 
-def latest_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_movement(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the newest career event of each id."""
-    return activity.latest_movement(Dataset(spark, data_dir).movements())
+    return activity.latest_movement(dataset(spark, data_dir).movements())
 
 
-def monthly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count hires, promotions, transfers and terminations per month."""
-    return activity.monthly_movements(Dataset(spark, data_dir).movements())
+    return activity.monthly_movements(dataset(spark, data_dir).movements())
 
 
-def approx_distinct_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_movers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate from stored daily sketches how many people had each kind of event per year."""
-    lake = Dataset(spark, data_dir).bronze_lake()
+    lake = dataset(spark, data_dir).bronze_lake()
     return activity.approx_distinct_movers(sketch_movers(lake, lake.movement_days()))
 
 
-def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def employment_spells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn hires, terminations and rehires into periods of employment."""
-    data = Dataset(spark, data_dir)
-    return careers.employment_spells(data.employees(), data.movements_with_repeats(), RUN_DAY)
+    data = dataset(spark, data_dir)
+    return careers.employment_spells(data.employees(), data.movements_with_repeats(), data.run_day)
 
 
-def position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rebuild which role and department each id held, and when."""
-    return careers.position_history(Dataset(spark, data_dir).movements_with_repeats(), RUN_DAY)
+    data = dataset(spark, data_dir)
+    return careers.position_history(data.movements_with_repeats(), data.run_day)
 
 
-def career_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def career_patterns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count which sequences of three career events occur, and how long they take."""
-    return careers.career_patterns(Dataset(spark, data_dir).movements_with_repeats(), RUN_DAY)
+    data = dataset(spark, data_dir)
+    return careers.career_patterns(data.movements_with_repeats(), data.run_day)
 
 
 def monthly_turnover(
-    spark: SparkSession, data_dir: str, first: str = FIRST_REPORTED_DAY, last: str = RUN_DAY
+    spark: SparkSession, data_dir: DataDir, first: Day = FIRST_DAY, last: Day | None = None
 ) -> DataFrame:
-    """Report headcount, starts, exits and monthly and twelve-month turnover."""
-    return retention.monthly_turnover(employment_spells(spark, data_dir), first, last)
+    """Report headcount, starts, exits and turnover per month, by default up to the run day."""
+    data = dataset(spark, data_dir)
+    return retention.monthly_turnover(employment_spells(spark, data), first, last or data.run_day)
 
 
 def department_headcount_history(
-    spark: SparkSession, data_dir: str, first: str = FIRST_REPORTED_DAY, last: str = "2025-06-30"
+    spark: SparkSession, data_dir: DataDir, first: Day = FIRST_DAY, last: Day | None = None
 ) -> DataFrame:
-    """Report quarterly headcount by the department that people were in at the time."""
-    stays = _department_stays(Dataset(spark, data_dir))
-    return retention.department_headcount_history(stays, first, last)
+    """Report each finished quarter's headcount by the department people were in at the time."""
+    data = dataset(spark, data_dir)
+    last = last or last_quarter_end(data.run_day)
+    return retention.department_headcount_history(_department_stays(data), first, last)
 
 
-def hire_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def hire_cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the share of each quarter's hires still employed after 90 days and up to three years."""
-    return retention.hire_cohort_retention(employment_spells(spark, data_dir), RUN_DAY)
+    data = dataset(spark, data_dir)
+    return retention.hire_cohort_retention(employment_spells(spark, data), data.run_day)
 
 
-def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate per hiring department how long people stay, allowing for those still there."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     events = data.movements_with_repeats()
-    spells = careers.employment_spells(data.employees(), events, RUN_DAY, with_area=True)
+    spells = careers.employment_spells(data.employees(), events, data.run_day, with_area=True)
     return retention.retention_curve(spells)
 
 
-def headcount_projection(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
+def headcount_projection(spark: SparkSession, data_dir: DataDir, years: int = 5) -> DataFrame:
     """Project each department's headcount if last year's hires, transfers and exits go on."""
-    stays = _department_stays(Dataset(spark, data_dir))
-    return retention.headcount_projection(stays, YEAR_AGO, RUN_DAY, years)
+    data = dataset(spark, data_dir)
+    stays = _department_stays(data)
+    return retention.headcount_projection(stays, data.year_ago, data.run_day, years)
 
 
-def time_to_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_promotion(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure how long people wait in each role before being promoted."""
-    return mobility.time_to_promotion(Dataset(spark, data_dir).movements(), RUN_DAY)
+    data = dataset(spark, data_dir)
+    return mobility.time_to_promotion(data.movements(), data.run_day)
 
 
-def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_flows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count transfers between each pair of departments, with the net flow."""
-    return mobility.transfer_flows(Dataset(spark, data_dir).movements())
+    return mobility.transfer_flows(dataset(spark, data_dir).movements())
 
 
-def department_attraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_attraction(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Score departments by how strongly chains of internal transfers lead to them."""
     return mobility.department_attraction(transfer_flows(spark, data_dir))
 
 
-def promotion_ladder_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_ladder_distances(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find which roles lead to which through observed promotions, and in how few steps."""
-    return mobility.promotion_ladder_distances(Dataset(spark, data_dir).movements_with_repeats())
+    return mobility.promotion_ladder_distances(dataset(spark, data_dir).movements_with_repeats())
 
 
-def role_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_families(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group roles into the families that promotions connect, with each role's active headcount."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return mobility.role_families(data.fact(), data.movements_with_repeats())
 
 
-def exit_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def exit_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each termination the role, department and tenure that the person had on that day."""
-    return Dataset(spark, data_dir).exits()
+    return dataset(spark, data_dir).exits()
 
 
-def termination_reasons(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def termination_reasons(spark: SparkSession, data_dir: DataDir, count: int = 3) -> DataFrame:
     """Report the commonest reasons for leaving per year and department."""
     return exits.termination_reasons(exit_records(spark, data_dir), count)
 
 
 def termination_spikes(
-    spark: SparkSession, data_dir: str, min_exits: int = 5, factor: float = 3
+    spark: SparkSession, data_dir: DataDir, min_exits: int = 5, factor: float = 3
 ) -> DataFrame:
     """Flag the months in which a department lost far more people than usual."""
     return exits.termination_spikes(exit_records(spark, data_dir), min_exits, factor)
 
 
-def colleague_exit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def colleague_exit_exposure(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count for each active employee the colleagues who left since their own last movement."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return exits.colleague_exit_exposure(data.fact(), data.exits())

@@ -1,12 +1,13 @@
 """The input tables of the ready-made queries, and the dates that those queries report on."""
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stafflake import schemas
-from stafflake.frames import distinct_days
+from stafflake.days import Day, as_date, as_text, years_before
 from stafflake.jobs.bronze import Sources
 from stafflake.lake import Lake
 from stafflake.plans import careers, silver
@@ -15,40 +16,51 @@ from stafflake.schemas import INGESTION_DAY
 from stafflake.session import work_folder
 from stafflake.sources.csv_exports import parse_csv_texts, read_file_archive
 from stafflake.sources.json_feed import decode_feed, read_responses
-from stafflake.sources.parquet import read_table
-
-# The last two days that bronze holds, and the day of the next run, on which reports are made.
-PREVIOUS_DAY = "2025-09-22"
-SNAPSHOT_DAY = "2025-09-23"
-RUN_DAY = "2025-09-24"
-YEAR_AGO = "2024-09-24"
-CUTOFFS = ("2021-09-24", "2022-09-24", "2023-09-24", YEAR_AGO)
+from stafflake.sources.parquet import read_table, snapshot_days
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder with two bronze tables, the unread sources of the next run and the SQL requests."""
+    """A folder with two bronze tables, the unread sources of the next run and the SQL requests.
+
+    Reports clean the bronze rows of ``snapshot_day``, and describe the workforce as of ``run_day``,
+    which is also the date of the next run.
+    """
 
     spark: SparkSession
     folder: str
+    snapshot_day: Day = "2025-09-23"
+    run_day: Day = "2025-09-24"
+
+    employee_schema = schemas.BRONZE_EMPLOYEES_NUMERIC_ID
+
+    @property
+    def previous_day(self) -> date:
+        """The day before the snapshot day."""
+        return as_date(self.snapshot_day) - timedelta(days=1)
+
+    @property
+    def year_ago(self) -> date:
+        """The date one year before the run day."""
+        return years_before(self.run_day, 1)
 
     def path(self, table: str) -> str:
         """Name the Parquet file or folder of a table."""
         return f"{self.folder}/{table}.parquet"
 
-    def bronze_employees(self, day: str | None = None) -> DataFrame:
+    def bronze_employees(self, day: Day | None = None) -> DataFrame:
         """Read the landed employee exports of one day, or of all."""
-        schema = schemas.BRONZE_EMPLOYEES_NUMERIC_ID
-        return _on_day(read_table(self.spark, self.path("bronze_colaboradores"), schema), day)
+        path = self.path("bronze_colaboradores")
+        return _on_day(read_table(self.spark, path, self.employee_schema), day)
 
-    def bronze_movements(self, day: str | None = None) -> DataFrame:
+    def bronze_movements(self, day: Day | None = None) -> DataFrame:
         """Read the landed event feeds of one day, or of all."""
-        schema = schemas.BRONZE_MOVEMENTS
-        return _on_day(read_table(self.spark, self.path("bronze_movimentacoes"), schema), day)
+        path = self.path("bronze_movimentacoes")
+        return _on_day(read_table(self.spark, path, schemas.BRONZE_MOVEMENTS), day)
 
     def employee_days(self) -> list[str]:
         """List the days on which an employee export was landed, ascending."""
-        return distinct_days(self.bronze_employees(), INGESTION_DAY)
+        return snapshot_days(self.spark, self.path("bronze_colaboradores"))
 
     def employee_files(self) -> DataFrame:
         """Read the next run's CSV files, one per row."""
@@ -80,28 +92,46 @@ class Dataset:
 
     def employees(self) -> DataFrame:
         """Clean the snapshot day's employees."""
-        return silver.clean_employees(self.bronze_employees(SNAPSHOT_DAY))
+        return silver.clean_employees(self.bronze_employees(self.snapshot_day))
 
     def movements(self) -> DataFrame:
         """Clean the snapshot day's events."""
-        return silver.clean_movements(self.bronze_movements(SNAPSHOT_DAY))
+        return silver.clean_movements(self.bronze_movements(self.snapshot_day))
 
     def movements_with_repeats(self) -> DataFrame:
         """Clean the snapshot day's events but spare the shuffle that removes their repeats."""
-        return silver.typed_movements(self.bronze_movements(SNAPSHOT_DAY))
+        return silver.typed_movements(self.bronze_movements(self.snapshot_day))
 
     def profiles(self) -> DataFrame:
         """Build the fact of the snapshot day with its inputs left in."""
-        return employee_profiles(self.employees(), self.movements(), RUN_DAY)
+        return employee_profiles(self.employees(), self.movements(), self.run_day)
 
     def fact(self) -> DataFrame:
         """Build the fact of the snapshot day."""
-        return employee_fact(self.employees(), self.movements(), RUN_DAY)
+        return employee_fact(self.employees(), self.movements(), self.run_day)
 
     def exits(self) -> DataFrame:
         """List the exits up to the run day that the snapshot day's events record."""
-        return careers.exit_records(self.movements_with_repeats(), RUN_DAY)
+        return careers.exit_records(self.movements_with_repeats(), self.run_day)
+
+
+class LakeDataset(Dataset):
+    """The bronze tables of a lake whose root is ``folder``, for running the reports on it."""
+
+    employee_schema = schemas.BRONZE_EMPLOYEES
+
+    def path(self, table: str) -> str:
+        """Name the lake's folder for a table that is named by its layer and its own name."""
+        return Lake(self.spark, self.folder).path(*table.split("_", 1))
+
+
+DataDir = str | Dataset
+
+
+def dataset(spark: SparkSession, data_dir: DataDir) -> Dataset:
+    """Take a folder with the default dates, or a ``Dataset`` that has dates of its own."""
+    return data_dir if isinstance(data_dir, Dataset) else Dataset(spark, str(data_dir))
 
 
-def _on_day(rows: DataFrame, day: str | None) -> DataFrame:
-    return rows if day is None else rows.where(F.col(INGESTION_DAY) == day)
+def _on_day(rows: DataFrame, day: Day | None) -> DataFrame:
+    return rows if day is None else rows.where(F.col(INGESTION_DAY) == as_text(day))

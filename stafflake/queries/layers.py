@@ -6,59 +6,61 @@ from pyspark.sql import functions as F
 from stafflake.jobs import bronze, daily, gold, silver
 from stafflake.operators.rows import flatten_details
 from stafflake.plans.source_audits import fetch_report
-from stafflake.queries.dataset import RUN_DAY, SNAPSHOT_DAY, YEAR_AGO, Dataset
+from stafflake.queries.dataset import DataDir, dataset
 from stafflake.sources.endpoints import fetch
 from stafflake.sources.transports import replay
 
 
-def ingest_employees(spark: SparkSession, data_dir: str, day: str = RUN_DAY) -> DataFrame:
+def ingest_employees(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Land the CSV export in bronze, and return the stored rows."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     lake = data.empty_lake()
-    bronze.ingest_employees(lake, data.sources().employees(), day)
-    return lake.raw_employees(day)
+    bronze.ingest_employees(lake, data.sources().employees(), data.run_day)
+    return lake.raw_employees(data.run_day)
 
 
-def ingest_movements(spark: SparkSession, data_dir: str, day: str = RUN_DAY) -> DataFrame:
+def ingest_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Land the events of the good feed responses in bronze, and return the stored rows."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     lake = data.empty_lake()
-    bronze.ingest_movements(lake, data.sources().movements(), day)
-    return flatten_details(lake.raw_movements(day))
+    bronze.ingest_movements(lake, data.sources().movements(), data.run_day)
+    return flatten_details(lake.raw_movements(data.run_day))
 
 
-def fetch_movement_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_movement_endpoints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Replay the recorded fetches on the executors, and report which gave usable events."""
-    return fetch_report(fetch(Dataset(spark, data_dir).responses(), replay))
+    return fetch_report(fetch(dataset(spark, data_dir).responses(), replay))
 
 
-def ingest_to_bronze(spark: SparkSession, data_dir: str, day: str = RUN_DAY) -> DataFrame:
+def ingest_to_bronze(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Land both sources twice in a lake that holds the earlier days, and count what it stores."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     lake = data.empty_lake()
     bronze.import_snapshots(lake, data.bronze_employees(), data.bronze_movements())
     for _ in range(2):
-        bronze.ingest_to_bronze(lake, data.sources(), day)
+        bronze.ingest_to_bronze(lake, data.sources(), data.run_day)
     return bronze.bronze_inventory(lake)
 
 
-def clean_employees(spark: SparkSession, data_dir: str, day: str = SNAPSHOT_DAY) -> DataFrame:
+def clean_employees(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Clean one bronze day of employees into silver, and return the stored rows."""
-    lake = Dataset(spark, data_dir).bronze_lake()
-    silver.replace_employees(lake, day)
+    data = dataset(spark, data_dir)
+    lake = data.bronze_lake()
+    silver.replace_employees(lake, data.snapshot_day)
     return lake.silver_employees.read()
 
 
-def clean_movements(spark: SparkSession, data_dir: str, day: str = SNAPSHOT_DAY) -> DataFrame:
+def clean_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Clean one bronze day of events into silver, and return the stored rows."""
-    lake = Dataset(spark, data_dir).bronze_lake()
-    silver.append_movements(lake, day)
+    data = dataset(spark, data_dir)
+    lake = data.bronze_lake()
+    silver.append_movements(lake, data.snapshot_day)
     return flatten_details(lake.silver_movements.read())
 
 
-def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_silver(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Refresh silver day after day, the last twice; return its events, flagged if an employee's."""
-    lake = Dataset(spark, data_dir).bronze_lake()
+    lake = dataset(spark, data_dir).bronze_lake()
     days = lake.complete_days()
     for day in days + days[-1:]:
         silver.refresh_silver(lake, day)
@@ -67,21 +69,22 @@ def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.withColumn("known_employee", F.isnotnull("listed")).drop("listed")
 
 
-def employee_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_fact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each employee the last movement, movement count, status and attrition risk."""
-    return Dataset(spark, data_dir).fact()
+    return dataset(spark, data_dir).fact()
 
 
-def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_gold(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Publish gold from the silver of all days, replace it a year on, and read it by name."""
-    lake = Dataset(spark, data_dir).bronze_lake()
+    data = dataset(spark, data_dir)
+    lake = data.bronze_lake()
     silver.catch_up_silver(lake, lake.complete_days())
-    for as_of in (YEAR_AGO, RUN_DAY):
+    for as_of in (data.year_ago, data.run_day):
         gold.publish_gold(lake, as_of)
     return gold.published_fact(lake)
 
 
-def refresh_all(spark: SparkSession, data_dir: str, day: str = RUN_DAY) -> DataFrame:
+def refresh_all(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Take the raw sources through an empty lake, and return the published fact."""
-    data = Dataset(spark, data_dir)
-    return daily.refresh_all(data.empty_lake(), data.sources(), day, as_of=day)
+    data = dataset(spark, data_dir)
+    return daily.refresh_all(data.empty_lake(), data.sources(), data.run_day, as_of=data.run_day)

@@ -6,37 +6,40 @@ from stafflake.models import attrition
 from stafflake.models.exit_forecast import forecast_exits
 from stafflake.models.next_role import recommend_next_roles
 from stafflake.models.segments import segment_workforce
-from stafflake.queries.dataset import RUN_DAY, YEAR_AGO, Dataset
+from stafflake.queries.dataset import DataDir, dataset
 from stafflake.queries.workforce import fact_at_cutoffs
 from stafflake.session import work_folder
 
 
-def attrition_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def attrition_model(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Learn the probability of leaving within a year, and score the year that was held out."""
-    history = fact_at_cutoffs(spark, data_dir)
-    return attrition.train_and_test(history, YEAR_AGO, work_folder(spark, "attrition"))
+    data = dataset(spark, data_dir)
+    history = fact_at_cutoffs(spark, data)
+    return attrition.train_and_test(history, data.year_ago, work_folder(spark, "attrition"))
 
 
-def attrition_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def attrition_drivers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how age, tenure, time in role and movements each change the odds of leaving."""
     return attrition.odds_ratios(fact_at_cutoffs(spark, data_dir))
 
 
-def workforce_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def workforce_segments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Cluster active employees into five segments by age, time in role and mobility."""
-    fact = Dataset(spark, data_dir).fact()
-    return segment_workforce(fact, work_folder(spark, "segments"), RUN_DAY)
+    data = dataset(spark, data_dir)
+    fact = data.fact()
+    return segment_workforce(fact, work_folder(spark, "segments"), data.run_day)
 
 
-def next_role_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_role_recommendation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Suggest three next roles for each role, from the promotions up to a year ago."""
-    movements = Dataset(spark, data_dir).movements()
-    return recommend_next_roles(movements, YEAR_AGO, work_folder(spark, "next-role"))
+    data = dataset(spark, data_dir)
+    movements = data.movements()
+    return recommend_next_roles(movements, data.year_ago, work_folder(spark, "next-role"))
 
 
 def termination_forecast(
-    spark: SparkSession, data_dir: str, first_month: str = "2025-03-01"
+    spark: SparkSession, data_dir: DataDir, first_month: str = "2025-03-01"
 ) -> DataFrame:
     """Forecast each department's exits for six months, beside those that really followed."""
-    exits = Dataset(spark, data_dir).exits()
+    exits = dataset(spark, data_dir).exits()
     return forecast_exits(exits, first_month, work_folder(spark, "exit-forecast"))

@@ -10,7 +10,8 @@ pairs AS (
         one.text AS a,
         other.text AS b,
         list_position(
-            list_transform(range(1, length(one.text) + 2), lambda i: one.text[i] = other.text[i]), false
+            list_transform(range(1, length(one.text) + 2), lambda i: one.text[i] = other.text[i]),
+            false
         ) AS place
     FROM people AS one JOIN people AS other USING (idade, data_de_admissao)
     WHERE one.id <> other.id AND abs(length(one.text) - length(other.text)) <= 1

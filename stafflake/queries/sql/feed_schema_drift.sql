@@ -20,7 +20,8 @@ FROM (
     FROM feed_objects
     UNION ALL
     SELECT
-        'detalhes.' || unnest(json_keys(item, '$.detalhes')), unnest(json_type(item, '$.detalhes.*'))
+        'detalhes.' || unnest(json_keys(item, '$.detalhes')),
+        unnest(json_type(item, '$.detalhes.*'))
     FROM feed_objects
     WHERE json_type(item, '$.detalhes') = 'OBJECT'
 )

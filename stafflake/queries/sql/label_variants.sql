@@ -8,10 +8,14 @@ SELECT
     count(*) OVER variants AS variant_count
 FROM (
     SELECT field_name, spelling, count(*) AS employees
-    FROM (SELECT unnest(['cargo', 'area']) AS field_name, unnest([cargo, area]) AS spelling FROM employees)
+    FROM (
+        SELECT unnest(['cargo', 'area']) AS field_name, unnest([cargo, area]) AS spelling
+        FROM employees
+    )
     GROUP BY ALL
 )
 WINDOW variants AS (
     PARTITION BY
-        field_name, trim(regexp_replace(lower(strip_accents(spelling)), '[ \t\xA0]+', ' ', 'g'), ' ')
+        field_name,
+        trim(regexp_replace(lower(strip_accents(spelling)), '[ \t\xA0]+', ' ', 'g'), ' ')
 )

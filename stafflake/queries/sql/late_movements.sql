@@ -14,7 +14,9 @@ SELECT
     CAST(max(delay) AS INT) AS max_delay_days
 FROM (
     SELECT id, arrival, CAST(arrival AS DATE) - data_movimentacao AS delay
-    FROM (SELECT * EXCLUDE (dt_ingestao), min(dt_ingestao) AS arrival FROM events_by_day GROUP BY ALL)
+    FROM (
+        SELECT * EXCLUDE (dt_ingestao), min(dt_ingestao) AS arrival FROM events_by_day GROUP BY ALL
+    )
 )
 WHERE arrival > (SELECT min(dt_ingestao) FROM bronze_movimentacoes)
 GROUP BY ALL

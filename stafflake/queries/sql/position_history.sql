@@ -10,7 +10,11 @@ WITH named AS (
     GROUP BY id, day
 ),
 carried AS (
-    SELECT id, day, arg_max(role, day) OVER so_far AS cargo, arg_max(department, day) OVER so_far AS area
+    SELECT
+        id,
+        day,
+        arg_max(role, day) OVER so_far AS cargo,
+        arg_max(department, day) OVER so_far AS area
     FROM named
     WINDOW so_far AS (PARTITION BY id ORDER BY day)
 )

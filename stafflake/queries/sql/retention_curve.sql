@@ -10,8 +10,11 @@ FROM (
     SELECT
         area,
         spell_days,
-        (SELECT count(*) FROM observations WHERE area = ended.area AND spell_days >= ended.spell_days)
-            AS at_risk,
+        (
+            SELECT count(*)
+            FROM observations
+            WHERE area = ended.area AND spell_days >= ended.spell_days
+        ) AS at_risk,
         count(*) AS exits
     FROM observations AS ended
     WHERE end_date IS NOT NULL

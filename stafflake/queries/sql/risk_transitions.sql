@@ -7,7 +7,8 @@ FROM (
         SELECT
             day_before AS from_day,
             days.dt_ingestao AS to_day,
-            coalesce(max(risco_saida) FILTER (facts.dt_ingestao = day_before), 'absent') AS from_risk,
+            coalesce(max(risco_saida) FILTER (facts.dt_ingestao = day_before), 'absent')
+                AS from_risk,
             coalesce(max(risco_saida) FILTER (facts.dt_ingestao > day_before), 'absent') AS to_risk
         FROM export_days AS days
         JOIN backfill_fact AS facts ON facts.dt_ingestao BETWEEN day_before AND days.dt_ingestao

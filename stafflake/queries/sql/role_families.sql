@@ -1,7 +1,9 @@
 -- Each role with the least role, and the number of roles, that promotions connect it to.
 -- uses: fact, promotion_links
 WITH RECURSIVE links AS (
-    SELECT from_role, to_role FROM promotion_links UNION SELECT to_role, from_role FROM promotion_links
+    SELECT from_role, to_role FROM promotion_links
+    UNION
+    SELECT to_role, from_role FROM promotion_links
 ),
 reached (cargo, relative) AS (
     SELECT cargo, cargo FROM (SELECT cargo FROM fact UNION SELECT from_role FROM links)

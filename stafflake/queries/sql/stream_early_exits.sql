@@ -1,6 +1,8 @@
 -- Each hire date of an id with a termination date at most 90 days later.
 -- uses: all_events
-WITH turns AS (SELECT DISTINCT id, tipo_movimentacao AS kind, data_movimentacao AS day FROM all_events)
+WITH turns AS (
+    SELECT DISTINCT id, tipo_movimentacao AS kind, data_movimentacao AS day FROM all_events
+)
 SELECT
     id,
     hires.day AS hire_date,

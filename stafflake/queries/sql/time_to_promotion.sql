@@ -6,6 +6,7 @@ SELECT
     avg(promoted.day - earlier.day) AS mean_days,
     quantile_cont(promoted.day - earlier.day, 0.5) AS median_days
 FROM (SELECT * FROM past_events WHERE kind = 'Promoção') AS promoted
-ASOF JOIN (SELECT DISTINCT id, day FROM past_events WHERE kind IN ('Admissão', 'Promoção')) AS earlier
-    ON promoted.id = earlier.id AND promoted.day > earlier.day
+ASOF JOIN (
+    SELECT DISTINCT id, day FROM past_events WHERE kind IN ('Admissão', 'Promoção')
+) AS earlier ON promoted.id = earlier.id AND promoted.day > earlier.day
 GROUP BY ALL

@@ -11,7 +11,7 @@ from stafflake.labels import ACTIVE, FACT_TABLE, POSITION_DEFAULTS, TERMINATION
 from stafflake.operators import aggregates, dedupe, joins, rows
 from stafflake.operators.rows import flatten_details
 from stafflake.plans import silver
-from stafflake.queries.dataset import PREVIOUS_DAY, RUN_DAY, SNAPSHOT_DAY, Dataset
+from stafflake.queries.dataset import DataDir, dataset
 from stafflake.queries.serving import embedded_database
 from stafflake.schemas import (
     EVENT_DATE,
@@ -37,198 +37,203 @@ ROLE_MIX_QUESTION = f"""
 """
 
 
-def read_json_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_json_endpoint(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Replay the recorded fetches, and return the events of those that went well."""
-    requests = Dataset(spark, data_dir).responses()
-    events = endpoints.read_json_endpoint(spark, requests, transport=transports.replay, strict=False)
-    return flatten_details(events)
+    requests = dataset(spark, data_dir).responses()
+    return flatten_details(
+        endpoints.read_json_endpoint(spark, requests, transport=transports.replay, strict=False)
+    )
 
 
-def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_snapshot(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read the snapshot day of the bronze employees, failing if it is missing."""
-    return Dataset(spark, data_dir).bronze_lake().raw_employees(SNAPSHOT_DAY)
+    data = dataset(spark, data_dir)
+    return data.bronze_lake().raw_employees(data.snapshot_day)
 
 
-def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Scan all days of the bronze events with their declared schema."""
-    path = Dataset(spark, data_dir).path("bronze_movimentacoes")
+    path = dataset(spark, data_dir).path("bronze_movimentacoes")
     return flatten_details(parquet_sources.read_table(spark, path, schemas.BRONZE_MOVEMENTS))
 
 
-def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_snapshot(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Store every day's export as a snapshot, the last one twice, and read the table back."""
-    data, path = Dataset(spark, data_dir), work_folder(spark, "snapshots")
+    data, path = dataset(spark, data_dir), work_folder(spark, "snapshots")
     days = data.employee_days()
     for day in days + days[-1:]:
         parquet_sinks.write_snapshot(data.bronze_employees(day), path, day)
     return parquet_sources.read_table_or_empty(spark, path, schemas.BRONZE_EMPLOYEES_NUMERIC_ID)
 
 
-def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def overwrite_table(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Store one day's cleaned employees, replace them by the next day's, and read them back."""
-    data, path = Dataset(spark, data_dir), work_folder(spark, "employees")
-    for day in (PREVIOUS_DAY, SNAPSHOT_DAY):
+    data, path = dataset(spark, data_dir), work_folder(spark, "employees")
+    for day in (data.previous_day, data.snapshot_day):
         parquet_sinks.overwrite_table(silver.clean_employees(data.bronze_employees(day)), path)
     return parquet_sources.read_table(spark, path, schemas.SILVER_EMPLOYEES)
 
 
-def append_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_partitioned(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Append the distinct events of all days to a table laid out by date, and read it back."""
-    events = silver.typed_movements(Dataset(spark, data_dir).bronze_movements())
+    events = silver.typed_movements(dataset(spark, data_dir).bronze_movements())
     path = work_folder(spark, "events")
     parquet_sinks.append_partitioned(events, path, EVENT_DATE, only_new=True)
     return flatten_details(parquet_sources.read_table(spark, path, schemas.SILVER_MOVEMENTS))
 
 
 def write_jdbc(
-    spark: SparkSession, data_dir: str, target: database.Database | None = None
+    spark: SparkSession, data_dir: DataDir, target: database.Database | None = None
 ) -> DataFrame:
     """Write the cleaned employees to a database, by default an embedded one, and read them back."""
     target = target or embedded_database(spark, "employees")
-    database.write_jdbc(Dataset(spark, data_dir).employees(), target, "silver.colaboradores")
+    database.write_jdbc(dataset(spark, data_dir).employees(), target, "silver.colaboradores")
     return database.read_jdbc(spark, target, "silver.colaboradores", split_on="id")
 
 
-def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_table(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Publish the snapshot day's fact in the catalog, and read it by name."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     catalog.publish_table(data.fact(), FACT_TABLE, data.empty_lake().gold_fact.path)
     return spark.table(FACT_TABLE)
 
 
-def to_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def to_json_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Render each fact row as a JSON object."""
-    return json_records.to_json_records(Dataset(spark, data_dir).fact())
+    return json_records.to_json_records(dataset(spark, data_dir).fact())
 
 
-def stamp_ingestion_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_ingestion_date(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stamp the run date on the records of the CSV export."""
-    return rows.stamp_ingestion_date(Dataset(spark, data_dir).sources().employees(), RUN_DAY)
+    data = dataset(spark, data_dir)
+    return rows.stamp_ingestion_date(data.sources().employees(), data.run_day)
 
 
-def require_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def require_not_null(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep the raw employee rows that have both an id and a name."""
-    bronze = Dataset(spark, data_dir).bronze_employees()
+    bronze = dataset(spark, data_dir).bronze_employees()
     return rows.require_not_null(bronze, silver.REQUIRED_OF_EMPLOYEES)
 
 
-def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_defaults(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the raw employee rows stand-in labels for a missing role or department."""
-    return rows.fill_defaults(Dataset(spark, data_dir).bronze_employees(), POSITION_DEFAULTS)
+    return rows.fill_defaults(dataset(spark, data_dir).bronze_employees(), POSITION_DEFAULTS)
 
 
-def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_text(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Strip outer spaces from the raw names, roles and departments."""
-    return rows.trim_text(Dataset(spark, data_dir).bronze_employees(), silver.TRIMMED_COLUMNS)
+    return rows.trim_text(dataset(spark, data_dir).bronze_employees(), silver.TRIMMED_COLUMNS)
 
 
-def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_rename(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the raw events the columns and names that silver uses."""
-    bronze = Dataset(spark, data_dir).bronze_movements()
+    bronze = dataset(spark, data_dir).bronze_movements()
     return flatten_details(rows.project_rename(bronze, silver.MOVEMENT_COLUMNS))
 
 
-def filter_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_event_type(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep the cleaned events that count as terminations."""
-    movements = Dataset(spark, data_dir).movements()
+    movements = dataset(spark, data_dir).movements()
     return flatten_details(rows.filter_event_type(movements, TERMINATION))
 
 
-def to_int(spark: SparkSession, data_dir: str) -> DataFrame:
+def to_int(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each raw age beside the number that it is read as."""
     age = parsing.to_int(F.col("idade")).alias("age")
-    return Dataset(spark, data_dir).bronze_employees().select(INGESTION_DAY, "id", "idade", age)
+    return dataset(spark, data_dir).bronze_employees().select(INGESTION_DAY, "id", "idade", age)
 
 
-def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_date(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each raw event date beside the date that it is read as."""
     parsed = parsing.parse_date(F.col(EVENT_DATE)).alias("event_date")
-    bronze = Dataset(spark, data_dir).bronze_movements()
+    bronze = dataset(spark, data_dir).bronze_movements()
     return bronze.select(INGESTION_DAY, "colaborador_id", EVENT_DATE, parsed)
 
 
-def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_by_key(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep, for each day and id, the employee row that wins the tie rule."""
-    typed = silver.typed_employees(Dataset(spark, data_dir).bronze_employees())
+    typed = silver.typed_employees(dataset(spark, data_dir).bronze_employees())
     return dedupe.dedupe_by_key(typed, [INGESTION_DAY, "id"], silver.employee_tie_order())
 
 
-def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep each event of all days once."""
-    typed = silver.typed_movements(Dataset(spark, data_dir).bronze_movements())
+    typed = silver.typed_movements(dataset(spark, data_dir).bronze_movements())
     return flatten_details(dedupe.dedupe_rows(typed))
 
 
-def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_by_key(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the events of each id."""
-    return aggregates.count_by_key(Dataset(spark, data_dir).movements(), "id")
+    return aggregates.count_by_key(dataset(spark, data_dir).movements(), "id")
 
 
-def flag_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flag the ids that have a termination."""
-    events = Dataset(spark, data_dir).movements_with_repeats()
+    events = dataset(spark, data_dir).movements_with_repeats()
     return aggregates.flag_keys(events, "id", is_type(TERMINATION))
 
 
-def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_per_key(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each id the date of its newest event."""
-    dates = Dataset(spark, data_dir).movements_with_repeats().select("id", EVENT_DATE)
+    dates = dataset(spark, data_dir).movements_with_repeats().select("id", EVENT_DATE)
     return dedupe.latest_per_key(dates, "id", EVENT_DATE)
 
 
-def join_last_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_last_movement(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Put the date of the newest event, if any, beside each employee."""
-    employees = Dataset(spark, data_dir).employees()
+    employees = dataset(spark, data_dir).employees()
     return joins.join_last_movement(employees, latest_per_key(spark, data_dir))
 
 
-def join_movement_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_movement_count(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Put the number of events, if any, beside each employee."""
-    employees = Dataset(spark, data_dir).employees()
+    employees = dataset(spark, data_dir).employees()
     return joins.join_movement_count(employees, count_by_key(spark, data_dir))
 
 
-def join_termination_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_termination_flag(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Put the termination flag, if any, beside each employee."""
-    employees = Dataset(spark, data_dir).employees()
+    employees = dataset(spark, data_dir).employees()
     return joins.join_termination_flag(employees, flag_keys(spark, data_dir))
 
 
-def last_movement_or_hire(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_movement_or_hire(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each employee's last movement beside the event and hire dates it is chosen from."""
-    return Dataset(spark, data_dir).profiles().select("id", "last_event", HIRE_DATE, LAST_MOVEMENT)
+    return dataset(spark, data_dir).profiles().select("id", "last_event", HIRE_DATE, LAST_MOVEMENT)
 
 
-def count_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_or_zero(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each employee's movement count beside the joined count, which may be null."""
-    return Dataset(spark, data_dir).profiles().select("id", "event_count", MOVEMENT_COUNT)
+    return dataset(spark, data_dir).profiles().select("id", "event_count", MOVEMENT_COUNT)
 
 
-def login_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_estimate(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each employee's estimated logins beside the age they follow from."""
     logins = metrics.login_estimate(F.col("idade")).alias("logins_simulados")
-    return Dataset(spark, data_dir).employees().select("id", "idade", logins)
+    return dataset(spark, data_dir).employees().select("id", "idade", logins)
 
 
-def employment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def employment_status(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each employee's status beside the termination flag it follows from."""
-    return Dataset(spark, data_dir).profiles().select("id", "terminated", STATUS)
+    return dataset(spark, data_dir).profiles().select("id", "terminated", STATUS)
 
 
-def years_in_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def years_in_role(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each employee's years in role, which the fact uses but does not publish."""
-    years = metrics.years_in_role(F.col(LAST_MOVEMENT), RUN_DAY).alias("years_in_role")
-    return Dataset(spark, data_dir).fact().select("id", LAST_MOVEMENT, years)
+    data = dataset(spark, data_dir)
+    years = metrics.years_in_role(F.col(LAST_MOVEMENT), data.run_day).alias("years_in_role")
+    return data.fact().select("id", LAST_MOVEMENT, years)
 
 
-def attrition_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def attrition_risk(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each employee's risk level beside the three inputs of the rule."""
-    years = metrics.years_in_role(F.col(LAST_MOVEMENT), RUN_DAY).alias("years_in_role")
-    return Dataset(spark, data_dir).fact().select("id", STATUS, years, MOVEMENT_COUNT, RISK)
+    data = dataset(spark, data_dir)
+    years = metrics.years_in_role(F.col(LAST_MOVEMENT), data.run_day).alias("years_in_role")
+    return data.fact().select("id", STATUS, years, MOVEMENT_COUNT, RISK)
 
 
-def query(spark: SparkSession, data_dir: str, status: str = ACTIVE) -> DataFrame:
+def query(spark: SparkSession, data_dir: DataDir, status: str = ACTIVE) -> DataFrame:
     """Publish the fact and ask it, in SQL with a bound parameter, for the risk mix of each role."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     gold.publish_fact(data.empty_lake(), data.fact())
     return questions.query(spark, ROLE_MIX_QUESTION, {"status": status})

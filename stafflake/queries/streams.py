@@ -4,48 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stafflake.frames import materialize
 from stafflake.operators.rows import flatten_details
-from stafflake.queries.dataset import RUN_DAY, Dataset
+from stafflake.queries.dataset import DataDir, dataset
 from stafflake.streaming import alerts, bronze, gold, silver
 from stafflake.streaming.replay import replay
 
 
-def stream_ingest_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Land feed responses as they arrive, and return each stored event with its origin."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     lake = data.empty_lake()
     replay(data.responses(), lambda stream: bronze.ingest_responses(lake, stream))
     return flatten_details(bronze.read_ingested_events(lake))
 
 
-def stream_clean_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Clean all bronze days as one stream, and return the events that silver stores once each."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     lake = data.empty_lake()
     replay(data.bronze_movements(), lambda stream: silver.clean_movements(lake, stream))
     return flatten_details(lake.silver_movements.read_or_empty())
 
 
-def stream_upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_employees(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Merge a stream of all exports, and return the newest stored row of each employee."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     lake = data.empty_lake()
     replay(data.bronze_employees(), lambda stream: silver.upsert_employees(lake, stream))
     return silver.newest_employees(lake).read()
 
 
-def stream_employee_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_employee_fact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep the fact current while all days' events stream in, and return the stored rows."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     lake, employees = data.empty_lake(), data.employees()
     replay(
-        data.bronze_movements(), lambda stream: gold.maintain_fact(lake, employees, stream, RUN_DAY)
+        data.bronze_movements(),
+        lambda stream: gold.maintain_fact(lake, employees, stream, data.run_day),
     )
     return gold.read_live_fact(lake)
 
 
-def stream_department_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_department_activity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep weekly event counts per department while all days' events stream in."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     lake, employees = data.empty_lake(), materialize(data.employees().select("id", "area"))
     replay(
         data.bronze_movements(),
@@ -54,9 +55,9 @@ def stream_department_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_department_activity(lake)
 
 
-def stream_early_exits(spark: SparkSession, data_dir: str, within_days: int = 90) -> DataFrame:
+def stream_early_exits(spark: SparkSession, data_dir: DataDir, within_days: int = 90) -> DataFrame:
     """Raise an alert for each termination soon after a hire while all days' events stream in."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     lake = data.empty_lake()
     replay(
         data.bronze_movements(), lambda stream: alerts.alert_early_exits(lake, stream, within_days)

@@ -7,7 +7,7 @@ from stafflake.labels import TERMINATION
 from stafflake.lake import Lake
 from stafflake.operators.rows import filter_event_type, flatten_details
 from stafflake.plans.fact import effect_of_copies
-from stafflake.queries.dataset import PREVIOUS_DAY, RUN_DAY, SNAPSHOT_DAY, Dataset
+from stafflake.queries.dataset import DataDir, Dataset, dataset
 
 
 def _lake_with_every_feed_appended(data: Dataset) -> Lake:
@@ -17,61 +17,63 @@ def _lake_with_every_feed_appended(data: Dataset) -> Lake:
     return lake
 
 
-def append_every_run_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_every_run_fact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Append each day's whole feed to silver, and show what the copies do to counts and risk."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     stored = _lake_with_every_feed_appended(data).silver_movements.read_or_empty()
-    return effect_of_copies(data.employees(), stored, RUN_DAY)
+    return effect_of_copies(data.employees(), stored, data.run_day)
 
 
-def compact_silver_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_silver_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compact a silver table that got every day's whole feed; count each date before and after."""
-    return maintenance.compact_movements(_lake_with_every_feed_appended(Dataset(spark, data_dir)))
+    return maintenance.compact_movements(_lake_with_every_feed_appended(dataset(spark, data_dir)))
 
 
-def sync_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep silver equal to each day's feed in turn, and return the log of what changed."""
-    lake = Dataset(spark, data_dir).bronze_lake()
-    for day in lake.movement_days():
+def sync_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Make silver equal to each day's feed in turn, the last twice; return the log of changes."""
+    lake = dataset(spark, data_dir).bronze_lake()
+    days = lake.movement_days()
+    for day in days + days[-1:]:
         maintenance.sync_movements(lake, day)
     return flatten_details(maintenance.read_change_log(lake))
 
 
 def movements_in_period(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     event_type: str = TERMINATION,
     first: str = "2025-01-01",
     last: str = "2025-06-30",
 ) -> DataFrame:
     """Read the events of one type and period from stored silver, opening only those dates."""
-    lake = Dataset(spark, data_dir).bronze_lake()
-    silver.append_movements(lake, SNAPSHOT_DAY)
+    data = dataset(spark, data_dir)
+    lake = data.bronze_lake()
+    silver.append_movements(lake, data.snapshot_day)
     in_period = lake.silver_movements.read_period(first, last)
     return flatten_details(filter_event_type(in_period, event_type))
 
 
-def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_employees(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Merge each export into a roster of everyone ever listed, and then the first one again."""
-    lake = Dataset(spark, data_dir).bronze_lake()
+    lake = dataset(spark, data_dir).bronze_lake()
     days = lake.employee_days()
     for day in days + days[:1]:
         history.upsert_employees(lake, day)
     return history.read_roster(lake)
 
 
-def employee_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_versions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build, one export at a time, a validity interval for each version of each employee."""
-    lake = Dataset(spark, data_dir).bronze_lake()
+    lake = dataset(spark, data_dir).bronze_lake()
     days = lake.employee_days()
     for day in days + days[-1:]:
         history.update_employee_versions(lake, day)
     return history.read_employee_versions(lake)
 
 
-def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_time_travel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Replace silver employees daily, undo a rerun of the first day, and describe every version."""
-    lake = Dataset(spark, data_dir).bronze_lake()
+    lake = dataset(spark, data_dir).bronze_lake()
     days = lake.employee_days()
     versions = [silver.replace_employees(lake, day) for day in days]
     if days:
@@ -80,17 +82,19 @@ def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.describe_silver_versions(lake)
 
 
-def backfill_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_fact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rebuild and store the fact of every ingestion day, each as of that day."""
-    lake = Dataset(spark, data_dir).bronze_lake()
+    lake = dataset(spark, data_dir).bronze_lake()
     gold.backfill_fact(lake, lake.employee_days())
     return gold.read_fact_history(lake)
 
 
-def merge_fact_changes(
-    spark: SparkSession, data_dir: str, old_day: str = PREVIOUS_DAY, new_day: str = SNAPSHOT_DAY
-) -> DataFrame:
-    """Merge one day's changes into the gold of an earlier day, and return the stored changes."""
-    lake = Dataset(spark, data_dir).bronze_lake()
-    gold.publish_fact(lake, gold.rebuild_fact(lake, old_day))
-    return gold.merge_fact_changes(lake, new_day)
+def merge_fact_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Merge the snapshot day's changes, twice, into the gold of the day before, and return them."""
+    data = dataset(spark, data_dir)
+    lake = data.bronze_lake()
+    gold.publish_fact(lake, gold.rebuild_fact(lake, data.previous_day))
+    changes = gold.merge_fact_changes(lake, data.snapshot_day)
+    merged = lake.gold_fact.read()
+    gold.merge_into_fact(lake, merged, changes, expected=merged, day=data.snapshot_day)
+    return changes

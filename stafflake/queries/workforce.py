@@ -2,75 +2,83 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stafflake.days import years_before
 from stafflake.labels import HIGH_RISK
 from stafflake.plans import risk, silver, workforce
 from stafflake.plans.fact import fact_by_day
-from stafflake.queries.dataset import CUTOFFS, RUN_DAY, Dataset
+from stafflake.queries.dataset import DataDir, dataset
 
 
-def employees_by_risk(spark: SparkSession, data_dir: str, level: str = HIGH_RISK) -> DataFrame:
+def employees_by_risk(spark: SparkSession, data_dir: DataDir, level: str = HIGH_RISK) -> DataFrame:
     """List the employees with a high attrition risk, or with another level."""
-    return risk.employees_by_risk(Dataset(spark, data_dir).fact(), level)
+    return risk.employees_by_risk(dataset(spark, data_dir).fact(), level)
 
 
-def headcount_by_department_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def headcount_by_department_status(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give headcount, mean age and estimated logins per department and status."""
-    return workforce.headcount_by_department_status(Dataset(spark, data_dir).fact())
+    return workforce.headcount_by_department_status(dataset(spark, data_dir).fact())
 
 
-def risk_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_share_by_department(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each risk level's share of a department's active staff, against the company's."""
-    return risk.risk_share_by_department(Dataset(spark, data_dir).fact())
+    return risk.risk_share_by_department(dataset(spark, data_dir).fact())
 
 
-def longest_without_movement(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def longest_without_movement(spark: SparkSession, data_dir: DataDir, count: int = 10) -> DataFrame:
     """Name the active employees who have gone longest without a movement."""
-    return workforce.longest_without_movement(Dataset(spark, data_dir).fact(), RUN_DAY, count)
+    data = dataset(spark, data_dir)
+    return workforce.longest_without_movement(data.fact(), data.run_day, count)
 
 
-def roles_at_risk(spark: SparkSession, data_dir: str, more_than: int = 5) -> DataFrame:
+def roles_at_risk(spark: SparkSession, data_dir: DataDir, more_than: int = 5) -> DataFrame:
     """Find the roles in which many employees are at risk of leaving."""
-    return risk.roles_at_risk(Dataset(spark, data_dir).fact(), more_than)
+    return risk.roles_at_risk(dataset(spark, data_dir).fact(), more_than)
 
 
-def above_department_mean_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def above_department_mean_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the employees with more movements than their department's mean."""
-    return workforce.above_department_mean_movements(Dataset(spark, data_dir).fact())
+    return workforce.above_department_mean_movements(dataset(spark, data_dir).fact())
 
 
-def positions_without_terminations(spark: SparkSession, data_dir: str) -> DataFrame:
+def positions_without_terminations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the pairs of department and role in which nobody has been terminated."""
-    return workforce.positions_without_terminations(Dataset(spark, data_dir).fact())
+    return workforce.positions_without_terminations(dataset(spark, data_dir).fact())
 
 
-def workforce_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def workforce_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give dashboard totals for every combination of department, age band and risk level."""
-    return workforce.workforce_cube(Dataset(spark, data_dir).fact())
+    return workforce.workforce_cube(dataset(spark, data_dir).fact())
 
 
-def time_in_role_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_in_role_percentiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give exact percentiles of years in role per department."""
-    return workforce.time_in_role_percentiles(Dataset(spark, data_dir).fact(), RUN_DAY)
+    data = dataset(spark, data_dir)
+    return workforce.time_in_role_percentiles(data.fact(), data.run_day)
 
 
-def approx_tenure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_tenure_percentiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate tenure percentiles of active employees per department and for the company."""
-    return workforce.approx_tenure_percentiles(Dataset(spark, data_dir).profiles(), RUN_DAY)
+    data = dataset(spark, data_dir)
+    return workforce.approx_tenure_percentiles(data.profiles(), data.run_day)
 
 
-def peer_stagnation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_stagnation_rank(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank active employees by time in role among peers in the same department and role."""
-    return workforce.peer_stagnation_rank(Dataset(spark, data_dir).fact(), RUN_DAY)
+    data = dataset(spark, data_dir)
+    return workforce.peer_stagnation_rank(data.fact(), data.run_day)
 
 
-def upcoming_risk_changes(spark: SparkSession, data_dir: str, horizon_days: int = 90) -> DataFrame:
+def upcoming_risk_changes(
+    spark: SparkSession, data_dir: DataDir, horizon_days: int = 90
+) -> DataFrame:
     """Warn of employees whose risk level will soon rise unless they get a movement."""
-    return risk.upcoming_risk_changes(Dataset(spark, data_dir).fact(), RUN_DAY, horizon_days)
+    data = dataset(spark, data_dir)
+    return risk.upcoming_risk_changes(data.fact(), data.run_day, horizon_days)
 
 
-def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_transitions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count how employees move between risk levels from one ingestion day to the next."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     facts = fact_by_day(
         silver.clean_employees_by_day(data.bronze_employees()),
         silver.clean_movements_by_day(data.bronze_movements()),
@@ -78,18 +86,19 @@ def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_transitions(facts, data.employee_days())
 
 
-def risk_threshold_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_threshold_scenarios(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each risk level under other year limits, and with hires not counting as movements."""
-    data = Dataset(spark, data_dir)
-    return risk.risk_threshold_scenarios(data.employees(), data.movements(), RUN_DAY)
+    data = dataset(spark, data_dir)
+    return risk.risk_threshold_scenarios(data.employees(), data.movements(), data.run_day)
 
 
-def fact_at_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild employees' risk inputs at four past dates, beside whether they then left."""
-    data = Dataset(spark, data_dir)
-    return risk.fact_at_cutoffs(data.employees(), data.movements(), CUTOFFS, RUN_DAY)
+def fact_at_cutoffs(spark: SparkSession, data_dir: DataDir, years: int = 4) -> DataFrame:
+    """Rebuild employees' risk inputs on this day of past years, beside whether they then left."""
+    data = dataset(spark, data_dir)
+    cutoffs = [years_before(data.run_day, back) for back in range(years, 0, -1)]
+    return risk.fact_at_cutoffs(data.employees(), data.movements(), cutoffs, data.run_day)
 
 
-def risk_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_rule_backtest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Test whether the risk levels of past years foretold who left."""
     return risk.risk_rule_backtest(fact_at_cutoffs(spark, data_dir))

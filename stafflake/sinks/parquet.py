@@ -43,7 +43,7 @@ def overwrite_table(rows: DataFrame, path: str) -> None:
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace an unpartitioned table and read it back, so that further steps use the stored rows."""
+    """Replace an unpartitioned table and read it back, so that later steps use the stored rows."""
     overwrite_table(rows, path)
     return read_table(rows.sparkSession, path, rows.schema)
 

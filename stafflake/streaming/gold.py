@@ -71,7 +71,7 @@ def maintain_fact(
             "event_count": count_or_zero("event_count") + F.col("new.event_count"),
             "terminated": F.greatest("terminated", "new.terminated"),
         }
-        updated = table.read().join(news, "id").withColumns(measures)
+        updated = table.read(among=events).join(news, "id").withColumns(measures)
         table.upsert(with_metrics(updated, as_of), batch_id)
 
     events = _new_events(typed_movements(bronze))

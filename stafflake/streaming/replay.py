@@ -35,6 +35,7 @@ def replay(rows: DataFrame, start_job: StartJob, deliveries: int = 3) -> None:
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
     dealt.write.partitionBy("delivery").parquet(waiting)
-    for delivery in files.list_names(spark, waiting, "delivery="):
-        files.move(spark, f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
+    for delivery in range(deliveries):
+        if files.exists(spark, f"{waiting}/delivery={delivery}"):
+            files.move(spark, f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
         run_until_idle(start_job(read_stream(spark, f"{inbox}/*", rows.schema)))

@@ -33,7 +33,7 @@ def upsert_employees(lake: Lake, bronze: DataFrame, every: str | None = None) ->
     table = newest_employees(lake)
 
     def store(arrivals: DataFrame, batch_id: int) -> None:
-        table.upsert(newer_employees(table.read(), arrivals), batch_id)
+        table.upsert(newer_employees(table.read(among=arrivals), arrivals), batch_id)
 
     progress = lake.path("progress", "live", EMPLOYEES_TABLE)
     return for_each_batch(typed_employees(bronze), store, progress, every)

@@ -54,11 +54,11 @@ class EventTable:
         return self.read() if self.exists() else empty_frame(self.spark, SILVER_MOVEMENTS)
 
     def read_period(self, first: Day, last: Day) -> DataFrame:
-        """Read the events from one date to another, both included, opening no other date's files."""
+        """Read the events from one date to another, both included, opening no other files."""
         return self.read().where(F.col(EVENT_DATE).between(date_of(first), date_of(last)))
 
     def read_for_update(self) -> DataFrame:
-        """Finish any stopped rewrite, whose files would vanish under a write, and read all events."""
+        """Read all events for a write, after finishing any rewrite that would move their files."""
         self.finish_rewrite()
         return self.read_or_empty()
 

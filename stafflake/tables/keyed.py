@@ -34,10 +34,12 @@ class KeyedTable:
         self._keys = list(keys)
         self._fold_every = fold_every
 
-    def read(self) -> DataFrame:
-        """Read the current row of every key."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """Read the current row of every key, or only of the keys that occur in ``among``."""
         versions = self._versions_in_force()
         rows = self._log.read_versions(versions)
+        if among is not None:
+            rows = attach(rows, among.select(*self._keys).distinct(), self._keys, "left_semi")
         if len(versions) > 1:
             rows = dedupe_by_key(rows, self._keys, [F.desc(VERSION)])
         return rows.drop(VERSION)
