@@ -9,6 +9,10 @@ class MissingDataError(LakeError):
     """A day, table or table version that was asked for is not stored."""
 
 
+class ForeignFilesError(LakeError):
+    """A folder that a write would replace holds something other than an earlier result."""
+
+
 class BadFeedError(LakeError):
     """A strict run met a feed response that holds no usable events."""
 

@@ -3,12 +3,21 @@
 Nothing here deletes: stored data is only ever replaced by a Spark write.
 """
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+from stafflake.errors import ForeignFilesError
+
+# How the names of a stored result's data files, markers and unfinished work begin.
+_RESULT_FILES = ("part-", "_SUCCESS", "_COMMITTED", "_temporary", "__magic")
+
+
+def _jvm_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
 
 def _path(spark: SparkSession, path: str) -> JavaObject:
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return _jvm_class(spark, "org.apache.hadoop.fs.Path")(path)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -33,10 +42,20 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     system, target = _locate(spark, folder)
     if not system.exists(target):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(target))
+    paths = _jvm_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(target))
+    # Fetched as one text, since a call per entry takes minutes on a folder of many files.
+    listing = _jvm_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless a folder is new or holds just one Spark result, so a wrong path costs no data."""
+    for name in list_names(spark, folder):
+        if not name.removeprefix(".").startswith(_RESULT_FILES):
+            raise ForeignFilesError(f"{folder} is not replaced, because it holds {name}")
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose existence records that something is complete."""
     system, target = _locate(spark, path)

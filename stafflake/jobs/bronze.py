@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stafflake.days import Day, as_date
-from stafflake.frames import distinct_days
 from stafflake.labels import EMPLOYEES_TABLE, MOVEMENTS_TABLE
 from stafflake.lake import Lake
 from stafflake.schemas import (
@@ -17,7 +16,7 @@ from stafflake.schemas import (
     INGESTION_DAY,
     REJECTED_RESPONSES,
 )
-from stafflake.sinks.parquet import replace_days, write_snapshot
+from stafflake.sinks.parquet import write_snapshot, write_snapshots
 from stafflake.sources.json_feed import Feed
 from stafflake.sources.parquet import read_table_or_empty
 
@@ -61,9 +60,8 @@ def ingest_to_bronze(
 
 def import_snapshots(lake: Lake, employees: DataFrame, movements: DataFrame) -> None:
     """Copy days that were landed elsewhere into the lake, with employee ids as text."""
-    as_landed = employees.withColumn("id", F.col("id").cast("string"))
-    for rows, path in ((movements, lake.bronze_movements), (as_landed, lake.bronze_employees)):
-        replace_days(rows, path, INGESTION_DAY, distinct_days(rows, INGESTION_DAY))
+    write_snapshots(movements, lake.bronze_movements)
+    write_snapshots(employees.withColumn("id", F.col("id").cast("string")), lake.bronze_employees)
 
 
 def read_rejected_responses(lake: Lake) -> DataFrame:

@@ -21,17 +21,33 @@ CHANGE_LOG = record(*record(dt_ingestao=TEXT, change_type=TEXT), *SILVER_MOVEMEN
 _LOG = ("changes", "movimentacoes")
 
 
-def compact_movements(lake: Lake) -> DataFrame:
-    """Rewrite the silver events so that each is stored once and each date has few files.
+def _inspect_dates(stored: DataFrame, rows_per_file: int) -> DataFrame:
+    """Count each date's rows, and flag as ``untidy`` those with copies or with needless files.
 
-    Returns the number of stored rows of each event date, before and after.
+    Only hashes are shuffled. If two events share one, their date is merely rewritten in vain.
+    """
+    located = stored.withColumn("file", F.xxhash64(F.input_file_name()))
+    events = located.groupBy(EVENT_DATE, F.xxhash64(*stored.columns)).agg(
+        F.count("*").alias("copies"), F.min("file").alias("file")
+    )
+    rows = F.sum("copies")
+    is_scattered = F.count_distinct("file") > F.ceil(rows / rows_per_file)
+    return events.groupBy(EVENT_DATE).agg(
+        rows.alias("rows_before"), ((F.max("copies") > 1) | is_scattered).alias("untidy")
+    )
+
+
+def compact_movements(lake: Lake, rows_per_file: int = 100_000) -> DataFrame:
+    """Store each silver event once and in few files; return each date's rows before and after.
+
+    A date is left alone if it has no copies, and no more files than one per ``rows_per_file`` rows.
     """
     table = lake.silver_movements
     stored = table.read_for_update()
-    before = materialize(count_by_key(stored, EVENT_DATE).toDF(EVENT_DATE, "rows_before"))
-    table.rewrite(dedupe_rows(stored), distinct_days(before, EVENT_DATE))
+    before = materialize(_inspect_dates(stored, rows_per_file))
+    table.rewrite(dedupe_rows(stored), distinct_days(before.where("untidy"), EVENT_DATE))
     after = count_by_key(table.read_for_update(), EVENT_DATE).toDF(EVENT_DATE, "rows_after")
-    return attach(before, after, [EVENT_DATE])
+    return attach(before.drop("untidy"), after, [EVENT_DATE])
 
 
 def _compare_with_feed(stored: DataFrame, feed: DataFrame, logged: DataFrame) -> DataFrame:

@@ -4,7 +4,12 @@ from collections.abc import Collection
 
 from stafflake.days import Day, as_date
 from stafflake.lake import Lake
-from stafflake.plans.silver import clean_employees, clean_movements, typed_movements
+from stafflake.plans.silver import (
+    clean_employees,
+    clean_movements,
+    clean_movements_by_day,
+    typed_movements,
+)
 
 
 def replace_employees(lake: Lake, day: Day) -> int:
@@ -25,6 +30,11 @@ def append_movements(lake: Lake, day: Day, only_new: bool = True) -> None:
         lake.silver_movements.append(clean_movements(raw))
 
 
+def append_whole_feeds(lake: Lake, days: Collection[Day]) -> None:
+    """Add all events of each of the days, each cleaned alone, without looking at stored ones."""
+    lake.silver_movements.append(clean_movements_by_day(lake.raw_movements_on(days)))
+
+
 def refresh_silver(lake: Lake, day: Day, only_new: bool = True) -> None:
     """Clean one bronze day into both silver tables, employees first; fail if the day is missing."""
     if day is None:

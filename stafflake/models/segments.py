@@ -54,11 +54,12 @@ def segment_workforce(
     """
     employees = materialize(_features(fact, as_of))
     scaling = _scaling(employees)
-    placed = employees.withColumn("point", _standardised(scaling))
+    point = _standardised(scaling)
     cells = employees.groupBy(*FEATURES).agg(F.count("*").alias("weight"))
-    points = materialize(cells.select(_standardised(scaling).alias("point"), "weight"))
+    points = cells.select(point.alias("point"), "weight")
     centres = k_means(points, len(FEATURES), segments)
 
+    placed = employees.withColumn("point", point)
     assigned = placed.withColumn("segment", nearest_centre(centres) if centres else F.lit(0))
     profiles = assigned.groupBy("segment").agg(
         F.count("*").alias("employees"), *(F.avg(name).alias(name) for name in FEATURES)

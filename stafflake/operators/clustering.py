@@ -1,37 +1,39 @@
 """Weighted k-means from a start that the data decides, so that every run finds the same clusters.
 
 Points are rows with an array ``point`` and a ``weight``. Each step is one aggregation over them,
-and only the centres are fetched.
+and only the centres are fetched. MLlib's own k-means takes no given start, and its random one
+depends on how the rows happen to be partitioned.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stafflake.frames import materialize
+from stafflake.session import loop_settings
+
 Centres = list[list[float]]
 
 
 def _squared_distances(centres: Centres) -> str:
-    """Write the SQL for an array of a point's squared distances to the centres.
+    """Write the SQL for an array of a point's squared distances to the centres."""
 
-    The centres enter as one array constant, which lets every step reuse the same compiled code.
-    """
-    listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    gaps = [f"(point[{axis}] - centre[{axis}])" for axis in range(len(centres[0]))]
-    return f"transform(array({listed}), centre -> {' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+    def distance(centre: list[float]) -> str:
+        gaps = (f"(point[{axis}] - {value!r}D)" for axis, value in enumerate(centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return f"array({', '.join(map(distance, centres))})"
 
 
 def nearest_centre(centres: Centres) -> Column:
     """Give the place, from 0, of the centre nearest to ``point``; on a tie the first."""
-    place = "CAST(array_position(gaps, array_min(gaps)) - 1 AS INT)"
-    return F.expr(f"transform(array({_squared_distances(centres)}), gaps -> {place})[0]")
+    distances = _squared_distances(centres)
+    return F.expr(f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)")
 
 
 def _weighted_mean(dimensions: int) -> Column:
-    weight = F.col("weight")
-    return F.array(
-        *(F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in range(dimensions))
-    )
+    means = (f"sum(point[{axis}] * weight) / sum(weight)" for axis in range(dimensions))
+    return F.expr(f"array({', '.join(means)})")
 
 
 def _best_even_split(points: DataFrame, dimensions: int, clusters: int) -> Centres:
@@ -65,6 +67,21 @@ def _farthest_point(points: DataFrame, centres: Centres) -> Centres:
     return [row.point for row in outliers.take(1)]
 
 
+def _cluster_means(points: DataFrame, centres: Centres, previous: Centres) -> tuple[Centres, float]:
+    """Return the means of the clusters in use, and the share of weight that has changed cluster."""
+    assigned = points.withColumns(
+        {"cluster": nearest_centre(centres), "before": nearest_centre(previous)}
+    )
+    clusters = assigned.groupBy("cluster").agg(
+        _weighted_mean(len(centres[0])).alias("mean"),
+        F.expr("sum(weight) AS total"),
+        F.expr("sum(if(cluster = before, 0, weight)) AS moved"),
+    )
+    found = sorted(clusters.collect())
+    moved = sum(row.moved for row in found) / sum(row.total for row in found)
+    return [row.mean for row in found], moved
+
+
 def k_means(points: DataFrame, dimensions: int, clusters: int, tolerance: float = 0.01) -> Centres:
     """Find centres such that moving them to their clusters' means reassigns hardly any weight.
 
@@ -72,24 +89,15 @@ def k_means(points: DataFrame, dimensions: int, clusters: int, tolerance: float
     at least as tight as equal slices along any axis. An empty cluster restarts at the farthest
     point; fewer centres come back only if there are too few distinct points.
     """
-    centres = previous = _best_even_split(points, dimensions, clusters)
-    all_were_used = False
-    while centres:
-        reassigned = nearest_centre(centres) != nearest_centre(previous)
-        found = (
-            points.groupBy(nearest_centre(centres).alias("cluster"))
-            .agg(
-                _weighted_mean(dimensions).alias("mean"),
-                F.sum("weight").alias("weight"),
-                F.sum(F.when(reassigned, F.col("weight")).otherwise(0)).alias("moved"),
-            )
-            .collect()
-        )
-        moved = sum(row.moved for row in found) / sum(row.weight for row in found)
-        if all_were_used and moved <= tolerance:
-            break
-        means = [row.mean for row in sorted(found)]
-        restarted = _farthest_point(points, means) if len(means) < clusters else []
-        all_were_used = len(means) == len(centres) and not restarted
-        previous, centres = centres, means + restarted
+    points = materialize(points)
+    with loop_settings(points.sparkSession, points.count()):
+        centres = previous = _best_even_split(points, dimensions, clusters)
+        all_were_used = False
+        while centres:
+            means, moved = _cluster_means(points, centres, previous)
+            if all_were_used and moved <= tolerance:
+                break
+            restarted = _farthest_point(points, means) if len(means) < clusters else []
+            all_were_used = len(means) == len(centres) and not restarted
+            previous, centres = centres, means + restarted
     return previous

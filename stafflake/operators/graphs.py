@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stafflake.frames import materialize
 from stafflake.operators.aggregates import with_group_values
 from stafflake.operators.rows import one_row_each
+from stafflake.session import loop_settings
 
 _RANK_STEPS_PER_PASS = 8
 
@@ -77,8 +78,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")
     )
     links = materialize(pairs.distinct())
-    while not _are_stars(links):
-        links = materialize(_hook_lesser_neighbours(_hook_greater_neighbours(links)))
+    with loop_settings(edges.sparkSession, links.count()):
+        while not _are_stars(links):
+            links = materialize(_hook_lesser_neighbours(_hook_greater_neighbours(links)))
     members = links.select(
         F.explode(F.array("node", "parent")).alias("node"), F.col("parent").alias("component")
     )
@@ -93,19 +95,38 @@ def propagate(amounts: DataFrame, edges: DataFrame) -> DataFrame:
     """
     sent = edges.join(amounts.selectExpr("node AS source", "amount").hint("shuffle_hash"), "source")
     return sent.groupBy(F.col("target").alias("node")).agg(
-        F.sum(F.col("amount") * F.col("weight") + F.col("inflow")).alias("amount"),
-        F.max(F.when(F.col("source") == F.col("target"), F.col("amount"))).alias("previous"),
+        F.expr("sum(amount * weight + inflow) AS amount"),
+        F.expr("max(amount) FILTER (WHERE source = target) AS previous"),
     )
 
 
+def _settle_ranks(graph: DataFrame, node_count: int, inflow: float, tolerance: float) -> DataFrame:
+    """Repeat ``propagate`` from equal amounts until they stand still, and scale them to total 1.
+
+    What every node receives regardless of its edges only scales the solution. This ``inflow`` is
+    therefore held fixed within a pass, which lets several steps run as one query.
+    """
+    is_loop = F.col("source") == F.col("target")
+    amount, previous = F.col("amount"), F.col("previous")
+    progress = [F.sum(amount), F.sum(previous), F.max(F.abs(amount - previous) / amount)]
+    ranks = graph.where(is_loop).selectExpr("source AS node", "1D AS amount")
+    while True:
+        fed = graph.withColumn("inflow", F.when(is_loop, inflow).otherwise(0.0))
+        for _ in range(_RANK_STEPS_PER_PASS):
+            ranks = propagate(ranks, fed)
+        ranks = materialize(ranks)
+        total, previous_total, change = ranks.agg(*progress).first()
+        if change <= tolerance:
+            return ranks.select("node", (amount / total).alias("score"))
+        # Feed in exactly what the last step lost, so that the total stops drifting.
+        inflow -= (total - previous_total) / node_count
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Give each ``node`` its PageRank ``score``; the scores add up to 1.
 
     The ``weight`` values of a source's edges must add up to 1. Nodes without outgoing edges share
     their score among all. Steps repeat until no score moves by more than ``tolerance`` of itself.
-
-    What every node receives regardless of its edges only scales the solution. It is therefore held
-    fixed within a pass, which lets several steps run as one query.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -115,22 +136,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     looped = edges.select(one_row_each([damped, *loops]))
     graph = materialize(looped.groupBy(source, target).agg(F.sum("weight").alias("weight")))
 
-    node_count, passed_on = graph.agg(F.count_if(source == target), F.sum("weight")).first()
-    ranks = graph.where(source == target).select(source.alias("node"), F.lit(1.0).alias("amount"))
+    edge_count, node_count, passed_on = graph.agg(
+        F.count("*"), F.count_if(source == target), F.sum("weight")
+    ).first()
     if node_count == 0:
-        return ranks.withColumnRenamed("amount", "score")
-
-    inflow = 1 - passed_on / node_count
-    amount, previous = F.col("amount"), F.col("previous")
-    while True:
-        fed = graph.withColumn("inflow", F.when(source == target, inflow).otherwise(0.0))
-        for _ in range(_RANK_STEPS_PER_PASS):
-            ranks = propagate(ranks, fed)
-        ranks = materialize(ranks)
-        total, previous_total, change = ranks.agg(
-            F.sum(amount), F.sum(previous), F.max(F.abs(amount - previous) / amount)
-        ).first()
-        if change <= tolerance:
-            return ranks.select("node", (amount / total).alias("score"))
-        # Feed in exactly what the last step lost, so that the total stops drifting.
-        inflow -= (total - previous_total) / node_count
+        return graph.selectExpr("source AS node", "weight AS score")
+    with loop_settings(edges.sparkSession, edge_count):
+        return _settle_ranks(graph, node_count, 1 - passed_on / node_count, tolerance)

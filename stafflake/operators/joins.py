@@ -21,8 +21,19 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def join_by_id(
+    rows: DataFrame, per_id: DataFrame, how: str = "left", within: Sequence[str] = ()
+) -> DataFrame:
+    """Join on ``id``, and on any ``within`` columns, two sides that grow with the workforce.
+
+    Neither is ever broadcast. They mostly come from a shuffle on the same keys, which a merge join
+    reuses. ``rows`` must have a bounded number of rows per id, and a null id matches nothing.
+    """
+    return rows.join(per_id.hint("merge"), [*within, "id"], how)
+
+
 def _join_measure(employees: DataFrame, per_id: DataFrame, column: str, name: str) -> DataFrame:
-    return employees.join(per_id.select("id", F.col(column).alias(name)), "id", "left")
+    return join_by_id(employees, per_id.select("id", F.col(column).alias(name)))
 
 
 def join_last_movement(employees: DataFrame, latest: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stafflake.functions.events import has_known_type, is_type
 from stafflake.labels import HIRE, PROMOTION, TERMINATION, TRANSFER
 from stafflake.operators.dedupe import latest_per_key
+from stafflake.operators.joins import join_by_id
 from stafflake.plans.silver import typed_movements
 from stafflake.schemas import EVENT_DATE, EVENT_TYPE, INGESTION_DAY
 
@@ -46,7 +47,7 @@ def weekly_department_activity(employees: DataFrame, movements: DataFrame) -> Da
         F.count_if(is_type(HIRE)).alias("hires"),
         F.count_if(is_type(TERMINATION)).alias("terminations"),
     )
-    placed = per_id.join(employees.select("id", "area"), "id", "left")
+    placed = join_by_id(per_id, employees.select("id", "area"))
     return placed.groupBy("week_start", "area").agg(
         *(F.sum(name).alias(name) for name in ("event_count", "hires", "terminations"))
     )

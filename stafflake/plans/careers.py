@@ -12,6 +12,7 @@ from stafflake.days import Day
 from stafflake.functions.dates import date_of, days_since
 from stafflake.functions.events import detail, is_type
 from stafflake.labels import EVENT_TYPES, HIRE, POSITION_DEFAULTS, TERMINATION
+from stafflake.operators.joins import join_by_id
 from stafflake.operators.rows import fill_defaults, filter_event_type
 from stafflake.schemas import EVENT_DATE, EVENT_TYPE, HIRE_DATE
 
@@ -129,7 +130,7 @@ def department_stays(
     stays = timeline.withColumn("until", F.lead("day").over(_day_by_day())).where("at_work")
     listed = employees.select("id", F.col("area").alias("listed_area"))
     area = F.coalesce("area", "listed_area", F.lit(POSITION_DEFAULTS["area"]))
-    return stays.join(listed, "id", "left").select(
+    return join_by_id(stays, listed).select(
         "id", area.alias("area"), F.col("day").alias("since"), "until"
     )
 

@@ -12,6 +12,7 @@ from stafflake.functions.text import spelling_key
 from stafflake.labels import HIRE, TERMINATION
 from stafflake.operators.aggregates import with_group_values
 from stafflake.operators.graphs import connected_components
+from stafflake.operators.joins import join_by_id
 from stafflake.operators.rows import filter_event_type, one_row_each, require_not_null
 from stafflake.operators.similarity import one_edit_links
 from stafflake.plans.careers import standing_from_events
@@ -36,8 +37,8 @@ def orphan_movements(
     listings = bronze_employees.groupBy(typed_id(bronze_employees).alias("id")).agg(last_listed)
     # An anti join would be pushed below the aggregation, where a shared id still has all its rows.
     known = employees.select("id", F.lit(True).alias("is_employee"))
-    orphans = summary.join(known, "id", "left").where(F.isnull("is_employee"))
-    return orphans.join(listings, "id", "left").select(
+    orphans = join_by_id(summary, known).where(F.isnull("is_employee"))
+    return join_by_id(orphans, listings).select(
         *("id", "event_count", "first_date"),
         F.col("last_event").alias("last_date"),
         *("terminated", "last_listed"),
@@ -59,7 +60,7 @@ def terminated_but_working(
     situation = F.when(F.col("last_hire") > F.col("last_termination"), "rehired").when(
         F.isnull("last_termination") & F.isnotnull("next_termination"), "serving_notice"
     )
-    working = dates.where(situation.isNotNull()).join(employees.select("id"), "id")
+    working = join_by_id(dates.where(situation.isNotNull()), employees.select("id"), "inner")
     return working.select("id", situation.alias("situation"), *dates.columns[1:])
 
 
@@ -72,7 +73,7 @@ def fill_gaps_from_movements(
         value = F.coalesce(F.when(_is_gap(field), F.col("events")[field]), field)
         values.append(value.alias(field))
         flags.append((~value.eqNullSafe(F.col(field))).alias(flag))
-    both = employees.join(standing_from_events(movements, as_of), "id", "left")
+    both = join_by_id(employees, standing_from_events(movements, as_of))
     return both.select("id", *values, *flags)
 
 
@@ -88,7 +89,7 @@ def snapshot_event_conflicts(
         }
         for field in _SHARED_FIELDS
     )
-    both = employees.join(standing_from_events(movements, as_of), "id")
+    both = join_by_id(employees, standing_from_events(movements, as_of), "inner")
     return both.select("id", sides).where(F.col("snapshot_value") != F.col("event_value"))
 
 

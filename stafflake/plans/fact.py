@@ -9,6 +9,7 @@ from stafflake.functions.dates import days_since
 from stafflake.functions.events import is_type
 from stafflake.functions.numbers import count_or_zero
 from stafflake.labels import ACTIVE, TERMINATION
+from stafflake.operators.joins import join_by_id
 from stafflake.schemas import (
     EVENT_DATE,
     FACT,
@@ -55,7 +56,7 @@ def employee_profiles(
     employees. So they are scanned once, and an id shared by many people cannot skew the join.
     """
     summary = movements.groupBy("id").agg(*event_measures(), *more_measures)
-    return with_metrics(employees.join(summary, "id", "left"), as_of)
+    return with_metrics(join_by_id(employees, summary), as_of)
 
 
 def employee_fact(
@@ -71,10 +72,9 @@ def employee_fact(
 
 def fact_by_day(employees_by_day: DataFrame, movements_by_day: DataFrame) -> DataFrame:
     """Build the fact of many ingestion days at once, each from its own rows and as of itself."""
-    keys = [INGESTION_DAY, "id"]
-    summary = movements_by_day.groupBy(*keys).agg(*event_measures())
-    profiles = with_metrics(employees_by_day.join(summary, keys, "left"), F.col(INGESTION_DAY))
-    return profiles.select(INGESTION_DAY, *FACT.names)
+    summary = movements_by_day.groupBy(INGESTION_DAY, "id").agg(*event_measures())
+    joined = join_by_id(employees_by_day, summary, within=[INGESTION_DAY])
+    return with_metrics(joined, F.col(INGESTION_DAY)).select(INGESTION_DAY, *FACT.names)
 
 
 def effect_of_copies(

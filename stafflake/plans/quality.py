@@ -105,9 +105,23 @@ def layer_reconciliation(bronze_employees: DataFrame, bronze_movements: DataFram
     )
 
 
-def _cells(table: str, bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = ({"column_name": name, "value": F.col(name).cast("string")} for name in columns)
-    return bronze.select(F.lit(table).alias("table_name"), INGESTION_DAY, one_row_each(cells))
+def _profile_columns(table: str, bronze: DataFrame, columns: list[str]) -> DataFrame:
+    cells = F.posexplode(F.array(*(F.col(name).cast("string") for name in columns)))
+    value = F.col("value")
+    values = (
+        bronze.select(INGESTION_DAY, cells.alias("place", "value"))
+        .groupBy(INGESTION_DAY, "place", value)
+        .count()
+    )
+    column_name = F.get(F.lit(columns), "place").alias("column_name")
+    return values.groupBy(F.lit(table).alias("table_name"), INGESTION_DAY, column_name).agg(
+        F.sum("count").alias("row_count"),
+        sum_if(value.isNull(), "count").alias("null_count"),
+        sum_if(is_blank(value), "count").alias("blank_count"),
+        sum_if(~is_blank(value) & (F.trim(value) != value), "count").alias("padded_count"),
+        F.count(value).alias("distinct_count"),
+        F.max(F.length(value)).alias("max_length"),
+    )
 
 
 def bronze_column_profile(bronze_employees: DataFrame, bronze_movements: DataFrame) -> DataFrame:
@@ -117,19 +131,8 @@ def bronze_column_profile(bronze_employees: DataFrame, bronze_movements: DataFra
     """
     details = [f"detalhes.{name}" for name in DETAILS.names]
     movement_columns = ["colaborador_id", EVENT_TYPE, EVENT_DATE, *details]
-    cells = _cells(EMPLOYEES_TABLE, bronze_employees, EMPLOYEE_SOURCE.names).unionByName(
-        _cells(MOVEMENTS_TABLE, bronze_movements, movement_columns)
-    )
-    keys = ["table_name", INGESTION_DAY, "column_name"]
-    value = F.col("value")
-    values = cells.groupBy(*keys, value).count()
-    return values.groupBy(*keys).agg(
-        F.sum("count").alias("row_count"),
-        sum_if(value.isNull(), "count").alias("null_count"),
-        sum_if(is_blank(value), "count").alias("blank_count"),
-        sum_if(~is_blank(value) & (F.trim(value) != value), "count").alias("padded_count"),
-        F.count(value).alias("distinct_count"),
-        F.max(F.length(value)).alias("max_length"),
+    return _profile_columns(EMPLOYEES_TABLE, bronze_employees, EMPLOYEE_SOURCE.names).unionByName(
+        _profile_columns(MOVEMENTS_TABLE, bronze_movements, movement_columns)
     )
 
 

@@ -15,6 +15,7 @@ from stafflake.labels import UNKNOWN_DEPARTMENT
 from stafflake.operators.aggregates import with_group_values
 from stafflake.operators.graphs import propagate
 from stafflake.operators.rows import fill_defaults, one_row_each
+from stafflake.session import loop_settings
 
 _MONTHS_PER_YEAR = 12
 
@@ -167,8 +168,9 @@ def headcount_projection(stays: DataFrame, old_day: Day, new_day: Day, years: in
         "target AS node", "CAST(headcount AS DOUBLE) AS amount"
     )
     levels = [today]
-    for _ in range(years):
-        levels.append(materialize(propagate(levels[-1], flows)))
+    with loop_settings(stays.sparkSession, flows.count()):
+        for _ in range(years):
+            levels.append(materialize(propagate(levels[-1], flows)))
     labelled = (
         level.selectExpr("node AS area", f"{year} AS years_ahead", "amount AS headcount")
         for year, level in enumerate(levels)

@@ -14,6 +14,7 @@ from stafflake.functions.events import is_type
 from stafflake.functions.numbers import count_or_zero, sum_if
 from stafflake.labels import HIGH_RISK, HIRE, LOW_RISK, MEDIUM_RISK, TERMINATION
 from stafflake.operators.changes import consecutive_states
+from stafflake.operators.joins import join_by_id
 from stafflake.operators.rows import one_row_each
 from stafflake.plans.fact import active_in_role, employee_profiles, is_active
 from stafflake.schemas import (
@@ -161,7 +162,7 @@ def fact_at_cutoffs(
                 "since": metrics.last_movement_or_hire(F.col(f"latest_{place}"), hired),
             }
         )
-    careers = employees.join(movements.groupBy("id").agg(*measures), "id", "left")
+    careers = join_by_id(employees, movements.groupBy("id").agg(*measures))
     at_cutoffs = careers.select("id", age, hired, "first_exit", one_row_each(states))
 
     cutoff, since = F.col("cutoff"), F.col("since")

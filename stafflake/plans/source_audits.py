@@ -7,7 +7,7 @@ from stafflake.frames import materialize
 from stafflake.operators.aggregates import with_group_values
 from stafflake.schemas import DETAILS, EMPLOYEE_SOURCE, MOVEMENT_SOURCE
 from stafflake.sources.csv_exports import split_fields, split_records
-from stafflake.sources.json_feed import OK, classify_responses, good_responses
+from stafflake.sources.json_feed import OK, classify_responses, good_body
 
 _DECLARED_KEYS = [*MOVEMENT_SOURCE.names, *(f"detalhes.{name}" for name in DETAILS.names)]
 
@@ -77,8 +77,8 @@ def feed_schema_drift(responses: DataFrame) -> DataFrame:
     Spark hands over an undeclared value as text, in which the string "1" and the number 1 look
     alike. A mark at the start of every JSON string keeps them apart.
     """
-    marked = F.regexp_replace("body_text", _JSON_STRING, f'"{_STRING_MARK}$1"')
-    events = good_responses(responses).select(
+    marked = F.regexp_replace(good_body(), _JSON_STRING, f'"{_STRING_MARK}$1"')
+    events = responses.select(
         F.explode(F.from_json(marked, "array<map<string, string>>")).alias("event")
     )
     members = events.select(F.inline(_members(F.col("event"), "")))

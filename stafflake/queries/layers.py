@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stafflake.frames import spread
 from stafflake.jobs import bronze, daily, gold, silver
 from stafflake.operators.rows import flatten_details
 from stafflake.plans.source_audits import fetch_report
@@ -36,7 +37,7 @@ def ingest_to_bronze(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Land both sources twice in a lake that holds the earlier days, and count what it stores."""
     data = dataset(spark, data_dir)
     lake = data.empty_lake()
-    bronze.import_snapshots(lake, data.bronze_employees(), data.bronze_movements())
+    bronze.import_snapshots(lake, spread(data.bronze_employees()), spread(data.bronze_movements()))
     for _ in range(2):
         bronze.ingest_to_bronze(lake, data.sources(), data.run_day)
     return bronze.bronze_inventory(lake)

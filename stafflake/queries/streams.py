@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stafflake.frames import materialize
+from stafflake.frames import materialize, spread
 from stafflake.operators.rows import flatten_details
 from stafflake.queries.dataset import DataDir, dataset
 from stafflake.streaming import alerts, bronze, gold, silver
@@ -21,7 +21,7 @@ def stream_clean_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Clean all bronze days as one stream, and return the events that silver stores once each."""
     data = dataset(spark, data_dir)
     lake = data.empty_lake()
-    replay(data.bronze_movements(), lambda stream: silver.clean_movements(lake, stream))
+    replay(spread(data.bronze_movements()), lambda stream: silver.clean_movements(lake, stream))
     return flatten_details(lake.silver_movements.read_or_empty())
 
 
@@ -29,7 +29,7 @@ def stream_upsert_employees(spark: SparkSession, data_dir: DataDir) -> DataFrame
     """Merge a stream of all exports, and return the newest stored row of each employee."""
     data = dataset(spark, data_dir)
     lake = data.empty_lake()
-    replay(data.bronze_employees(), lambda stream: silver.upsert_employees(lake, stream))
+    replay(spread(data.bronze_employees()), lambda stream: silver.upsert_employees(lake, stream))
     return silver.newest_employees(lake).read()
 
 
@@ -38,7 +38,7 @@ def stream_employee_fact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     data = dataset(spark, data_dir)
     lake, employees = data.empty_lake(), data.employees()
     replay(
-        data.bronze_movements(),
+        spread(data.bronze_movements()),
         lambda stream: gold.maintain_fact(lake, employees, stream, data.run_day),
     )
     return gold.read_live_fact(lake)
@@ -49,7 +49,7 @@ def stream_department_activity(spark: SparkSession, data_dir: DataDir) -> DataFr
     data = dataset(spark, data_dir)
     lake, employees = data.empty_lake(), materialize(data.employees().select("id", "area"))
     replay(
-        data.bronze_movements(),
+        spread(data.bronze_movements()),
         lambda stream: gold.maintain_department_activity(lake, employees, stream),
     )
     return gold.read_department_activity(lake)
@@ -60,6 +60,7 @@ def stream_early_exits(spark: SparkSession, data_dir: DataDir, within_days: int
     data = dataset(spark, data_dir)
     lake = data.empty_lake()
     replay(
-        data.bronze_movements(), lambda stream: alerts.alert_early_exits(lake, stream, within_days)
+        spread(data.bronze_movements()),
+        lambda stream: alerts.alert_early_exits(lake, stream, within_days),
     )
     return alerts.read_early_exits(lake)

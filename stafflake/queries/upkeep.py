@@ -12,8 +12,7 @@ from stafflake.queries.dataset import DataDir, Dataset, dataset
 
 def _lake_with_every_feed_appended(data: Dataset) -> Lake:
     lake = data.bronze_lake()
-    for day in lake.movement_days():
-        silver.append_movements(lake, day, only_new=False)
+    silver.append_whole_feeds(lake, lake.movement_days())
     return lake
 
 
@@ -30,10 +29,9 @@ def compact_silver_movements(spark: SparkSession, data_dir: DataDir) -> DataFram
 
 
 def sync_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Make silver equal to each day's feed in turn, the last twice; return the log of changes."""
+    """Make silver equal to each day's feed in turn, and return the log of changes."""
     lake = dataset(spark, data_dir).bronze_lake()
-    days = lake.movement_days()
-    for day in days + days[-1:]:
+    for day in lake.movement_days():
         maintenance.sync_movements(lake, day)
     return flatten_details(maintenance.read_change_log(lake))
 
@@ -65,8 +63,7 @@ def upsert_employees(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def employee_versions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build, one export at a time, a validity interval for each version of each employee."""
     lake = dataset(spark, data_dir).bronze_lake()
-    days = lake.employee_days()
-    for day in days + days[-1:]:
+    for day in lake.employee_days():
         history.update_employee_versions(lake, day)
     return history.read_employee_versions(lake)
 
@@ -90,11 +87,8 @@ def backfill_fact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def merge_fact_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Merge the snapshot day's changes, twice, into the gold of the day before, and return them."""
+    """Merge the snapshot day's changes into the gold of the day before, and return them."""
     data = dataset(spark, data_dir)
     lake = data.bronze_lake()
     gold.publish_fact(lake, gold.rebuild_fact(lake, data.previous_day))
-    changes = gold.merge_fact_changes(lake, data.snapshot_day)
-    merged = lake.gold_fact.read()
-    gold.merge_into_fact(lake, merged, changes, expected=merged, day=data.snapshot_day)
-    return changes
+    return gold.merge_fact_changes(lake, data.snapshot_day)

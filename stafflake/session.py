@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,9 +17,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Broadcast a side only once its size has been measured, never on an estimate.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FEW_ROWS = 500_000
+_ROWS_PER_SMALL_TASK = 50_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,6 +51,21 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def loop_settings(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Suit the session, inside a ``with`` block, to many passes over a counted number of rows.
+
+    With few rows, planning each stage anew takes far longer than running it, so every pass gets
+    one fixed plan with few tasks. With more, the session's own settings apply.
+    """
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(1 + row_count // _ROWS_PER_SMALL_TASK),
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return scoped_settings(spark, fixed_plan if row_count <= _FEW_ROWS else {})
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether the session is a local one, whose tasks are threads of a single JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

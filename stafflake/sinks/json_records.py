@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stafflake import files
+
 _FAITHFUL = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 
 
@@ -15,5 +17,9 @@ def to_json_records(rows: DataFrame) -> DataFrame:
 
 
 def write_json_records(rows: DataFrame, path: str) -> None:
-    """Replace a folder by UTF-8 files that hold one JSON object per row and line."""
+    """Replace an export by UTF-8 files that hold one JSON object per row and line.
+
+    A folder with content other than an earlier export is an error.
+    """
+    files.require_replaceable(rows.sparkSession, path)
     to_json_records(rows).write.mode("overwrite").text(path)

@@ -38,7 +38,8 @@ def _write_partitioned(rows: DataFrame, path: str, by: str, mode: str) -> None:
 
 
 def overwrite_table(rows: DataFrame, path: str) -> None:
-    """Replace all rows of an unpartitioned table."""
+    """Replace all rows of an unpartitioned table. A folder with other content is an error."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
 
 
@@ -48,6 +49,12 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def write_snapshots(rows: DataFrame, path: str) -> None:
+    """Replace, without a shuffle, each ingestion day of a table that occurs among the rows."""
+    writer = rows.write.partitionBy(INGESTION_DAY).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
+
+
 def write_snapshot(rows: DataFrame, path: str, day: Day) -> None:
     """Replace one ingestion day of a table, even by no rows, and leave the other days alone.
 
@@ -58,8 +65,7 @@ def write_snapshot(rows: DataFrame, path: str, day: Day) -> None:
     earlier_files = files.list_names(spark, folder)
     if earlier_files:
         # A dynamic overwrite swaps the folder once all is written, but skips an empty batch.
-        writer = stamp_ingestion_date(rows, day).write.partitionBy(INGESTION_DAY)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+        write_snapshots(stamp_ingestion_date(rows, day), path)
         if files.list_names(spark, folder) != earlier_files:
             return
         rows = rows.limit(0)

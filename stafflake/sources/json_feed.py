@@ -71,22 +71,28 @@ def count_objects(body: Column) -> Column:
     return F.transform(F.array(parsed), count)[0].cast("bigint")
 
 
+def _event_count() -> Column:
+    return F.when(F.col("status_code") < _FIRST_ERROR_STATUS, count_objects(F.col("body_text")))
+
+
+def good_body() -> Column:
+    """Give the body of a response that holds usable events, and null for any other.
+
+    Unlike a filter, this costly check is not pushed back into a scan that has few splits.
+    """
+    return F.when(_event_count().isNotNull(), F.col("body_text"))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome``, and its ``event_count`` if the outcome is ``ok``."""
     status = F.col("status_code")
-    count = F.when(status < _FIRST_ERROR_STATUS, count_objects(F.col("body_text")))
     outcome = (
         F.when(status.isNull(), NO_ANSWER)
         .when(status >= _FIRST_ERROR_STATUS, HTTP_ERROR)
         .when(F.isnull("event_count"), MALFORMED)
         .otherwise(OK)
     )
-    return responses.withColumn("event_count", count).withColumn("outcome", outcome)
-
-
-def good_responses(responses: DataFrame) -> DataFrame:
-    """Keep the responses without an error status whose body is one whole array of objects."""
-    return classify_responses(responses).where(F.isnotnull("event_count")).select(responses.columns)
+    return responses.withColumn("event_count", _event_count()).withColumn("outcome", outcome)
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
@@ -99,9 +105,9 @@ def traced_events(responses: DataFrame, schema: StructType = MOVEMENT_SOURCE) ->
 
     The object is decoded into the struct ``event``, and ``item_no`` is its place, from 0.
     """
-    objects = F.posexplode(F.from_json("body_text", ArrayType(schema), _STANDARD_JSON))
+    objects = F.posexplode(F.from_json(good_body(), ArrayType(schema), _STANDARD_JSON))
     origin = [name for name in responses.columns if name != "body_text"]
-    return good_responses(responses).select(*origin, objects.alias("item_no", "event"))
+    return responses.select(*origin, objects.alias("item_no", "event"))
 
 
 def decode_feed(responses: DataFrame, schema: StructType = MOVEMENT_SOURCE) -> Feed:

@@ -12,7 +12,7 @@ from stafflake.plans.silver import typed_movements
 from stafflake.schemas import DATE, EVENT_DATE, INT, LONG, record
 from stafflake.sinks.parquet import append_partitioned
 from stafflake.sources.parquet import read_table_or_empty
-from stafflake.streaming.runtime import for_each_batch
+from stafflake.streaming.runtime import for_each_summary
 
 EARLY_EXITS = record(id=LONG, hire_date=DATE, exit_date=DATE, days_employed=INT)
 _ALERTS = ("live", "early_exits")
@@ -52,12 +52,14 @@ def alert_early_exits(
 ) -> StreamingQuery:
     """Append one alert per id, hire date and termination date at most ``within_days`` later."""
 
-    def store(periods: DataFrame, _batch_id: int) -> None:
-        alerts = _early_exits(periods, within_days).withColumn("exit_year", F.year("exit_date"))
+    def summarise(periods: DataFrame) -> DataFrame:
+        return _early_exits(periods, within_days).withColumn("exit_year", F.year("exit_date"))
+
+    def store(alerts: DataFrame, _batch_id: int) -> None:
         append_partitioned(alerts, lake.path(*_ALERTS), "exit_year", only_new=True)
 
     periods = _dates_per_period(typed_movements(bronze), within_days)
-    return for_each_batch(periods, store, lake.path("progress", *_ALERTS), every)
+    return for_each_summary(periods, summarise, store, lake.path("progress", *_ALERTS), every)
 
 
 def read_early_exits(lake: Lake) -> DataFrame:

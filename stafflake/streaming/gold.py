@@ -4,6 +4,8 @@ The stream's state remembers which events were seen. Each batch summarises only
 adds them to the stored rows that they concern.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from stafflake.days import Day
 from stafflake.frames import empty_frame
 from stafflake.functions.numbers import count_or_zero
 from stafflake.lake import Lake
-from stafflake.operators.joins import attach
+from stafflake.operators.joins import attach, join_by_id
 from stafflake.plans.activity import weekly_department_activity
 from stafflake.plans.fact import employee_profiles, event_measures, with_metrics
 from stafflake.plans.silver import typed_movements
@@ -26,7 +28,7 @@ from stafflake.schemas import (
     TEXT,
     record,
 )
-from stafflake.streaming.runtime import first_arrivals, for_each_batch
+from stafflake.streaming.runtime import first_arrivals, for_each_summary
 from stafflake.tables.keyed import KeyedTable
 
 # The fact, with the inputs from which a row is worked out again when an event arrives.
@@ -64,18 +66,20 @@ def maintain_fact(
     table = _profiles(lake)
     table.seed(employee_profiles(employees, empty_frame(lake.spark, SILVER_MOVEMENTS), as_of))
 
-    def store(events: DataFrame, batch_id: int) -> None:
-        news = events.groupBy("id").agg(F.struct(*event_measures()).alias("new"))
+    def summarise(events: DataFrame) -> DataFrame:
+        return events.groupBy("id").agg(F.struct(*event_measures()).alias("new"))
+
+    def store(news: DataFrame, batch_id: int) -> None:
         measures = {
             "last_event": F.greatest("last_event", "new.last_event"),
             "event_count": count_or_zero("event_count") + F.col("new.event_count"),
             "terminated": F.greatest("terminated", "new.terminated"),
         }
-        updated = table.read(among=events).join(news, "id").withColumns(measures)
+        updated = join_by_id(table.read(among=news), news, "inner").withColumns(measures)
         table.upsert(with_metrics(updated, as_of), batch_id)
 
     events = _new_events(typed_movements(bronze))
-    return for_each_batch(events, store, lake.path("progress", *_FACT), every)
+    return for_each_summary(events, summarise, store, lake.path("progress", *_FACT), every)
 
 
 def read_live_fact(lake: Lake) -> DataFrame:
@@ -88,15 +92,15 @@ def maintain_department_activity(
 ) -> StreamingQuery:
     """Update the weekly event counts per department after each batch, past weeks included."""
     table = _activity(lake)
+    summarise = partial(weekly_department_activity, employees)
 
-    def store(events: DataFrame, batch_id: int) -> None:
+    def store(news: DataFrame, batch_id: int) -> None:
         stored = table.read().select(*_WEEK.names, F.struct(*_COUNTS.names).alias("stored"))
-        news = attach(weekly_department_activity(employees, events), stored, _WEEK.names)
         totals = {name: F.col(name) + count_or_zero(f"stored.{name}") for name in _COUNTS.names}
-        table.upsert(news.withColumns(totals), batch_id)
+        table.upsert(attach(news, stored, _WEEK.names).withColumns(totals), batch_id)
 
     events = _new_events(typed_movements(bronze).where(F.isnotnull(EVENT_DATE)))
-    return for_each_batch(events, store, lake.path("progress", *_ACTIVITY), every)
+    return for_each_summary(events, summarise, store, lake.path("progress", *_ACTIVITY), every)
 
 
 def read_department_activity(lake: Lake) -> DataFrame:

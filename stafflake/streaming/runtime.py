@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stafflake.session import scoped_settings
+from stafflake.sinks.parquet import store_table
+
+StoreBatch = Callable[[DataFrame, int], None]
 
 # State grows with the history, so it is kept on disk, and only its changes are saved per batch.
 _STATE_SETTINGS = {
@@ -39,23 +42,33 @@ def start(
 
 
 def for_each_batch(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], progress: str, every: str | None
+    rows: DataFrame, store: StoreBatch, progress: str, every: str | None
 ) -> StreamingQuery:
     """Start a query that hands each batch's new or updated rows, and its id, to ``store``.
 
     After a failure the last batch is handed over again, so ``store`` must be idempotent.
     """
+    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+    return start(rows.sparkSession, writer, progress, every)
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        # State advances only if the batch is computed in full, which ``store`` need not do.
-        batch.persist().count()
-        try:
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(store_batch)
-    return start(rows.sparkSession, writer, progress, every)
+def for_each_summary(
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    store: StoreBatch,
+    progress: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Start a query with state that hands a summary of each batch, and its id, to ``store``.
+
+    Such a batch must be computed exactly once, even where ``store`` reads it twice or not at all.
+    The summary is therefore written beside the progress first, in place of the one before.
+    """
+
+    def store_summary(batch: DataFrame, batch_id: int) -> None:
+        store(store_table(summarise(batch), f"{progress}/summary"), batch_id)
+
+    return for_each_batch(rows, store_summary, progress, every)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
