@@ -4,10 +4,14 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from stafflake import schemas
 from stafflake.days import as_date
 from stafflake.errors import LakeError, MissingDataError, VerificationError
 from stafflake.jobs import bronze, daily, gold, history, maintenance, monitoring, questions, silver
@@ -19,6 +23,13 @@ from stafflake.sinks.database import Database
 from stafflake.sinks.json_records import to_json_records, write_json_records
 from stafflake.sinks.parquet import overwrite_table
 from stafflake.sources import csv_exports, endpoints, json_feed
+from stafflake.streaming import alerts
+from stafflake.streaming import bronze as live_bronze
+from stafflake.streaming import gold as live_gold
+from stafflake.streaming import silver as live_silver
+from stafflake.streaming.runtime import read_stream, run_until_idle
+
+_LIVE_TABLES = ("responses", "employees", "movements", "fact", "activity", "early-exits")
 
 _log = logging.getLogger(__name__)
 
@@ -107,6 +118,43 @@ def track(lake: Lake, args: Namespace) -> None:
     gold.backfill_fact(lake, [args.day])
 
 
+def backfill(lake: Lake, args: Namespace) -> None:
+    """Rebuild the fact's history for every bronze day of a period."""
+    days = [day for day in lake.employee_days() if args.first <= as_date(day) <= args.last]
+    gold.backfill_fact(lake, days)
+
+
+def merge(lake: Lake, args: Namespace) -> None:
+    """Bring gold up to one bronze day by merging, and log the rows that changed."""
+    gold.merge_fact_changes(lake, args.day)
+
+
+def _start_stream(lake: Lake, args: Namespace) -> StreamingQuery | list[StreamingQuery]:
+    def arrivals(usual_folder: str, schema: StructType) -> DataFrame:
+        return read_stream(lake.spark, args.source or usual_folder, schema, args.files_per_batch)
+
+    if args.table == "responses":
+        responses = arrivals(lake.path("inbox"), schemas.RESPONSES)
+        return live_bronze.ingest_responses(lake, responses, args.every)
+    if args.table == "employees":
+        exports = arrivals(lake.bronze_employees, schemas.BRONZE_EMPLOYEES)
+        return live_silver.upsert_employees(lake, exports, args.every)
+    events = arrivals(lake.bronze_movements, schemas.BRONZE_MOVEMENTS)
+    if args.table == "movements":
+        return live_silver.clean_movements(lake, events, args.every)
+    if args.table == "early-exits":
+        return alerts.alert_early_exits(lake, events, every=args.every)
+    staff = lake.silver_employees.read()
+    if args.table == "activity":
+        return live_gold.maintain_department_activity(lake, staff, events, args.every)
+    return live_gold.maintain_fact(lake, staff, events, as_date(args.as_of), args.every)
+
+
+def stream(lake: Lake, args: Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    run_until_idle(_start_stream(lake, args))
+
+
 def quarantine(lake: Lake, args: Namespace) -> None:
     """Set aside the faulty rows of one bronze day."""
     monitoring.quarantine_employees(lake, [args.day])
@@ -192,7 +240,18 @@ def _parser() -> ArgumentParser:
     command.add_argument("--out", required=True, metavar="PATH", help="the folder to replace")
     _add_as_of(command)
 
-    for job in (track, quarantine, sync):
+    command = add(stream)
+    command.add_argument("table", choices=_LIVE_TABLES)
+    command.add_argument("--source", metavar="PATH", help="the folder (default: the lake's own)")
+    command.add_argument("--every", metavar="INTERVAL", help="keep running (default: stop if idle)")
+    command.add_argument("--files-per-batch", type=int, metavar="N")
+    _add_as_of(command)
+
+    command = add(backfill)
+    command.add_argument("--first", type=as_date, default=date.min, help="default: the earliest")
+    command.add_argument("--last", type=as_date, default=date.max, help="default: the latest")
+
+    for job in (track, merge, quarantine, sync):
         add(job, needs_day=True)
     add(compact)
     add(restore).add_argument("--version", type=int, required=True)

@@ -63,6 +63,17 @@ def is_plausible_age(age: Column) -> Column:
     return age.between(YOUNGEST_AGE, OLDEST_AGE)
 
 
+def age_band(age: Column) -> Column:
+    """Name the band that an age is reported in."""
+    return (
+        F.when(age.isNull(), "unknown")
+        .when(age < 30, "under 30")
+        .when(age < 40, "30-39")
+        .when(age < 50, "40-49")
+        .otherwise("50+")
+    )
+
+
 def is_unknown(field: str) -> Column:
     """Tell whether a cleaned ``cargo`` or ``area`` is empty or holds its stand-in label."""
     return F.col(field).isin("", labels.POSITION_DEFAULTS[field])

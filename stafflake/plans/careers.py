@@ -95,6 +95,16 @@ def employment_spells(
     )
 
 
+def career_breaks(
+    employees: DataFrame, movements: DataFrame, as_of: Day | None = None
+) -> DataFrame:
+    """Give each ended spell its reason, and the ``days_away`` until a rehire; null without one."""
+    turns = career_timeline(filter_event_type(movements, HIRE, TERMINATION), as_of, employees)
+    days_away = F.datediff(F.lead("day").over(_day_by_day()), "day")
+    breaks = turns.where("starts OR ends").withColumn("days_away", days_away).where("ends")
+    return breaks.select("id", F.col("day").alias("exit_date"), "motivo", "days_away")
+
+
 def position_history(movements: DataFrame, as_of: Day | None = None) -> DataFrame:
     """Give each id's role and department from ``valid_from`` up to, not including, ``valid_to``."""
     unchanged = [

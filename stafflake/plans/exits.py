@@ -1,11 +1,11 @@
-"""Reports on why, when and next to whom people leave, read from ``exit_records``."""
+"""Reports on why, when and next to whom people leave, and on who comes back."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stafflake.frames import materialize
 from stafflake.functions.dates import month_number
-from stafflake.functions.numbers import count_or_zero
+from stafflake.functions.numbers import count_or_zero, sum_if
 from stafflake.labels import UNKNOWN_REASON
 from stafflake.operators.aggregates import count_later
 from stafflake.operators.dedupe import top_per_key
@@ -38,6 +38,20 @@ def termination_reasons(exits: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
+def rehire_rates(breaks: DataFrame) -> DataFrame:
+    """Give per reason in ``career_breaks`` the share who came back, and their median days away."""
+    absences = (
+        fill_defaults(breaks, {"motivo": UNKNOWN_REASON}).groupBy("motivo", "days_away").count()
+    )
+    exits, rehires = F.sum("count"), sum_if(F.isnotnull("days_away"), "count")
+    return absences.groupBy("motivo").agg(
+        exits.alias("exits"),
+        rehires.alias("rehires"),
+        (rehires / exits).alias("rehire_rate"),
+        F.percentile("days_away", 0.5, F.col("count")).alias("median_days_away"),
+    )
+
+
 def termination_spikes(exits: DataFrame, min_exits: int = 5, factor: float = 3) -> DataFrame:
     """Flag the months in which a department lost over ``factor`` times its prior year's mean."""
     by_month = Window.partitionBy("area").orderBy(month_number(F.col("month_start")))

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from stafflake.days import Day
 from stafflake.frames import materialize
-from stafflake.functions.dates import date_of
-from stafflake.functions.events import detail
-from stafflake.labels import HIRE, PROMOTION, TRANSFER
+from stafflake.functions.dates import DAYS_PER_YEAR, date_of, days_since
+from stafflake.functions.events import detail, is_type
+from stafflake.functions.metrics import age_band
+from stafflake.labels import HIRE, PROMOTION, TRANSFER, UNKNOWN_ROLE
 from stafflake.operators import graphs
 from stafflake.operators.aggregates import day_statistics, with_group_values
 from stafflake.operators.joins import attach
 from stafflake.operators.rows import filter_event_type, require_not_null
-from stafflake.plans.fact import is_active
-from stafflake.schemas import EVENT_DATE
+from stafflake.plans.fact import employee_profiles, is_active
+from stafflake.schemas import EVENT_DATE, HIRE_DATE
 
 
 def _moves(movements: DataFrame, event_type: str, origin: str, destination: str) -> DataFrame:
@@ -42,6 +43,42 @@ def time_to_promotion(movements: DataFrame, as_of: Day | None = None) -> DataFra
     return statistics.withColumnsRenamed({"row_count": "promotions", "mean": "mean_days"})
 
 
+def internal_fill_rate(movements: DataFrame, as_of: Day | None = None) -> DataFrame:
+    """Give per year and role the share of openings that a promotion filled, and not a hire."""
+    past = filter_event_type(movements, HIRE, PROMOTION).where(F.col(EVENT_DATE) <= date_of(as_of))
+    role = F.when(is_type(HIRE), detail("cargo")).otherwise(detail("novo_cargo"))
+    promotions = F.count_if(is_type(PROMOTION))
+    return past.groupBy(
+        F.year(EVENT_DATE).alias("event_year"), F.coalesce(role, F.lit(UNKNOWN_ROLE)).alias("cargo")
+    ).agg(
+        F.count_if(is_type(HIRE)).alias("hires"),
+        promotions.alias("promotions"),
+        (promotions / F.count("*")).alias("internal_share"),
+    )
+
+
+def promotion_rates_by_age(
+    employees: DataFrame, movements: DataFrame, as_of: Day | None = None
+) -> DataFrame:
+    """Compare each age band's share promoted in the past year with that of its whole department.
+
+    Only active employees who were hired before that year began count. ``lift`` is null for a
+    department that promoted nobody.
+    """
+    in_past_year = days_since(EVENT_DATE, as_of).between(0, DAYS_PER_YEAR - 1)
+    was_promoted = F.bool_or(is_type(PROMOTION) & in_past_year).alias("was_promoted")
+    eligible = employee_profiles(employees, movements, as_of, was_promoted).where(
+        is_active() & (days_since(HIRE_DATE, as_of) >= DAYS_PER_YEAR)
+    )
+    bands = eligible.groupBy("area", age_band(F.col("idade")).alias("age_band")).agg(
+        F.count("*").alias("employees"), F.count_if("was_promoted").alias("promoted")
+    )
+    department = Window.partitionBy("area")
+    rate = F.col("promoted") / F.col("employees")
+    usual_rate = F.sum("promoted").over(department) / F.sum("employees").over(department)
+    return bands.withColumns({"promotion_rate": rate, "lift": F.try_divide(rate, usual_rate)})
+
+
 def transfer_flows(movements: DataFrame) -> DataFrame:
     """Count transfers per ordered pair of departments, with the origin's share and the net flow."""
     source, target, transfers = F.col("source"), F.col("target"), F.col("transfers")

@@ -88,6 +88,43 @@ def department_headcount_history(
     )
 
 
+def headcount_bridge(stays: DataFrame) -> DataFrame:
+    """Explain how each department's headcount got from a quarter's opening to its closing figure.
+
+    A stay that directly follows one elsewhere is a transfer; any other begins with a hire, and one
+    that nothing follows ends with an exit. Quarters in which nobody came or went have no row.
+    """
+    since, until, other = F.col("since"), F.col("until"), F.col("other")
+    career = Window.partitionBy("id").orderBy(since)
+    linked = stays.withColumns(
+        {
+            "origin": F.when(F.lag(until).over(career) == since, F.lag("area").over(career)),
+            "destination": F.when(F.lead(since).over(career) == until, F.lead("area").over(career)),
+        }
+    )
+    arrival = {"day": since, "other": F.col("origin"), "change": 1}
+    departure = {"day": until, "other": F.col("destination"), "change": -1}
+    crossings = linked.select("area", one_row_each([arrival, departure])).where(
+        F.isnotnull("day") & ~other.eqNullSafe(F.col("area"))
+    )
+    arrives = F.col("change") > 0
+    flows = {
+        "hires": arrives & other.isNull(),
+        "transfers_in": arrives & other.isNotNull(),
+        "transfers_out": ~arrives & other.isNotNull(),
+        "exits": ~arrives & other.isNull(),
+    }
+    quarters = crossings.groupBy("area", F.trunc("day", "quarter").alias("quarter_start")).agg(
+        F.sum("change").alias("net"),
+        *(F.count_if(is_flow).alias(name) for name, is_flow in flows.items()),
+    )
+    closing = F.sum("net").over(Window.partitionBy("area").orderBy("quarter_start"))
+    opening = closing - F.col("net")
+    return quarters.select(
+        "area", "quarter_start", opening.alias("opening"), *flows, closing.alias("closing")
+    )
+
+
 def hire_cohort_retention(
     spells: DataFrame, as_of: Day | None = None, horizons: Sequence[int] = (90, 365, 730, 1095)
 ) -> DataFrame:

@@ -12,7 +12,15 @@ from stafflake.functions import metrics
 from stafflake.functions.dates import DAYS_PER_YEAR, date_of, days_since
 from stafflake.functions.events import is_type
 from stafflake.functions.numbers import count_or_zero, sum_if
-from stafflake.labels import HIGH_RISK, HIRE, LOW_RISK, MEDIUM_RISK, TERMINATION
+from stafflake.labels import (
+    HIGH_RISK,
+    HIRE,
+    LOW_RISK,
+    MEDIUM_RISK,
+    PROMOTION,
+    TERMINATION,
+    TRANSFER,
+)
 from stafflake.operators.changes import consecutive_states
 from stafflake.operators.joins import join_by_id
 from stafflake.operators.rows import one_row_each
@@ -25,6 +33,7 @@ from stafflake.schemas import (
     LONG,
     MOVEMENT_COUNT,
     RISK,
+    STATUS,
     record,
 )
 
@@ -139,6 +148,39 @@ def risk_threshold_scenarios(
     )
 
 
+def corrected_risk(
+    employees: DataFrame, movements: DataFrame, as_of: Day | None = None
+) -> DataFrame:
+    """Put beside the published status and risk the ones that the careers really support.
+
+    The published rule counts hires as movements, believes future dates and never forgets a
+    termination. Here only dates up to ``as_of`` count, only promotions and transfers are moves, and
+    a hire after the latest termination makes someone active again.
+    """
+    day, listed_hire, today = F.col(EVENT_DATE), F.col(HIRE_DATE), date_of(as_of)
+    is_move = (day <= today) & (is_type(PROMOTION) | is_type(TRANSFER))
+    profiles = employee_profiles(
+        employees,
+        movements,
+        as_of,
+        F.count_if(is_move).alias("moves"),
+        F.max(F.when(is_move, day)).alias("last_move"),
+        F.max(F.when((day <= today) & is_type(HIRE), day)).alias("last_hire"),
+        F.max(F.when((day <= today) & is_type(TERMINATION), day)).alias("last_exit"),
+    )
+    hired = F.greatest("last_hire", F.when(listed_hire <= today, listed_hire))
+    status = metrics.employment_status(F.col("last_exit") >= F.coalesce(hired, "last_exit"))
+    since, moves = F.greatest(hired, "last_move"), count_or_zero("moves")
+    risk = metrics.attrition_risk(status, metrics.years_in_role(since, as_of), moves)
+    return profiles.select(
+        *("id", STATUS, RISK),
+        status.alias("corrected_status"),
+        since.alias("in_role_since"),
+        moves.alias("career_moves"),
+        risk.alias("corrected_risk"),
+    )
+
+
 def fact_at_cutoffs(
     employees: DataFrame, movements: DataFrame, cutoffs: Sequence[Day], as_of: Day | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stafflake.days import Day
 from stafflake.functions.dates import DAYS_PER_YEAR, days_since
+from stafflake.functions.metrics import age_band
 from stafflake.operators.aggregates import day_statistics, with_group_values
 from stafflake.operators.joins import attach
 from stafflake.plans.fact import active_in_role, is_active
@@ -56,15 +57,7 @@ def workforce_cube(fact: DataFrame) -> DataFrame:
 
     The fact shrinks to its finest cells first, so the eightfold expansion applies only to those.
     """
-    age = F.col("idade")
-    age_band = (
-        F.when(age.isNull(), "unknown")
-        .when(age < 30, "under 30")
-        .when(age < 40, "30-39")
-        .when(age < 50, "40-49")
-        .otherwise("50+")
-    )
-    cells = fact.groupBy("area", age_band.alias("age_band"), RISK, "cargo").agg(
+    cells = fact.groupBy("area", age_band(F.col("idade")).alias("age_band"), RISK, "cargo").agg(
         F.count("*").alias("employees"),
         F.count_if(is_active()).alias("active_employees"),
         F.sum(MOVEMENT_COUNT).alias("movements"),

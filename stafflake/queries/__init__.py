@@ -3,5 +3,5 @@
 ``data_dir`` is a folder with the Parquet tables that ``Dataset`` describes, or a ``Dataset`` with
 dates of its own. Reports are computed straight from those tables. A query that runs a job gives it
 a new lake in the session's shared folder, so the input is never written to. Where plain SQL can
-state a result, ``sql/`` has a file of the query's name.
+state a result, ``sql/<module>/`` has a file of the query's name.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stafflake.jobs import gold, monitoring
 from stafflake.operators.rows import flatten_details
-from stafflake.plans import careers, consistency, history, quality, source_audits
+from stafflake.plans import careers, consistency, deliveries, history, quality, source_audits
 from stafflake.plans.silver import clean_employees_by_day
 from stafflake.queries.dataset import DataDir, dataset
 
@@ -48,14 +48,28 @@ def movement_details_conformance(spark: SparkSession, data_dir: DataDir) -> Data
     return quality.movement_details_conformance(dataset(spark, data_dir).movements())
 
 
+def source_volume_alerts(
+    spark: SparkSession, data_dir: DataDir, tolerance: float = 0.05
+) -> DataFrame:
+    """Flag the days on which a source was missing, or far smaller or larger than before."""
+    data = dataset(spark, data_dir)
+    employees, movements = data.bronze_employees(), data.bronze_movements()
+    return deliveries.source_volume_alerts(employees, movements, tolerance)
+
+
 def late_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure how late or early new events reach the feed."""
-    return quality.late_movements(dataset(spark, data_dir).bronze_movements())
+    return deliveries.late_movements(dataset(spark, data_dir).bronze_movements())
+
+
+def redated_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Find the events that the feed resent with a corrected date, which gold then counts twice."""
+    return deliveries.redated_movements(dataset(spark, data_dir).bronze_movements())
 
 
 def frequent_movement_ids(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the shared or placeholder ids that hold an outsized part of a day's feed."""
-    return quality.frequent_movement_ids(dataset(spark, data_dir).bronze_movements())
+    return deliveries.frequent_movement_ids(dataset(spark, data_dir).bronze_movements())
 
 
 def gold_quality_gate(spark: SparkSession, data_dir: DataDir, tolerance: float = 0.02) -> DataFrame:

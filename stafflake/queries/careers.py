@@ -66,6 +66,11 @@ def department_headcount_history(
     return retention.department_headcount_history(_department_stays(data), first, last)
 
 
+def headcount_bridge(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Split each department's quarterly change in headcount into hires, transfers and exits."""
+    return retention.headcount_bridge(_department_stays(dataset(spark, data_dir)))
+
+
 def hire_cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the share of each quarter's hires still employed after 90 days and up to three years."""
     data = dataset(spark, data_dir)
@@ -93,6 +98,18 @@ def time_to_promotion(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return mobility.time_to_promotion(data.movements(), data.run_day)
 
 
+def internal_fill_rate(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Give per year and role the share of openings filled by promotion instead of by hiring."""
+    data = dataset(spark, data_dir)
+    return mobility.internal_fill_rate(data.movements(), data.run_day)
+
+
+def promotion_rates_by_age(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Show whether a department promoted some age bands less often than others in the past year."""
+    data = dataset(spark, data_dir)
+    return mobility.promotion_rates_by_age(data.employees(), data.movements(), data.run_day)
+
+
 def transfer_flows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count transfers between each pair of departments, with the net flow."""
     return mobility.transfer_flows(dataset(spark, data_dir).movements())
@@ -124,6 +141,13 @@ def termination_reasons(spark: SparkSession, data_dir: DataDir, count: int = 3)
     return exits.termination_reasons(exit_records(spark, data_dir), count)
 
 
+def rehire_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Give per reason for leaving the share of people who came back, and how soon they did."""
+    data = dataset(spark, data_dir)
+    events = data.movements_with_repeats()
+    return exits.rehire_rates(careers.career_breaks(data.employees(), events, data.run_day))
+
+
 def termination_spikes(
     spark: SparkSession, data_dir: DataDir, min_exits: int = 5, factor: float = 3
 ) -> DataFrame:

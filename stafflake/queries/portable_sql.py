@@ -1,5 +1,6 @@
 """The queries' results stated in plain SQL, for checking them in DuckDB on the same tables.
 
+``sql/`` has a folder for each module of queries, and ``shared`` for what several of them need.
 A file builds on others by naming them in a comment, such as ``-- uses: employees, events``. Writing
 ``all_events as events`` makes one file stand in for another wherever that is used afterwards.
 """
@@ -7,12 +8,16 @@ A file builds on others by naming them in a comment, such as ``-- uses: employee
 import re
 from importlib import resources
 
-_FOLDER = resources.files(__package__) / "sql"
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for topic in (resources.files(__package__) / "sql").iterdir()
+    for file in topic.iterdir()
+}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def _read(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return _FILES[name].read_text(encoding="utf-8")
 
 
 def compose(sql: str, **texts: str) -> str:
@@ -34,7 +39,7 @@ def compose(sql: str, **texts: str) -> str:
 
 def has_sql(name: str) -> bool:
     """Tell whether a query's result is stated in SQL."""
-    return (_FOLDER / f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def sql_for(name: str) -> str:

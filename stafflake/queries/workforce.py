@@ -92,6 +92,12 @@ def risk_threshold_scenarios(spark: SparkSession, data_dir: DataDir) -> DataFram
     return risk.risk_threshold_scenarios(data.employees(), data.movements(), data.run_day)
 
 
+def corrected_risk(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Rate each employee again with rehires active and only promotions and transfers as moves."""
+    data = dataset(spark, data_dir)
+    return risk.corrected_risk(data.employees(), data.movements(), data.run_day)
+
+
 def fact_at_cutoffs(spark: SparkSession, data_dir: DataDir, years: int = 4) -> DataFrame:
     """Rebuild employees' risk inputs on this day of past years, beside whether they then left."""
     data = dataset(spark, data_dir)

@@ -1,6 +1,7 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
 import re
+import sys
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -20,6 +21,9 @@ SETTINGS = {
     # Broadcast a side only once its size has been measured, never on an estimate.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Let the passes of a loop and the restarts of a stream share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,6 +39,25 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(
+    scratch: str, cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Open a session on this machine alone, with Spark's own working files under ``scratch``."""
+    java_options = ["-XX:+UseParallelGC", f"-Dderby.stream.error.file={scratch}/derby.log"]
+    if sys.platform == "linux":
+        # Without its native library Hadoop starts a process for each local file that it creates.
+        java_options.append("-Djdk.lang.Process.launchMechanism=VFORK")
+    for_one_machine = {
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", {**for_one_machine, **(settings or {})})
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block, and put the caller's values back after it."""

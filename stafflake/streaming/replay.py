@@ -8,22 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stafflake import files
 from stafflake.session import work_folder
-from stafflake.streaming.runtime import read_stream
+from stafflake.streaming.runtime import read_stream, run_until_idle
 
 StartJob = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 
 
-def run_until_idle(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for queries that stop by themselves. If one fails, stop the others and raise."""
-    queries = [started] if isinstance(started, StreamingQuery) else started
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def replay(rows: DataFrame, start_job: StartJob, deliveries: int = 3) -> None:
     """Pass all rows through a job in several deliveries, by way of an inbox in the shared folder.
 

@@ -1,6 +1,6 @@
 """What the streaming jobs share: reading a folder, starting a query and spotting new rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,17 @@ def start(
         return writer.option("checkpointLocation", progress).trigger(**timing).start()
 
 
+def run_until_idle(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait for queries that stop by themselves. If one fails, stop the others and raise."""
+    queries = [started] if isinstance(started, StreamingQuery) else started
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def for_each_batch(
     rows: DataFrame, store: StoreBatch, progress: str, every: str | None
 ) -> StreamingQuery:

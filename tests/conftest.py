@@ -5,24 +5,14 @@ import os
 import pytest
 
 from stafflake.lake import Lake
-from stafflake.session import build_session
+from stafflake.session import local_session
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = local_session(str(scratch), "*", {"spark.checkpoint.dir": str(scratch / "shared")})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -140,6 +140,8 @@ def write_odd_tables(folder, seed=1):
     employees = [[*row, day] for day in EMPLOYEE_DAYS for row in _export(chance, staff)]
     employees.append([1, None, None, None, None, None, WORTHLESS_DAY])
     movements = [[*row, day] for day in MOVEMENT_DAYS for row in _delivery(chance, history)]
+    for sent_on, dated in zip(MOVEMENT_DAYS, DATES[3:], strict=False):
+        movements.append([920, None, dated, None, sent_on])
     movements.append([None, None, None, None, WORTHLESS_DAY])
     requests = [(number, datetime(2025, 9, 24), sql) for number, sql in enumerate(REQUESTS, -1)]
     tables = {

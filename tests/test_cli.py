@@ -2,14 +2,21 @@
 
 import json
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from stafflake.cli import main
-from stafflake.jobs import gold, history, maintenance
-from stafflake.labels import FACT_TABLE
+from stafflake.frames import small_frame
+from stafflake.jobs import gold, history, maintenance, silver
+from stafflake.labels import FACT_TABLE, TERMINATION
 from stafflake.queries.serving import embedded_database
+from stafflake.schemas import RESPONSES
 from stafflake.sinks.database import read_jdbc
+from stafflake.streaming.alerts import read_early_exits
+from stafflake.streaming.bronze import read_ingested_events
+from stafflake.streaming.gold import read_department_activity, read_live_fact
+from stafflake.streaming.silver import newest_employees
 from tests.support import DAY_1, DAY_2, bag, employee, event, land, values
 
 EXPORT = """id,nome,idade,cargo,data_de_admissao,area
@@ -80,6 +87,39 @@ def test_upkeep_commands(lake, call):
     )
 
 
+def test_history_can_be_backfilled_and_gold_merged(lake, call):
+    for day, number in ((DAY_1, 1), (DAY_2, 2)):
+        land(lake, day, [employee(number)], [event(number)])
+    assert call("backfill", "--first", DAY_2) == call("merge", "--day", DAY_1) == 0
+    assert values(gold.read_fact_history(lake), "id") == [2]
+    assert values(gold.published_fact(lake), "id") == [1]
+
+
+@pytest.mark.parametrize(
+    ("table", "read", "column", "expected"),
+    [
+        ("employees", lambda lake: newest_employees(lake).read(), "dt_ingestao", [DAY_2]),
+        ("movements", lambda lake: lake.silver_movements.read(), "id", [1, 1]),
+        ("fact", read_live_fact, "total_movimentacoes", [2]),
+        ("activity", read_department_activity, "event_count", [2]),
+        ("early-exits", read_early_exits, "days_employed", [0]),
+    ],
+)
+def test_streams_pick_up_the_days_that_land_in_bronze(lake, call, table, read, column, expected):
+    for day, events in ((DAY_1, [event(1)]), (DAY_2, [event(1), event(1, TERMINATION)])):
+        land(lake, day, [employee(1)], events)
+        silver.replace_employees(lake, day)
+        assert call("stream", table) == 0
+    assert values(read(lake), column) == expected
+
+
+def test_responses_are_streamed_from_a_named_folder(spark, lake, call, tmp_path):
+    response = (1, "page", datetime(2025, 9, 22), 200, json.dumps(FEED))
+    small_frame(spark, [response], RESPONSES).write.parquet(f"{tmp_path}/inbox")
+    assert call("stream", "responses", "--source", tmp_path / "inbox") == 0
+    assert values(read_ingested_events(lake), "colaborador_id") == [2, 9]
+
+
 def test_an_invalid_date_is_a_usage_error(call):
     with pytest.raises(SystemExit, match="2"):
         call("clean", "--day", "2025-02-30")

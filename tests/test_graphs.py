@@ -137,7 +137,8 @@ def test_every_text_one_edit_away_is_found(spark):
 
 def test_links_connect_what_all_pairs_would(spark):
     chance = random.Random(4)
-    texts = ["m" * 9 + "".join(chance.choices("abcd", k=chance.randrange(3, 8))) for _ in range(150)]
+    endings = (chance.choices("abcd", k=chance.randrange(3, 8)) for _ in range(150))
+    texts = ["m" * 9 + "".join(letters) for letters in endings]
     pairs = [
         (one, other)
         for one, other in combinations(range(len(texts)), 2)

@@ -201,7 +201,8 @@ def test_distinct_movers_are_within_five_percent(spark, folder):
     _, exact = run_sql(
         f"""
         SELECT year(data_movimentacao) AS event_year,
-               CASE WHEN tipo_movimentacao IN ('Admissão', 'Promoção', 'Transferência', 'Desligamento')
+               CASE WHEN tipo_movimentacao
+                   IN ('Admissão', 'Promoção', 'Transferência', 'Desligamento')
                    THEN tipo_movimentacao ELSE 'other' END AS kind,
                count(DISTINCT id)
         FROM ({sql_for("all_events")})

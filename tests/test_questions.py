@@ -1,4 +1,4 @@
-"""Ad hoc SQL: what is answered, and what is refused. The hostile texts are made up for the tests."""
+"""Ad hoc SQL: what is answered and what is refused. Hostile texts are made up for the tests."""
 
 import json
 

@@ -8,14 +8,19 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from stafflake.errors import MissingDataError, VerificationError
+from stafflake.errors import ForeignFilesError, MissingDataError, VerificationError
 from stafflake.frames import small_frame
 from stafflake.queries.serving import embedded_database
 from stafflake.schemas import DATE, LONG, TEXT, record
 from stafflake.sinks import database as jdbc
 from stafflake.sinks.catalog import publish_table
 from stafflake.sinks.json_records import write_json_records
-from stafflake.sinks.parquet import append_partitioned, replace_days, write_snapshot
+from stafflake.sinks.parquet import (
+    append_partitioned,
+    overwrite_table,
+    replace_days,
+    write_snapshot,
+)
 from stafflake.sources.parquet import read_snapshot, read_table
 from tests.support import DAY_1, DAY_2, DAY_3, bag, failing, values
 
@@ -85,6 +90,16 @@ def test_replacing_days_empties_those_without_rows(spark, path):
     assert values(read_table(spark, path, DATED), "id") == [2, 4]
 
 
+@pytest.mark.parametrize("write", [overwrite_table, write_json_records])
+def test_only_an_earlier_result_is_ever_overwritten(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for mistaken_path in (tmp_path, notes):
+        with pytest.raises(ForeignFilesError, match="notes.txt"):
+            write(numbers(spark, 1), str(mistaken_path))
+    assert notes.read_text() == "keep"
+
+
 def test_publishing_replaces_a_table_and_survives_failure(spark, tmp_path):
     path = f"{tmp_path}/it's here/table"
     publish_table(numbers(spark, 1), "trial.replaced", path)

@@ -1,4 +1,4 @@
-"""The readers against Python's own CSV and JSON parsers. Broken inputs are made up for the tests."""
+"""The readers against Python's CSV and JSON parsers. Broken inputs are made up for the tests."""
 
 import csv
 import io

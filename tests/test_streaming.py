@@ -12,8 +12,8 @@ from stafflake.plans.silver import clean_employees
 from stafflake.queries.dataset import Dataset
 from stafflake.sources.json_feed import rejected_responses
 from stafflake.streaming import alerts, bronze, gold, silver
-from stafflake.streaming.replay import replay, run_until_idle
-from stafflake.streaming.runtime import read_stream
+from stafflake.streaming.replay import replay
+from stafflake.streaming.runtime import read_stream, run_until_idle
 from stafflake.tables.events import EventTable
 from stafflake.tables.keyed import KeyedTable
 from tests.odd_tables import write_table
@@ -100,7 +100,8 @@ def test_an_alert_waits_for_its_hire_and_is_raised_once(lake, inbox):
     def start():
         return alerts.alert_early_exits(lake, inbox.stream)
 
-    inbox.deliver(*(event(1, TERMINATION, day) for day in ("2019-12-31", "2020-03-31", "2020-04-01")))
+    exit_days = "2019-12-31", "2020-03-31", "2020-04-01"
+    inbox.deliver(*(event(1, TERMINATION, day) for day in exit_days))
     run_until_idle(start())
     assert alerts.read_early_exits(lake).count() == 0
     inbox.deliver(event(1, HIRE, "2020-01-01"), event(1, HIRE, "2020-01-01", cargo="Dev"))
@@ -125,3 +126,13 @@ def test_bad_responses_are_quarantined_once(spark, lake, odd_dir):
     shown = "response_id", "outcome", "body_text"
     expected = bag(rejected_responses(responses), *shown)
     assert bag(bronze.read_quarantined_responses(lake), *shown) == expected
+
+
+def test_a_batch_with_state_is_computed_once_even_if_it_changes_nothing(spark, lake, inbox):
+    staff = clean_employees(export(spark, employee(1)))
+    for _ in range(2):
+        inbox.deliver(event(1), event(2))
+    query = gold.maintain_fact(lake, staff, inbox.stream, DAY_3)
+    run_until_idle(query)
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [2, 2]
+    assert values(gold.read_live_fact(lake), "total_movimentacoes") == [1]

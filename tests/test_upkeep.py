@@ -15,7 +15,8 @@ def stored_files(rows, containing=""):
 
 
 def change_log(lake):
-    return sorted(bag(maintenance.read_change_log(lake), "dt_ingestao", "change_type", "id").items())
+    entries = bag(maintenance.read_change_log(lake), "dt_ingestao", "change_type", "id")
+    return sorted(entries.items())
 
 
 def test_compaction_leaves_one_copy_and_one_file_per_date(lake):
@@ -30,6 +31,19 @@ def test_compaction_leaves_one_copy_and_one_file_per_date(lake):
     assert bag(second, "rows_before", "rows_after") == Counter([(2, 2), (1, 1)])
 
 
+def test_compaction_merges_small_files_and_leaves_tidy_dates_alone(lake):
+    land(lake, DAY_1, events=[event(1, day="2020-01-01"), event(2, day="2021-01-01")])
+    land(lake, DAY_2, events=[event(3, day="2021-01-01")])
+    for day in (DAY_1, DAY_2):
+        silver.append_movements(lake, day)
+    tidy_files = stored_files(lake.silver_movements.read(), "2020-01-01")
+    maintenance.compact_movements(lake)
+    compacted = lake.silver_movements.read()
+    assert values(compacted, "id") == [1, 2, 3]
+    assert stored_files(compacted, "2020-01-01") == tidy_files
+    assert len(stored_files(compacted, "2021-01-01")) == 1
+
+
 def test_sync_mirrors_the_feed_and_leaves_quiet_dates_alone(lake):
     quiet, staying = event(1, day="2020-01-01"), event(2, day="2021-01-01")
     land(lake, DAY_1, events=[quiet, staying, event(3, day="2021-01-01"), event(4, day="?")])
@@ -71,9 +85,11 @@ def test_the_roster_does_not_depend_on_the_order_of_days(lake):
     with pytest.raises(MissingDataError):
         history.upsert_employees(lake, DAY_3)
     shown = "id", "idade", "first_seen", "last_seen", "in_latest"
-    assert bag(history.read_roster(lake), *shown) == Counter(
-        [(1, None, DAY_1, DAY_2, True), (2, 30, DAY_1, DAY_1, False), (None, 30, DAY_2, DAY_2, True)]
-    )
+    assert bag(history.read_roster(lake), *shown) == {
+        (1, None, DAY_1, DAY_2, True): 1,
+        (2, 30, DAY_1, DAY_1, False): 1,
+        (None, 30, DAY_2, DAY_2, True): 1,
+    }
 
 
 def test_an_absence_ends_a_version_and_old_days_change_nothing(lake):
