@@ -18,9 +18,9 @@ from stafflake.jobs import bronze, daily, gold, history, maintenance, monitoring
 from stafflake.lake import Lake
 from stafflake.queries.dataset import LakeDataset
 from stafflake.queries.index import all_queries
-from stafflake.session import build_session
+from stafflake.session import build_session, cancelled_after
 from stafflake.sinks.database import Database
-from stafflake.sinks.json_records import to_json_records, write_json_records
+from stafflake.sinks.json_records import to_json_records
 from stafflake.sinks.parquet import overwrite_table
 from stafflake.sources import csv_exports, endpoints, json_feed
 from stafflake.streaming import alerts
@@ -97,12 +97,13 @@ def run(lake: Lake, args: Namespace) -> None:
 def ask(lake: Lake, args: Namespace) -> None:
     """Answer one read-only SQL query on the published fact, as JSON lines."""
     gold.published_fact(lake)
-    answer = questions.query(lake.spark, args.sql, args.parameters)
+    desk = questions.QueryDesk(lake.spark, time_limit=args.time_limit)
     if args.out:
-        write_json_records(answer, args.out)
+        desk.answer(args.sql, args.out, args.parameters)
         return
-    for row in to_json_records(answer).toLocalIterator():
-        print(row.record)
+    with cancelled_after(lake.spark, args.time_limit):
+        for row in to_json_records(desk.query(args.sql, args.parameters)).toLocalIterator():
+            print(row.record)
 
 
 def report(lake: Lake, args: Namespace) -> None:
@@ -234,6 +235,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("sql")
     command.add_argument("--parameters", type=json.loads, metavar="JSON", help="values to bind")
     command.add_argument("--out", metavar="PATH", help="a folder to replace, instead of printing")
+    command.add_argument("--time-limit", type=float, metavar="SECONDS", help="cancel after this")
 
     command = add(report, needs_day=True)
     command.add_argument("name", choices=all_queries(), metavar="NAME")

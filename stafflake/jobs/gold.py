@@ -60,7 +60,7 @@ def publish_gold(lake: Lake, as_of: Day | None = None, database: Database | None
 
 def _keep_for_day(lake: Lake, rows: DataFrame, table: tuple[str, str], day: Day) -> DataFrame:
     write_snapshot(rows, lake.path(*table), day)
-    return read_snapshot(lake.spark, lake.path(*table), day, rows.schema).drop(INGESTION_DAY)
+    return read_snapshot(lake.spark, lake.path(*table), day, rows.schema)
 
 
 def publish_if_sound(

@@ -7,15 +7,20 @@ from stafflake.days import Day, as_text
 from stafflake.lake import Lake
 from stafflake.plans import history
 from stafflake.plans.silver import clean_employees
-from stafflake.schemas import HIRE_DATE
+from stafflake.schemas import HIRE_DATE, INGESTION_DAY, TEXT, record
+from stafflake.sinks.parquet import write_snapshot
+from stafflake.sources.parquet import read_table_or_empty
 from stafflake.tables.versioned import VERSION, VersionedTable
 
+_SUPERSEDED = ("history", "superseded_employee_versions")
+_FILED_VERSIONS = record(*history.VERSIONS, dt_ingestao=TEXT)
+
 
 def _roster(lake: Lake) -> VersionedTable:
     return VersionedTable(lake.spark, lake.path("history", "roster"), history.ROSTER)
 
 
-def _versions(lake: Lake) -> VersionedTable:
+def _recent_versions(lake: Lake) -> VersionedTable:
     return VersionedTable(lake.spark, lake.path("history", "employee_versions"), history.VERSIONS)
 
 
@@ -33,17 +38,30 @@ def read_roster(lake: Lake) -> DataFrame:
 
 
 def update_employee_versions(lake: Lake, day: Day) -> None:
-    """Extend the employees' validity intervals by a bronze day, unless they already reach it."""
-    table, day = _versions(lake), as_text(day)
+    """Extend the employees' validity intervals by a bronze day, unless they already reach it.
+
+    The versions that the day before superseded can never change again. They are filed under that
+    day first, so that a day's cost follows the size of the workforce and not of its history.
+    """
+    table, day = _recent_versions(lake), as_text(day)
     latest = table.latest()
-    if latest is None or latest.tag < day:
-        employees = clean_employees(lake.raw_employees(day))
-        table.replace(history.advance_versions(table.read_or_empty(), employees, day), tag=day)
+    if latest is not None and latest.tag >= day:
+        return
+    employees, recent = clean_employees(lake.raw_employees(day)), table.read_or_empty()
+    if latest is not None:
+        write_snapshot(recent.where("NOT is_newest"), lake.path(*_SUPERSEDED), latest.tag)
+    table.replace(history.advance_versions(recent.where("is_newest"), employees, day), tag=day)
 
 
 def read_employee_versions(lake: Lake) -> DataFrame:
     """Read each version of each employee, valid from ``valid_from`` to just before ``valid_to``."""
-    return _versions(lake).read_or_empty().drop("is_newest")
+    table = _recent_versions(lake)
+    latest, versions = table.latest(), table.read_or_empty()
+    if latest is not None:
+        filed = read_table_or_empty(lake.spark, lake.path(*_SUPERSEDED), _FILED_VERSIONS)
+        earlier = filed.where(F.col(INGESTION_DAY) < latest.tag).drop(INGESTION_DAY)
+        versions = versions.unionByName(earlier)
+    return versions.drop("is_newest")
 
 
 def describe_silver_versions(lake: Lake) -> DataFrame:

@@ -17,6 +17,7 @@ from stafflake.functions.numbers import count_or_zero
 from stafflake.labels import FACT_TABLE
 from stafflake.operators.aggregates import count_by_key
 from stafflake.schemas import LONG, TEXT, record
+from stafflake.session import cancelled_after
 from stafflake.sinks.json_records import write_json_records
 
 Parameters = Mapping[str, object] | Sequence[object]
@@ -63,11 +64,17 @@ def _steps(plan: JavaObject) -> Iterator[JavaObject]:
 class QueryDesk:
     """Runs single read-only queries on the offered tables, in a session of its own.
 
-    Spark's parser decides what is a query, and Spark's resolved plan shows what it reads. The desk
-    does not limit how much time or space a query takes.
+    Spark's parser decides what is a query, and Spark's resolved plan shows what it reads. With a
+    ``time_limit`` in seconds, an answer that takes longer to write is cancelled and refused.
     """
 
-    def __init__(self, spark: SparkSession, tables: Collection[str] = (FACT_TABLE,)) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Collection[str] = (FACT_TABLE,),
+        time_limit: float | None = None,
+    ) -> None:
+        self._time_limit = time_limit
         self._tables = {table.lower() for table in tables}
         self._session = spark.newSession()
         for key in _INHERITED_SETTINGS:
@@ -91,10 +98,12 @@ class QueryDesk:
 
     def answer(self, sql: str, path: str, parameters: Parameters | None = None) -> None:
         """Write a query's whole answer to a folder as JSON lines; refuse it if it cannot be run."""
-        try:
-            write_json_records(self.query(sql, parameters), path)
-        except (PySparkException, Py4JJavaError) as error:
-            raise RefusedQueryError(_reason(error)) from error
+        with cancelled_after(self._session, self._time_limit) as overdue:
+            try:
+                write_json_records(self.query(sql, parameters), path)
+            except (PySparkException, Py4JJavaError) as error:
+                too_slow = f"the query ran for over {self._time_limit} seconds"
+                raise RefusedQueryError(too_slow if overdue.is_set() else _reason(error)) from error
 
     def _single_query(self, sql: str) -> str:
         """Return the text without its closing semicolon, if it is one query. Nothing is run."""
@@ -132,7 +141,11 @@ def query(spark: SparkSession, sql: str, parameters: Parameters | None = None) -
 
 
 def answer_requests(
-    requests: DataFrame, path: str, parameters: Parameters | None = None, at_once: int = 8
+    requests: DataFrame,
+    path: str,
+    parameters: Parameters | None = None,
+    at_once: int = 8,
+    time_limit: float | None = None,
 ) -> DataFrame:
     """Answer each request's ``sql_text`` into ``path/request_id=<id>``, and report the outcomes.
 
@@ -140,7 +153,7 @@ def answer_requests(
     does not affect the others. Answers go from the executors to storage, where they are counted.
     """
     spark = requests.sparkSession
-    desk = QueryDesk(spark)
+    desk = QueryDesk(spark, time_limit=time_limit)
 
     def folder(request_id: int) -> str:
         return f"{path}/request_id={request_id}"

@@ -29,7 +29,7 @@ def join_by_id(
     Neither is ever broadcast. They mostly come from a shuffle on the same keys, which a merge join
     reuses. ``rows`` must have a bounded number of rows per id, and a null id matches nothing.
     """
-    return rows.join(per_id.hint("merge"), [*within, "id"], how)
+    return rows.join(per_id.hint("merge"), ["id", *within], how)
 
 
 def _join_measure(employees: DataFrame, per_id: DataFrame, column: str, name: str) -> DataFrame:

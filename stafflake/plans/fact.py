@@ -72,7 +72,7 @@ def employee_fact(
 
 def fact_by_day(employees_by_day: DataFrame, movements_by_day: DataFrame) -> DataFrame:
     """Build the fact of many ingestion days at once, each from its own rows and as of itself."""
-    summary = movements_by_day.groupBy(INGESTION_DAY, "id").agg(*event_measures())
+    summary = movements_by_day.groupBy("id", INGESTION_DAY).agg(*event_measures())
     joined = join_by_id(employees_by_day, summary, within=[INGESTION_DAY])
     return with_metrics(joined, F.col(INGESTION_DAY)).select(INGESTION_DAY, *FACT.names)
 

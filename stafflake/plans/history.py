@@ -57,10 +57,10 @@ def merge_roster(roster: DataFrame, employees: DataFrame, day: Day) -> DataFrame
     )
 
 
-def advance_versions(versions: DataFrame, employees: DataFrame, day: Day) -> DataFrame:
+def advance_versions(newest: DataFrame, employees: DataFrame, day: Day) -> DataFrame:
     """Close the versions that a day's cleaned employees end, and open the ones they begin.
 
-    Only each id's newest version takes part in the join. Older ones pass through unshuffled.
+    Takes each id's newest version. One that gets a successor comes back with ``is_newest`` false.
     """
     today = F.lit(as_text(day))
     stored, export = F.col("stored"), F.col("export")
@@ -76,10 +76,9 @@ def advance_versions(versions: DataFrame, employees: DataFrame, day: Day) -> Dat
         .withField("valid_to", F.lit(None).cast("string"))
         .withField("is_newest", F.lit(True))
     )
-    updated = _side_by_side(versions.where("is_newest"), employees).select(
+    return _side_by_side(newest, employees).select(
         F.inline(F.array_compact(F.array(earlier, F.when(begins, opened))))
     )
-    return versions.where(~F.col("is_newest")).unionByName(updated)
 
 
 def newer_employees(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

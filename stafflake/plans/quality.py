@@ -1,6 +1,8 @@
 """Data quality of the layers: faulty bronze rows, profiles, row accounting and checks on gold."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +30,9 @@ from stafflake.schemas import (
 
 
 def _with_faults(rows: DataFrame, faults: dict[str, Column], required: Sequence[str]) -> DataFrame:
-    described = rows.withColumns(
+    return rows.where(reduce(or_, faults.values())).withColumns(
         {"faults": names_that_apply(faults), "incomplete": ~all_present(required)}
     )
-    return described.where(F.col("faults") != "")
 
 
 def faulty_employees(bronze: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def faulty_employees(bronze: DataFrame) -> DataFrame:
 
     Ids that were landed as text are read as cleaning reads them, so only they can be a ``bad_id``.
     """
-    keys = [INGESTION_DAY, "_id"]
+    keys = ["_id", INGESTION_DAY]
     numbered = bronze.withColumn("_id", silver.typed_id(bronze))
     copies = numbered.where(F.isnotnull("_id")).groupBy(*keys).agg(F.count("*").alias("_copies"))
     faults = {

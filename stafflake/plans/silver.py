@@ -19,6 +19,7 @@ from stafflake.schemas import (
     HIRE_DATE,
     INGESTION_DAY,
     SILVER_EMPLOYEES,
+    quoted,
 )
 
 REQUIRED_OF_EMPLOYEES = ("id", "nome")
@@ -62,7 +63,7 @@ def employee_tie_order() -> list[Column]:
 
 def _one_employee_per(bronze: DataFrame, keys: list[str]) -> DataFrame:
     extras = [
-        F.asc_nulls_last(f"`{field.name}`")
+        F.asc_nulls_last(quoted(field.name))
         for field in bronze.schema
         if field.name not in SILVER_EMPLOYEES.names and isinstance(field.dataType, AtomicType)
     ]
@@ -76,7 +77,7 @@ def clean_employees(bronze: DataFrame) -> DataFrame:
 
 def clean_employees_by_day(bronze: DataFrame) -> DataFrame:
     """Clean many exports at once, each on its own: one row per ingestion day and id."""
-    return _one_employee_per(bronze, [INGESTION_DAY, "id"])
+    return _one_employee_per(bronze, ["id", INGESTION_DAY])
 
 
 def typed_movements(bronze: DataFrame, *keep: str) -> DataFrame:

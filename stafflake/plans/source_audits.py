@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stafflake.frames import materialize
 from stafflake.operators.aggregates import with_group_values
+from stafflake.operators.rows import one_row_each
 from stafflake.schemas import DETAILS, EMPLOYEE_SOURCE, MOVEMENT_SOURCE
 from stafflake.sources.csv_exports import split_fields, split_records
 from stafflake.sources.json_feed import OK, classify_responses, good_body
@@ -53,21 +54,33 @@ def fetch_report(responses: DataFrame) -> DataFrame:
     return with_group_values(materialize(outcomes), ["url"], url_served=served)
 
 
-def _members(json_object: Column, prefix: str) -> Column:
-    """List the path and marked value of each member of a parsed object with marked keys."""
-    return F.transform(
-        F.map_entries(json_object),
-        lambda member: F.struct(
-            F.concat(F.lit(prefix), F.substr(member["key"], F.lit(2))).alias("key_path"),
-            member["value"].alias("value"),
-        ),
+def _member_shapes(marked_pages: DataFrame) -> DataFrame:
+    """Count the events' members, and those inside ``detalhes``, by key and first character.
+
+    A member that is opened counts once for each inner one, and ``is_first`` picks one of these.
+    """
+    events = marked_pages.select(
+        F.explode(F.from_json("page", "array<map<string, string>>")).alias("event")
+    )
+    key, value = F.col("key"), F.col("value")
+    details = F.when((key == f"{_STRING_MARK}detalhes") & value.startswith("{"), value)
+    inner = F.posexplode_outer(F.from_json(details, "map<string, string>"))
+    members = events.select(F.explode("event")).select(
+        key, value, inner.alias("place", "inner_key", "inner_value")
     )
+    return members.groupBy(
+        key,
+        F.substring(value, 1, 1).alias("start"),
+        "inner_key",
+        F.substring("inner_value", 1, 1).alias("inner_start"),
+        (F.coalesce("place", F.lit(0)) == 0).alias("is_first"),
+    ).count()
 
 
-def _json_type(marked_value: Column) -> Column:
-    named = F.when(marked_value.isNull(), "null")
+def _json_type(start: Column) -> Column:
+    named = F.when(start.isNull(), "null")
     for first, name in _TYPE_BY_FIRST_CHARACTER.items():
-        named = named.when(marked_value.startswith(first), name)
+        named = named.when(start == first, name)
     return named.otherwise("number")
 
 
@@ -78,20 +91,14 @@ def feed_schema_drift(responses: DataFrame) -> DataFrame:
     alike. A mark at the start of every JSON string keeps them apart.
     """
     marked = F.regexp_replace(good_body(), _JSON_STRING, f'"{_STRING_MARK}$1"')
-    events = responses.select(
-        F.explode(F.from_json(marked, "array<map<string, string>>")).alias("event")
-    )
-    members = events.select(F.inline(_members(F.col("event"), "")))
-
-    path, value = F.col("key_path"), F.col("value")
-    itself = F.array(F.struct(path, value))
-    inner = _members(F.from_json(value, "map<string, string>"), "detalhes.")
-    opens_details = (path == "detalhes") & value.startswith("{")
-    paths = members.select(
-        F.inline(F.when(opens_details, F.concat(itself, inner)).otherwise(itself))
-    )
+    shapes = _member_shapes(responses.select(marked.alias("page")))
+    name, inner_name = (F.substr(key, F.lit(2)) for key in ("key", "inner_key"))
+    outer = {"key_path": F.when(F.col("is_first"), name), "start": F.col("start")}
+    inner = {"key_path": F.concat(name, F.lit("."), inner_name), "start": F.col("inner_start")}
     return (
-        paths.groupBy(path, _json_type(value).alias("json_type"))
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("declared", path.isin(_DECLARED_KEYS))
+        shapes.select("count", one_row_each([outer, inner]))
+        .where(F.isnotnull("key_path"))
+        .groupBy("key_path", _json_type(F.col("start")).alias("json_type"))
+        .agg(F.sum("count").alias("occurrences"))
+        .withColumn("declared", F.col("key_path").isin(_DECLARED_KEYS))
     )

@@ -5,9 +5,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stafflake import schemas
 from stafflake.days import Day, as_date, as_text, years_before
+from stafflake.errors import MissingDataError
 from stafflake.jobs.bronze import Sources
 from stafflake.lake import Lake
 from stafflake.plans import careers, silver
@@ -16,7 +18,10 @@ from stafflake.schemas import INGESTION_DAY
 from stafflake.session import work_folder
 from stafflake.sources.csv_exports import parse_csv_texts, read_file_archive
 from stafflake.sources.json_feed import decode_feed, read_responses
-from stafflake.sources.parquet import read_table, snapshot_days
+from stafflake.sources.parquet import read_snapshot, read_snapshots, read_table, snapshot_days
+
+_EMPLOYEES = "bronze_colaboradores"
+_MOVEMENTS = "bronze_movimentacoes"
 
 
 @dataclass(frozen=True)
@@ -50,17 +55,15 @@ class Dataset:
 
     def bronze_employees(self, day: Day | None = None) -> DataFrame:
         """Read the landed employee exports of one day, or of all."""
-        path = self.path("bronze_colaboradores")
-        return _on_day(read_table(self.spark, path, self.employee_schema), day)
+        return self._bronze(_EMPLOYEES, self.employee_schema, day)
 
     def bronze_movements(self, day: Day | None = None) -> DataFrame:
         """Read the landed event feeds of one day, or of all."""
-        path = self.path("bronze_movimentacoes")
-        return _on_day(read_table(self.spark, path, schemas.BRONZE_MOVEMENTS), day)
+        return self._bronze(_MOVEMENTS, schemas.BRONZE_MOVEMENTS, day)
 
     def employee_days(self) -> list[str]:
         """List the days on which an employee export was landed, ascending."""
-        return snapshot_days(self.spark, self.path("bronze_colaboradores"))
+        return snapshot_days(self.spark, self.path(_EMPLOYEES))
 
     def employee_files(self) -> DataFrame:
         """Read the next run's CSV files, one per row."""
@@ -87,7 +90,7 @@ class Dataset:
 
     def bronze_lake(self) -> Lake:
         """Make a new lake that reads this folder's bronze tables in place."""
-        bronze = self.path("bronze_colaboradores"), self.path("bronze_movimentacoes")
+        bronze = self.path(_EMPLOYEES), self.path(_MOVEMENTS)
         return Lake(self.spark, work_folder(self.spark, "lake"), *bronze)
 
     def employees(self) -> DataFrame:
@@ -114,6 +117,10 @@ class Dataset:
         """List the exits up to the run day that the snapshot day's events record."""
         return careers.exit_records(self.movements_with_repeats(), self.run_day)
 
+    def _bronze(self, table: str, schema: StructType, day: Day | None) -> DataFrame:
+        rows = read_table(self.spark, self.path(table), schema)
+        return rows if day is None else rows.where(F.col(INGESTION_DAY) == as_text(day))
+
 
 class LakeDataset(Dataset):
     """The bronze tables of a lake whose root is ``folder``, for running the reports on it."""
@@ -121,8 +128,18 @@ class LakeDataset(Dataset):
     employee_schema = schemas.BRONZE_EMPLOYEES
 
     def path(self, table: str) -> str:
-        """Name the lake's folder for a table that is named by its layer and its own name."""
-        return Lake(self.spark, self.folder).path(*table.split("_", 1))
+        """Name the lake's folder for a bronze table; fail for a table that no lake holds."""
+        lake = Lake(self.spark, self.folder)
+        folders = {_EMPLOYEES: lake.bronze_employees, _MOVEMENTS: lake.bronze_movements}
+        if table not in folders:
+            raise MissingDataError(f"this query reads {table}, which is not part of a lake")
+        return folders[table]
+
+    def _bronze(self, table: str, schema: StructType, day: Day | None) -> DataFrame:
+        path = self.path(table)
+        if day is None:
+            return read_snapshots(self.spark, path, snapshot_days(self.spark, path), schema)
+        return read_snapshot(self.spark, path, day, schema)
 
 
 DataDir = str | Dataset
@@ -131,7 +148,3 @@ DataDir = str | Dataset
 def dataset(spark: SparkSession, data_dir: DataDir) -> Dataset:
     """Take a folder with the default dates, or a ``Dataset`` that has dates of its own."""
     return data_dir if isinstance(data_dir, Dataset) else Dataset(spark, str(data_dir))
-
-
-def _on_day(rows: DataFrame, day: Day | None) -> DataFrame:
-    return rows if day is None else rows.where(F.col(INGESTION_DAY) == as_text(day))

@@ -153,7 +153,7 @@ def parse_date(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def dedupe_by_key(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep, for each day and id, the employee row that wins the tie rule."""
     typed = silver.typed_employees(dataset(spark, data_dir).bronze_employees())
-    return dedupe.dedupe_by_key(typed, [INGESTION_DAY, "id"], silver.employee_tie_order())
+    return dedupe.dedupe_by_key(typed, ["id", INGESTION_DAY], silver.employee_tie_order())
 
 
 def dedupe_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:

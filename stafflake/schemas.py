@@ -36,6 +36,11 @@ def record(*leading: StructField, **types: DataType) -> StructType:
     return StructType([*leading, *(StructField(name, kind) for name, kind in types.items())])
 
 
+def quoted(name: str) -> str:
+    """Quote the name of a column that a source chose, so that a dot in it means nothing special."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 EMPLOYEE_FILES = record(file_id=LONG, file_name=TEXT, csv_text=TEXT)
 RESPONSES = record(
     response_id=LONG, url=TEXT, fetched_at=TIMESTAMP, status_code=INT, body_text=TEXT

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from threading import Event, Thread
 
 from pyspark.sql import SparkSession
 
@@ -89,6 +90,27 @@ def loop_settings(spark: SparkSession, row_count: int) -> AbstractContextManager
     return scoped_settings(spark, fixed_plan if row_count <= _FEW_ROWS else {})
 
 
+@contextmanager
+def cancelled_after(spark: SparkSession, seconds: float | None) -> Iterator[Event]:
+    """Cancel the jobs of a ``with`` block that outlasts a limit; the event tells if it did."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    finished, overdue = Event(), Event()
+
+    def watch() -> None:
+        # A query is a series of jobs, and one cancellation may fall between two of them.
+        while not finished.wait(1 if overdue.is_set() else seconds):
+            overdue.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    Thread(target=watch, daemon=True).start()
+    try:
+        yield overdue
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether the session is a local one, whose tasks are threads of a single JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -38,7 +38,8 @@ NULL_TOKENS = (
 # Possessive quantifiers keep matching linear and free of recursion, however long a record is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_WITHOUT_QUOTES = r'[^"\r\n]*+'
+_LINE = rf"({_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def _typed(fields: list[Column], schema: StructType) -> list[Column]:

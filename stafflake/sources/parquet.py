@@ -1,9 +1,8 @@
 """Readers for the Parquet tables of the lake."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stafflake import files
@@ -11,7 +10,7 @@ from stafflake.days import Day, as_text
 from stafflake.errors import MissingDataError
 from stafflake.frames import distinct_days, empty_frame
 from stafflake.functions.dates import is_one_of_days
-from stafflake.schemas import INGESTION_DAY, TEXT, record
+from stafflake.schemas import INGESTION_DAY, TEXT, quoted, record
 from stafflake.session import scoped_settings
 
 # The folder name that Spark gives to the rows whose partition value is null.
@@ -29,13 +28,23 @@ def partition_days(spark: SparkSession, path: str, column: str) -> list[str | No
     return [None if name == NULL_PARTITION else name for name in names]
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan a whole table, recovering partition columns with their declared types and places."""
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str] | None = None
+) -> DataFrame:
+    """Scan a table, recovering partition columns with their declared types and places.
+
+    With ``folders``, no other part of the table is read or even listed.
+    """
+    reader = spark.read.schema(schema)
+    if folders is not None:
+        if not folders:
+            return empty_frame(spark, schema)
+        reader = reader.option("basePath", path)
     # By default Spark lists each partition folder in a task of its own, which mostly idles.
     listers = str(spark.sparkContext.defaultParallelism)
     settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}
     with scoped_settings(spark, settings):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return reader.parquet(*(folders or [path])).select(*map(quoted, schema.names))
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -63,25 +72,6 @@ def is_landed(spark: SparkSession, folder: str) -> bool:
     return bool(names) and "_temporary" not in names
 
 
-def read_snapshot(
-    spark: SparkSession, path: str, day: Day, schema: StructType, keep_extra: bool = False
-) -> DataFrame:
-    """Read one ingestion day of a table, and fail if that day was never landed.
-
-    In a table with a folder per day only that folder is listed, and it may hold no rows. A table
-    that keeps the day as an ordinary column is filtered instead.
-    """
-    day = as_text(day)
-    folder = partition_folder(path, INGESTION_DAY, day)
-    if is_landed(spark, folder):
-        return _scan(spark, folder, schema, keep_extra).withColumn(INGESTION_DAY, F.lit(day))
-    if files.exists(spark, path) and not partition_days(spark, path, INGESTION_DAY):
-        rows = _scan(spark, path, schema, keep_extra).where(F.col(INGESTION_DAY) == day)
-        if not rows.isEmpty():
-            return rows
-    raise MissingDataError(f"{path} has no ingestion day {day}")
-
-
 def read_snapshots(
     spark: SparkSession,
     path: str,
@@ -89,18 +79,43 @@ def read_snapshots(
     schema: StructType,
     keep_extra: bool = False,
 ) -> DataFrame:
-    """Read, in one scan, whichever of the given ingestion days a table has."""
-    if not days or not files.exists(spark, path):
-        return empty_frame(spark, schema)
-    return _scan(spark, path, schema, keep_extra).where(is_one_of_days(INGESTION_DAY, days))
+    """Read, in one scan, whichever of the given ingestion days a table has.
+
+    In a table with a folder per day only those folders are listed, and any extra columns are those
+    of the latest. A table that keeps the day as an ordinary column is filtered instead.
+    """
+    if _is_unpartitioned(spark, path):
+        schema = open_schema(spark, path, schema) if keep_extra else schema
+        return read_table(spark, path, schema).where(is_one_of_days(INGESTION_DAY, days))
+    wanted = sorted({partition_folder(path, INGESTION_DAY, day) for day in days})
+    folders = [folder for folder in wanted if is_landed(spark, folder)]
+    if folders and keep_extra:
+        schema = open_schema(spark, folders[-1], schema)
+    return read_table(spark, path, schema, folders)
+
+
+def read_snapshot(
+    spark: SparkSession, path: str, day: Day, schema: StructType, keep_extra: bool = False
+) -> DataFrame:
+    """Read one ingestion day of a table, and fail if that day was never landed.
+
+    A day with a folder of its own may have been landed without any rows.
+    """
+    day = as_text(day)
+    rows = read_snapshots(spark, path, [day], schema, keep_extra)
+    if not is_landed(spark, partition_folder(path, INGESTION_DAY, day)) and rows.isEmpty():
+        raise MissingDataError(f"{path} has no ingestion day {day}")
+    return rows
 
 
 def snapshot_days(spark: SparkSession, path: str) -> list[str]:
-    """List the ingestion days of a table, ascending: from its folders if it has one per day."""
-    return partition_days(spark, path, INGESTION_DAY) or distinct_days(
-        read_table_or_empty(spark, path, record(dt_ingestao=TEXT)), INGESTION_DAY
-    )
+    """List the ingestion days that a table has landed, ascending."""
+    if _is_unpartitioned(spark, path):
+        return distinct_days(read_table(spark, path, record(dt_ingestao=TEXT)), INGESTION_DAY)
+    days = partition_days(spark, path, INGESTION_DAY)
+    return [day for day in days if is_landed(spark, partition_folder(path, INGESTION_DAY, day))]
 
 
-def _scan(spark: SparkSession, path: str, schema: StructType, keep_extra: bool) -> DataFrame:
-    return read_table(spark, path, open_schema(spark, path, schema) if keep_extra else schema)
+def _is_unpartitioned(spark: SparkSession, path: str) -> bool:
+    data = [name for name in files.list_names(spark, path) if not name.startswith(("_", "."))]
+    return bool(data) and not any(name.startswith(f"{INGESTION_DAY}=") for name in data)

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stafflake import files
-from stafflake.days import Day, as_date
+from stafflake.days import Day, as_date, as_text
 from stafflake.errors import MissingDataError
 from stafflake.frames import distinct_days, empty_frame, small_frame
-from stafflake.functions.dates import date_of, is_one_of_days
+from stafflake.functions.dates import is_one_of_days
 from stafflake.operators.dedupe import unseen_rows
 from stafflake.schemas import BOOLEAN, DATE, EVENT_DATE, SILVER_MOVEMENTS, record
 from stafflake.sinks.parquet import append_partitioned, overwrite_table, replace_days
-from stafflake.sources.parquet import read_table
+from stafflake.sources.parquet import partition_days, partition_folder, read_table
 
 # A staged rewrite holds the new events, and one more row for each date that they replace.
 _REPLACED_DATE = record(data_movimentacao=DATE, names_date=BOOLEAN)
@@ -38,29 +38,33 @@ class EventTable:
         """Tell whether the table has ever been written."""
         return files.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """Read all events; fail if the table has never been written."""
+    def read(self, dates: Collection[Day | None] | None = None) -> DataFrame:
+        """Read all events, or only the folders of some dates; fail if none were ever written."""
         if not self.exists():
             raise MissingDataError(f"{self.path} has not been written yet")
-        stored = read_table(self.spark, self.path, SILVER_MOVEMENTS)
+        events = read_table(self.spark, self.path, SILVER_MOVEMENTS, self._folders(dates))
         staging = self._unfinished_rewrite()
         if staging is None:
-            return stored
-        events, dates = self._staged(staging)
-        return stored.where(~is_one_of_days(EVENT_DATE, dates)).unionByName(events)
+            return events
+        staged, replaced = self._staged(staging)
+        if dates is not None:
+            staged = staged.where(is_one_of_days(EVENT_DATE, dates))
+        return events.where(~is_one_of_days(EVENT_DATE, replaced)).unionByName(staged)
 
-    def read_or_empty(self) -> DataFrame:
-        """Read all events, taking a table that was never written as empty."""
-        return self.read() if self.exists() else empty_frame(self.spark, SILVER_MOVEMENTS)
+    def read_or_empty(self, dates: Collection[Day | None] | None = None) -> DataFrame:
+        """Read events, taking a table that was never written as empty."""
+        return self.read(dates) if self.exists() else empty_frame(self.spark, SILVER_MOVEMENTS)
 
     def read_period(self, first: Day, last: Day) -> DataFrame:
-        """Read the events from one date to another, both included, opening no other files."""
-        return self.read().where(F.col(EVENT_DATE).between(date_of(first), date_of(last)))
+        """Read the events from one date to another, both included, and list no other folder."""
+        staging = self._unfinished_rewrite()
+        known = self._stored_dates() + (self._staged(staging)[1] if staging else [])
+        return self.read({day for day in known if day and as_text(first) <= day <= as_text(last)})
 
-    def read_for_update(self) -> DataFrame:
-        """Read all events for a write, after finishing any rewrite that would move their files."""
+    def read_for_update(self, dates: Collection[Day | None] | None = None) -> DataFrame:
+        """Read events for a write, after finishing any rewrite that would move their files."""
         self.finish_rewrite()
-        return self.read_or_empty()
+        return self.read_or_empty(dates)
 
     def append(self, events: DataFrame) -> None:
         """Add events without looking at the stored ones."""
@@ -73,9 +77,7 @@ class EventTable:
         Running this again after a partial write adds exactly what is missing. A caller who knows
         the ``dates`` of the events can pass them, so that no other date is read.
         """
-        stored = self.read_for_update()
-        if dates is not None:
-            stored = stored.where(is_one_of_days(EVENT_DATE, dates))
+        stored = self.read_for_update(dates)
         self.append(unseen_rows(events.select(*SILVER_MOVEMENTS.names), stored))
 
     def rewrite(self, events: DataFrame, dates: Collection[Day | None]) -> None:
@@ -103,6 +105,15 @@ class EventTable:
             replace_days(events, self.path, EVENT_DATE, dates)
             files.mark(self.spark, f"{staging}/{_APPLIED}")
 
+    def _stored_dates(self) -> list[str | None]:
+        return partition_days(self.spark, self.path, EVENT_DATE)
+
+    def _folders(self, dates: Collection[Day | None] | None) -> list[str] | None:
+        if dates is None:
+            return None
+        wanted = {day and as_text(day) for day in dates}.intersection(self._stored_dates())
+        return sorted(partition_folder(self.path, EVENT_DATE, day) for day in wanted)
+
     def _staging(self, number: int) -> str:
         return f"{self.path}/_rewrites/{number}"
 

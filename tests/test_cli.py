@@ -54,6 +54,7 @@ def test_a_whole_run_can_be_asked_and_reported_on(spark, call, source_files, tmp
 
     assert call("report", "orphan_movements", "--day", DAY_1, "--out", tmp_path / "out") == 0
     assert values(spark.read.parquet(f"{tmp_path}/out"), "id") == [9]
+    assert call("report", "orphan_movements", "--day", DAY_2, "--out", tmp_path / "out") == 1
 
 
 def test_the_layers_can_be_run_one_by_one(spark, lake, call, source_files, tmp_path):

@@ -68,10 +68,11 @@ def test_silver_needs_a_landed_day_and_gold_needs_silver(lake):
         gold.publish_gold(lake)
 
 
-def test_extra_source_columns_reach_silver(spark, lake):
-    bronze.ingest_employees(lake, export(spark, employee(1)).withColumn("turno", F.lit(2)), DAY_1)
+@pytest.mark.parametrize("name", ["turno", "nr. turno"])
+def test_extra_source_columns_reach_silver(spark, lake, name):
+    bronze.ingest_employees(lake, export(spark, employee(1)).withColumn(name, F.lit(2)), DAY_1)
     silver.replace_employees(lake, DAY_1)
-    assert bag(lake.silver_employees.read(), "id", "dt_ingestao", "turno") == {(1, DAY_1, 2): 1}
+    assert bag(lake.silver_employees.read(), "id", "dt_ingestao", f"`{name}`") == {(1, DAY_1, 2): 1}
 
 
 @pytest.mark.parametrize(("only_new", "stored"), [(True, [1, 1, 2]), (False, [1] * 6 + [2] * 2)])

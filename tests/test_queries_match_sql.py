@@ -1,5 +1,7 @@
 """Every query that has SQL returns what DuckDB computes from it, on sample and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stafflake.queries.index import all_queries
@@ -8,17 +10,45 @@ from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_sql(name)]
+# These publish under a name that all sessions share, so they must run one after another.
+PUBLISHERS = {
+    "gold_quality_gate",
+    "merge_fact_changes",
+    "publish_gold",
+    "publish_gold_database",
+    "publish_table",
+    "query",
+    "refresh_all",
+    "write_jdbc",
+}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_odd_tables(spark, odd_dir, name):
-    rows = assert_matches_sql(QUERIES[name](spark, odd_dir), sql_for(name), odd_dir)
-    assert rows, "the odd tables should give every query something to return"
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, small_dir):
+    """Run the selected comparisons side by side, since one alone leaves most cores idle."""
+    folders = {"odd": odd_dir, "sample": small_dir}
+
+    def compare(name, tables):
+        rows = QUERIES[name](spark.newSession(), folders[tables])
+        return assert_matches_sql(rows, sql_for(name), folders[tables])
+
+    in_turn, side_by_side = ThreadPoolExecutor(1), ThreadPoolExecutor(4)
+    started = {}
+    for test in request.session.items:
+        if "comparisons" in test.fixturenames:
+            case = test.callspec.params
+            pool = in_turn if case["name"] in PUBLISHERS else side_by_side
+            started[case["name"], case["tables"]] = pool.submit(compare, **case)
+    yield started
+    for pool in (in_turn, side_by_side):
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["odd", "sample"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), sql_for(name), small_dir)
+def test_a_query_matches_its_sql(comparisons, name, tables):
+    rows = comparisons[name, tables].result()
+    assert rows or tables != "odd", "the odd tables should give every query something to return"
 
 
 def test_only_estimates_models_and_free_sql_lack_a_statement():

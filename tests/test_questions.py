@@ -97,6 +97,13 @@ def test_parameters_are_values_and_answers_keep_nulls_and_dates(desk, tmp_path):
     assert desk.query(f"SELECT * FROM {FACT_TABLE} WHERE id = ?", [2]).count() == 1
 
 
+def test_a_query_that_outlasts_the_limit_is_cancelled(spark, tmp_path):
+    endless = "SELECT max(xxhash64(id)) FROM range(0, 1000000000000000, 1, 2)"
+    with pytest.raises(RefusedQueryError, match="over 2 seconds"):
+        questions.QueryDesk(spark, time_limit=2).answer(endless, str(tmp_path))
+    assert spark.range(3).count() == 3
+
+
 def test_sample_requests_get_the_row_counts_of_another_engine(spark, medium_dir):
     texts = dict(run_sql("SELECT request_id, sql_text FROM sql_requests", medium_dir)[1])
     outcomes = serving.answer_sql_requests(spark, medium_dir).collect()

@@ -21,7 +21,7 @@ from stafflake.sinks.parquet import (
     replace_days,
     write_snapshot,
 )
-from stafflake.sources.parquet import read_snapshot, read_table
+from stafflake.sources.parquet import read_snapshot, read_snapshots, read_table, snapshot_days
 from tests.support import DAY_1, DAY_2, DAY_3, bag, failing, values
 
 SNAPSHOT = record(id=LONG, dt_ingestao=TEXT)
@@ -61,6 +61,15 @@ def test_a_failed_snapshot_keeps_the_old_day_and_lands_no_new_one(spark, path):
     for day in (DAY_2, DAY_3):
         with pytest.raises(MissingDataError):
             read_snapshot(spark, path, day, SNAPSHOT)
+    assert snapshot_days(spark, path) == [DAY_1]
+
+
+def test_reading_some_days_lists_no_other(spark, path):
+    for number, day in enumerate((DAY_1, DAY_2)):
+        write_snapshot(numbers(spark, number), path, day)
+    rows = read_snapshots(spark, path, [DAY_2, DAY_3], SNAPSHOT)
+    assert bag(rows) == {(1, DAY_2): 1}
+    assert {DAY_2 in file for file in rows.inputFiles()} == {True}
 
 
 def test_a_missing_day_of_an_unpartitioned_table_fails(spark, small_dir):

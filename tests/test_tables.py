@@ -89,6 +89,7 @@ def test_a_rewrite_that_stops_halfway_loses_nothing(spark, lake, monkeypatch):
         patch.setattr(event_tables, "replace_days", clear_and_stop)
         table.rewrite(table.read_for_update().where("id NOT IN (0, 3)"), [DAY_1, None])
     assert values(table.read(), "id") == [1, 2, 4]
+    assert values(table.read_period(DAY_1, DAY_1), "id") == [1]
 
     table.append_new(events(spark, DAY_1, DAY_1))
     assert values(spark.read.parquet(table.path), "id") == [0, 1, 2, 4]

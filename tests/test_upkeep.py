@@ -7,6 +7,7 @@ import pytest
 from stafflake.errors import MissingDataError, VerificationError
 from stafflake.jobs import gold, history, maintenance, monitoring, silver
 from stafflake.tables.events import EventTable
+from stafflake.tables.versioned import VersionedTable
 from tests.support import DAY_1, DAY_2, DAY_3, bag, employee, event, land, values
 
 
@@ -104,6 +105,22 @@ def test_an_absence_ends_a_version_and_old_days_change_nothing(lake):
     )
 
 
+def test_a_stopped_update_of_the_versions_doubles_none(lake, monkeypatch):
+    def stop(*_arguments, **_options):
+        raise KeyboardInterrupt
+
+    for day, age in ((DAY_1, "30"), (DAY_2, "31"), (DAY_3, "32")):
+        land(lake, day, [employee(1, age=age)])
+    for day in (DAY_1, DAY_2):
+        history.update_employee_versions(lake, day)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(VersionedTable, "replace", stop)
+        history.update_employee_versions(lake, DAY_3)
+    assert values(history.read_employee_versions(lake), "idade") == [30, 31]
+    history.update_employee_versions(lake, DAY_3)
+    assert values(history.read_employee_versions(lake), "idade") == [30, 31, 32]
+
+
 def test_backfill_replaces_one_day_and_leaves_silver_and_gold_alone(lake):
     land(lake, DAY_1, [employee(1)], [event(1)])
     land(lake, DAY_2, [employee(1)])
