@@ -1,10 +1,12 @@
 """Logistic models of leaving within a year, fitted on the rows of ``fact_at_cutoffs``."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stafflake.days import Day
@@ -25,19 +27,34 @@ METRICS = record(employees=LONG, log_loss=DOUBLE, area_under_roc=DOUBLE)
 ODDS_RATIOS = record(term=TEXT, odds_ratio=DOUBLE, observations=LONG)
 
 _INPUTS = record(age=INT, tenure_days=INT, days_in_role=INT, movements=LONG)
-_CASES = record(*_INPUTS, label=DOUBLE, weight=LONG)
+_CASES = record(*_INPUTS, label=DOUBLE, weight=LONG, year_effect=DOUBLE)
 _LEAST_PROBABILITY = 1e-6
 _SLIGHT_PENALTY = 1e-4
 
 
-def _cases(rows: DataFrame) -> DataFrame:
+def _cases(rows: DataFrame, year_effect: Column) -> DataFrame:
     """Merge rows with equal inputs into one weighted case whose label is the share that left."""
-    return rows.groupBy(*_INPUTS.names).agg(
+    return rows.groupBy(*_INPUTS.names, year_effect.alias("year_effect")).agg(
         F.avg(F.col("left_within_year").cast("double")).alias("label"),
         F.count("*").alias("weight"),
     )
 
 
+def _log_odds(leavers: int, employees: int) -> float:
+    return math.log((leavers + 0.5) / (employees - leavers + 0.5))
+
+
+def _year_effect(history: DataFrame) -> Column:
+    """Give the log odds by which leaving was likelier after a row's cutoff than after all."""
+    counts = history.groupBy("cutoff").agg(F.count_if("left_within_year"), F.count("*")).collect()
+    usual = _log_odds(sum(year[1] for year in counts), sum(year[2] for year in counts))
+    effects = (
+        F.when(F.col("cutoff") == date_of(cutoff), _log_odds(leavers, employees) - usual)
+        for cutoff, leavers, employees in counts
+    )
+    return F.coalesce(*effects, F.lit(0.0))
+
+
 def _fit(cases: DataFrame, usual_age: float, penalty: float) -> PipelineModel:
     """Fit a model that carries its own feature steps, so that it can score raw inputs."""
     terms = ", ".join(f"{formula} AS term_{name}" for name, formula in TERMS.items())
@@ -46,7 +63,11 @@ def _fit(cases: DataFrame, usual_age: float, penalty: float) -> PipelineModel:
         SQLTransformer(statement=f"SELECT *, {terms} FROM ({filled})"),
         VectorAssembler(inputCols=[f"term_{name}" for name in TERMS], outputCol="features"),
         GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=penalty, tol=1e-8
+            family="binomial",
+            weightCol="weight",
+            offsetCol="year_effect",
+            regParam=penalty,
+            tol=1e-8,
         ),
     ]
     return Pipeline(stages=steps).fit(cases)
@@ -55,22 +76,23 @@ def _fit(cases: DataFrame, usual_age: float, penalty: float) -> PipelineModel:
 def train(history: DataFrame, path: str) -> None:
     """Fit the probability of leaving on labelled rows, and store the model in ``path``.
 
-    Unknown ages count as the mean. One imagined case with even odds and a slight penalty keep the
-    fit finite where the history is tiny or has only one outcome.
+    Each year's own rate of leaving is set apart, so that a wave of layoffs is not blamed on what
+    that year's staff happened to be like. Unknown ages count as the mean. One imagined case with
+    even odds and a slight penalty keep the fit finite where the history is tiny or one-sided.
     """
-    cases = materialize(_cases(history))
+    cases = materialize(_cases(history, _year_effect(history)))
     known_weight = F.sum(F.when(F.isnotnull("age"), F.col("weight")))
     (usual_age,) = cases.agg(F.sum(F.col("age") * F.col("weight")) / known_weight).first()
-    even_odds = small_frame(history.sparkSession, [(None, 0, 0, 0, 0.5, 1)], _CASES)
+    even_odds = small_frame(history.sparkSession, [(None, 0, 0, 0, 0.5, 1, 0.0)], _CASES)
     model = _fit(cases.unionByName(even_odds), usual_age or 0.0, _SLIGHT_PENALTY)
     model.write().overwrite().save(path)
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:
-    """Give each ``id`` its ``leave_probability`` by the model in ``path``; other columns stay."""
+    """Turn each row's inputs into its ``leave_probability`` in a usual year, by a stored model."""
     kept = [name for name in rows.columns if name not in _INPUTS.names]
     probability = clip(F.col("prediction"), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
-    scored = PipelineModel.load(path).transform(rows)
+    scored = PipelineModel.load(path).transform(rows.withColumn("year_effect", F.lit(0.0)))
     return scored.select(*kept, probability.alias("leave_probability"))
 
 
@@ -105,7 +127,7 @@ def odds_ratios(at_cutoffs: DataFrame) -> DataFrame:
 
     Rows without an age are left out. The ratios are null unless some left and some stayed.
     """
-    cases = materialize(_cases(at_cutoffs.where(F.isnotnull("age"))))
+    cases = materialize(_cases(at_cutoffs.where(F.isnotnull("age")), year_effect=F.lit(0.0)))
     observations, mean_label = cases.agg(F.sum("weight"), F.avg("label")).first()
     names = ["intercept", *TERMS]
     coefficients = [None] * len(names)

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins over an edge table with ``source`` and ``target`` columns.
 
 Each pass is stored in the shared folder, so a lost executor costs at most one pass. Only counts
-and sums are fetched between passes.
+are fetched between passes.
 """
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,6 @@ from stafflake.operators.aggregates import with_group_values
 from stafflake.operators.rows import one_row_each
 from stafflake.session import loop_settings
 
-_RANK_STEPS_PER_PASS = 8
-
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Give the least number of ``steps`` from each node to every other node that it can reach.
@@ -85,61 +83,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.explode(F.array("node", "parent")).alias("node"), F.col("parent").alias("component")
     )
     return members.distinct()
-
-
-def propagate(amounts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Send each ``node``'s ``amount`` along its edges, times their ``weight``, and add up arrivals.
-
-    Each edge also brings its target a fixed ``inflow``. Every node needs an edge to itself, of any
-    weight: that keeps it in the result, where ``previous`` is the amount it had before.
-    """
-    sent = edges.join(amounts.selectExpr("node AS source", "amount").hint("shuffle_hash"), "source")
-    return sent.groupBy(F.col("target").alias("node")).agg(
-        F.expr("sum(amount * weight + inflow) AS amount"),
-        F.expr("max(amount) FILTER (WHERE source = target) AS previous"),
-    )
-
-
-def _settle_ranks(graph: DataFrame, node_count: int, inflow: float, tolerance: float) -> DataFrame:
-    """Repeat ``propagate`` from equal amounts until they stand still, and scale them to total 1.
-
-    What every node receives regardless of its edges only scales the solution. This ``inflow`` is
-    therefore held fixed within a pass, which lets several steps run as one query.
-    """
-    is_loop = F.col("source") == F.col("target")
-    amount, previous = F.col("amount"), F.col("previous")
-    progress = [F.sum(amount), F.sum(previous), F.max(F.abs(amount - previous) / amount)]
-    ranks = graph.where(is_loop).selectExpr("source AS node", "1D AS amount")
-    while True:
-        fed = graph.withColumn("inflow", F.when(is_loop, inflow).otherwise(0.0))
-        for _ in range(_RANK_STEPS_PER_PASS):
-            ranks = propagate(ranks, fed)
-        ranks = materialize(ranks)
-        total, previous_total, change = ranks.agg(*progress).first()
-        if change <= tolerance:
-            return ranks.select("node", (amount / total).alias("score"))
-        # Feed in exactly what the last step lost, so that the total stops drifting.
-        inflow -= (total - previous_total) / node_count
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """Give each ``node`` its PageRank ``score``; the scores add up to 1.
-
-    The ``weight`` values of a source's edges must add up to 1. Nodes without outgoing edges share
-    their score among all. Steps repeat until no score moves by more than ``tolerance`` of itself.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
-    source, target = F.col("source"), F.col("target")
-    damped = {"source": source, "target": target, "weight": F.col("weight") * damping}
-    loops = [{"source": end, "target": end, "weight": 0.0} for end in (source, target)]
-    looped = edges.select(one_row_each([damped, *loops]))
-    graph = materialize(looped.groupBy(source, target).agg(F.sum("weight").alias("weight")))
-
-    edge_count, node_count, passed_on = graph.agg(
-        F.count("*"), F.count_if(source == target), F.sum("weight")
-    ).first()
-    if node_count == 0:
-        return graph.selectExpr("source AS node", "weight AS score")
-    with loop_settings(edges.sparkSession, edge_count):
-        return _settle_ranks(graph, node_count, 1 - passed_on / node_count, tolerance)

@@ -11,6 +11,7 @@ from stafflake.functions.metrics import age_band
 from stafflake.labels import HIRE, PROMOTION, TRANSFER, UNKNOWN_ROLE
 from stafflake.operators import graphs
 from stafflake.operators.aggregates import day_statistics, with_group_values
+from stafflake.operators.flows import page_rank
 from stafflake.operators.joins import attach
 from stafflake.operators.rows import filter_event_type, require_not_null
 from stafflake.plans.fact import employee_profiles, is_active
@@ -100,7 +101,7 @@ def transfer_flows(movements: DataFrame) -> DataFrame:
 def department_attraction(flows: DataFrame, damping: float = 0.85) -> DataFrame:
     """Score departments by PageRank over ``transfer_flows``: where chains of transfers lead."""
     edges = flows.selectExpr("area_anterior AS source", "nova_area AS target", "share AS weight")
-    return graphs.page_rank(edges, damping).withColumnRenamed("node", "area")
+    return page_rank(edges, damping).withColumnRenamed("node", "area")
 
 
 def promotion_ladder_distances(movements: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from stafflake.functions.dates import date_of
 from stafflake.functions.numbers import sum_if
 from stafflake.labels import UNKNOWN_DEPARTMENT
 from stafflake.operators.aggregates import with_group_values
-from stafflake.operators.graphs import propagate
+from stafflake.operators.flows import propagate
 from stafflake.operators.rows import fill_defaults, one_row_each
 from stafflake.session import loop_settings
 

@@ -21,6 +21,11 @@ from stafflake.sources.parquet import (
 
 # A small write to many folders is bound by creating files, so it should still use all cores.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# On a mounted disk Hadoop would put a checksum file beside each file, though Parquet has its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def _write_partitioned(rows: DataFrame, path: str, by: str, mode: str) -> None:
@@ -33,6 +38,8 @@ def _write_partitioned(rows: DataFrame, path: str, by: str, mode: str) -> None:
         # attempt number would commit along with its own.
         .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     )
+    if files.qualified(rows.sparkSession, path).startswith("file:"):
+        writer = writer.options(**_NO_CHECKSUM_FILES)
     with scoped_settings(rows.sparkSession, _USE_ALL_CORES):
         writer.parquet(path, mode=mode)
 

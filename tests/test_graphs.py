@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from stafflake.frames import small_frame
-from stafflake.operators import graphs
+from stafflake.operators import flows, graphs
 from stafflake.operators.similarity import one_edit_links
 from stafflake.queries import careers
 from stafflake.queries.portable_sql import sql_for
@@ -97,21 +97,22 @@ def test_connected_components(spark, shape):
         [(1, 2, 1.0)],
         [(1, 2, 1.0), (2, 1, 1.0), (3, 1, 0.25), (3, 4, 0.75), (5, 5, 1.0)],
         [(node, node + 1, 1.0) for node in range(20)],
+        [(0, 1, 1.0), *((leaf, 0, 1.0) for leaf in range(1, 500))],
     ],
-    ids=["pair", "traps", "chain"],
+    ids=["pair", "traps", "chain", "hub"],
 )
 def test_page_rank_solves_its_equations(spark, edges):
-    scores = graphs.page_rank(small_frame(spark, edges, record(*EDGES, weight=DOUBLE)))
+    scores = flows.page_rank(small_frame(spark, edges, record(*EDGES, weight=DOUBLE)))
     assert dict(scores.collect()) == pytest.approx(exact_page_rank(edges), rel=1e-8)
 
 
 def test_page_rank_of_nothing(spark):
-    assert graphs.page_rank(small_frame(spark, [], record(*EDGES, weight=DOUBLE))).count() == 0
+    assert flows.page_rank(small_frame(spark, [], record(*EDGES, weight=DOUBLE))).count() == 0
 
 
 def test_department_attraction(spark, medium_dir):
-    _, flows = run_sql(sql_for("transfer_flows"), medium_dir)
-    expected = exact_page_rank([(flow[0], flow[1], flow[4]) for flow in flows])
+    _, transfers = run_sql(sql_for("transfer_flows"), medium_dir)
+    expected = exact_page_rank([(flow[0], flow[1], flow[4]) for flow in transfers])
     scores = careers.department_attraction(spark, medium_dir)
     assert dict(scores.collect()) == pytest.approx(expected, rel=1e-8)
 

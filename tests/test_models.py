@@ -82,6 +82,18 @@ def test_held_out_labels_do_not_reach_the_model(spark, odd_dir, tmp_path):
     assert dict(other.select(*shown).collect()) == pytest.approx(expected)
 
 
+def test_a_year_of_layoffs_is_not_blamed_on_the_age_of_its_staff(spark, tmp_path):
+    years = [(date(2022, 9, 24), 30, 5), (date(2023, 9, 24), 50, 60), (HELD_OUT, 30, 5)]
+    rows = [
+        (cutoff, number, age, 400, 400, 1, number < leavers)
+        for cutoff, age, leavers in [*years, (HELD_OUT, 50, 5)]
+        for number in range(100)
+    ]
+    scores = attrition.train_and_test(small_frame(spark, rows, AT_CUTOFFS), HELD_OUT, str(tmp_path))
+    lowest, highest = scores.agg(F.min("leave_probability"), F.max("leave_probability")).first()
+    assert highest - lowest < 0.05
+
+
 @pytest.mark.parametrize(
     "history",
     [[], [(None, False)] * 3, [(20, True), (50, False)]],
