@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from stafflake import schemas
 from stafflake.days import as_date
-from stafflake.errors import LakeError, MissingDataError, VerificationError
+from stafflake.errors import LakeError, MissingDataError
 from stafflake.jobs import bronze, daily, gold, history, maintenance, monitoring, questions, silver
 from stafflake.lake import Lake
 from stafflake.queries.dataset import LakeDataset
@@ -76,13 +76,7 @@ def clean(lake: Lake, args: Namespace) -> None:
 
 def publish(lake: Lake, args: Namespace) -> None:
     """Build the fact from silver and publish it."""
-    if args.tolerance is None:
-        gold.publish_gold(lake, args.as_of, _database(args))
-        return
-    fact = gold.build_fact(lake, args.as_of)
-    report = gold.publish_if_sound(lake, fact, args.as_of, args.tolerance, _database(args))
-    if not report.where("NOT passed").isEmpty():
-        raise VerificationError("the fact failed its quality checks and was not published")
+    gold.publish_gold(lake, args.as_of, _database(args), args.tolerance)
 
 
 def run(lake: Lake, args: Namespace) -> None:
@@ -90,8 +84,16 @@ def run(lake: Lake, args: Namespace) -> None:
     sources = bronze.Sources(
         lambda: _employee_source(lake, args), lambda: _movement_source(lake, args)
     )
-    options = {"strict": args.strict, "database": _database(args), "resume": not args.start_over}
-    daily.refresh_all(lake, sources, args.day, args.as_of, **options)
+    daily.refresh_all(
+        lake,
+        sources,
+        args.day,
+        args.as_of,
+        strict=args.strict,
+        database=_database(args),
+        tolerance=args.tolerance,
+        resume=not args.start_over,
+    )
 
 
 def ask(lake: Lake, args: Namespace) -> None:
@@ -201,6 +203,9 @@ def _add_publication(command: ArgumentParser) -> None:
     command.add_argument(
         "--database", type=Path, metavar="FILE", help="JSON with a JDBC url and its options"
     )
+    command.add_argument(
+        "--tolerance", type=float, help="publish only if at most this share fails each check"
+    )
 
 
 def _parser() -> ArgumentParser:
@@ -225,11 +230,7 @@ def _parser() -> ArgumentParser:
     command = add(clean, needs_day=True)
     command.add_argument("--append-all", action="store_true", help="also add known events again")
 
-    command = add(publish)
-    _add_publication(command)
-    command.add_argument(
-        "--tolerance", type=float, help="publish only if at most this share fails each check"
-    )
+    _add_publication(add(publish))
 
     command = add(ask)
     command.add_argument("sql")

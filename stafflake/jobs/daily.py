@@ -1,6 +1,7 @@
 """The daily run from raw sources to published gold, which resumes where it was stopped."""
 
 import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -48,13 +49,15 @@ def refresh_all(
     *,
     strict: bool = False,
     database: Database | None = None,
+    tolerance: float | None = None,
     resume: bool = True,
 ) -> DataFrame:
     """Take one day through bronze and silver to gold, and return the published fact.
 
     Each stage reads what the one before it stored, and the first failure ends the run. The next
     call for that day picks up at the failed stage, unless ``resume`` is false. A day that has
-    finished is run again from its sources. Both dates default to today.
+    finished is run again from its sources. Both dates default to today. With a ``tolerance``, gold
+    is published only if it passes the quality checks.
     """
     day, as_of = as_date(day), as_date(as_of)
     steps: list[Callable[[], object]] = [
@@ -62,7 +65,7 @@ def refresh_all(
         lambda: bronze.ingest_employees(lake, sources.employees(), day),
         lambda: silver.replace_employees(lake, day),
         lambda: silver.append_movements(lake, day),
-        lambda: gold.publish_gold(lake, as_of, database),
+        lambda: gold.publish_gold(lake, as_of, database, tolerance),
     ]
     record = RunRecord(lake, day)
     if not resume or len(record.finished()) == len(STAGES):
@@ -71,6 +74,8 @@ def refresh_all(
     for stage, step in zip(STAGES, steps, strict=True):
         if stage not in finished:
             _log.info("%s: running %s", day, stage)
+            started = time.monotonic()
             step()
             record.finish(stage)
+            _log.info("%s: finished %s in %.0f s", day, stage, time.monotonic() - started)
     return gold.published_fact(lake)

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stafflake.days import Day, as_date, as_text
 from stafflake.errors import VerificationError
@@ -53,16 +52,15 @@ def published_fact(lake: Lake) -> DataFrame:
     return lake.spark.table(FACT_TABLE)
 
 
-def publish_gold(lake: Lake, as_of: Day | None = None, database: Database | None = None) -> None:
-    """Build the fact from stored silver and publish it."""
-    publish_fact(lake, build_fact(lake, as_of), database)
-
-
 def _keep_for_day(lake: Lake, rows: DataFrame, table: tuple[str, str], day: Day) -> DataFrame:
     write_snapshot(rows, lake.path(*table), day)
     return read_snapshot(lake.spark, lake.path(*table), day, rows.schema)
 
 
+def _failed_checks(report: DataFrame) -> list[str]:
+    return [check.check_name for check in report.where("NOT passed").collect()]
+
+
 def publish_if_sound(
     lake: Lake,
     fact: DataFrame,
@@ -77,7 +75,7 @@ def publish_if_sound(
     as_of = as_date(as_of)
     candidate = materialize(fact)
     report = _keep_for_day(lake, fact_checks(candidate, as_of, tolerance), _CHECKS, as_of)
-    failed = [check.check_name for check in report.where(~F.col("passed")).collect()]
+    failed = _failed_checks(report)
     if failed:
         _log.warning("%s is held back by these checks: %s", FACT_TABLE, ", ".join(failed))
     else:
@@ -85,6 +83,23 @@ def publish_if_sound(
     return report
 
 
+def publish_gold(
+    lake: Lake,
+    as_of: Day | None = None,
+    database: Database | None = None,
+    tolerance: float | None = None,
+) -> None:
+    """Build the fact from stored silver and publish it.
+
+    With a ``tolerance``, fail instead if a larger share of the rows fails any quality check.
+    """
+    fact = build_fact(lake, as_of)
+    if tolerance is None:
+        publish_fact(lake, fact, database)
+    elif _failed_checks(publish_if_sound(lake, fact, as_of, tolerance, database)):
+        raise VerificationError(f"{FACT_TABLE} failed its quality checks and was not published")
+
+
 def merge_into_fact(
     lake: Lake, base: DataFrame, changes: DataFrame, expected: DataFrame, day: Day
 ) -> None:

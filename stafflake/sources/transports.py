@@ -17,9 +17,14 @@ Answer = tuple[int | None, str | None]
 Transport = Callable[[Mapping], Answer]
 
 
+def _is_worth_retrying(status: int | None) -> bool:
+    is_throttled = status == HTTPStatus.TOO_MANY_REQUESTS
+    return status is None or is_throttled or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+
+
 @dataclass(frozen=True)
 class HttpTransport:
-    """Fetch with GET. Silence and server errors are tried again, after doubling pauses."""
+    """Fetch with GET. Silence, throttling and server errors are retried, after doubling pauses."""
 
     timeout_seconds: float = 30.0
     retries: int = 2
@@ -29,7 +34,7 @@ class HttpTransport:
     def __call__(self, request: Mapping) -> Answer:
         status, body = self._get(request["url"])
         for retry in range(self.retries):
-            if status is not None and status < HTTPStatus.INTERNAL_SERVER_ERROR:
+            if not _is_worth_retrying(status):
                 break
             time.sleep(self.pause_seconds * 2**retry)
             status, body = self._get(request["url"])

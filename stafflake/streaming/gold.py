@@ -82,9 +82,13 @@ def maintain_fact(
     return for_each_summary(events, summarise, store, lake.path("progress", *_FACT), every)
 
 
-def read_live_fact(lake: Lake) -> DataFrame:
-    """Read the fact that ``maintain_fact`` keeps."""
-    return _profiles(lake).read().select(*FACT.names)
+def read_live_fact(lake: Lake, as_of: Day | None = None) -> DataFrame:
+    """Read the fact that ``maintain_fact`` keeps.
+
+    Risk also rises without any event, as days pass. With ``as_of`` it is rated anew for that day.
+    """
+    profiles = _profiles(lake).read()
+    return (profiles if as_of is None else with_metrics(profiles, as_of)).select(*FACT.names)
 
 
 def maintain_department_activity(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stafflake import files
-from stafflake.errors import BadFeedError, MissingDataError
+from stafflake.errors import BadFeedError, MissingDataError, VerificationError
 from stafflake.jobs import bronze, daily, gold, silver
 from stafflake.labels import FACT_TABLE, TERMINATION
 from stafflake.lake import Lake
@@ -109,6 +109,15 @@ def test_a_stopped_run_resumes_without_losing_or_doubling_events(spark, lake, mo
     assert lake.silver_employees.latest().number == 2
 
 
+def test_a_run_held_back_by_the_checks_can_publish_without_its_sources(spark, lake):
+    ageless = sources(spark, [employee(1, age=None)], [event(1)])
+    with pytest.raises(VerificationError, match="quality checks"):
+        daily.refresh_all(lake, ageless, DAY_1, tolerance=0.02)
+    assert lake.gold_fact.latest() is None
+    gone = bronze.Sources(unavailable, unavailable)
+    assert counts(daily.refresh_all(lake, gone, DAY_1)) == {1: 1}
+
+
 def test_a_finished_day_is_run_again_from_its_sources(spark, lake):
     database = embedded_database(spark, "rerun")
     daily.refresh_all(lake, sources(spark, [], []), DAY_1)

@@ -127,6 +127,13 @@ def test_publishing_works_over_files_that_the_catalog_does_not_know(spark, path)
     assert values(spark.table("second_catalog.fact"), "id") == [2]
 
 
+def test_publishing_takes_over_a_name_whose_files_are_gone(spark, path):
+    spark.sql("CREATE SCHEMA expired")
+    spark.sql(f"CREATE TABLE expired.fact (id BIGINT) USING parquet LOCATION '{path}-gone'")
+    publish_table(numbers(spark, 1), "expired.fact", path)
+    assert values(spark.table("expired.fact"), "id") == [1]
+
+
 @pytest.mark.parametrize("name", ["fact", "a.b.c", "gold.x; DROP TABLE y"])
 def test_table_names_are_checked(spark, path, name):
     with pytest.raises(ValueError, match="not a table name"):

@@ -169,9 +169,14 @@ def test_endpoints_are_fetched_and_bad_ones_fail_a_strict_read(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("failures", "answer", "calls"),
-    [([None, 503], (200, "[]"), 3), ([404], (404, None), 1), ([500] * 5, (500, None), 3)],
+    [
+        ([None, 503], (200, "[]"), 3),
+        ([429], (200, "[]"), 2),
+        ([404], (404, None), 1),
+        ([500] * 5, (500, None), 3),
+    ],
 )
-def test_only_silence_and_server_errors_are_retried(monkeypatch, failures, answer, calls):
+def test_only_failures_that_may_pass_are_retried(monkeypatch, failures, answer, calls):
     seen = []
 
     def open_url(request, timeout):

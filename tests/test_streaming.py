@@ -136,3 +136,5 @@ def test_a_batch_with_state_is_computed_once_even_if_it_changes_nothing(spark, l
     run_until_idle(query)
     assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [2, 2]
     assert values(gold.read_live_fact(lake), "total_movimentacoes") == [1]
+    risks = [values(gold.read_live_fact(lake, day), "risco_saida") for day in (None, "2020-06-01")]
+    assert risks == [["Médio"], ["Baixo"]]
