@@ -49,10 +49,12 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
+def require_replaceable(
+    spark: SparkSession, folder: str, own_prefixes: tuple[str, ...] = _RESULT_FILES
+) -> None:
     """Fail unless a folder is new or holds just one Spark result, so a wrong path costs no data."""
     for name in list_names(spark, folder):
-        if not name.removeprefix(".").startswith(_RESULT_FILES):
+        if not name.removeprefix(".").startswith(own_prefixes):
             raise ForeignFilesError(f"{folder} is not replaced, because it holds {name}")
 
 

@@ -158,7 +158,6 @@ def answer_requests(
     def folder(request_id: int) -> str:
         return f"{path}/request_id={request_id}"
 
-    @inheritable_thread_target(spark)
     def refusal(request: Row) -> tuple[int, str | None]:
         try:
             desk.answer(request.sql_text or "", folder(request.request_id), parameters)
@@ -168,7 +167,9 @@ def answer_requests(
 
     with ThreadPoolExecutor(at_once) as pool:
         texts = requests.select("request_id", "sql_text").toLocalIterator()
-        refusals = list(pool.map(refusal, texts))
+        # Wrapped anew for each request, since one wrapper would share its job tags among them.
+        running = [pool.submit(inheritable_thread_target(spark)(refusal), text) for text in texts]
+    refusals = [request.result() for request in running]
 
     folders = [folder(request_id) for request_id, message in refusals if message is None]
     reader = spark.read.schema(_ANSWER_LINES).option("basePath", path)

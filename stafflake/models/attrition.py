@@ -9,6 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stafflake import files
 from stafflake.days import Day
 from stafflake.frames import materialize, small_frame
 from stafflake.functions.dates import date_of
@@ -80,6 +81,7 @@ def train(history: DataFrame, path: str) -> None:
     that year's staff happened to be like. Unknown ages count as the mean. One imagined case with
     even odds and a slight penalty keep the fit finite where the history is tiny or one-sided.
     """
+    files.require_replaceable(history.sparkSession, path, ("metadata", "stages"))
     cases = materialize(_cases(history, _year_effect(history)))
     known_weight = F.sum(F.when(F.isnotnull("age"), F.col("weight")))
     (usual_age,) = cases.agg(F.sum(F.col("age") * F.col("weight")) / known_weight).first()

@@ -11,6 +11,7 @@ from importlib import resources
 _FILES = {
     file.name.removesuffix(".sql"): file
     for topic in (resources.files(__package__) / "sql").iterdir()
+    if topic.is_dir()
     for file in topic.iterdir()
 }
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)

@@ -149,6 +149,13 @@ def test_links_connect_what_all_pairs_would(spark):
     assert components(one_edit_links(rows, ["block"]).collect()) == components(pairs)
 
 
+def test_a_crowd_of_alike_texts_gets_one_link_each(spark):
+    texts = ["ana lima"] * 2000 + [f"ana lim{chr(0x4E00 + number)}" for number in range(2000)]
+    rows = small_frame(spark, [(number, text, 0) for number, text in enumerate(texts)], TEXTS)
+    links = one_edit_links(rows, ["block"]).collect()
+    assert sorted(links) == [(number, 0) for number in range(1, len(texts))]
+
+
 def test_long_texts_are_compared_whole(spark):
     base = "ab" * 20_000
     texts = [base, base[:-1] + "x", base[:30_001] + "y" + base[30_001:], base[:-2] + "zz"]

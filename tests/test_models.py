@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stafflake.errors import ForeignFilesError
 from stafflake.frames import small_frame
 from stafflake.labels import PROMOTION
 from stafflake.models import attrition
@@ -106,6 +107,14 @@ def test_degenerate_histories_still_give_results(spark, tmp_path, history):
     assert attrition.odds_ratios(frame).count() == 5
 
 
+def test_a_model_replaces_only_an_earlier_model(spark, tmp_path):
+    history = small_frame(spark, [(HELD_OUT, 1, 30, 400, 400, 1, False)], AT_CUTOFFS)
+    for _ in range(2):
+        attrition.train(history, f"{tmp_path}/model")
+    with pytest.raises(ForeignFilesError):
+        attrition.train(history, str(tmp_path))
+
+
 def test_odds_ratios_maximise_the_likelihood(spark, medium_dir):
     rows = table("fact_at_cutoffs", medium_dir).dropna(subset="age")
     capped = np.minimum([rows.tenure_days / 365, rows.days_in_role / 365, rows.movements], 10)

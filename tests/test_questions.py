@@ -1,17 +1,21 @@
 """Ad hoc SQL: what is answered and what is refused. Hostile texts are made up for the tests."""
 
 import json
+from threading import Barrier
 
 import pytest
 
 from stafflake.errors import RefusedQueryError
+from stafflake.frames import small_frame
 from stafflake.jobs import gold, questions
 from stafflake.labels import FACT_TABLE
 from stafflake.lake import Lake
 from stafflake.queries import serving
 from stafflake.queries.portable_sql import sql_for
+from stafflake.schemas import SQL_REQUESTS
 from stafflake.sinks.catalog import publish_table
-from tests.support import DAY_1, employee, land, run_sql
+from stafflake.sinks.json_records import write_json_records
+from tests.support import DAY_1, employee, land, run_sql, values
 
 ANSWERED = {
     "SELECT * FROM {fact}": 2,
@@ -104,6 +108,22 @@ def test_a_query_that_outlasts_the_limit_is_cancelled(spark, tmp_path):
     assert spark.range(3).count() == 3
 
 
+def test_requests_that_run_together_can_be_cancelled_apart(spark, tmp_path, monkeypatch):
+    both_running, tags = Barrier(2, timeout=60), []
+
+    def write_together(rows, path):
+        both_running.wait()
+        tags.append(spark.sparkContext.getJobTags())
+        both_running.wait()
+        write_json_records(rows, path)
+
+    monkeypatch.setattr(questions, "write_json_records", write_together)
+    requests = small_frame(spark, [(number, None, "SELECT 1") for number in (1, 2)], SQL_REQUESTS)
+    outcomes = questions.answer_requests(requests, str(tmp_path), time_limit=600)
+    assert values(outcomes, "row_count") == [1, 1]
+    assert tags[0].isdisjoint(tags[1])
+
+
 def test_sample_requests_get_the_row_counts_of_another_engine(spark, medium_dir):
     texts = dict(run_sql("SELECT request_id, sql_text FROM sql_requests", medium_dir)[1])
     outcomes = serving.answer_sql_requests(spark, medium_dir).collect()
