@@ -21,6 +21,19 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def keep_keys_of(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], broadcast_up_to: int = 250_000
+) -> DataFrame:
+    """Keep the rows whose keys occur in ``others``, which is counted first; null matches null.
+
+    Few keys are broadcast, so that ``rows`` need no shuffle. Many are joined by merging.
+    """
+    wanted = others.select(*keys)
+    if wanted.count() <= broadcast_up_to:
+        return attach(rows, F.broadcast(wanted), keys, "left_semi")
+    return attach(rows, wanted.distinct().hint("merge"), keys, "left_semi")
+
+
 def join_by_id(
     rows: DataFrame, per_id: DataFrame, how: str = "left", within: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from stafflake.errors import LakeError
 from stafflake.operators.dedupe import dedupe_by_key
-from stafflake.operators.joins import attach
+from stafflake.operators.joins import attach, keep_keys_of
 from stafflake.tables.versioned import VERSION, VersionedTable
 
 _WHOLE, _CHANGES = "whole", "changes"
@@ -39,7 +39,7 @@ class KeyedTable:
         versions = self._versions_in_force()
         rows = self._log.read_versions(versions)
         if among is not None:
-            rows = attach(rows, among.select(*self._keys).distinct(), self._keys, "left_semi")
+            rows = keep_keys_of(rows, among, self._keys)
         if len(versions) > 1:
             rows = dedupe_by_key(rows, self._keys, [F.desc(VERSION)])
         return rows.drop(VERSION)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stafflake.frames import materialize
 from stafflake.jobs import gold, silver
 from stafflake.operators.aggregates import with_group_values
+from stafflake.operators.joins import keep_keys_of
 from stafflake.queries import audits, careers, workforce
 from stafflake.queries.dataset import Dataset
 from stafflake.session import loop_settings, scoped_settings
-from tests.support import DAY_1, employee, event, executed_plan, land
+from tests.support import DAY_1, bag, employee, event, executed_plan, land
 
 SHUFFLE = re.compile(r"\bExchange hashpartitioning")
 SLOW_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
@@ -89,6 +90,18 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_many_tasks(spark):
     assert placed.groupBy("task").count().agg(F.max("count")).first()[0] < total / 20
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
+def test_keys_are_broadcast_only_up_to_a_counted_limit(spark, limit, is_broadcast):
+    rows = spark.range(10).selectExpr("nullif(id, 0) AS key")
+    wanted = spark.range(3).selectExpr("if(id = 0, NULL, 7L) AS key")
+    with scoped_settings(spark, BROADCAST_ON_ESTIMATES):
+        kept = keep_keys_of(rows, wanted, ["key"], broadcast_up_to=limit)
+        plan = executed_plan(kept)
+    assert bag(kept) == {(None,): 1, (7,): 1}
+    assert ("Broadcast" in plan) == is_broadcast
+    assert bool(SHUFFLE.search(plan)) != is_broadcast
+
+
 @pytest.mark.parametrize(("row_count", "adaptive"), [(1000, "false"), (10**9, "true")])
 def test_only_small_loops_give_up_adaptive_execution(spark, row_count, adaptive):
     with loop_settings(spark, row_count):
