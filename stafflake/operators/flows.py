@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from stafflake.frames import materialize
 from stafflake.operators.rows import one_row_each
-from stafflake.session import loop_settings
 
 _STEPS_PER_PASS = 10
 # A node's amount before a pass and after each of its steps, and by how much each step moved it.
@@ -88,8 +87,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     # What all nodes receive alike only scales the solution, so it can be taken as 1.
     inflow = (source == target).cast("double").alias("inflow")
     graph = materialize(looped.agg(F.sum("weight").alias("weight"), inflow))
-    edge_count = graph.count()
-    if edge_count == 0:
+    if graph.isEmpty():
         return graph.selectExpr("source AS node", "weight AS score")
-    with loop_settings(edges.sparkSession, edge_count):
-        return _settle(graph, tolerance)
+    return _settle(graph, tolerance)

@@ -10,34 +10,26 @@ from pyspark.sql import functions as F
 from stafflake.frames import materialize
 from stafflake.operators.aggregates import with_group_values
 from stafflake.operators.rows import one_row_each
-from stafflake.session import loop_settings
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Give the least number of ``steps`` from each node to every other node that it can reach.
 
-    Each pass extends the longest paths found so far. While the known paths are few, as in long
-    chains, they all serve as shortcuts and the reach doubles. Once they multiply, the shortcuts
-    stay as they are, which keeps the work close to that of a breadth-first search.
+    Each pass extends the longest paths found so far by every known path, which doubles the reach,
+    and stores only the pairs that are new.
     """
+    pair = ["source", "target"]
     is_no_loop = F.col("source") != F.col("target")
-    direct = edges.where(is_no_loop).select("source", "target", F.lit(1).alias("steps"))
-    known = shortcuts = materialize(direct.distinct())
-    edge_count = known.count()
-    reach = stride = 1
-    while True:
-        frontier = known.where(F.col("steps") == reach).selectExpr("source", "target AS via")
-        extended = frontier.join(shortcuts.withColumnRenamed("source", "via"), "via").select(
-            "source", "target", (F.col("steps") + reach).alias("steps")
-        )
-        paths = known.unionByName(extended.where(is_no_loop))
-        known = materialize(paths.groupBy("source", "target").agg(F.min("steps").alias("steps")))
-        reach += stride
-        path_count, longest = known.agg(F.count("*"), F.max("steps")).first()
-        if longest != reach:
-            return known
-        if path_count <= 2 * reach * edge_count:
-            shortcuts, stride = known, reach
+    direct = edges.where(is_no_loop).select(*pair, F.lit(1).alias("steps"))
+    known = newest = materialize(direct.distinct())
+    reach = 1
+    while not (frontier := newest.where(F.col("steps") == reach)).isEmpty():
+        onward = known.withColumnRenamed("source", "via")
+        extended = frontier.selectExpr("source", "target AS via").join(onward, "via")
+        shortest = extended.groupBy(*pair).agg((F.min("steps") + reach).alias("steps"))
+        newest = materialize(shortest.where(is_no_loop).join(known, pair, "left_anti"))
+        known, reach = known.unionByName(newest), 2 * reach
+    return known
 
 
 def _hook_greater_neighbours(links: DataFrame) -> DataFrame:
@@ -76,9 +68,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")
     )
     links = materialize(pairs.distinct())
-    with loop_settings(edges.sparkSession, links.count()):
-        while not _are_stars(links):
-            links = materialize(_hook_lesser_neighbours(_hook_greater_neighbours(links)))
+    while not _are_stars(links):
+        links = materialize(_hook_lesser_neighbours(_hook_greater_neighbours(links)))
     members = links.select(
         F.explode(F.array("node", "parent")).alias("node"), F.col("parent").alias("component")
     )

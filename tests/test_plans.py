@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from stafflake.frames import materialize
 from stafflake.jobs import gold, silver
 from stafflake.operators.aggregates import with_group_values
+from stafflake.operators.flows import page_rank
+from stafflake.operators.graphs import connected_components
 from stafflake.operators.joins import keep_keys_of
 from stafflake.queries import audits, careers, workforce
 from stafflake.queries.dataset import Dataset
-from stafflake.session import loop_settings, scoped_settings
+from stafflake.session import scoped_settings
 from tests.support import DAY_1, bag, employee, event, executed_plan, land
 
 SHUFFLE = re.compile(r"\bExchange hashpartitioning")
@@ -102,8 +104,10 @@ def test_keys_are_broadcast_only_up_to_a_counted_limit(spark, limit, is_broadcas
     assert bool(SHUFFLE.search(plan)) != is_broadcast
 
 
-@pytest.mark.parametrize(("row_count", "adaptive"), [(1000, "false"), (10**9, "true")])
-def test_only_small_loops_give_up_adaptive_execution(spark, row_count, adaptive):
-    with loop_settings(spark, row_count):
-        assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
-    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+def test_loops_handle_a_hub_with_hot_keys_being_split(spark):
+    spokes = spark.range(1, 6001, numPartitions=8)
+    edges = spokes.selectExpr("id AS source", "9999L AS target", "1D AS weight")
+    with scoped_settings(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": "16"}):
+        assert bag(connected_components(edges), "component") == {(1,): 6001}
+        hub = page_rank(edges).where("node = 9999").first()
+    assert hub.score == pytest.approx((1 + 0.85 * 6000) / (6001 + 0.85 * 6000))
