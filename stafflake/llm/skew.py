@@ -1,0 +1,78 @@
+"""Splitting hot keys, such as one source or one group of copies, over many tasks."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stafflake.frames import small_frame
+from stafflake.operators.joins import attach
+
+SALT = "_salt"
+
+_PIECES = "_pieces"
+_LEAST_ROWS_PER_PIECE = 100
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with more rows than one task should take, and the pieces that each is cut into.
+
+    With P shuffle partitions there are at most P such keys and 2P pieces, so the table is safe to
+    broadcast. No piece and no other key has more than about one P-th of all rows.
+    """
+
+    keys: Sequence[str]
+    pieces: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Count the rows of every key, and pick the hot ones."""
+        return cls.from_counts(rows.groupBy(*keys).count(), keys)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Pick the hot keys from a frame with one row per key and its ``count``."""
+        spark = counts.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        large = counts.where(F.col("count") > _LEAST_ROWS_PER_PIECE).select(*keys, "count")
+        largest = large.orderBy(F.desc("count"), *keys).limit(tasks).collect()
+        share = max(_LEAST_ROWS_PER_PIECE, sum(row[-1] for row in largest) / tasks)
+        hot = [(*key, math.ceil(count / share)) for *key, count in largest if count > share]
+        return cls(keys, small_frame(spark, hot, large.withColumnRenamed("count", _PIECES).schema))
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of hot keys."""
+        return attach(rows, F.broadcast(self.pieces), self.keys, "left_semi")
+
+    def scatter(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Add ``SALT``, the piece that a hash of the ``by`` columns picks; 0 for other keys."""
+        piece = F.pmod(F.xxhash64(*by), F.coalesce(_PIECES, F.lit(1)))
+        return self._with_pieces(rows).withColumn(SALT, piece).drop(_PIECES)
+
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row once for every ``SALT`` that ``scatter`` can give its key."""
+        every_piece = F.explode(F.sequence(F.lit(0), F.coalesce(_PIECES, F.lit(1)) - 1))
+        return self._with_pieces(lookup).withColumn(SALT, every_piece).drop(_PIECES)
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, by: Sequence[str], how: str = "left"
+    ) -> DataFrame:
+        """Add to each row the one lookup row of its key, by merging; null matches null."""
+        copies = self.replicate(lookup).hint("merge")
+        return attach(self.scatter(rows, by), copies, [*self.keys, SALT], how).drop(SALT)
+
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        return attach(rows, F.broadcast(self.pieces), self.keys)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows to a lookup of any size, with the rows of a hot key spread by the ``by`` columns.
+
+    ``rows`` are read twice, so they should be stored or cheap.
+    """
+    return HotKeys.of(rows, keys).join(rows, lookup, by, how)
