@@ -7,10 +7,13 @@ between runs: digests stand in for long outputs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stafflake.llm import exact_dedup, quality, secret_scan, simhash
+from stafflake.llm import bpe, exact_dedup, mixing, passages, quality, secret_scan, simhash, toxicity
 from stafflake.llm.corpus import read_documents, read_labels
 from stafflake.operators.joins import attach
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def _in_fold(fold: int, folds: int) -> Column:
     """Tell whether a document falls into one of several fixed folds; without an id it does not."""
@@ -35,6 +38,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(quality.score_quality(docs, quality_model(docs, data_dir)), _in_fold(1, 3))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity and list its toxic spans. A fifth of labels is held out."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return _predictions(scored.withColumn("spans", F.array_join(spans, ",")), held_out)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its group of identical texts, of which the largest id stays."""
     marked = exact_dedup.mark_copies(read_documents(spark, data_dir), keep="largest")
@@ -47,6 +59,43 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each place where a passage of 50 words or more stands that another document also has.
+
+    A repeat names its source as ``other_doc_id``. A source is ``kept``, and names its first repeat.
+    """
+    repeats = passages.find_passages(read_documents(spark, data_dir))
+    first_repeat = F.min(F.struct("doc_id", "start", "end", "words", "edits")).alias("first")
+    sources = repeats.groupBy("source_doc_id", "source_start", "source_end").agg(first_repeat)
+    places = repeats.withColumn("kept", F.lit(False)).union(
+        sources.select("source_doc_id", "source_start", "source_end", "first.*", F.lit(True))
+    )
+    return places.toDF(*(name.replace("source_", "other_") for name in places.columns))
+
+
+def standard_mix(docs: DataFrame) -> mixing.Mix:
+    """Plan a mix as large as the corpus, in which the sources weigh 5, 2 and 1 in turn."""
+    return mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its size, its source's size and target, and the words the mix takes."""
+    return standard_mix(read_documents(spark, data_dir)).usage()
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode each document, and give its number of tokens and digests of both results."""
+    docs = read_documents(spark, data_dir)
+    encoded = bpe.encode_documents(docs, bpe.Codec(TOKENIZER_FILE), decoded=True)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list each document's secrets as ``kind:start:end``.
 
