@@ -7,7 +7,6 @@ encoded again, and doubled until its tokens agree exactly with those on both sid
 
 import os
 import unicodedata
-from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
@@ -30,6 +29,7 @@ _AGREEING_TOKENS = 8
 _CACHE_BYTES = 64 << 20
 _BYTES_PER_CACHE_ENTRY = 160
 _DECODED_ROWS_AT_ONCE = 256
+_SEPARATOR = "\x01"
 # Letters, digits and punctuation around each kind of ASCII white space.
 _SPACING_PROBE = " a b  c\td\ne\rf\x0bg\x0ch 1 2 . , 's ' s "
 
@@ -57,14 +57,16 @@ class Codec:
         """Encode each text on its own."""
         if not self._words_are_independent:
             return [np.array(ids, dtype=np.int32) for ids in self._encode_directly(texts)]
-        if self._cached_bytes > _CACHE_BYTES:
-            self._word_ids, self._cached_bytes = {}, 0
         known, split = self._word_ids, [text.encode().split() for text in texts]
         new = list(set().union(*split).difference(known))
-        encoded = self._encode_directly([word.decode() for word in new])
-        known.update(zip(new, (array("i", ids).tobytes() for ids in encoded)))
+        known.update(zip(new, self._encode_words(new), strict=True))
+        encoded = [np.frombuffer(b"".join(map(known.get, words)), np.int32) for words in split]
+        # Common words come early, so a full cache simply admits no more.
+        if self._cached_bytes > _CACHE_BYTES:
+            for _ in new:
+                known.popitem()
         self._cached_bytes += _BYTES_PER_CACHE_ENTRY * len(new) + 2 * sum(map(len, new))
-        return [np.frombuffer(b"".join(map(known.get, words)), np.int32) for words in split]
+        return encoded
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """Decode each list of ids, special tokens included."""
@@ -115,6 +117,17 @@ class Codec:
         kept_left = left_ids[: len(left_ids) - stale_left]
         return np.concatenate([kept_left, fresh, right_ids[stale_right:]])
 
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """Give each word its packed ids. One text with separators costs half as much as many."""
+        joined = f" {_SEPARATOR} ".join(word.decode() for word in words)
+        (separator, *rest), ids = self._encode_directly([_SEPARATOR, joined])
+        ids = np.array(ids, dtype=np.int32)
+        cuts = np.flatnonzero(ids == separator).tolist()
+        if rest or len(cuts) != len(words) - 1:
+            one_by_one = self._encode_directly([word.decode() for word in words])
+            return [np.array(own, dtype=np.int32).tobytes() for own in one_by_one]
+        return [ids[cut + 1 : end].tobytes() for cut, end in zip([-1, *cuts], [*cuts, len(ids)])]
+
     def _encode_directly(self, texts: Sequence[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
