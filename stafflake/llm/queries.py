@@ -14,6 +14,18 @@ from stafflake.operators.joins import attach
 TOKENIZER_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# The result of ``exact_copies`` in DuckDB's SQL.
+EXACT_COPIES_SQL = """
+SELECT
+    doc_id,
+    max(doc_id) OVER copies AS keep_id,
+    count(*) OVER copies AS group_size,
+    doc_id = max(doc_id) OVER copies AS kept,
+    sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def _in_fold(fold: int, folds: int) -> Column:
     """Tell whether a document falls into one of several fixed folds; without an id it does not."""

@@ -1,0 +1,17 @@
+"""Hot keys are found within a bound, and split without changing a join."""
+
+from pyspark.sql import functions as F
+
+from stafflake.llm.skew import SALT, HotKeys
+from tests.support import bag
+
+
+def test_a_hot_null_key_is_split_and_still_finds_its_row(spark):
+    rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, NULL, id % 30) AS key")
+    lookup = spark.range(20).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    hot = HotKeys.of(rows, ["key"])
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(pieces for _, pieces in hot.pieces.collect()) <= 2 * tasks
+    assert max(bag(hot.scatter(rows, ["id"]), "key", SALT).values()) < 6000 / tasks
+    value = F.when(F.coalesce("key", F.lit(0)) < 20, -F.coalesce("key", F.lit(0)))
+    assert bag(hot.join(rows, lookup, ["id"])) == bag(rows.withColumn("value", value))
