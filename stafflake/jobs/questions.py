@@ -145,12 +145,13 @@ def answer_requests(
     path: str,
     parameters: Parameters | None = None,
     at_once: int = 8,
-    time_limit: float | None = None,
+    time_limit: float | None = 600,
 ) -> DataFrame:
     """Answer each request's ``sql_text`` into ``path/request_id=<id>``, and report the outcomes.
 
     Each text is planned as a Spark job of its own, ``at_once`` of them at a time, and a refusal
     does not affect the others. Answers go from the executors to storage, where they are counted.
+    The texts are untrusted, so one that outlasts ``time_limit`` seconds is cancelled and refused.
     """
     spark = requests.sparkSession
     desk = QueryDesk(spark, time_limit=time_limit)

@@ -1,5 +1,6 @@
 """Logistic models of leaving within a year, fitted on the rows of ``fact_at_cutoffs``."""
 
+import logging
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stafflake import files
 from stafflake.days import Day
+from stafflake.errors import NotConvergedError
 from stafflake.frames import materialize, small_frame
 from stafflake.functions.dates import date_of
 from stafflake.functions.numbers import clip
@@ -31,6 +33,9 @@ _INPUTS = record(age=INT, tenure_days=INT, days_in_role=INT, movements=LONG)
 _CASES = record(*_INPUTS, label=DOUBLE, weight=LONG, year_effect=DOUBLE)
 _LEAST_PROBABILITY = 1e-6
 _SLIGHT_PENALTY = 1e-4
+_MOST_STEPS = 100
+
+_log = logging.getLogger(__name__)
 
 
 def _cases(rows: DataFrame, year_effect: Column) -> DataFrame:
@@ -69,9 +74,13 @@ def _fit(cases: DataFrame, usual_age: float, penalty: float) -> PipelineModel:
             offsetCol="year_effect",
             regParam=penalty,
             tol=1e-8,
+            maxIter=_MOST_STEPS,
         ),
     ]
-    return Pipeline(stages=steps).fit(cases)
+    model = Pipeline(stages=steps).fit(cases)
+    if model.stages[-1].summary.numIterations >= _MOST_STEPS:
+        raise NotConvergedError(f"the fit did not converge in {_MOST_STEPS} steps")
+    return model
 
 
 def train(history: DataFrame, path: str) -> None:
@@ -105,7 +114,7 @@ def evaluate(scores: DataFrame) -> DataFrame:
     employees, leavers, log_loss = scores.agg(F.count("*"), F.count_if(left), F.avg(loss)).first()
     area = None
     if 0 < leavers < employees:
-        ranking = BinaryClassificationEvaluator(rawPredictionCol="leave_probability")
+        ranking = BinaryClassificationEvaluator(rawPredictionCol="leave_probability", numBins=0)
         area = ranking.evaluate(scores.withColumn("label", left.cast("double")))
     return small_frame(scores.sparkSession, [(employees, log_loss, area)], METRICS)
 
@@ -127,15 +136,19 @@ def train_and_test(at_cutoffs: DataFrame, held_out: Day, folder: str) -> DataFra
 def odds_ratios(at_cutoffs: DataFrame) -> DataFrame:
     """Estimate by unpenalised maximum likelihood how one unit of each term multiplies the odds.
 
-    Rows without an age are left out. The ratios are null unless some left and some stayed.
+    Rows without an age are left out. The ratios are null if the likelihood has no maximum, as when
+    nobody left or a term separates those who did from the others.
     """
     cases = materialize(_cases(at_cutoffs.where(F.isnotnull("age")), year_effect=F.lit(0.0)))
     observations, mean_label = cases.agg(F.sum("weight"), F.avg("label")).first()
     names = ["intercept", *TERMS]
     coefficients = [None] * len(names)
     if observations and 0 < mean_label < 1:
-        fitted = _fit(cases, usual_age=0.0, penalty=0.0).stages[-1]
-        coefficients = [fitted.intercept, *map(float, fitted.coefficients)]
+        try:
+            fitted = _fit(cases, usual_age=0.0, penalty=0.0).stages[-1]
+            coefficients = [fitted.intercept, *map(float, fitted.coefficients)]
+        except NotConvergedError as error:
+            _log.warning("no odds ratios: %s", error)
     rows = [(*term, observations or 0) for term in zip(names, coefficients, strict=True)]
     logarithms = small_frame(at_cutoffs.sparkSession, rows, ODDS_RATIOS)
     return logarithms.withColumn("odds_ratio", F.exp("odds_ratio"))

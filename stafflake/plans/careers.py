@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stafflake.days import Day
 from stafflake.functions.dates import date_of, days_since
 from stafflake.functions.events import detail, is_type
-from stafflake.labels import EVENT_TYPES, HIRE, POSITION_DEFAULTS, TERMINATION
+from stafflake.labels import EVENT_TYPES, HIRE, POSITION_DEFAULTS, TERMINATION, TRANSFER
 from stafflake.operators.joins import join_by_id
 from stafflake.operators.rows import fill_defaults, filter_event_type
 from stafflake.schemas import EVENT_DATE, EVENT_TYPE, HIRE_DATE
@@ -34,6 +34,7 @@ def career_timeline(
     - ``starts`` and ``ends``: whether a spell of employment opens or closes; on one day, hires
       come before terminations
     - ``at_work``: whether a spell is open at the end of the day
+    - ``transfer``: the ``destination`` and any ``origin`` that the day's least transfer names
 
     Spark prunes the work behind whichever of them a caller does not use.
     """
@@ -42,12 +43,15 @@ def career_timeline(
         hires = employees.select("id", F.col(HIRE_DATE).alias("day"), F.lit(HIRE).alias(EVENT_TYPE))
         entries = entries.unionByName(hires, allowMissingColumns=True)
     past = entries.where(F.col("day") <= date_of(as_of))
+    destination = detail("nova_area")
+    move = F.struct(destination.alias("destination"), detail("area_anterior").alias("origin"))
     days = past.groupBy("id", "day").agg(
         F.bool_or(is_type(HIRE)).alias("hired"),
         F.bool_or(is_type(TERMINATION)).alias("terminated"),
         F.min(F.when(is_type(TERMINATION), detail("motivo"))).alias("motivo"),
         F.coalesce(F.min(detail("novo_cargo")), F.min(detail("cargo"))).alias("named_role"),
         F.coalesce(F.min(detail("nova_area")), F.min(detail("area"))).alias("named_department"),
+        F.min(F.when(is_type(TRANSFER) & destination.isNotNull(), move)).alias("transfer"),
     )
 
     hired, terminated = F.col("hired"), F.col("terminated")
@@ -64,7 +68,7 @@ def career_timeline(
         }
     )
     return carried.select(
-        *("id", "day", "terminated", "motivo", "last_hire", "cargo", "area"),
+        *("id", "day", "terminated", "motivo", "last_hire", "cargo", "area", "transfer"),
         (hired & ~was_open).alias("starts"),
         (terminated & (hired | was_open)).alias("ends"),
         (~terminated & (hired | was_open)).alias("at_work"),
@@ -128,21 +132,40 @@ def standing_from_events(movements: DataFrame, as_of: Day | None = None) -> Data
     return career_timeline(movements, as_of).groupBy("id").agg(standing.alias("events"))
 
 
-def department_stays(
+def placed_timeline(
     employees: DataFrame, movements: DataFrame, as_of: Day | None = None
 ) -> DataFrame:
-    """Cut the time that each id was at work into stays in one department.
+    """Extend ``career_timeline`` by the next such day, ``until``, and by an ``area`` for every day.
 
-    A stay runs from ``since`` up to, not including, ``until``, which is null if it goes on. Where
-    the events name no department yet, the one in the export is taken.
+    Where the events name no department yet, the one in the export is taken.
     """
     timeline = career_timeline(movements, as_of, employees)
-    stays = timeline.withColumn("until", F.lead("day").over(_day_by_day())).where("at_work")
     listed = employees.select("id", F.col("area").alias("listed_area"))
+    days = join_by_id(timeline.withColumn("until", F.lead("day").over(_day_by_day())), listed)
     area = F.coalesce("area", "listed_area", F.lit(POSITION_DEFAULTS["area"]))
-    return join_by_id(stays, listed).select(
-        "id", area.alias("area"), F.col("day").alias("since"), "until"
-    )
+    return days.withColumn("area", area).drop("listed_area")
+
+
+def department_stays(
+    employees: DataFrame, movements: DataFrame, as_of: Day | None = None
+) -> DataFrame:
+    """Cut the time that each id was at work into stays in one department of ``placed_timeline``.
+
+    A stay runs from ``since`` up to, not including, ``until``, which is null if it goes on.
+    """
+    stays = placed_timeline(employees, movements, as_of).where("at_work")
+    return stays.select("id", "area", F.col("day").alias("since"), "until")
+
+
+def former_employees(
+    employees: DataFrame, movements: DataFrame, left_before: Day, as_of: Day | None = None
+) -> DataFrame:
+    """List the ids whose last spell ended before a day, and that have no event from that day on."""
+    cutoff = date_of(left_before)
+    last_end = F.max_by("end_date", "spell_no").alias("last_end")
+    ends = employment_spells(employees, movements, as_of).groupBy("id").agg(last_end)
+    recent = movements.where(F.col(EVENT_DATE) >= cutoff).select("id").distinct()
+    return join_by_id(ends.where(F.col("last_end") < cutoff).select("id"), recent, "left_anti")
 
 
 def exit_records(movements: DataFrame, as_of: Day | None = None) -> DataFrame:

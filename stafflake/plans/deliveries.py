@@ -1,6 +1,6 @@
 """How the daily deliveries differ from each other: in size, in lateness and in what they amend."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stafflake.functions.dates import DAYS_PER_YEAR, date_of
@@ -76,30 +76,65 @@ def late_movements(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _successor(old: Column, arrivals: Column) -> Column:
+    """Rank first the arrival that came soonest after an event left, and then the nearest date."""
+
+    def ranked(new: Column) -> Column:
+        distance = F.abs(F.datediff(new["day"], old["day"]))
+        return F.struct(
+            F.datediff(new["seen"], old["seen"]).alias("wait"),
+            distance.isNull().alias("is_undated"),
+            distance.alias("distance"),
+            old.alias("old"),
+            new.alias("new"),
+        )
+
+    later = F.filter(arrivals, lambda new: new["seen"] > old["seen"])
+    return F.array_min(F.transform(later, ranked))
+
+
+def _corrections(departures: Column, arrivals: Column) -> Column:
+    """Pair departures with arrivals, each at most once. The closest fit chooses first."""
+    favourites = F.transform(departures, lambda old: _successor(old, arrivals))
+    wishes = F.sort_array(F.array_compact(favourites))
+
+    def grant(pairs: Column, wish: Column) -> Column:
+        choice = _successor(wish["old"], F.array_except(arrivals, pairs["new"]))
+        return F.array_compact(F.array_append(pairs, choice))
+
+    return F.aggregate(wishes, F.slice(wishes, 1, 0), grant)
+
+
 def redated_movements(bronze: DataFrame) -> DataFrame:
     """Find the events whose date the feed has corrected, and that silver therefore holds twice.
 
-    Such an event has left the feed, and one equal in all but its date arrived afterwards and is
-    still there. Of several on either side, the last to leave and the last to arrive are shown.
+    There is a row for each event that left the feed and was followed by one equal in all but its
+    date, whether or not that one stayed. An unreadable date counts as a date, and shows as null.
+    Events equal in all but their date are gathered, so the calendar bounds each group.
     """
-    latest_feed = bronze.agg(F.max(date_of(F.col(INGESTION_DAY)))).scalar()
-    dated = _sightings(bronze).where(F.isnotnull(EVENT_DATE))
-    still_sent = F.col("still_sent")
-    pairs = (
-        dated.withColumn("still_sent", F.col("last_seen") == latest_feed)
+    first_feed, latest_feed = (
+        bronze.agg(end(date_of(F.col(INGESTION_DAY)))).scalar() for end in (F.min, F.max)
+    )
+
+    def turns(happened: str, seen: str) -> Column:
+        turn = F.struct(F.col(seen).alias("seen"), F.col(EVENT_DATE).alias("day"))
+        return F.collect_list(F.when(F.col(happened), turn))
+
+    flagged = _sightings(bronze).withColumns(
+        {"left": F.col("last_seen") < latest_feed, "arrived": F.col("first_seen") > first_feed}
+    )
+    groups = (
+        flagged.where(F.col("left") | F.col("arrived"))
         .groupBy("id", EVENT_TYPE, "detalhes")
-        .agg(
-            F.max(F.when(~still_sent, F.struct("last_seen", EVENT_DATE))).alias("old"),
-            F.max(F.when(still_sent, F.struct("first_seen", EVENT_DATE))).alias("new"),
-        )
+        .agg(turns("left", "last_seen").alias("gone"), turns("arrived", "first_seen").alias("came"))
     )
-    old_date, new_date = F.col("old")[EVENT_DATE], F.col("new")[EVENT_DATE]
-    return pairs.where(F.col("new.first_seen") > F.col("old.last_seen")).select(
+    pairs = groups.select("id", EVENT_TYPE, F.inline(_corrections(F.col("gone"), F.col("came"))))
+    return pairs.select(
         *("id", EVENT_TYPE),
-        old_date.alias("old_date"),
-        new_date.alias("new_date"),
-        F.datediff(new_date, old_date).alias("days_moved"),
-        F.col("new.first_seen").cast("string").alias(INGESTION_DAY),
+        F.col("old.day").alias("old_date"),
+        F.col("new.day").alias("new_date"),
+        F.datediff("new.day", "old.day").alias("days_moved"),
+        F.col("new.seen").cast("string").alias(INGESTION_DAY),
     )
 
 

@@ -39,7 +39,7 @@ def time_to_promotion(movements: DataFrame, as_of: Day | None = None) -> DataFra
     promotions = filter_event_type(past, PROMOTION).select(
         "id", EVENT_DATE, detail("cargo_anterior").alias("cargo_anterior")
     )
-    waits = attach(promotions, gaps, ["id", EVENT_DATE], "inner")
+    waits = attach(promotions, gaps.hint("merge"), ["id", EVENT_DATE], "inner")
     statistics = day_statistics(waits, ["cargo_anterior"], "wait", {"median_days": 0.5})
     return statistics.withColumnsRenamed({"row_count": "promotions", "mean": "mean_days"})
 

@@ -87,40 +87,44 @@ def department_headcount_history(
     )
 
 
-def headcount_bridge(stays: DataFrame) -> DataFrame:
+def headcount_bridge(placed_timeline: DataFrame) -> DataFrame:
     """Explain how each department's headcount got from a quarter's opening to its closing figure.
 
-    A stay that directly follows one elsewhere is a transfer; any other begins with a hire, and one
-    that nothing follows ends with an exit. Quarters in which nobody came or went have no row.
+    Hires and exits are the starts and ends of spells, even within one day. Transfers are the
+    transfer events of people at work. ``corrections`` is the rest: people who turn out to be in
+    another department although no transfer took them there. Quiet quarters have no row.
     """
-    since, until, other = F.col("since"), F.col("until"), F.col("other")
-    career = Window.partitionBy("id").orderBy(since)
-    linked = stays.withColumns(
-        {
-            "origin": F.when(F.lag(until).over(career) == since, F.lag("area").over(career)),
-            "destination": F.when(F.lead(since).over(career) == until, F.lead("area").over(career)),
-        }
-    )
-    arrival = {"day": since, "other": F.col("origin"), "change": 1}
-    departure = {"day": until, "other": F.col("destination"), "change": -1}
-    crossings = linked.select("area", one_row_each([arrival, departure])).where(
-        F.isnotnull("day") & ~other.eqNullSafe(F.col("area"))
-    )
-    arrives = F.col("change") > 0
-    flows = {
-        "hires": arrives & other.isNull(),
-        "transfers_in": arrives & other.isNotNull(),
-        "transfers_out": ~arrives & other.isNotNull(),
-        "exits": ~arrives & other.isNull(),
+    area, starts, ends, at_work = map(F.col, ("area", "starts", "ends", "at_work"))
+    is_present = at_work | ends
+    before = F.when(is_present & ~starts, F.lag(area).over(Window.partitionBy("id").orderBy("day")))
+    origin, destination = F.coalesce("transfer.origin", "before"), F.col("transfer.destination")
+    moves = is_present & (origin != destination)
+    booked_to = {
+        "before": F.col("before"),
+        "after": F.when(at_work, area),
+        "hires": F.when(starts, F.when(moves, origin).otherwise(area)),
+        "transfers_in": F.when(moves, destination),
+        "transfers_out": F.when(moves, origin),
+        "exits": F.when(ends, area),
     }
-    quarters = crossings.groupBy("area", F.trunc("day", "quarter").alias("quarter_start")).agg(
-        F.sum("change").alias("net"),
-        *(F.count_if(is_flow).alias(name) for name, is_flow in flows.items()),
-    )
-    closing = F.sum("net").over(Window.partitionBy("area").orderBy("quarter_start"))
-    opening = closing - F.col("net")
-    return quarters.select(
-        "area", "quarter_start", opening.alias("opening"), *flows, closing.alias("closing")
+    bookings = placed_timeline.withColumn("before", before).select(
+        F.trunc("day", "quarter").alias("quarter_start"),
+        one_row_each({"account": name, "area": place} for name, place in booked_to.items()),
+    )
+    quarters = (
+        bookings.where(area.isNotNull())
+        .groupBy(area, "quarter_start")
+        .agg(*(F.count_if(F.col("account") == name).alias(name) for name in booked_to))
+    )
+    net = F.col("after") - F.col("before")
+    closing = F.sum(net).over(Window.partitionBy(area).orderBy("quarter_start"))
+    busy = quarters.where("hires + transfers_in + transfers_out + exits > 0 OR after != before")
+    return busy.select(
+        *("area", "quarter_start"),
+        (closing - net).alias("opening"),
+        *("hires", "transfers_in", "transfers_out", "exits"),
+        (net - F.expr("hires + transfers_in - transfers_out - exits")).alias("corrections"),
+        closing.alias("closing"),
     )
 
 

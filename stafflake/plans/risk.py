@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stafflake.days import Day, as_date
-from stafflake.frames import small_frame
+from stafflake.frames import materialize, small_frame
 from stafflake.functions import metrics
 from stafflake.functions.dates import DAYS_PER_YEAR, date_of, days_since
 from stafflake.functions.events import is_type
@@ -50,6 +50,7 @@ def risk_share_by_department(fact: DataFrame) -> DataFrame:
     """Give each level's share of a department's active staff, and its lift over the company's."""
     employees = F.col("employees")
     counts = fact.where(is_active()).groupBy("area", RISK).agg(F.count("*").alias("employees"))
+    counts = materialize(counts)
     levels = list(_ACTIVE_LEVELS.values())
     shares = [sum_if(F.col(RISK) == level, employees) / F.sum(employees) for level in levels]
     company_share = counts.agg(F.map_from_arrays(F.lit(levels), F.array(*shares))).scalar()

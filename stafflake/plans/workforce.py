@@ -96,7 +96,7 @@ def peer_stagnation_rank(fact: DataFrame, as_of: Day | None = None) -> DataFrame
         (as_long_or_longer - F.col("count") + 1).alias("peer_rank"),
         ((peers - as_long_or_longer) / peers).alias("longer_than_share"),
     )
-    return attach(employees, standings, keys)
+    return attach(employees, standings.hint("merge"), keys)
 
 
 def approx_tenure_percentiles(

@@ -68,7 +68,9 @@ def department_headcount_history(
 
 def headcount_bridge(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split each department's quarterly change in headcount into hires, transfers and exits."""
-    return retention.headcount_bridge(_department_stays(dataset(spark, data_dir)))
+    data = dataset(spark, data_dir)
+    days = careers.placed_timeline(data.employees(), data.movements_with_repeats(), data.run_day)
+    return retention.headcount_bridge(days)
 
 
 def hire_cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -54,15 +54,21 @@ def test_positions_carry_over_what_an_event_does_not_name(movements):
 
 
 def test_the_bridge_tells_a_transfer_from_an_exit_and_rehire(employees, movements):
-    bridge = retention.headcount_bridge(careers.department_stays(employees, movements, AS_OF))
+    bridge = retention.headcount_bridge(careers.placed_timeline(employees, movements, AS_OF))
     assert sorted(bag(bridge)) == [
-        ("Ops", date(2020, 1, 1), 0, 4, 0, 0, 0, 4),
-        ("Ops", date(2020, 4, 1), 4, 0, 0, 1, 2, 1),
-        ("Sede", date(2020, 4, 1), 0, 0, 1, 0, 0, 1),
-        ("Sede", date(2020, 7, 1), 1, 1, 0, 0, 0, 2),
+        ("Ops", date(2020, 1, 1), 0, 4, 0, 0, 0, 0, 4),
+        ("Ops", date(2020, 4, 1), 4, 0, 0, 1, 2, 0, 1),
+        ("Sede", date(2020, 4, 1), 0, 0, 1, 0, 0, 0, 1),
+        ("Sede", date(2020, 7, 1), 1, 1, 0, 0, 0, 0, 2),
     ]
 
 
+def test_the_bridge_has_the_hires_and_exits_of_the_spells(spark, odd_dir):
+    flows = queries.headcount_bridge(spark, odd_dir).agg(F.sum("hires"), F.sum("exits"))
+    spells = queries.employment_spells(spark, odd_dir).agg(F.count("*"), F.count("end_date"))
+    assert bag(flows) == bag(spells)
+
+
 def test_the_bridge_closes_each_quarter_on_the_reported_headcount(spark, odd_dir):
     bridge = queries.headcount_bridge(spark, odd_dir).where(
         "closing > 0 AND quarter_start BETWEEN '2017-01-01' AND '2025-04-01'"

@@ -1,5 +1,6 @@
 """Comparisons of one day's delivery with the others, against results worked out by hand."""
 
+from collections import Counter
 from datetime import date
 
 from stafflake.labels import HIRE
@@ -33,3 +34,19 @@ def test_only_a_replacement_counts_as_a_corrected_date(lake):
     land(lake, DAY_2, events=[*second, event(2, day=old)])
     redated = deliveries.redated_movements(lake.raw_movements_on(DAYS))
     assert bag(redated) == {(1, HIRE, date(2020, 1, 1), date(2020, 1, 16), 15, DAY_2): 1}
+
+
+def test_every_superseded_event_is_paired_once(lake):
+    dates_sent = {
+        1: (["2020-01-01", "2021-01-01"], *[["2020-01-03", "2020-12-31"]] * 2),
+        2: (["2020-01-01"], ["2020-01-02"], ["2020-01-07"]),
+        3: (["unreadable"], [], ["2020-01-01"]),
+        4: (["2019-01-01", "2020-01-01"], ["2020-01-04"], ["2020-01-04"]),
+    }
+    for place, day in enumerate(DAYS):
+        events = [event(n, day=on) for n, sent in dates_sent.items() for on in sent[place]]
+        land(lake, day, events=events)
+    redated = deliveries.redated_movements(lake.raw_movements_on(DAYS))
+    second = [(1, 2, DAY_2), (1, -1, DAY_2), (2, 1, DAY_2), (4, 3, DAY_2)]
+    third = [(2, 5, DAY_3), (3, None, DAY_3)]
+    assert bag(redated, "id", "days_moved", "dt_ingestao") == Counter(second + third)

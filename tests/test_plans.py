@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stafflake.frames import materialize
 from stafflake.jobs import gold, silver
+from stafflake.operators import graphs
 from stafflake.operators.aggregates import with_group_values
 from stafflake.operators.flows import page_rank
-from stafflake.operators.graphs import connected_components
 from stafflake.operators.joins import keep_keys_of
+from stafflake.plans import risk
 from stafflake.queries import audits, careers, workforce
 from stafflake.queries.dataset import Dataset
 from stafflake.session import scoped_settings
@@ -82,6 +83,36 @@ def test_reports_on_ranges_and_peers_pair_no_rows_and_run_no_python(spark, small
     assert not SLOW_STEPS.search(executed_plan(query(spark, small_dir)))
 
 
+def recorded_steps(monkeypatch, module):
+    """List the frames that a module stores from now on."""
+    steps = []
+
+    def record(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", record)
+    return steps
+
+
+def test_risk_shares_build_the_fact_once(spark, small_dir, monkeypatch):
+    steps = recorded_steps(monkeypatch, risk)
+    steps.append(workforce.risk_share_by_department(spark, small_dir))
+    assert "".join(map(executed_plan, steps)).count("EqualTo(dt_ingestao,2025-09-23)") == 2
+
+
+@pytest.mark.parametrize("query", [careers.time_to_promotion, workforce.peer_stagnation_rank])
+def test_lookups_that_grow_with_the_data_are_not_broadcast(spark, small_dir, query):
+    with scoped_settings(spark, BROADCAST_ON_ESTIMATES):
+        assert "Broadcast" not in executed_plan(query(spark, small_dir))
+
+
+def test_shortest_paths_store_each_pair_once(spark, monkeypatch):
+    stored = recorded_steps(monkeypatch, graphs)
+    paths = graphs.shortest_paths(spark.range(9).selectExpr("id AS source", "id + 1 AS target"))
+    assert paths.count() == sum(rows.count() for rows in stored) == 45
+
+
 def test_a_group_with_a_third_of_the_rows_is_spread_over_many_tasks(spark):
     total = 90_000
     rows = spark.range(total, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
@@ -108,6 +139,6 @@ def test_loops_handle_a_hub_with_hot_keys_being_split(spark):
     spokes = spark.range(1, 6001, numPartitions=8)
     edges = spokes.selectExpr("id AS source", "9999L AS target", "1D AS weight")
     with scoped_settings(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": "16"}):
-        assert bag(connected_components(edges), "component") == {(1,): 6001}
+        assert bag(graphs.connected_components(edges), "component") == {(1,): 6001}
         hub = page_rank(edges).where("node = 9999").first()
     assert hub.score == pytest.approx((1 + 0.85 * 6000) / (6001 + 0.85 * 6000))
