@@ -1,6 +1,7 @@
 """Run dates and reporting dates, as callers pass them in."""
 
 from calendar import monthrange
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 Day = date | str
@@ -36,3 +37,10 @@ def last_quarter_end(day: Day) -> date:
     """Return the latest last day of a calendar quarter that is not after the given day."""
     tomorrow = as_date(day) + timedelta(days=1)
     return date(tomorrow.year, (tomorrow.month - 1) // 3 * 3 + 1, 1) - timedelta(days=1)
+
+
+def calendar_spanning(days: Iterable[Day]) -> list[date]:
+    """List every date from the earliest of some days to the latest."""
+    numbers = [as_date(day).toordinal() for day in days]
+    span = range(min(numbers), max(numbers) + 1) if numbers else ()
+    return [date.fromordinal(number) for number in span]

@@ -14,7 +14,19 @@ class ForeignFilesError(LakeError):
 
 
 class BadFeedError(LakeError):
-    """A strict run met a feed response that holds no usable events."""
+    """A page, response or file of the event feed holds no usable events."""
+
+
+class BadExportError(LakeError):
+    """The employee export has no file, or a file whose header is wrong."""
+
+
+class SuspectVolumeError(LakeError):
+    """A source sent far more or far fewer rows than on the last published day."""
+
+
+class NotConvergedError(LakeError):
+    """A model's coefficients were still moving when the fit had used up its steps."""
 
 
 class VerificationError(LakeError):

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from stafflake.errors import ForeignFilesError
 
 # How the names of a stored result's data files, markers and unfinished work begin.
-_RESULT_FILES = ("part-", "_SUCCESS", "_COMMITTED", "_temporary", "__magic")
+RESULT_FILES = ("part-", "_SUCCESS", "_COMMITTED", "_temporary", "__magic")
 
 
 def _jvm_class(spark: SparkSession, name: str) -> JavaClass:
@@ -50,7 +50,7 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
 
 
 def require_replaceable(
-    spark: SparkSession, folder: str, own_prefixes: tuple[str, ...] = _RESULT_FILES
+    spark: SparkSession, folder: str, own_prefixes: tuple[str, ...] = RESULT_FILES
 ) -> None:
     """Fail unless a folder is new or holds just one Spark result, so a wrong path costs no data."""
     for name in list_names(spark, folder):

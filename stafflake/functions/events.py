@@ -21,3 +21,8 @@ def has_known_type() -> Column:
 def detail(name: str) -> Column:
     """Return a field of ``detalhes`` without outer spaces; null if it is missing or blank."""
     return trimmed_or_null(F.col(f"detalhes.{name}"))
+
+
+def details_digest() -> Column:
+    """Stand in for an event's details, which may be long, wherever they are only compared."""
+    return F.unhex(F.sha2(F.to_json("detalhes"), 256))

@@ -34,4 +34,6 @@ NO_RISK = "N/A (Desligado)"
 # Table names in the lake and in the catalog.
 EMPLOYEES_TABLE = "colaboradores"
 MOVEMENTS_TABLE = "movimentacoes"
-FACT_TABLE = "gold.fato_colaborador"
+GOLD = "gold"
+EMPLOYEE_FACT = "fato_colaborador"
+FACT_TABLE = f"{GOLD}.{EMPLOYEE_FACT}"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stafflake import files, schemas
 from stafflake.days import Day
-from stafflake.labels import EMPLOYEES_TABLE, MOVEMENTS_TABLE
+from stafflake.errors import LakeError
+from stafflake.labels import EMPLOYEE_FACT, EMPLOYEES_TABLE, GOLD, MOVEMENTS_TABLE
 from stafflake.sources.parquet import read_snapshot, read_snapshots, snapshot_days
 from stafflake.tables.events import EventTable
 from stafflake.tables.versioned import VersionedTable
@@ -15,7 +16,8 @@ from stafflake.tables.versioned import VersionedTable
 class Lake:
     """The bronze, silver and gold tables under ``root``, which may be any Hadoop URI.
 
-    Bronze tables that were landed elsewhere can be used in place by passing their paths.
+    Bronze tables that were landed elsewhere can be used in place by passing their paths. A lake
+    whose ``namespace`` is ``None`` refuses to publish anything in the catalog.
     """
 
     def __init__(
@@ -24,8 +26,10 @@ class Lake:
         root: str,
         bronze_employees: str | None = None,
         bronze_movements: str | None = None,
+        namespace: str | None = GOLD,
     ) -> None:
         self.spark = spark
+        self.namespace = namespace
         self.root = files.qualified(spark, root)
         self.bronze_employees = bronze_employees or self.path("bronze", EMPLOYEES_TABLE)
         self.bronze_movements = bronze_movements or self.path("bronze", MOVEMENTS_TABLE)
@@ -33,12 +37,25 @@ class Lake:
             spark, self.path("silver", EMPLOYEES_TABLE), schemas.SILVER_EMPLOYEES, keep_extra=True
         )
         self.silver_movements = EventTable(spark, self.path("silver", MOVEMENTS_TABLE))
-        self.gold_fact = VersionedTable(spark, self.path("gold", "fato_colaborador"), schemas.FACT)
+        self.gold_fact = VersionedTable(spark, self.path(GOLD, EMPLOYEE_FACT), schemas.FACT)
 
     def path(self, *parts: str) -> str:
         """Name a folder inside the lake."""
         return "/".join((self.root, *parts))
 
+    def table_name(self, table: str = EMPLOYEE_FACT) -> str:
+        """Name a gold table in the catalog; fail if this lake may not publish."""
+        if self.namespace is None:
+            raise LakeError(f"a scratch lake must not publish {table} in place of the real one")
+        return f"{self.namespace}.{table}"
+
+    def own_bronze(self) -> tuple[str, str]:
+        """Name the bronze employees and movements; fail if they belong to another lake."""
+        folders = self.bronze_employees, self.bronze_movements
+        if not all(folder.startswith(f"{self.root}/") for folder in folders):
+            raise LakeError("bronze tables that are used in place cannot be changed")
+        return folders
+
     def raw_employees(self, day: Day) -> DataFrame:
         """Read one bronze day of employees, with any extra columns; fail if it is missing."""
         return read_snapshot(

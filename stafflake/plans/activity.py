@@ -35,18 +35,19 @@ def monthly_movements(movements: DataFrame) -> DataFrame:
     )
 
 
-def weekly_department_activity(employees: DataFrame, movements: DataFrame) -> DataFrame:
-    """Count dated events per week, from Monday, and department; null for an unknown id.
-
-    Events are counted per id and week before the join, so a shared id brings few rows to it.
-    """
+def weekly_activity_by_id(movements: DataFrame) -> DataFrame:
+    """Count dated events per id and week, from Monday. A shared id thus leaves few rows."""
     week = F.trunc(EVENT_DATE, "week").alias("week_start")
     dated = movements.where(F.isnotnull(EVENT_DATE))
-    per_id = dated.groupBy("id", week).agg(
+    return dated.groupBy("id", week).agg(
         F.count("*").alias("event_count"),
         F.count_if(is_type(HIRE)).alias("hires"),
         F.count_if(is_type(TERMINATION)).alias("terminations"),
     )
+
+
+def weekly_activity_by_department(employees: DataFrame, per_id: DataFrame) -> DataFrame:
+    """Add up ``weekly_activity_by_id`` per week and department; null for an unknown id."""
     placed = join_by_id(per_id, employees.select("id", "area"))
     return placed.groupBy("week_start", "area").agg(
         *(F.sum(name).alias(name) for name in ("event_count", "hires", "terminations"))

@@ -33,11 +33,11 @@ MOVEMENT_COLUMNS = {
 }
 
 
-def typed_id(rows: DataFrame) -> Column:
-    """Read the column ``id`` as a 64-bit number, whether it was landed as one or as text."""
-    if isinstance(rows.schema["id"].dataType, IntegralType):
-        return F.col("id").cast("bigint")
-    return to_long(F.col("id"))
+def typed_id(rows: DataFrame, column: str = "id") -> Column:
+    """Read a column of ids as 64-bit numbers, whether they were landed as such or as text."""
+    if isinstance(rows.schema[column].dataType, IntegralType):
+        return F.col(column).cast("bigint")
+    return to_long(F.col(column))
 
 
 def typed_employees(bronze: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Declared schemas of the sources and of every layer, so that no read depends on inference."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -13,6 +14,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
@@ -45,6 +47,9 @@ EMPLOYEE_FILES = record(file_id=LONG, file_name=TEXT, csv_text=TEXT)
 RESPONSES = record(
     response_id=LONG, url=TEXT, fetched_at=TIMESTAMP, status_code=INT, body_text=TEXT
 )
+DAILY_EMPLOYEE_FILES = record(*EMPLOYEE_FILES, dt_ingestao=TEXT)
+DAILY_RESPONSES = record(*RESPONSES, dt_ingestao=TEXT)
+REJECTED_FILES = record(*EMPLOYEE_FILES[:2], missing=TEXT, repeated=TEXT, dt_ingestao=TEXT)
 REJECTED_RESPONSES = record(*RESPONSES, outcome=TEXT, dt_ingestao=TEXT)
 SQL_REQUESTS = record(request_id=LONG, asked_at=TIMESTAMP, sql_text=TEXT)
 

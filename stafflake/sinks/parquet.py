@@ -3,7 +3,7 @@
 import secrets
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from stafflake import files
 from stafflake.days import Day, as_date, as_text
@@ -21,32 +21,29 @@ from stafflake.sources.parquet import (
 
 # A small write to many folders is bound by creating files, so it should still use all cores.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-# On a mounted disk Hadoop would put a checksum file beside each file, though Parquet has its own.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+
+
+def _new_attempt(rows: DataFrame) -> DataFrameWriter:
+    # A killed write leaves finished task output behind, which the next write with the same attempt
+    # number would commit along with its own.
+    return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
 
 def _write_partitioned(rows: DataFrame, path: str, by: str, mode: str) -> None:
     """Write one file per partition value, or several of even size where a value is hot."""
-    writer = (
-        rows.hint("rebalance", by)
-        .write.partitionBy(by)
-        .option("partitionOverwriteMode", "dynamic")
-        # A killed write leaves finished task output behind, which the next write with the same
-        # attempt number would commit along with its own.
-        .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-    )
-    if files.qualified(rows.sparkSession, path).startswith("file:"):
-        writer = writer.options(**_NO_CHECKSUM_FILES)
+    writer = _new_attempt(rows.hint("rebalance", by)).partitionBy(by)
     with scoped_settings(rows.sparkSession, _USE_ALL_CORES):
-        writer.parquet(path, mode=mode)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode=mode)
+
+
+def append_table(rows: DataFrame, path: str) -> None:
+    """Add rows to an unpartitioned table, in files of even size."""
+    _new_attempt(rows.hint("rebalance")).parquet(path, mode="append")
 
 
-def overwrite_table(rows: DataFrame, path: str) -> None:
+def overwrite_table(rows: DataFrame, path: str, *own_markers: str) -> None:
     """Replace all rows of an unpartitioned table. A folder with other content is an error."""
-    files.require_replaceable(rows.sparkSession, path)
+    files.require_replaceable(rows.sparkSession, path, files.RESULT_FILES + own_markers)
     rows.write.parquet(path, mode="overwrite")
 
 

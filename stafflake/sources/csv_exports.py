@@ -2,15 +2,23 @@
 
 Both follow one dialect. Fields are separated by commas and records by LF or CRLF. Double quotes may
 enclose commas, line breaks and doubled quotes, and a backslash is an ordinary character. The first
-record is the header. Fields are taken by position, padded with nulls or cut to fit the schema.
+record is the header. Fields are taken either by position, padded with nulls or cut to fit the
+schema, or by the names in each file's header.
 """
 
+from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stafflake.errors import BadExportError
 from stafflake.frames import spread
-from stafflake.schemas import EMPLOYEE_FILES, EMPLOYEE_SOURCE, TEXT, record
+from stafflake.schemas import EMPLOYEE_FILES, EMPLOYEE_SOURCE
+from stafflake.sources import text_files
+
+OTHER_COLUMNS = "other_columns"
 
 # The texts that stand for a missing value in exports: the ones that pandas reads as such.
 NULL_TOKENS = (
@@ -42,6 +50,33 @@ _WITHOUT_QUOTES = r'[^"\r\n]*+'
 _LINE = rf"({_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
+@dataclass(frozen=True)
+class Export:
+    """The records of the files whose header is right, and what each header lacks or repeats."""
+
+    records: DataFrame
+    headers: DataFrame
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The files that gave no records, with their ``missing`` and ``repeated`` columns."""
+        return self.headers.where(~_is_accepted())
+
+    def complete_records(self) -> DataFrame:
+        """Return the records, but fail if there is no file or if one was rejected."""
+        worst = self.headers.orderBy(_is_accepted(), "file_name").first()
+        if worst is None:
+            raise BadExportError("the export has no file")
+        if worst.missing or worst.repeated:
+            faults = f"lacks [{worst.missing}] and repeats [{worst.repeated}]"
+            raise BadExportError(f"the header of {worst.file_name} {faults}")
+        return self.records
+
+
+def _is_accepted() -> Column:
+    return F.concat("missing", "repeated") == ""
+
+
 def _typed(fields: list[Column], schema: StructType) -> list[Column]:
     return [
         F.when(~text.isin(*NULL_TOKENS), text).try_cast(field.dataType).alias(field.name)
@@ -50,30 +85,55 @@ def _typed(fields: list[Column], schema: StructType) -> list[Column]:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType = EMPLOYEE_SOURCE, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType = EMPLOYEE_SOURCE,
+    multiline: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
     """Read the records of a CSV file or of a folder of them. A missing path is an error.
 
+    A ``strict`` read finds the columns by name, and fails on a file whose header is wrong.
+
     Quoted line breaks force each file to be read by one task. If an export has none, pass
-    ``multiline=False`` and Spark splits large files too.
+    ``multiline=False`` and Spark splits large files too. A header is then any line that spells the
+    schema's names in order, and a strict read fails on a file without one.
     """
-    raw = spark.read.csv(
-        path,
-        schema=record(**dict.fromkeys(schema.names, TEXT)),
-        encoding="UTF-8",
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        mode="PERMISSIVE",
-    )
-    first, *others = (raw[name] for name in schema.names)
-    is_line_of_spaces = F.trim(first).eqNullSafe("") & F.coalesce(*others, F.lit(None)).isNull()
-    return raw.where(~is_line_of_spaces).select(*_typed([first, *others], schema))
+    if strict and text_files.count_empty_files(spark, path):
+        raise BadExportError(f"{path} has an empty file")
+    if not multiline:
+        return _parse_lines(text_files.read_lines(spark, path), schema, strict)
+    files = text_files.read_whole_files(spark, path).withColumnRenamed("text", "csv_text")
+    return _parse_files(files, schema, strict)
+
+
+def _parse_files(files: DataFrame, schema: StructType, strict: bool) -> DataFrame:
+    if strict:
+        return decode_export(files.select("file_name", "csv_text"), schema).complete_records()
+    return parse_csv_texts(files, schema)
+
+
+def _parse_lines(lines: DataFrame, schema: StructType, strict: bool) -> DataFrame:
+    split = lines.withColumn("fields", split_fields(F.col("text")))
+    is_header = _names(F.slice("fields", 1, len(schema))) == _names(F.lit(schema.names))
+    if strict:
+        files = split.groupBy("file_name").agg(F.bool_or(is_header).alias("has_header"))
+        if example := files.where("NOT has_header").first():
+            raise BadExportError(f"{example.file_name} lacks the header {','.join(schema.names)}")
+    return _by_position(split.where(~is_header), schema)
+
+
+def _by_position(records: DataFrame, schema: StructType) -> DataFrame:
+    return records.select(*_typed([F.get("fields", place) for place in range(len(schema))], schema))
+
+
+def _names(fields: Column) -> Column:
+    return F.transform(fields, lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
 
 
 def split_records(text: Column) -> Column:
     """Split a whole CSV text into its records, header first, leaving out blank lines."""
-    lines = F.regexp_extract_all(F.regexp_replace(text, r"\A\x{FEFF}", ""), F.lit(_LINE))
+    lines = F.regexp_extract_all(text_files.without_byte_order_mark(text), F.lit(_LINE))
     return F.filter(lines, lambda line: F.trim(line) != "")
 
 
@@ -92,7 +152,49 @@ def parse_csv_texts(files: DataFrame, schema: StructType = EMPLOYEE_SOURCE) -> D
     """Turn a table with one whole file per row, in ``csv_text``, into the files' records."""
     lines = files.select(F.posexplode(split_records(F.col("csv_text"))).alias("place", "line"))
     records = lines.where(F.col("place") > 0).select(split_fields(F.col("line")).alias("fields"))
-    return records.select(*_typed([F.get("fields", place) for place in range(len(schema))], schema))
+    return _by_position(records, schema)
+
+
+def decode_export(files: DataFrame, schema: StructType = EMPLOYEE_SOURCE) -> Export:
+    """Read files, given as ``file_name`` and ``csv_text``, by the column names in their headers.
+
+    A header must have each of the schema's names exactly once, in any order and ASCII case. The
+    names and values of its other columns are kept as JSON in ``other_columns``. Further columns of
+    ``files``, such as an id, pass through to the records.
+    """
+    header, fields = F.col("header"), F.col("fields")
+    declared = [name.lower() for name in schema.names]
+
+    def occurrences(name: Column) -> Column:
+        return F.size(F.filter("names", lambda other: other == name))
+
+    origin = files.drop("file_name", "csv_text").columns
+    is_other = F.transform("names", lambda name, at: F.when(~name.isin("", *declared), at))
+    described = (
+        files.withColumn("lines", split_records(F.col("csv_text")))
+        .withColumn("header", split_fields(F.coalesce(F.get("lines", 0), F.lit(""))))
+        .withColumn("names", _names(header))
+        .withColumns(
+            {
+                "missing": F.filter(F.lit(declared), lambda name: occurrences(name) == 0),
+                "repeated": F.filter(F.lit(declared), lambda name: occurrences(name) > 1),
+                "others": F.array_compact(is_other),
+            }
+        )
+        .withColumns({name: F.array_join(name, ",") for name in ("missing", "repeated")})
+    )
+    body = F.when(_is_accepted(), F.slice("lines", 2, F.size("lines")))
+    split = described.select(*origin, header, "names", "others", F.explode(body).alias("line"))
+    named = [F.get(fields, F.array_position("names", name).cast("int") - 1) for name in declared]
+    others = F.transform(
+        "others", lambda at: F.struct(header[at].alias("name"), F.get(fields, at).alias("value"))
+    )
+    records = split.withColumn("fields", split_fields(F.col("line"))).select(
+        *origin,
+        *_typed(named, schema),
+        F.when(F.size("others") > 0, F.to_json(others)).alias(OTHER_COLUMNS),
+    )
+    return Export(records, described.select(*origin, "file_name", "missing", "repeated"))
 
 
 def read_file_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -101,7 +203,7 @@ def read_file_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_archive(
-    spark: SparkSession, path: str, schema: StructType = EMPLOYEE_SOURCE
+    spark: SparkSession, path: str, schema: StructType = EMPLOYEE_SOURCE, strict: bool = False
 ) -> DataFrame:
-    """Read the records of all the CSV files that a Parquet table archives."""
-    return parse_csv_texts(read_file_archive(spark, path), schema)
+    """Read the records of all the CSV files that a Parquet table archives, as ``read_csv`` does."""
+    return _parse_files(read_file_archive(spark, path), schema, strict)

@@ -43,7 +43,9 @@ def fetch(
                     responses = pool.map(respond, batch.slice(offset, connections).to_pylist())
                     yield pa.RecordBatch.from_pylist(list(responses), arrow_schema)
 
-    return requests.mapInArrow(fetch_batches, RESPONSES)
+    # A row is tiny but slow to answer, so the table's own splits say nothing about the work.
+    tasks = requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(tasks, "response_id").mapInArrow(fetch_batches, RESPONSES)
 
 
 def fetch_pages(

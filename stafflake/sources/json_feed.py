@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from stafflake.errors import BadFeedError
-from stafflake.frames import spread
+from stafflake.frames import materialize, spread
 from stafflake.schemas import MOVEMENT_SOURCE, RESPONSES
+from stafflake.sources import text_files
 
 OK = "ok"
 NO_ANSWER = "no_answer"
@@ -21,10 +22,15 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 @dataclass(frozen=True)
 class Feed:
-    """One delivery of career events, and the responses that were set aside, if it had any."""
+    """One delivery of career events, and the ``responses`` with their outcomes, if it had any."""
 
     events: DataFrame
-    rejected: DataFrame | None = None
+    responses: DataFrame | None = None
+
+    @property
+    def rejected(self) -> DataFrame | None:
+        """The responses that were set aside."""
+        return None if self.responses is None else self.responses.where(F.col("outcome") != OK)
 
     def require_complete(self) -> None:
         """Fail if any response was set aside."""
@@ -32,17 +38,39 @@ class Feed:
         if example is not None:
             raise BadFeedError(f"{example.url} gave no usable events: {example.outcome}")
 
+    def require_every_page(self) -> None:
+        """Fail if nothing was fetched, or if all attempts at some page went wrong."""
+        if self.responses is None:
+            return
+        pages = self.responses.groupBy("url").agg(
+            F.bool_or(F.col("outcome") == OK).alias("served"), F.max("outcome").alias("outcome")
+        )
+        worst = pages.orderBy("served", "url").first()
+        if worst is None:
+            raise BadFeedError("the feed has no response")
+        if not worst.served:
+            raise BadFeedError(f"{worst.url} was never served: {worst.outcome}")
+
 
 def read_json_records(
     spark: SparkSession, path: str, schema: StructType = MOVEMENT_SOURCE, lines: bool = False
 ) -> DataFrame:
-    """Read one row per object from JSON files. A missing path or malformed file is an error.
+    """Read one row per object from files that are each exactly one JSON array of objects.
 
-    A file that is one array is read by one task. With ``lines=True`` each line is a document, and
-    Spark splits large files too.
+    A missing path or an empty file fails at once, and any other content fails the job that reads
+    it. With ``lines=True`` each line is an object or such an array, and large files are split.
     """
-    reader = spark.read.schema(schema).options(mode="FAILFAST", **_STANDARD_JSON)
-    return reader.json(path, multiLine=not lines).select(*schema.names)
+    if lines:
+        documents, text = text_files.read_lines(spark, path), F.col("text")
+        body = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.format_string("[%s]", text))
+    else:
+        documents = text_files.read_whole_files(spark, path)
+        body = text_files.without_byte_order_mark(F.col("text"))
+        if text_files.count_empty_files(spark, path):
+            raise BadFeedError(f"{path} has an empty file")
+    complaint = F.format_string("MALFORMED_RECORD: %s is not just JSON objects", "file_name")
+    checked = F.when(count_objects(body).isNull(), F.raise_error(complaint)).otherwise(body)
+    return documents.select(F.inline(F.from_json(checked, ArrayType(schema), _STANDARD_JSON)))
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -95,21 +123,24 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumn("event_count", _event_count()).withColumn("outcome", outcome)
 
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
-    """Keep the responses that hold no usable events, with the ``outcome`` that says why."""
-    return classify_responses(responses).where(F.isnull("event_count")).drop("event_count")
-
+def decode_responses(responses: DataFrame, schema: StructType = MOVEMENT_SOURCE) -> DataFrame:
+    """Classify each response once, and give it a row per object, or one row if it has none.
 
-def traced_events(responses: DataFrame, schema: StructType = MOVEMENT_SOURCE) -> DataFrame:
-    """Give one row per object of each good response, with the response's columns but its body.
-
-    The object is decoded into the struct ``event``, and ``item_no`` is its place, from 0.
+    The object is decoded into the struct ``event``, and ``item_no`` is its place, from 0. Only a
+    response that is not good keeps its body.
     """
-    objects = F.posexplode(F.from_json(good_body(), ArrayType(schema), _STANDARD_JSON))
-    origin = [name for name in responses.columns if name != "body_text"]
-    return responses.select(*origin, objects.alias("item_no", "event"))
+    is_good, body = F.col("outcome") == OK, F.col("body_text")
+    objects = F.from_json(F.when(is_good, body), ArrayType(schema), _STANDARD_JSON)
+    classified = classify_responses(responses).withColumn("bad_body", F.when(~is_good, body))
+    origin = [name.replace("body_text", "bad_body") for name in responses.columns]
+    rows = classified.select(
+        *origin, "outcome", F.posexplode_outer(objects).alias("item_no", "event")
+    )
+    return rows.withColumnRenamed("bad_body", "body_text")
 
 
 def decode_feed(responses: DataFrame, schema: StructType = MOVEMENT_SOURCE) -> Feed:
-    """Separate responses into the events of the good ones and a report on the others."""
-    return Feed(traced_events(responses, schema).select("event.*"), rejected_responses(responses))
+    """Decode responses now, so that the events, the checks and the quarantine share one pass."""
+    decoded = materialize(decode_responses(responses, schema))
+    once_each = decoded.where(F.coalesce("item_no", F.lit(0)) == 0).drop("item_no", "event")
+    return Feed(decoded.where(F.isnotnull("item_no")).select("event.*"), once_each)

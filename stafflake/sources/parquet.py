@@ -54,13 +54,15 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
     return empty_frame(spark, schema)
 
 
-def open_schema(spark: SparkSession, path: str, declared: StructType) -> StructType:
+def open_schema(
+    spark: SparkSession, path: str, declared: StructType, merge: bool = False
+) -> StructType:
     """Extend a declared schema to what the files hold, so that extra source columns pass through.
 
     A declared column keeps its place and takes its stored type, since loaders differ in whether
-    they land a number as text.
+    they land a number as text. One file speaks for all, unless their schemas are to ``merge``.
     """
-    stored = {field.name: field for field in spark.read.parquet(path).schema}
+    stored = {field.name: field for field in spark.read.parquet(path, mergeSchema=merge).schema}
     stored.pop(INGESTION_DAY, None)
     known = [stored.pop(field.name, field) for field in declared]
     return record(*known, *stored.values())

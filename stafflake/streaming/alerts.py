@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from stafflake.functions.events import is_type
 from stafflake.labels import HIRE, TERMINATION
 from stafflake.lake import Lake
+from stafflake.operators.dedupe import unseen_rows
+from stafflake.operators.joins import keep_keys_of
 from stafflake.operators.rows import filter_event_type
 from stafflake.plans.silver import typed_movements
-from stafflake.schemas import DATE, EVENT_DATE, INT, LONG, record
+from stafflake.schemas import DATE, EVENT_DATE, EVENT_TYPE, INT, LONG, record
 from stafflake.sinks.parquet import append_partitioned
 from stafflake.sources.parquet import read_table_or_empty
-from stafflake.streaming.runtime import for_each_summary
+from stafflake.streaming.runtime import first_arrivals, for_each_summary
 
 EARLY_EXITS = record(id=LONG, hire_date=DATE, exit_date=DATE, days_employed=INT)
 _ALERTS = ("live", "early_exits")
@@ -29,7 +31,8 @@ def _dates_per_period(events: DataFrame, within_days: int) -> DataFrame:
     periods = F.when(is_type(HIRE), F.array(period)).otherwise(F.array(period - 1, period))
     turns = filter_event_type(events, HIRE, TERMINATION).where(day.isNotNull())
     return (
-        turns.withColumn("period", F.explode(periods))
+        first_arrivals(turns.select("id", EVENT_TYPE, day))
+        .withColumn("period", F.explode(periods))
         .groupBy("id", "period")
         .agg(
             F.collect_set(F.when(is_type(HIRE), day)).alias("hires"),
@@ -56,7 +59,11 @@ def alert_early_exits(
         return _early_exits(periods, within_days).withColumn("exit_year", F.year("exit_date"))
 
     def store(alerts: DataFrame, _batch_id: int) -> None:
-        append_partitioned(alerts, lake.path(*_ALERTS), "exit_year", only_new=True)
+        path = lake.path(*_ALERTS)
+        years = [year for (year,) in alerts.select("exit_year").distinct().collect()]
+        stored = read_table_or_empty(lake.spark, path, alerts.schema)
+        raised = keep_keys_of(stored.where(F.col("exit_year").isin(years)), alerts, ["id"])
+        append_partitioned(unseen_rows(alerts, raised), path, "exit_year")
 
     periods = _dates_per_period(typed_movements(bronze), within_days)
     return for_each_summary(periods, summarise, store, lake.path("progress", *_ALERTS), every)

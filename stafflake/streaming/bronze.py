@@ -13,38 +13,38 @@ from stafflake.schemas import (
     REJECTED_RESPONSES,
     record,
 )
-from stafflake.sources.json_feed import rejected_responses, traced_events
+from stafflake.sources.json_feed import OK, decode_responses
 from stafflake.sources.parquet import read_table_or_empty
 from stafflake.streaming.runtime import start
 
 TRACED_MOVEMENTS = record(*record(response_id=LONG, item_no=INT), *BRONZE_MOVEMENTS)
-_EVENTS = ("bronze", "movimentacoes_stream")
-_REJECTED = ("quarantine", "responses_stream")
+_LANDED = record(*TRACED_MOVEMENTS, *REJECTED_RESPONSES[1:-1])
+_TABLE = ("bronze", "movimentacoes_stream")
 
 
-def ingest_responses(
-    lake: Lake, responses: DataFrame, every: str | None = None
-) -> list[StreamingQuery]:
-    """Append the events of good responses to bronze, and the other responses to quarantine.
+def ingest_responses(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append the events of good responses, and the other responses whole, to one bronze table.
 
-    Both are filed under the day of the fetch, by Spark's exactly-once file sink.
+    Rows are filed by the day of the fetch and by outcome; all but ``ok`` are the quarantine. Each
+    response is thus classified once, and Spark's exactly-once file sink commits both together.
     """
     dated = responses.withColumn(INGESTION_DAY, F.col("fetched_at").cast("date").cast("string"))
-    events = traced_events(dated).select("response_id", "item_no", "event.*", INGESTION_DAY)
-
-    def append(rows: DataFrame, table: tuple[str, str]) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").partitionBy(INGESTION_DAY)
-        writer = writer.option("path", lake.path(*table))
-        return start(lake.spark, writer, lake.path("progress", *table), every)
-
-    return [append(events, _EVENTS), append(rejected_responses(dated), _REJECTED)]
+    decoded = decode_responses(dated).select("*", "event.*")
+    rows = decoded.where(F.isnotnull("item_no") | (F.col("outcome") != OK)).select(*_LANDED.names)
+    writer = rows.writeStream.format("parquet").partitionBy(INGESTION_DAY, "outcome")
+    writer = writer.option("path", lake.path(*_TABLE))
+    return start(lake.spark, writer, lake.path("progress", *_TABLE), every)
 
 
 def read_ingested_events(lake: Lake) -> DataFrame:
     """Read the events that ``ingest_responses`` has landed."""
-    return read_table_or_empty(lake.spark, lake.path(*_EVENTS), TRACED_MOVEMENTS)
+    return _landed(lake).where(F.col("outcome") == OK).select(*TRACED_MOVEMENTS.names)
 
 
 def read_quarantined_responses(lake: Lake) -> DataFrame:
     """Read the responses that ``ingest_responses`` has set aside."""
-    return read_table_or_empty(lake.spark, lake.path(*_REJECTED), REJECTED_RESPONSES)
+    return _landed(lake).where(F.col("outcome") != OK).select(*REJECTED_RESPONSES.names)
+
+
+def _landed(lake: Lake) -> DataFrame:
+    return read_table_or_empty(lake.spark, lake.path(*_TABLE), _LANDED)

@@ -4,18 +4,17 @@ The stream's state remembers which events were seen. Each batch summarises only
 adds them to the stored rows that they concern.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stafflake.days import Day
 from stafflake.frames import empty_frame
+from stafflake.functions.events import details_digest
 from stafflake.functions.numbers import count_or_zero
 from stafflake.lake import Lake
-from stafflake.operators.joins import attach, join_by_id
-from stafflake.plans.activity import weekly_department_activity
+from stafflake.operators.joins import attach, join_by_id, keep_keys_of
+from stafflake.plans.activity import weekly_activity_by_department, weekly_activity_by_id
 from stafflake.plans.fact import employee_profiles, event_measures, with_metrics
 from stafflake.plans.silver import typed_movements
 from stafflake.schemas import (
@@ -28,6 +27,7 @@ from stafflake.schemas import (
     TEXT,
     record,
 )
+from stafflake.sinks.parquet import store_table
 from stafflake.streaming.runtime import first_arrivals, for_each_summary
 from stafflake.tables.keyed import KeyedTable
 
@@ -44,8 +44,7 @@ _ACTIVITY = ("live", "department_activity")
 
 def _new_events(events: DataFrame) -> DataFrame:
     """Let each event through once. Its details, which may be long, are kept only as a digest."""
-    digest = F.unhex(F.sha2(F.to_json("detalhes"), 256))
-    return first_arrivals(events.withColumn("detalhes", digest))
+    return first_arrivals(events.withColumn("detalhes", details_digest()))
 
 
 def _profiles(lake: Lake) -> KeyedTable:
@@ -95,16 +94,17 @@ def maintain_department_activity(
     lake: Lake, employees: DataFrame, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Update the weekly event counts per department after each batch, past weeks included."""
-    table = _activity(lake)
-    summarise = partial(weekly_department_activity, employees)
+    table, progress = _activity(lake), lake.path("progress", *_ACTIVITY)
 
-    def store(news: DataFrame, batch_id: int) -> None:
-        stored = table.read().select(*_WEEK.names, F.struct(*_COUNTS.names).alias("stored"))
-        totals = {name: F.col(name) + count_or_zero(f"stored.{name}") for name in _COUNTS.names}
+    def store(per_id: DataFrame, batch_id: int) -> None:
+        concerned = keep_keys_of(employees, per_id, ["id"])
+        news = store_table(weekly_activity_by_department(concerned, per_id), f"{progress}/weeks")
+        stored = table.read(among=news).select(*_WEEK.names, F.struct(*_COUNTS.names).alias("old"))
+        totals = {name: F.col(name) + count_or_zero(f"old.{name}") for name in _COUNTS.names}
         table.upsert(attach(news, stored, _WEEK.names).withColumns(totals), batch_id)
 
     events = _new_events(typed_movements(bronze).where(F.isnotnull(EVENT_DATE)))
-    return for_each_summary(events, summarise, store, lake.path("progress", *_ACTIVITY), every)
+    return for_each_summary(events, weekly_activity_by_id, store, progress, every)
 
 
 def read_department_activity(lake: Lake) -> DataFrame:

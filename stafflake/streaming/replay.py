@@ -1,6 +1,6 @@
 """Feeding a stored table to a streaming job, for example to load history before going live."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from stafflake import files
 from stafflake.session import work_folder
 from stafflake.streaming.runtime import read_stream, run_until_idle
 
-StartJob = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
+StartJob = Callable[[DataFrame], StreamingQuery]
 
 
 def replay(rows: DataFrame, start_job: StartJob, deliveries: int = 3) -> None:

@@ -1,9 +1,8 @@
 """What the streaming jobs share: reading a folder, starting a query and spotting new rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -41,15 +40,12 @@ def start(
         return writer.option("checkpointLocation", progress).trigger(**timing).start()
 
 
-def run_until_idle(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for queries that stop by themselves. If one fails, stop the others and raise."""
-    queries = [started] if isinstance(started, StreamingQuery) else started
+def run_until_idle(query: StreamingQuery) -> None:
+    """Wait for a query that stops by itself, and stop it if the wait is broken off."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def for_each_batch(
@@ -83,12 +79,5 @@ def for_each_summary(
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Let each distinct row through once, in the batch in which it first arrives.
-
-    A streaming ``dropDuplicates`` sends every copy of a row to the same task, whereas an
-    aggregation merges copies before the shuffle. A row is new if it was only ever seen at one batch
-    time. That time is saved with the batch, so a replay comes to the same result.
-    """
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*rows.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+    """Let each distinct row through once. Its state is written then, and never again."""
+    return rows.dropDuplicates()

@@ -105,6 +105,13 @@ class EventTable:
             replace_days(events, self.path, EVENT_DATE, dates)
             files.mark(self.spark, f"{staging}/{_APPLIED}")
 
+    def clear_staged_rewrites(self) -> None:
+        """Finish any rewrite, and empty the staged copies, so that events are only in the table."""
+        self.finish_rewrite()
+        nothing = empty_frame(self.spark, _STAGED)
+        for number in map(int, files.list_names(self.spark, f"{self.path}/_rewrites")):
+            overwrite_table(nothing, self._staging(number), _READY, _APPLIED)
+
     def _stored_dates(self) -> list[str | None]:
         return partition_days(self.spark, self.path, EVENT_DATE)
 

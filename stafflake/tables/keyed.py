@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stafflake.errors import LakeError
 from stafflake.operators.dedupe import dedupe_by_key
 from stafflake.operators.joins import attach, keep_keys_of
+from stafflake.schemas import INT, record
 from stafflake.tables.versioned import VERSION, VersionedTable
 
 _WHOLE, _CHANGES = "whole", "changes"
 _BEFORE_FIRST_BATCH = -1
+_BUCKET, _BUCKETS = "key_bucket", 4096
 
 
 class KeyedTable:
@@ -20,6 +22,7 @@ class KeyedTable:
 
     Writing a batch thus costs as much as its changes and not as much as the table. Every
     ``fold_every`` batches the whole table is written, which bounds what a reader has to merge.
+    Files are sorted by a hash bucket of the key, so a lookup skips the pages of other buckets.
     """
 
     def __init__(
@@ -30,7 +33,8 @@ class KeyedTable:
         keys: Sequence[str],
         fold_every: int = 20,
     ) -> None:
-        self._log = VersionedTable(spark, path, schema)
+        self._log = VersionedTable(spark, path, record(*schema, **{_BUCKET: INT}))
+        self._columns = schema.names
         self._keys = list(keys)
         self._fold_every = fold_every
 
@@ -39,10 +43,10 @@ class KeyedTable:
         versions = self._versions_in_force()
         rows = self._log.read_versions(versions)
         if among is not None:
-            rows = keep_keys_of(rows, among, self._keys)
+            rows = keep_keys_of(rows.where(self._in_buckets_of(among)), among, self._keys)
         if len(versions) > 1:
             rows = dedupe_by_key(rows, self._keys, [F.desc(VERSION)])
-        return rows.drop(VERSION)
+        return rows.drop(VERSION, _BUCKET)
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table has before the first batch, unless it has begun already."""
@@ -59,12 +63,22 @@ class KeyedTable:
             if batch_id < last_batch:
                 raise LakeError(f"{self._log.path} is ahead of the stream's saved progress")
 
-        rows = rows.select(*self._log.schema.names)
+        rows = rows.select(*self._columns)
         kind = _CHANGES if latest else _WHOLE
         if len(self._versions_in_force()) >= self._fold_every:
             unchanged = attach(self.read(), rows.select(*self._keys), self._keys, "left_anti")
             rows, kind = unchanged.unionByName(rows), _WHOLE
-        self._log.replace(rows, f"{kind}.{batch_id}")
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
+        self._log.replace(bucketed, f"{kind}.{batch_id}")
+
+    def _bucket(self) -> Column:
+        keys = (F.col(key).cast(self._log.schema[key].dataType) for key in self._keys)
+        return F.pmod(F.hash(*keys), F.lit(_BUCKETS))
+
+    def _in_buckets_of(self, rows: DataFrame) -> Column:
+        """Select the buckets of some rows' keys, and rows that were stored without a bucket."""
+        (buckets,) = rows.agg(F.collect_set(self._bucket())).first()
+        return F.expr(f"{_BUCKET} IS NULL OR {_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
 
     def _versions_in_force(self) -> list[int]:
         numbers = []

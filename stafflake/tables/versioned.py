@@ -92,6 +92,12 @@ class VersionedTable:
         files.mark(self.spark, f"{folder}/{_COMMITTED}{tag}")
         return number
 
+    def rewrite(self, version: Version, rows: DataFrame) -> None:
+        """Change a version in place. It is missing meanwhile, so ``rows`` must be stored apart."""
+        folder = self._folder(version.number)
+        overwrite_table(rows, folder)
+        files.mark(self.spark, f"{folder}/{_COMMITTED}{version.tag}")
+
     def restore(self, version: int) -> int:
         """Make the rows of an earlier version the newest again, as a version of their own."""
         return self.replace(self.read(version), self._tags(version)[0])

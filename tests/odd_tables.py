@@ -52,6 +52,11 @@ MOVEMENT_DAYS = ["2025-05-31", "2025-07-31", "2025-09-22", "2025-09-23"]
 WORTHLESS_DAY = "2025-08-31"
 
 BAD_BODIES = [None, "", "null", "{}", "[", "[{}", "[{}]]", "[{}][{}]", "[{},null]", '["{}"]', "<p>"]
+ODD_HEADERS = [
+    (1, 'area,"ID",turno,nome,,idade,cargo,data_de_admissao,turno'),
+    (2, "id,nome,idade,cargo,data_de_admissao,area,Area"),
+    (3, "id, nome,idade,cargo,data_de_admissao,area"),
+]
 REQUESTS = [
     "SELECT * FROM gold.fato_colaborador;",
     "SELECT id, id FROM gold.fato_colaborador WHERE nome = ';' -- none",
@@ -151,5 +156,8 @@ def write_odd_tables(folder, seed=1):
         "movement_responses": (_responses(chance, _delivery(chance, history)), schemas.RESPONSES),
         "sql_requests": (requests, schemas.SQL_REQUESTS),
     }
+    daily = [(*file, EMPLOYEE_DAYS[file[0] % 3]) for file in tables["employee_files"][0]]
+    daily += [(-n, "odd.csv", f"{names}\n{'x,' * 9}\n1", "2025-10-01") for n, names in ODD_HEADERS]
+    tables["daily_employee_files"] = (daily, schemas.DAILY_EMPLOYEE_FILES)
     for name, (rows, schema) in tables.items():
         write_table(f"{folder}/{name}.parquet", chance.sample(rows, len(rows)), schema)

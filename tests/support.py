@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections import Counter
 
 import duckdb
@@ -16,6 +17,7 @@ from stafflake.sources.json_feed import Feed
 TABLES = (
     "bronze_colaboradores",
     "bronze_movimentacoes",
+    "daily_employee_files",
     "employee_files",
     "movement_responses",
     "sql_requests",
@@ -67,6 +69,23 @@ def executed_plan(rows):
     return re.split(r"^\+- == Initial Plan ==", plan, flags=re.MULTILINE)[0]
 
 
+def shuffled_rows(spark, action):
+    """Run an action, and count the rows that its stages wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage():
+        spark.sparkContext.setJobGroup(marker := uuid.uuid4().hex, "")
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(marker)[0]).stageIds[0]
+
+    first = next_stage()
+    action()
+    stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(sql, folder):
     with duckdb.connect() as database:
         for table in TABLES:

@@ -6,6 +6,7 @@ import json
 import random
 from collections import Counter
 from datetime import datetime
+from functools import partial
 from urllib.error import HTTPError, URLError
 
 import pyarrow.parquet as pq
@@ -13,12 +14,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from stafflake.errors import BadFeedError
+from stafflake.errors import BadExportError, BadFeedError
 from stafflake.frames import small_frame
 from stafflake.plans.source_audits import feed_schema_drift
 from stafflake.schemas import RESPONSES, TEXT, record
 from stafflake.sources import csv_exports, endpoints, json_feed, transports
-from tests.support import bag, values
+from tests.support import bag, executed_plan, values
 
 HEADER = "id,nome,idade,cargo,data_de_admissao,area\n"
 
@@ -28,6 +29,16 @@ def parse_texts(spark, *texts):
     return csv_exports.parse_csv_texts(files)
 
 
+@pytest.fixture(params=["texts", "files"])
+def read_texts(request, spark, tmp_path):
+    def read_files(_spark, *texts):
+        for number, text in enumerate(texts):
+            (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        return csv_exports.read_csv(spark, str(tmp_path))
+
+    return partial(parse_texts if request.param == "texts" else read_files, spark)
+
+
 def as_landed(fields):
     padded = [*fields, *[""] * 6][:6]
     return tuple(None if field in csv_exports.NULL_TOKENS else field for field in padded)
@@ -38,7 +49,7 @@ def responses(spark, *bodies):
     return small_frame(spark, rows, RESPONSES)
 
 
-def test_any_fields_survive_being_written_as_csv(spark):
+def test_any_fields_survive_being_written_as_csv(read_texts):
     chance = random.Random(5)
     pieces = ['"', ",", "\n", "\r\n", "\r", " ", "\\", "#", "é", "NA", "x", "\0", "\x85"]
     texts, expected = [], Counter()
@@ -52,16 +63,30 @@ def test_any_fields_survive_being_written_as_csv(spark):
         csv.writer(text, quoting=quoting).writerows(records)
         texts.append(text.getvalue())
         expected.update(map(as_landed, records[1:]))
-    assert bag(parse_texts(spark, *texts)) == expected
+    assert bag(read_texts(*texts)) == expected
 
 
-def test_only_unquoted_blank_lines_are_skipped(spark):
+def test_only_unquoted_blank_lines_are_skipped(read_texts):
     text = f'\N{BOM}\n  \n{HEADER}\n   \r\n""\n" "\n\t\n1,O"Neil\r\n2,a\rb'
-    assert bag(parse_texts(spark, text), "id", "nome") == Counter(
+    assert bag(read_texts(text), "id", "nome") == Counter(
         [(None, None), (" ", None), ("\t", None), ("1", 'O"Neil'), ("2", "a\rb")]
     )
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_files_may_mix_line_ends_but_a_strict_read_needs_their_headers(spark, tmp_path, multiline):
+    read = partial(csv_exports.read_csv, spark, str(tmp_path), multiline=multiline)
+    (tmp_path / "a.csv").write_bytes(f"  \n{HEADER[:-1]}\r\n1,,,,,a\n2,,,,,b\n".encode())
+    (tmp_path / "b.csv").write_bytes(f'\N{BOM}{HEADER.upper()}3,,,,,c\r\n"  "\r\n ,,,,,'.encode())
+    assert bag(read(strict=True), "id", "area") == bag(read(), "id", "area") == Counter(
+        [("1", "a"), ("2", "b"), ("3", "c"), ("  ", None), (" ", None)]
+    )
+    for text, complaint in ((HEADER.replace("nome", "name"), r"c\.csv"), ("", "empty file")):
+        (tmp_path / "c.csv").write_text(text)
+        with pytest.raises(BadExportError, match=complaint):
+            read(strict=True)
+
+
 def test_huge_records_are_read_whole(spark):
     name = 'a",\n' * 100_000
     quoted = name.replace('"', '""')
@@ -99,10 +124,34 @@ def test_a_missing_source_fails(spark, tmp_path, read):
         read(spark, f"{tmp_path}/missing")
 
 
-def test_a_malformed_json_file_fails(spark, tmp_path):
-    (tmp_path / "cut.json").write_text('[{"colaborador_id": 1}, {"colab')
+@pytest.mark.parametrize(
+    "text",
+    ['[{"colaborador_id": 1}, {"colab', "{}\n{}\n{}", "[{}][{},{}]", "[{}]<p>", '{"down": 1}', " "],
+)
+def test_a_json_file_that_is_not_one_array_of_objects_fails(spark, tmp_path, text):
+    (tmp_path / "bad.json").write_text(text)
+    with pytest.raises(Exception, match=r"MALFORMED_RECORD.*bad\.json"):
+        json_feed.read_json_records(spark, str(tmp_path)).count()
+
+
+def test_an_empty_json_file_and_a_line_with_two_values_fail(spark, tmp_path):
+    (tmp_path / "lines.json").write_text("{}\n{} {}\n")
+    (tmp_path / "empty.json").touch()
+    with pytest.raises(BadFeedError, match="empty file"):
+        json_feed.read_json_records(spark, str(tmp_path))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        json_feed.read_json_records(spark, str(tmp_path)).collect()
+        json_feed.read_json_records(spark, str(tmp_path), lines=True).collect()
+
+
+def test_a_body_is_validated_once_and_only_after_it_was_spread(spark, small_dir):
+    recorded = json_feed.read_responses(spark, f"{small_dir}/movement_responses.parquet")
+    after, before = executed_plan(json_feed.decode_responses(recorded)).split("Exchange ")
+    assert (after.count("from_json("), before.count("from_json(")) == (2, 0)
+
+
+def test_a_table_of_urls_in_one_file_is_fetched_by_many_tasks(spark):
+    fetched = endpoints.fetch(responses(spark, *["[]"] * 64).coalesce(1), transports.replay)
+    assert len(bag(fetched, F.spark_partition_id())) > 1
 
 
 def objects_in(body):

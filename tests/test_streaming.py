@@ -7,17 +7,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stafflake import schemas
+from stafflake.frames import materialize
 from stafflake.labels import HIRE, PROMOTION, TERMINATION
 from stafflake.plans.silver import clean_employees
 from stafflake.queries.dataset import Dataset
-from stafflake.sources.json_feed import rejected_responses
+from stafflake.sources.json_feed import decode_feed
 from stafflake.streaming import alerts, bronze, gold, silver
 from stafflake.streaming.replay import replay
 from stafflake.streaming.runtime import read_stream, run_until_idle
 from stafflake.tables.events import EventTable
 from stafflake.tables.keyed import KeyedTable
 from tests.odd_tables import write_table
-from tests.support import DAY_1, DAY_2, DAY_3, bag, employee, event, export, values
+from tests.support import DAY_1, DAY_2, DAY_3, bag, employee, event, export, shuffled_rows, values
 
 
 class Inbox:
@@ -124,17 +125,32 @@ def test_bad_responses_are_quarantined_once(spark, lake, odd_dir):
     responses = Dataset(spark, odd_dir).responses()
     replay(responses, lambda stream: bronze.ingest_responses(lake, stream))
     shown = "response_id", "outcome", "body_text"
-    expected = bag(rejected_responses(responses), *shown)
+    expected = bag(decode_feed(responses).rejected, *shown)
     assert bag(bronze.read_quarantined_responses(lake), *shown) == expected
 
 
-def test_a_batch_with_state_is_computed_once_even_if_it_changes_nothing(spark, lake, inbox):
+def test_a_resent_event_updates_no_state(spark, lake, inbox):
     staff = clean_employees(export(spark, employee(1)))
     for _ in range(2):
         inbox.deliver(event(1), event(2))
     query = gold.maintain_fact(lake, staff, inbox.stream, DAY_3)
     run_until_idle(query)
-    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [2, 2]
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [2, 0]
     assert values(gold.read_live_fact(lake), "total_movimentacoes") == [1]
     risks = [values(gold.read_live_fact(lake, day), "risco_saida") for day in (None, "2020-06-01")]
     assert risks == [["Médio"], ["Baixo"]]
+
+
+@pytest.mark.parametrize("job", ["fact", "activity", "alerts"])
+def test_a_small_batch_shuffles_no_whole_table(spark, lake, inbox, job):
+    people = range(500)
+    staff = materialize(clean_employees(export(spark, *(employee(n, area=str(n)) for n in people))))
+    start = {
+        "fact": lambda: gold.maintain_fact(lake, staff, inbox.stream, DAY_3),
+        "activity": lambda: gold.maintain_department_activity(lake, staff, inbox.stream),
+        "alerts": lambda: alerts.alert_early_exits(lake, inbox.stream),
+    }[job]
+    inbox.deliver(*(event(n, kind) for n in people for kind in (HIRE, TERMINATION)))
+    run_until_idle(start())
+    inbox.deliver(event(1, TERMINATION, "2020-01-02"))
+    assert 0 < shuffled_rows(spark, lambda: run_until_idle(start())) < 30
