@@ -14,8 +14,20 @@ from pyspark.sql.types import StructType
 from stafflake import schemas
 from stafflake.days import as_date
 from stafflake.errors import LakeError, MissingDataError
-from stafflake.jobs import bronze, daily, gold, history, maintenance, monitoring, questions, silver
+from stafflake.jobs import (
+    bronze,
+    erasure,
+    gold,
+    guarded,
+    history,
+    maintenance,
+    monitoring,
+    questions,
+    silver,
+)
+from stafflake.jobs.mart import load_movement_mart
 from stafflake.lake import Lake
+from stafflake.plans.careers import former_employees
 from stafflake.queries.dataset import LakeDataset
 from stafflake.queries.index import all_queries
 from stafflake.session import build_session, cancelled_after
@@ -35,9 +47,11 @@ _log = logging.getLogger(__name__)
 
 
 def _employee_source(lake: Lake, args: Namespace) -> DataFrame:
+    by_name = not args.lenient
     if args.employees_csv:
-        return csv_exports.read_csv(lake.spark, args.employees_csv, multiline=not args.by_line)
-    return csv_exports.read_csv_archive(lake.spark, args.employees_archive)
+        whole = not args.by_line
+        return csv_exports.read_csv(lake.spark, args.employees_csv, multiline=whole, strict=by_name)
+    return csv_exports.read_csv_archive(lake.spark, args.employees_archive, strict=by_name)
 
 
 def _movement_source(lake: Lake, args: Namespace) -> json_feed.Feed:
@@ -64,7 +78,10 @@ def ingest(lake: Lake, args: Namespace) -> None:
         raise MissingDataError("name at least one source")
     day = as_date(args.day)
     if has_movements:
-        bronze.ingest_movements(lake, _movement_source(lake, args), day, args.strict)
+        feed = _movement_source(lake, args)
+        if not args.lenient:
+            feed.require_every_page()
+        bronze.ingest_movements(lake, feed, day, args.strict)
     if has_employees:
         bronze.ingest_employees(lake, _employee_source(lake, args), day)
 
@@ -80,15 +97,16 @@ def publish(lake: Lake, args: Namespace) -> None:
 
 
 def run(lake: Lake, args: Namespace) -> None:
-    """Take one day from its sources to gold, or resume a run that stopped."""
+    """Check one day's sources and take them to gold, or resume a run that stopped."""
     sources = bronze.Sources(
         lambda: _employee_source(lake, args), lambda: _movement_source(lake, args)
     )
-    daily.refresh_all(
+    guarded.run_day(
         lake,
         sources,
         args.day,
-        args.as_of,
+        guarded.Guards(not args.lenient, None if args.lenient else args.volume_tolerance),
+        as_of=args.as_of,
         strict=args.strict,
         database=_database(args),
         tolerance=args.tolerance,
@@ -132,7 +150,7 @@ def merge(lake: Lake, args: Namespace) -> None:
     gold.merge_fact_changes(lake, args.day)
 
 
-def _start_stream(lake: Lake, args: Namespace) -> StreamingQuery | list[StreamingQuery]:
+def _start_stream(lake: Lake, args: Namespace) -> StreamingQuery:
     def arrivals(usual_folder: str, schema: StructType) -> DataFrame:
         return read_stream(lake.spark, args.source or usual_folder, schema, args.files_per_batch)
 
@@ -174,6 +192,21 @@ def compact(lake: Lake, _args: Namespace) -> None:
     maintenance.compact_movements(lake)
 
 
+def mart(lake: Lake, args: Namespace) -> None:
+    """Add one bronze day's events to the movement fact and its dimensions."""
+    load_movement_mart(lake, args.day)
+
+
+def purge(lake: Lake, args: Namespace) -> None:
+    """Erase the people who left before a date from bronze, silver and the employee fact."""
+    data = LakeDataset(lake.spark, lake.root, args.day)
+    erasure.erase_people(
+        lake,
+        lambda: former_employees(data.employees(), data.movements_with_repeats(), args.left_before),
+        name=f"left-before-{args.left_before}",
+    )
+
+
 def restore(lake: Lake, args: Namespace) -> None:
     """Make an earlier version of the silver employees the current one."""
     lake.silver_employees.restore(args.version)
@@ -187,7 +220,11 @@ def _add_sources(command: ArgumentParser, required: bool) -> None:
     movements.add_argument("--movements-json", metavar="PATH", help="a JSON file or folder")
     movements.add_argument("--movements-url", metavar="URL", nargs="+", help="the feed's pages")
     movements.add_argument("--movements-archive", metavar="PATH", help="a table of responses")
-    command.add_argument("--strict", action="store_true", help="fail on any bad response")
+    checks = command.add_mutually_exclusive_group()
+    checks.add_argument("--strict", action="store_true", help="fail even if a retry went well")
+    checks.add_argument(
+        "--lenient", action="store_true", help="check no page, header or volume; read by position"
+    )
     command.add_argument(
         "--by-line", action="store_true", help="split large files: no record spans several lines"
     )
@@ -223,6 +260,13 @@ def _parser() -> ArgumentParser:
     command = add(run)
     _add_sources(command, required=True)
     _add_publication(command)
+    command.add_argument(
+        "--volume-tolerance",
+        type=float,
+        default=guarded.Guards.volume_tolerance,
+        metavar="SHARE",
+        help="hold the day if a source's rows changed by more (default: %(default)s)",
+    )
     command.add_argument("--start-over", action="store_true", help="repeat finished stages too")
 
     _add_sources(add(ingest), required=False)
@@ -254,7 +298,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--first", type=as_date, default=date.min, help="default: the earliest")
     command.add_argument("--last", type=as_date, default=date.max, help="default: the latest")
 
-    for job in (track, merge, quarantine, sync):
+    add(purge, needs_day=True).add_argument("--left-before", type=as_date, required=True)
+
+    for job in (track, merge, mart, quarantine, sync):
         add(job, needs_day=True)
     add(compact)
     add(restore).add_argument("--version", type=int, required=True)

@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stafflake.days import Day, as_date
+from stafflake.errors import BadExportError
+from stafflake.frames import distinct_days, materialize
+from stafflake.functions.dates import is_one_of_days
 from stafflake.labels import EMPLOYEES_TABLE, MOVEMENTS_TABLE
 from stafflake.lake import Lake
 from stafflake.schemas import (
     BRONZE_EMPLOYEES,
     BRONZE_MOVEMENTS,
     INGESTION_DAY,
+    REJECTED_FILES,
     REJECTED_RESPONSES,
 )
-from stafflake.sinks.parquet import write_snapshot, write_snapshots
+from stafflake.sinks.parquet import replace_days, write_snapshot, write_snapshots
+from stafflake.sources.csv_exports import decode_export
 from stafflake.sources.json_feed import Feed
 from stafflake.sources.parquet import read_table_or_empty
 
 _REJECTED = ("quarantine", "responses")
+_REJECTED_FILES = ("quarantine", "employee_files")
 
 
 @dataclass(frozen=True)
@@ -36,6 +42,23 @@ def ingest_employees(lake: Lake, records: DataFrame, day: Day | None = None) ->
     write_snapshot(records, lake.bronze_employees, as_date(day))
 
 
+def ingest_exports_by_header(lake: Lake, files: DataFrame, strict: bool = False) -> None:
+    """Land archived CSV files by column name, each under its ``dt_ingestao``, in one pass.
+
+    The days of the files are replaced, and no others. A file whose header is wrong is reported in
+    the quarantine. In strict mode its day is not written, and the run fails after the other days.
+    """
+    export = decode_export(files)
+    rejected = materialize(export.rejected)
+    failed = distinct_days(rejected, INGESTION_DAY) if strict else []
+    days = distinct_days(files, INGESTION_DAY)
+    replace_days(rejected, lake.path(*_REJECTED_FILES), INGESTION_DAY, days)
+    records = export.records.where(~is_one_of_days(INGESTION_DAY, failed))
+    replace_days(records, lake.bronze_employees, INGESTION_DAY, set(days).difference(failed))
+    if failed:
+        raise BadExportError(f"these days have a file with a wrong header: {', '.join(failed)}")
+
+
 def ingest_movements(lake: Lake, feed: Feed, day: Day | None = None, strict: bool = False) -> None:
     """Land a feed's events as the snapshot of a day, and quarantine its bad responses.
 
@@ -69,6 +92,11 @@ def read_rejected_responses(lake: Lake) -> DataFrame:
     return read_table_or_empty(lake.spark, lake.path(*_REJECTED), REJECTED_RESPONSES)
 
 
+def read_rejected_files(lake: Lake) -> DataFrame:
+    """Read the export files that were set aside, with their missing and repeated columns."""
+    return read_table_or_empty(lake.spark, lake.path(*_REJECTED_FILES), REJECTED_FILES)
+
+
 def bronze_inventory(lake: Lake) -> DataFrame:
     """Count the stored rows, and those without an id, of each bronze table and day."""
 

@@ -41,15 +41,15 @@ def rebuild_fact(lake: Lake, day: Day) -> DataFrame:
 
 def publish_fact(lake: Lake, fact: DataFrame, database: Database | None = None) -> None:
     """Replace ``gold.fato_colaborador`` in the catalog and, if one is given, in a database."""
-    publish_table(fact, FACT_TABLE, lake.gold_fact.path)
+    publish_table(fact, lake.table_name(), lake.gold_fact.path)
     if database is not None:
         write_jdbc(lake.gold_fact.read(), database, FACT_TABLE)
 
 
 def published_fact(lake: Lake) -> DataFrame:
     """Read the lake's published fact by name, making the name known to this session first."""
-    register_table(lake.gold_fact, FACT_TABLE)
-    return lake.spark.table(FACT_TABLE)
+    register_table(lake.gold_fact, lake.table_name())
+    return lake.spark.table(lake.table_name())
 
 
 def _keep_for_day(lake: Lake, rows: DataFrame, table: tuple[str, str], day: Day) -> DataFrame:
@@ -110,18 +110,19 @@ def merge_into_fact(
             raise VerificationError(f"merging {day} into {FACT_TABLE} differs from a full rebuild")
 
     lake.gold_fact.replace(apply_changes(base, changes, "id"), as_text(day), verify)
-    register_table(lake.gold_fact, FACT_TABLE)
+    register_table(lake.gold_fact, lake.table_name())
 
 
 def merge_fact_changes(lake: Lake, day: Day) -> DataFrame:
     """Bring gold up to one bronze day by inserts, updates and deletes; return the stored changes.
 
-    Changes are taken against gold as it was before that day, so a rerun stores the same ones.
+    Changes are taken against gold as it was before that day, so a rerun stores the same ones. Only
+    they and the merged table are written; the rebuild is computed anew for the verification.
     """
     gold = lake.gold_fact
     earlier = next((version for version in gold.history() if version.tag != as_text(day)), None)
     base = gold.read(earlier.number) if earlier else empty_frame(lake.spark, FACT)
-    rebuilt = materialize(rebuild_fact(lake, day))
+    rebuilt = rebuild_fact(lake, day)
     changes = _keep_for_day(lake, diff_by_key(base, rebuilt, "id"), _CHANGES, day)
     merge_into_fact(lake, base, changes, rebuilt, day)
     return changes

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stafflake import files
 from stafflake.days import Day, as_text
 from stafflake.frames import distinct_days, materialize
 from stafflake.functions.dates import is_one_of_days
@@ -75,7 +76,7 @@ def _compare_with_feed(stored: DataFrame, feed: DataFrame, logged: DataFrame) ->
 def sync_movements(lake: Lake, day: Day) -> None:
     """Make the silver events equal to one bronze day's, and log what was added and withdrawn.
 
-    The first day loads the table and logs nothing, and a day older than the last is ignored. Only
+    A day that loads an empty table logs nothing, and a day older than the last is ignored. Only
     dates that lose an event are rewritten; other dates are appended to or left untouched. The log
     is written before the table, so running a day again neither loses nor doubles its entries.
     """
@@ -85,13 +86,15 @@ def sync_movements(lake: Lake, day: Day) -> None:
         return
     table = lake.silver_movements
     feed = typed_movements(lake.raw_movements(day))
+    first_load = f"{log}/_FIRST_LOAD.{day}"
+    if not synced_days and table.read_for_update().isEmpty():
+        files.mark(lake.spark, first_load)
     logged = read_snapshots(lake.spark, log, [day], CHANGE_LOG)
     differences = materialize(_compare_with_feed(table.read_for_update(), feed, logged))
 
     change_type = F.when(F.col("is_sent"), ADDED).otherwise(WITHDRAWN).alias(CHANGE_TYPE)
     entries = differences.where("is_sent != was_stored").select(change_type, *feed.columns)
-    is_first_day = not synced_days or day == synced_days[0]
-    write_snapshot(entries.limit(0) if is_first_day else entries, log, day)
+    write_snapshot(entries.limit(0) if files.exists(lake.spark, first_load) else entries, log, day)
 
     shrinking = distinct_days(differences.where("is_stored AND NOT is_sent"), EVENT_DATE)
     table.rewrite(dedupe_rows(feed), shrinking)

@@ -10,13 +10,15 @@ from pyspark.sql.types import StructType
 from stafflake import schemas
 from stafflake.days import Day, as_date, as_text, years_before
 from stafflake.errors import MissingDataError
+from stafflake.frames import spread
 from stafflake.jobs.bronze import Sources
+from stafflake.labels import GOLD
 from stafflake.lake import Lake
 from stafflake.plans import careers, silver
 from stafflake.plans.fact import employee_fact, employee_profiles
 from stafflake.schemas import INGESTION_DAY
 from stafflake.session import work_folder
-from stafflake.sources.csv_exports import parse_csv_texts, read_file_archive
+from stafflake.sources.csv_exports import decode_export, parse_csv_texts, read_file_archive
 from stafflake.sources.json_feed import decode_feed, read_responses
 from stafflake.sources.parquet import read_snapshot, read_snapshots, read_table, snapshot_days
 
@@ -29,7 +31,7 @@ class Dataset:
     """A folder with two bronze tables, the unread sources of the next run and the SQL requests.
 
     Reports clean the bronze rows of ``snapshot_day``, and describe the workforce as of ``run_day``,
-    which is also the date of the next run.
+    which is also the date of the next run. A snapshot day that a table lacks is an error.
     """
 
     spark: SparkSession
@@ -38,6 +40,7 @@ class Dataset:
     run_day: Day = "2025-09-24"
 
     employee_schema = schemas.BRONZE_EMPLOYEES_NUMERIC_ID
+    namespace = GOLD
 
     @property
     def previous_day(self) -> date:
@@ -84,14 +87,35 @@ class Dataset:
             movements=lambda: decode_feed(self.responses()),
         )
 
+    def daily_files(self) -> DataFrame:
+        """Read the CSV files of a series of runs, each with the ``dt_ingestao`` it came for."""
+        schema = schemas.DAILY_EMPLOYEE_FILES
+        return read_table(self.spark, self.path("daily_employee_files"), schema)
+
+    def daily_responses(self) -> DataFrame:
+        """Read the feed responses of that series of runs."""
+        schema = schemas.DAILY_RESPONSES
+        return read_table(self.spark, self.path("daily_movement_responses"), schema)
+
+    def daily_sources(self, day: Day) -> Sources:
+        """Describe how to open one day's sources of that series, the export by column name."""
+
+        def of_day(rows: DataFrame) -> DataFrame:
+            return spread(rows.where(F.col(INGESTION_DAY) == as_text(day)).drop(INGESTION_DAY))
+
+        return Sources(
+            employees=lambda: decode_export(of_day(self.daily_files())).complete_records(),
+            movements=lambda: decode_feed(of_day(self.daily_responses())),
+        )
+
     def empty_lake(self) -> Lake:
         """Make a new lake that holds nothing."""
-        return Lake(self.spark, work_folder(self.spark, "lake"))
+        return Lake(self.spark, work_folder(self.spark, "lake"), namespace=self.namespace)
 
     def bronze_lake(self) -> Lake:
         """Make a new lake that reads this folder's bronze tables in place."""
         bronze = self.path(_EMPLOYEES), self.path(_MOVEMENTS)
-        return Lake(self.spark, work_folder(self.spark, "lake"), *bronze)
+        return Lake(self.spark, work_folder(self.spark, "lake"), *bronze, self.namespace)
 
     def employees(self) -> DataFrame:
         """Clean the snapshot day's employees."""
@@ -118,14 +142,17 @@ class Dataset:
         return careers.exit_records(self.movements_with_repeats(), self.run_day)
 
     def _bronze(self, table: str, schema: StructType, day: Day | None) -> DataFrame:
-        rows = read_table(self.spark, self.path(table), schema)
-        return rows if day is None else rows.where(F.col(INGESTION_DAY) == as_text(day))
+        if day is None:
+            return read_table(self.spark, self.path(table), schema)
+        return read_snapshot(self.spark, self.path(table), day, schema)
 
 
 class LakeDataset(Dataset):
     """The bronze tables of a lake whose root is ``folder``, for running the reports on it."""
 
     employee_schema = schemas.BRONZE_EMPLOYEES
+    # The catalog names belong to the real lake, so a query's scratch lake must not take them.
+    namespace = None
 
     def path(self, table: str) -> str:
         """Name the lake's folder for a bronze table; fail for a table that no lake holds."""

@@ -1,14 +1,20 @@
 """The daily jobs that carry the sources through bronze and silver to gold."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stafflake.frames import spread
-from stafflake.jobs import bronze, daily, gold, silver
+from stafflake.days import as_text, calendar_spanning
+from stafflake.frames import distinct_days, spread
+from stafflake.jobs import bronze, daily, gold, guarded, mart, silver
 from stafflake.operators.rows import flatten_details
 from stafflake.plans.source_audits import fetch_report
 from stafflake.queries.dataset import DataDir, dataset
+from stafflake.schemas import BRONZE_EMPLOYEES, INGESTION_DAY, LONG, record
+from stafflake.sinks.parquet import write_snapshot
 from stafflake.sources.endpoints import fetch
+from stafflake.sources.parquet import read_table_or_empty
 from stafflake.sources.transports import replay
 
 
@@ -20,6 +26,15 @@ def ingest_employees(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return lake.raw_employees(data.run_day)
 
 
+def ingest_employees_by_header(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Land a series of CSV exports by column name, and return the stored rows."""
+    data = dataset(spark, data_dir)
+    lake = data.empty_lake()
+    bronze.ingest_exports_by_header(lake, spread(data.daily_files()))
+    traced = record(*record(file_id=LONG), *BRONZE_EMPLOYEES)
+    return read_table_or_empty(spark, lake.bronze_employees, traced)
+
+
 def ingest_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Land the events of the good feed responses in bronze, and return the stored rows."""
     data = dataset(spark, data_dir)
@@ -89,3 +104,32 @@ def refresh_all(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Take the raw sources through an empty lake, and return the published fact."""
     data = dataset(spark, data_dir)
     return daily.refresh_all(data.empty_lake(), data.sources(), data.run_day, as_of=data.run_day)
+
+
+def guarded_daily_runs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Run every calendar day of a series behind the checks, and describe the lake after each."""
+    data = dataset(spark, data_dir)
+    lake = data.empty_lake()
+    delivered = data.daily_files().unionByName(data.daily_responses(), allowMissingColumns=True)
+
+    def report(outcomes: DataFrame) -> DataFrame:
+        figures = guarded.lake_figures(lake).select(F.struct("*")).scalar().alias("figures")
+        described = outcomes.select(INGESTION_DAY, "outcome", figures)
+        return described.select(INGESTION_DAY, "outcome", "figures.*")
+
+    folder = lake.path("summaries", "daily_runs")
+    schema = report(guarded.read_outcomes(lake)).schema
+    for day in calendar_spanning(distinct_days(delivered, INGESTION_DAY)):
+        with suppress(*guarded.REFUSALS):
+            guarded.run_day(lake, data.daily_sources(day), day, as_of=day)
+        outcome = guarded.read_outcomes(lake).where(F.col(INGESTION_DAY) == as_text(day))
+        write_snapshot(report(outcome), folder, day)
+    return read_table_or_empty(spark, folder, schema)
+
+
+def publish_movement_mart(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Load each day's events into the movement fact and its dimensions, and read it by name."""
+    lake = dataset(spark, data_dir).bronze_lake()
+    for day in lake.movement_days():
+        mart.load_movement_mart(lake, day)
+    return spark.table(lake.table_name(mart.MOVEMENT_FACT))

@@ -1,4 +1,5 @@
 -- Each record of each CSV file as a list of unquoted fields; the header is record 1.
+-- uses: export_files
 WITH lines AS (
     SELECT file_id, list_filter(
         regexp_extract_all(
@@ -6,7 +7,7 @@ WITH lines AS (
         ),
         lambda line: trim(line, ' ') <> ''
     ) AS records
-    FROM employee_files
+    FROM export_files
 )
 SELECT file_id, record_no, list_transform(
     regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1),

@@ -94,8 +94,9 @@ def write_jdbc(
 def publish_table(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Publish the snapshot day's fact in the catalog, and read it by name."""
     data = dataset(spark, data_dir)
-    catalog.publish_table(data.fact(), FACT_TABLE, data.empty_lake().gold_fact.path)
-    return spark.table(FACT_TABLE)
+    lake = data.empty_lake()
+    catalog.publish_table(data.fact(), lake.table_name(), lake.gold_fact.path)
+    return spark.table(lake.table_name())
 
 
 def to_json_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stafflake.jobs import gold, history, maintenance, silver
+from stafflake.days import Day, as_text, years_before
+from stafflake.frames import spread
+from stafflake.jobs import bronze, erasure, gold, history, maintenance, silver
 from stafflake.labels import TERMINATION
 from stafflake.lake import Lake
 from stafflake.operators.rows import filter_event_type, flatten_details
+from stafflake.plans.careers import former_employees
 from stafflake.plans.fact import effect_of_copies
 from stafflake.queries.dataset import DataDir, Dataset, dataset
 
 
 def _lake_with_every_feed_appended(data: Dataset) -> Lake:
     lake = data.bronze_lake()
-    silver.append_whole_feeds(lake, lake.movement_days())
+    for day in lake.movement_days():
+        silver.append_movements(lake, day, only_new=False)
     return lake
 
 
@@ -86,9 +90,33 @@ def backfill_fact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return gold.read_fact_history(lake)
 
 
-def merge_fact_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Merge the snapshot day's changes into the gold of the day before, and return them."""
+def merge_fact_changes(
+    spark: SparkSession, data_dir: DataDir, old_day: Day | None = None, new_day: Day | None = None
+) -> DataFrame:
+    """Merge one day's changes into the gold of an earlier day, and return them.
+
+    By default these are the snapshot day and the last export before it.
+    """
     data = dataset(spark, data_dir)
-    lake = data.bronze_lake()
-    gold.publish_fact(lake, gold.rebuild_fact(lake, data.previous_day))
-    return gold.merge_fact_changes(lake, data.snapshot_day)
+    lake, new_day = data.bronze_lake(), as_text(new_day or data.snapshot_day)
+    old_day = old_day or max((day for day in lake.employee_days() if day < new_day), default=None)
+    if old_day is not None:
+        gold.publish_fact(lake, gold.rebuild_fact(lake, old_day))
+    return gold.merge_fact_changes(lake, new_day)
+
+
+def purge_former_employees(
+    spark: SparkSession, data_dir: DataDir, left_before: Day | None = None
+) -> DataFrame:
+    """Erase from a full lake those who left over five years ago; count rows before and after."""
+    data = dataset(spark, data_dir)
+    lake, cutoff = data.empty_lake(), as_text(left_before or years_before(data.run_day, 5))
+    bronze.import_snapshots(lake, spread(data.bronze_employees()), spread(data.bronze_movements()))
+    silver.catch_up_silver(lake, lake.complete_days())
+    gold.publish_gold(lake, data.run_day)
+
+    def expired() -> DataFrame:
+        events = data.movements_with_repeats()
+        return former_employees(data.employees(), events, cutoff, data.run_day)
+
+    return erasure.erase_people(lake, expired, name=f"left-before-{cutoff}")

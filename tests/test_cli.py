@@ -57,6 +57,25 @@ def test_a_whole_run_can_be_asked_and_reported_on(spark, call, source_files, tmp
     assert call("report", "orphan_movements", "--day", DAY_2, "--out", tmp_path / "out") == 1
 
 
+def test_a_dead_page_or_a_wrong_header_stops_a_run_by_default(lake, call, source_files, tmp_path):
+    staff, feed = source_files
+    dead = "--movements-url", (tmp_path / "missing.json").as_uri()
+    assert call("run", "--employees-csv", staff, *dead) == call("ingest", *dead) == 1
+    staff.write_text(EXPORT.replace("cargo", "role"))
+    assert call("run", "--employees-csv", staff, "--movements-json", feed) == 1
+    assert (lake.movement_days(), lake.employee_days(), lake.gold_fact.latest()) == ([], [], None)
+    assert call("ingest", "--employees-csv", staff, "--lenient") == 0
+
+
+@pytest.mark.parametrize("name", ["query", "publish_table", "merge_fact_changes"])
+def test_a_report_never_moves_the_published_table(spark, lake, call, tmp_path, name):
+    land(lake, DAY_1, [employee(1)], [event(1)])
+    gold.publish_fact(lake, gold.rebuild_fact(lake, DAY_1))
+    published = spark.table(FACT_TABLE).inputFiles()
+    assert call("report", name, "--day", DAY_1, "--out", tmp_path / "out") == 1
+    assert spark.table(FACT_TABLE).inputFiles() == published
+
+
 def test_the_layers_can_be_run_one_by_one(spark, lake, call, source_files, tmp_path):
     staff, feed = source_files
     assert call("ingest", "--day", DAY_1) == 1

@@ -16,7 +16,9 @@ PUBLISHERS = {
     "merge_fact_changes",
     "publish_gold",
     "publish_gold_database",
+    "publish_movement_mart",
     "publish_table",
+    "purge_former_employees",
     "query",
     "refresh_all",
     "write_jdbc",
@@ -51,7 +53,7 @@ def test_a_query_matches_its_sql(comparisons, name, tables):
     assert rows or tables != "odd", "the odd tables should give every query something to return"
 
 
-def test_only_estimates_models_and_free_sql_lack_a_statement():
+def test_only_estimates_models_free_sql_and_guarded_runs_lack_a_statement():
     assert set(QUERIES) - set(STATED_IN_SQL) == {
         "answer_sql_requests",
         "approx_distinct_movers",
@@ -59,6 +61,7 @@ def test_only_estimates_models_and_free_sql_lack_a_statement():
         "attrition_drivers",
         "attrition_model",
         "department_attraction",
+        "guarded_daily_runs",
         "next_role_recommendation",
         "termination_forecast",
         "workforce_segments",

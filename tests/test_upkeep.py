@@ -6,6 +6,8 @@ import pytest
 
 from stafflake.errors import MissingDataError, VerificationError
 from stafflake.jobs import gold, history, maintenance, monitoring, silver
+from stafflake.queries import upkeep
+from stafflake.queries.dataset import Dataset
 from stafflake.tables.events import EventTable
 from stafflake.tables.versioned import VersionedTable
 from tests.support import DAY_1, DAY_2, DAY_3, bag, employee, event, land, values
@@ -62,6 +64,14 @@ def test_sync_mirrors_the_feed_and_leaves_quiet_dates_alone(lake):
     assert stored_files(lake.silver_movements.read(), "2020-01-01") == quiet_files
 
 
+def test_a_first_sync_on_filled_silver_logs_what_it_deletes(lake):
+    land(lake, DAY_1, events=[event(1), event(2)])
+    land(lake, DAY_2, events=[event(1)])
+    silver.append_movements(lake, DAY_1)
+    maintenance.sync_movements(lake, DAY_2)
+    assert change_log(lake) == [((DAY_2, "withdrawn", 2), 1)]
+
+
 def test_a_stopped_sync_can_be_finished_with_a_corrected_feed(lake, monkeypatch):
     def stop(*_arguments):
         raise KeyboardInterrupt
@@ -151,6 +161,17 @@ def test_merged_gold_equals_a_rebuild_and_a_wrong_merge_is_rejected(lake):
     assert bag(gold.published_fact(lake)) == bag(rebuilt)
 
 
+def test_any_two_days_can_be_merged_and_a_missing_one_fails(spark, small_dir):
+    facts = (Dataset(spark, small_dir, day, day).fact().collect() for day in ("2025-08-31", DAY_1))
+    old, new = ({row.id: tuple(row) for row in fact} for fact in facts)
+    expected = Counter(("delete", *old[key]) for key in old.keys() - new.keys())
+    changed = (key for key in new if new[key] != old.get(key))
+    expected.update(("update" if key in old else "insert", *new[key]) for key in changed)
+    assert bag(upkeep.merge_fact_changes(spark, small_dir, "2025-08-31", DAY_1)) == expected
+    with pytest.raises(MissingDataError):
+        Dataset(spark, small_dir, "2025-09-21").fact()
+
+
 def test_the_quality_gate_holds_back_a_faulty_fact(lake):
     land(lake, DAY_1, [employee(0, age=None), *map(employee, range(1, 50))])
     land(lake, DAY_2, [employee(0, age=None), *map(employee, range(1, 49))])
