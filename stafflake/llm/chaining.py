@@ -1,6 +1,7 @@
 """Collinear chaining of the matches between two word sequences, and alignment along a chain."""
 
 import math
+import operator
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -128,18 +129,19 @@ def align_chain(
     """
     current = None
     for anchor in chain:
-        if anchor.end > len(words) or anchor.source_end > len(source):
+        start, end = anchor.start, anchor.end
+        source_start, source_end = anchor.source_start, anchor.source_end
+        if end > len(words) or source_end > len(source):
             break
-        own, other = words[anchor.start : anchor.end], source[anchor.source_start : anchor.source_end]
-        inside = 0 if own == other else sum(one != two for one, two in zip(own, other))
+        inside = sum(map(operator.ne, words[start:end], source[source_start:source_end]))
         if current:
-            gap = words[current.end : anchor.start], source[current.source_end : anchor.source_start]
+            gap = words[current.end : start], source[current.source_end : source_start]
             edits = current.edits + edit_distance(*gap) + inside
-            if edits <= error_rate * (anchor.end - current.start):
-                current = current._replace(end=anchor.end, source_end=anchor.source_end, edits=edits)
+            if edits <= error_rate * (end - current.start):
+                current = current._replace(end=end, source_end=source_end, edits=edits)
                 continue
             yield _extended(current, words, source, error_rate)
-        current = Alignment(anchor.start, anchor.end, anchor.source_start, anchor.source_end, inside)
+        current = Alignment(start, end, source_start, source_end, inside)
     if current:
         yield _extended(current, words, source, error_rate)
 

@@ -54,9 +54,10 @@ class Syncmers:
 
             return F.filter(F.sequence(F.lit(0), F.size(units) - self.k), is_closed)
 
-        s_mers = F.transform(
-            units, lambda unit, i: F.xxhash64(unit, *(F.get(units, i + j) for j in range(1, self.s)))
-        )
+        def s_mer(first: Column, start: Column) -> Column:
+            return F.xxhash64(first, *(F.get(units, start + step) for step in range(1, self.s)))
+
+        s_mers = F.transform(units, s_mer)
         return let(
             F.when(F.size(units) >= self.k, let(s_mers, closed_starts)),
             lambda starts: F.when(F.size(starts) > 0, F.transform(starts, syncmer_at)).otherwise(
@@ -134,7 +135,7 @@ def fingerprint_documents(docs: DataFrame, scheme: Syncmers = Syncmers()) -> Dat
     """Give every row its ``doc_id``, ``anchors`` and ``fingerprint``, without a shuffle.
 
     Rows are independent, so repeated rows and null ids pass through. Equal texts get equal
-    fingerprints, and so do null, empty and, by words, blank ones. Work is linear in a text's length.
+    fingerprints, and so do null, empty and, by words, blank ones. Work is linear in the text.
     """
     anchored = texts_of(docs).select("doc_id", scheme.anchors(F.col("text")).alias("anchors"))
     return anchored.withColumn("fingerprint", as_fingerprint(anchor_set(F.col("anchors"))))

@@ -22,7 +22,11 @@ _NAMES = {
     "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License",),
     "Unlicense": (),
 }
-_ONE_LINERS = ("Licensed under {}.", "Released under the {}.", "This work is licensed under the {}.")
+_ONE_LINERS = (
+    "Licensed under {}.",
+    "Released under the {}.",
+    "This work is licensed under the {}.",
+)
 
 # The granting sentences of the licences' own texts and recommended headers.
 _GNU_HEADER = (

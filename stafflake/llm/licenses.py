@@ -151,12 +151,12 @@ def _term_counts(passages: DataFrame, keys: list[str]) -> DataFrame:
     """Count words and pairs of words. Both spellings of licence agree, as do versions 2 and 2.0."""
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     plain = F.regexp_replace(spelled, r"(?<=\d)\.0\b", "")
-    terms = let(
-        F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(\.\d+)?"), 0),
-        lambda words: F.concat(
-            words, F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
-        ),
-    )
+
+    def with_pairs(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
+        return F.concat(words, pairs)
+
+    terms = let(F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(\.\d+)?"), 0), with_pairs)
     listed = passages.select(*keys, F.explode(F.array_compact(terms)).alias("term"))
     return listed.groupBy(*keys, "term").count()
 

@@ -71,7 +71,7 @@ class Mix:
         return _in_mix_order(_with_rows(chosen, docs, packed(docs))).select("row.*")
 
     def passages(self, docs: DataFrame) -> DataFrame:
-        """Return, in order, the ``text`` that each ``position`` of each ``shard`` takes of a row."""
+        """Return in order the ``text`` that each ``position`` of a ``shard`` takes of a row."""
         spaced = F.regexp_extract_all(whole_text(), F.lit(rf"{WORD_PATTERN}[\x20\x09-\x0D]*"), 0)
         drawn = _with_rows(self.pieces.where(F.col("words") > 0), docs, spaced.alias("spaced"))
         text = F.array_join(F.slice("spaced", F.col("first_word") + 1, "words"), "")

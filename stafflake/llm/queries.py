@@ -7,7 +7,16 @@ between runs: digests stand in for long outputs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stafflake.llm import bpe, exact_dedup, mixing, passages, quality, secret_scan, simhash, toxicity
+from stafflake.llm import (
+    bpe,
+    exact_dedup,
+    mixing,
+    passages,
+    quality,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from stafflake.llm.corpus import read_documents, read_labels
 from stafflake.operators.joins import attach
 
@@ -96,7 +105,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode and decode each document, and give its number of tokens and digests of both results."""
+    """Encode and decode each document, and give its number of tokens and digests of both."""
     docs = read_documents(spark, data_dir)
     encoded = bpe.encode_documents(docs, bpe.Codec(TOKENIZER_FILE), decoded=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")

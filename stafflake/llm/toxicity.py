@@ -73,7 +73,8 @@ def fit_to_texts(
     is_toxic = np.arange(len(texts)) < len(toxic)
     lexicon = _toxic_words(chains, owners, is_toxic, split(known_words).hashes())
     tags = [
-        np.isin(chain.features[0], lexicon) & is_toxic[owner] for chain, owner in zip(chains, owners)
+        np.isin(chain.features[0], lexicon) & is_toxic[owner]
+        for chain, owner in zip(chains, owners)
     ]
     field = fit_field(list(zip(chains, tags)))
     measures = [_measures(field.marginals(chain), ends) for chain, ends in zip(chains, bounds)]
@@ -160,7 +161,7 @@ def _toxic_words(
         is_open[texts[chosen[words]]] = False
         here = is_open[texts]
         partners = (texts, np.roll(words, 1), np.roll(words, -1))
-        witnesses = np.min([distinct_per_word(words[here], each[here]) for each in partners], axis=0)
+        witnesses = np.min([distinct_per_word(words[here], each[here]) for each in partners], 0)
         by_chance = (is_open.sum() + 1) / (is_open.sum() + (~is_toxic).sum() + 2)
         evidence = witnesses * np.log(_TOXIC_GIVEN_WORD / by_chance)
         evidence += clean * np.log((1 - _TOXIC_GIVEN_WORD) / (1 - by_chance))

@@ -52,8 +52,8 @@ def test_a_full_cache_changes_no_id(monkeypatch):
 @pytest.mark.parametrize("file", FILES)
 def test_every_row_is_encoded_and_decoded(spark, file):
     long, unsplit = text_of(1, 20_000), "😀".join(text_of(2, 3000).split())
-    rows = [(1, None), (2, ""), (3, long), (3, long), (3, unsplit), (None, long), (4, "".join(PIECES))]
-    rows += [(5, " " * 9000), (6, "short"), (6, "short")]
+    rows = [(1, None), (2, ""), (3, long), (3, long), (3, unsplit), (None, long)]
+    rows += [(4, "".join(PIECES)), (5, " " * 9000), (6, "short"), (6, "short")]
     codec, tokenizer = bpe.Codec(file), library(file)
     expected = [(doc_id, *round_trip(tokenizer, text)) for doc_id, text in rows]
     encoded = bpe.encode_documents(documents(spark, rows), codec, leaf_chars=4000, decoded=True)

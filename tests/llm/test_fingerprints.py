@@ -35,7 +35,8 @@ def test_anchors_are_the_closed_syncmers_of_the_whole_text(spark, scheme):
 def test_equal_texts_get_equal_fingerprints_and_every_row_stays(spark):
     text = text_of(1, 60)
     rows = [(1, None), (2, ""), (3, " \n"), (4, text), (4, text), (None, text), (5, "a"), (6, "b")]
-    found = [row.fingerprint for row in fingerprints.fingerprint_documents(documents(spark, rows)).collect()]
+    fingerprinted = fingerprints.fingerprint_documents(documents(spark, rows))
+    found = [row.fingerprint for row in fingerprinted.collect()]
     assert [found.index(each) for each in found] == [0, 0, 0, 3, 3, 3, 6, 7]
     assert all(each and len(each) % 8 == 0 for each in found)
     assert fingerprints.fingerprint_documents(documents(spark, [])).collect() == []
@@ -43,9 +44,9 @@ def test_equal_texts_get_equal_fingerprints_and_every_row_stays(spark):
 
 def test_a_passage_has_the_same_anchors_in_any_context(spark):
     passage = prose(1, 200)
-    one, other, unrelated = prose(2, 10) + passage, prose(3, 47) + passage + prose(4, 9), prose(5, 99)
-    texts = (F.lit(" ".join(words)) for words in (one, other, unrelated))
-    anchors = spark.range(1).select(*map(Syncmers().anchors, texts)).toDF("one", "other", "unrelated")
+    contexts = prose(2, 10) + passage, prose(3, 47) + passage + prose(4, 9), prose(5, 99)
+    columns = (Syncmers().anchors(F.lit(" ".join(words))) for words in contexts)
+    anchors = spark.range(1).select(*columns).toDF("one", "other", "unrelated")
     own, *others = (anchors[name] for name in anchors.columns)
     sets = [fingerprints.anchor_set(each) for each in (own, *others)]
     same, alike, unlike, shift, no_shift = anchors.select(

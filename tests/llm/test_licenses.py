@@ -21,16 +21,18 @@ GPL_HEADER = fill(
     initial_indent="# ",
     subsequent_indent="# ",
 )
+PUBLIC_DOMAIN = "This is free and unencumbered software released into the public domain."
 APACHE = "Licensed under the Apache License, Version 2.0."
 
 
 def test_files_declare_or_inherit_their_licence(spark):
+    long = f"{text_of(1, 200_000)}\nLicensed under CC BY-NC 4.0."
     cases = [
         ("a", "LICENSE", MIT_TEXT, "MIT", "license_file", "LICENSE"),
         ("a", "src/deep/x.py", None, "MIT", "inherited", "LICENSE"),
         ("a", "src/deep/x.py", None, "MIT", "inherited", "LICENSE"),
         ("a", "src/y.py", f"{GPL_HEADER}\nimport os", "GPL-2.0", "header", "src/y.py"),
-        ("a", "license.py", "A driving licence expires in ten years.", "MIT", "inherited", "LICENSE"),
+        ("a", "license.py", "A driving licence expires in time.", "MIT", "inherited", "LICENSE"),
         ("a", "lib/COPYING.md", APACHE, "Apache-2.0", "license_file", "lib/COPYING.md"),
         ("a", "lib/LICENSE", APACHE, "Apache-2.0", "license_file", "lib/LICENSE"),
         ("a", "./lib//b/z.c", "", "Apache-2.0", "inherited", "lib/COPYING.md"),
@@ -39,12 +41,12 @@ def test_files_declare_or_inherit_their_licence(spark):
         ("a", "own/z.c", "", "NOASSERTION", "inherited", "own/Licence.txt"),
         ("a", None, "no path", None, None, None),
         ("b", "src/x.py", "print()", None, None, None),
-        ("b", "c.c", "// SPDX-License-Identifier: MPL-2.0\nint a, b, c;", "MPL-2.0", "header", "c.c"),
+        ("b", "c", "// SPDX-License-Identifier: MPL-2.0\nint a, b, c;", "MPL-2.0", "header", "c"),
         ("b", "d", "All rights reserved.", PROPRIETARY, "header", "d"),
         ("b", "e", f"All rights reserved.\n{APACHE}", "Apache-2.0", "header", "e"),
-        ("b", "f", f"{text_of(1, 200_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "f"),
-        (None, "UNLICENSE", dict(reversed(TEMPLATES))["Unlicense"], "Unlicense", "license_file", "UNLICENSE"),
-        *((None, f"{number}/x", "", "Unlicense", "inherited", "UNLICENSE") for number in range(300)),
+        ("b", "f", long, "CC-BY-NC-4.0", "header", "f"),
+        (None, "UNLICENSE", PUBLIC_DOMAIN, "Unlicense", "license_file", "UNLICENSE"),
+        *((None, f"{n}/x", "", "Unlicense", "inherited", "UNLICENSE") for n in range(300)),
     ]
     files = small_frame(spark, [(None, *case[:3]) for case in cases], FILES)
     found = licenses.scan_licenses(files.selectExpr("*", "1 AS license", "2 AS directory"))

@@ -18,7 +18,8 @@ def reshared_targets(sizes, weights):
     while True:
         free = [name for name in sizes if name not in capped]
         words = sum(sizes.values()) - sum(3 * sizes[name] for name in capped)
-        shares = {name: Fraction(words * weights[name], sum(map(weights.get, free))) for name in free}
+        share = Fraction(words, sum(map(weights.get, free)))
+        shares = {name: share * weights[name] for name in free}
         above = {name for name in free if shares[name] > 3 * sizes[name]}
         if not above:
             return {name: shares.get(name, 3 * sizes[name]) for name in sizes}
@@ -69,7 +70,7 @@ def test_passages_and_documents_follow_the_plan(spark):
     for source, target in {row.source: row.target for row in usage}.items():
         written = sum(len(row.text.split()) for row in passages if row.source == source)
         assert sum(row.taken for row in usage if row.source == source) == written == int(target)
-    first_epoch = [(row.first_word, row.text) for row in passages if not row.source and not row.epoch]
+    first_epoch = [(row.first_word, row.text) for row in passages if not (row.source or row.epoch)]
     assert "".join(text for _, text in sorted(first_epoch)) == text_of(1, 5000)
 
     whole = mix.documents(docs)
@@ -87,7 +88,8 @@ def test_the_query_meets_every_target_and_ignores_the_partitioning(spark, medium
     sizes, taken = defaultdict(int), Counter()
     for doc in stored(medium_dir, "documents"):
         sizes[doc["source"]] += len(doc["text"].encode().split())
-    targets = reshared_targets(sizes, {name: (5, 2, 1)[n % 3] for n, name in enumerate(sorted(sizes))})
+    weights = {name: (5, 2, 1)[place % 3] for place, name in enumerate(sorted(sizes))}
+    targets = reshared_targets(sizes, weights)
     usage = queries.source_mix(spark, medium_dir).collect()
     for row in usage:
         assert (row.source_size, row.target) == (sizes[row.source], float(targets[row.source]))

@@ -11,18 +11,21 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, small_dir):
     sample = [(doc["doc_id"], doc["text"], doc["source"]) for doc in stored(small_dir, "documents")]
     good = {row["doc_id"] for row in stored(small_dir, "labels") if row["quality"]}
     long = " ".join(text for doc_id, text, _ in sample if doc_id in good)
-    odd = [(900, None), (901, ""), (902, long), (902, long), (903, long + " end"), (None, text_of(1, 9))]
+    odd = [(900, None), (901, ""), (902, long), (902, long), (903, long + " end")]
+    odd += [(None, text_of(1, 9))]
     docs, results = documents(spark, sample + odd), []
     columns = docs.columns
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = materialize(stage(spark, docs, small_dir))
         results.append(docs.collect())
-    rated, distinct, apart, mixed, encoded = (Counter(row.doc_id for row in rows) for rows in results)
+    counts = (Counter(row.doc_id for row in rows) for rows in results)
+    rated, distinct, apart, mixed, encoded = counts
 
     assert len(good - set(rated)) <= 0.05 * len(good) and len(rated) < len(sample)
     assert distinct <= rated
-    assert sorted(row.text or "" for row in results[1]) == sorted({row.text or "" for row in results[0]})
+    rated_texts = {row.text or "" for row in results[0]}
+    assert sorted(row.text or "" for row in results[1]) == sorted(rated_texts)
     assert apart <= distinct and (apart[902], distinct[903], apart[903]) == (1, 1, 0)
     assert set(results[3]) < set(results[2]) and 1 < max(mixed.values()) <= 3
     assert encoded == mixed

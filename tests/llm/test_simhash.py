@@ -37,7 +37,8 @@ def components(prints, distance):
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \x0b", "One", "a  B", "a b c d", "É\xa0é \x1cx\ty\rz", "x " * 9, text_of(1, 70_000)],
+    "text",
+    ["", " \x0b", "One", "a  B", "a b c d", "É\xa0é \x1cx\ty\rz", "x " * 9, text_of(1, 70_000)],
     ids=lambda text: repr(text[:12]),
 )
 def test_a_fingerprint_is_the_majority_of_its_shingles(text):
@@ -63,11 +64,11 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, settings):
 
 def test_one_document_of_each_group_stays(spark):
     text = text_of(1, 5000)
-    rows = [(5, text), (5, text), (9, text + " end"), (3, None), (4, " "), (7, "other"), (None, text)]
-    docs = documents(spark, rows)
+    staying = [(5, text), (3, None), (7, "other"), (None, text)]
+    docs = documents(spark, [*staying, (5, text), (9, text + " end"), (4, " ")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter([(5, text), (3, None), (7, "other"), (None, text)])
+    assert bag(kept, "doc_id", "text") == Counter(staying)
 
 
 def test_no_documents_give_no_groups(spark):

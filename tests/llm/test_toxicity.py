@@ -61,7 +61,8 @@ def test_spans_point_at_the_insults_of_every_row(spark, model):
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "grobnik")])
     blank = toxicity.fit_toxicity(docs, labels(spark, [(1, None)]))
-    assert [(row.score < 0.01, row.spans) for row in toxicity.score_toxicity(docs, blank).collect()] == [(True, [])]
+    (row,) = toxicity.score_toxicity(docs, blank).collect()
+    assert row.score < 0.01 and row.spans == []
     assert toxicity.score_toxicity(documents(spark, []), blank).collect() == []
 
 
