@@ -28,10 +28,11 @@ class Chain:
 
 @dataclass(frozen=True)
 class Field:
-    """The weights of a field. A sequence opens as if after tag 0.
+    """The weights of a field, all in favour of tag 1. A sequence opens as if after tag 0.
 
-    ``weights`` favour tag 1 for each of the sorted ``features``, and end with a 0 for all others.
-    ``transitions[i, j]`` favours tag j after tag i.
+    ``weights`` has one for each of the sorted ``features``, and ends with a 0 for all others.
+    ``transitions`` has one for each previous tag. Leaving tag 1 is free, so that a span costs the
+    same at the end of a text as inside it.
     """
 
     features: np.ndarray
@@ -72,11 +73,11 @@ def fit_field(examples: Sequence[tuple[Chain, np.ndarray]]) -> Field:
     tagged = [chain.features[:, tags].ravel() for chain, tags in examples]
     features = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *tagged]))
     # One vector holds all weights, and the field looks at its two parts.
-    parameters = np.zeros(len(features) + 5)
-    field = Field(features, parameters[:-4], parameters[-4:].reshape(2, 2))
+    parameters = np.zeros(len(features) + 3)
+    field = Field(features, parameters[:-2], parameters[-2:])
     tokens = sum(len(tags) for _, tags in examples)
     ones = sum(np.count_nonzero(tags) for _, tags in examples)
-    field.transitions[:, 1] = np.log((ones + 1e-3) / (tokens + 1))
+    field.transitions[:] = np.log((ones + 1e-3) / (tokens + 1))
 
     steps = [(field.slots(chain.features), chain.opens, tags) for chain, tags in examples]
     squares = np.full(len(parameters), 0.1)
@@ -90,19 +91,18 @@ def fit_field(examples: Sequence[tuple[Chain, np.ndarray]]) -> Field:
 def _gradient(field: Field, slots: np.ndarray, opens: np.ndarray, tags: np.ndarray) -> np.ndarray:
     """The observed counts of features and transitions, less the expected ones."""
     pairs = pair_marginals(field.weights[slots].sum(axis=0), field.transitions, opens)
-    surprise = np.tile(tags - pairs[:, 1].sum(axis=0), len(slots))
-    by_feature = np.bincount(slots.ravel(), surprise, minlength=len(field.weights))
+    surprise = tags - pairs[:, 1].sum(axis=0)
+    by_feature = np.bincount(slots.ravel(), np.tile(surprise, len(slots)), len(field.weights))
     by_feature[-1] = 0
-    observed = np.bincount(2 * (np.roll(tags, 1) & ~opens) + tags, minlength=4)
-    forgotten = pairs[1][:, opens].sum(axis=1)
-    expected = pairs.sum(axis=2) + [forgotten, -forgotten]
-    return np.concatenate([by_feature, observed - expected.ravel()])
+    after_one = ((tags & np.roll(tags, 1)) - pairs[1, 1])[~opens].sum()
+    return np.concatenate([by_feature, [surprise.sum() - after_one, after_one]])
 
 
 def pair_marginals(emissions: np.ndarray, transitions: np.ndarray, opens: np.ndarray) -> np.ndarray:
     """Give at ``[i, j, t]`` the probability that token t has tag j and the one before it tag i."""
-    steps = np.exp(transitions)[:, :, None].repeat(len(emissions), axis=2)
-    steps[:, 1] *= np.exp(np.clip(emissions, -_LARGEST_LOGIT, _LARGEST_LOGIT))
+    steps = np.ones((2, 2, len(emissions)))
+    odds = np.exp(np.clip(emissions, -_LARGEST_LOGIT, _LARGEST_LOGIT))
+    steps[:, 1] = np.outer(np.exp(transitions), odds)
     steps[1][:, opens] = steps[0][:, opens]
     forward, backward = _forward_backward(steps)
     steps[1] *= forward

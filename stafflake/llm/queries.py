@@ -47,16 +47,16 @@ def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *details)
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
-    """Fit the quality classifier on a folder's labels, a third of which are held out."""
-    labels = read_labels(docs.sparkSession, data_dir, "quality")
-    return quality.fit_quality(docs, labels.where(~_in_fold(1, 3)))
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """Fit the quality classifier on a folder's labelled documents; a third is held out."""
+    labels = read_labels(spark, data_dir, "quality").where(~_in_fold(1, 3))
+    return quality.fit_quality(read_documents(spark, data_dir), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality, and say whether its label was held out from training."""
-    docs = read_documents(spark, data_dir)
-    return _predictions(quality.score_quality(docs, quality_model(docs, data_dir)), _in_fold(1, 3))
+    scored = quality.score_quality(read_documents(spark, data_dir), quality_model(spark, data_dir))
+    return _predictions(scored, held_out=_in_fold(1, 3))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

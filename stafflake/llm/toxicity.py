@@ -1,12 +1,12 @@
 """Toxic spans and document scores from a conditional random field over words.
 
-Labels mark documents, so they are first carried down to words: a word is labelled toxic if it
-turns up in toxic documents, in many different contexts, far more than chance allows. The field is
-fitted to these tags, and its marginals give both the spans and the measures behind the score.
+The field is fitted to labelled words, and its marginals give both the spans and the measures behind
+a document's score. Where only documents are labelled, ``word_labels`` labels their words first.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +17,20 @@ from stafflake.llm.batches import arrow_schema, slices
 from stafflake.llm.corpus import texts_of
 from stafflake.llm.crf import Chain, Field, fit_field
 from stafflake.llm.training import Calibration, SampleBound, labelled_sample
+from stafflake.llm.word_labels import Spans, label_words
 from stafflake.llm.words import Splitter, Words
 
 _SCORES = "doc_id long, score double, spans array<struct<start: int, end: int, marginal: double>>"
 # A word's features are itself and its stem, which carries over to forms not seen in training.
 _STEM_LETTERS = 5
-_STEP_BYTES = 1 << 18
-# Beliefs before any label is seen: how rare toxic words are, and how often their text is toxic.
-_TOXIC_WORD_ODDS = 1e-4
-_TOXIC_GIVEN_WORD = 0.9
-_LABELLING_PASSES = 3
+
+
+class Example(NamedTuple):
+    """A labelled text, and the spans in code points in which its toxic words start."""
+
+    text: str
+    is_toxic: bool
+    spans: Spans = ()
 
 
 @dataclass(frozen=True)
@@ -57,28 +61,28 @@ def fit_to_texts(
     toxic: Sequence[str], clean: Sequence[str], known_words: Sequence[str] = ()
 ) -> ToxicityModel:
     """Learn from texts that are already in memory."""
-    if not toxic:
+    spans = label_words(toxic, clean, known_words)
+    marked = [Example(text, True, own) for text, own in zip(toxic, spans, strict=True)]
+    return fit_to_examples(marked + [Example(text, False) for text in clean])
+
+
+def fit_to_examples(examples: Sequence[Example]) -> ToxicityModel:
+    """Learn from texts whose toxic words are labelled, for instance by annotators."""
+    if not any(example.is_toxic for example in examples):
         return ToxicityModel(fit_field([]), Calibration(np.zeros(3), -20.0))
-    split = Splitter(keep_punctuation=False)
-    texts = [*toxic, *clean]
-    order = np.random.default_rng(0).permutation(len(texts))
-    steps = np.array_split(order, min(len(texts), 1 + sum(map(len, texts)) // _STEP_BYTES))
-    chains, owners, bounds = [], [], []
-    for step in steps:
-        words = split([texts[index] for index in step])
-        chains.append(_chain(words))
-        owners.append(step[words.text_of_word].astype(np.int32))
+    shuffled = [examples[index] for index in np.random.default_rng(0).permutation(len(examples))]
+    texts, is_toxic, spans = zip(*shuffled)
+    tagged, bounds = [], []
+    for first, words in Splitter(keep_punctuation=False).in_parts(texts):
+        in_span = np.zeros(len(words.letters), dtype=bool)
+        for origin, own in zip(words.text_starts[:-1], spans[first:]):
+            for start, end in own:
+                in_span[origin + start : origin + end] = True
+        tagged.append((_chain(words), in_span[words.starts]))
         bounds.append(words.bounds)
-
-    is_toxic = np.arange(len(texts)) < len(toxic)
-    lexicon = _toxic_words(chains, owners, is_toxic, split(known_words).hashes())
-    tags = [
-        np.isin(chain.features[0], lexicon) & is_toxic[owner]
-        for chain, owner in zip(chains, owners)
-    ]
-    field = fit_field(list(zip(chains, tags)))
-    measures = [_measures(field.marginals(chain), ends) for chain, ends in zip(chains, bounds)]
-    return ToxicityModel(field, Calibration.fit(np.vstack(measures), is_toxic[order], ridge=1.0))
+    field = fit_field(tagged)
+    measures = [_measures(field.marginals(chain), ends) for (chain, _), ends in zip(tagged, bounds)]
+    return ToxicityModel(field, Calibration.fit(np.vstack(measures), np.array(is_toxic), ridge=1.0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, span_threshold: float = 0.5) -> DataFrame:
@@ -127,43 +131,3 @@ def _spans(words: Words, marginals: np.ndarray, threshold: float) -> list[list[t
         span = (*words.span(run[0], run[-1] + 1), round(marginals[run].max(), 9))
         spans[words.text_of_word[run[0]]].append(span)
     return spans
-
-
-def _toxic_words(
-    chains: Sequence[Chain], owners: Sequence[np.ndarray], is_toxic: np.ndarray, known: np.ndarray
-) -> np.ndarray:
-    """Find the words that explain which documents are toxic, by a likelihood ratio each.
-
-    Copies of one toxic document would speak for all its rare words, so a word has only as many
-    witnesses as it has distinct neighbours. Later passes look only at the toxic documents that no
-    word explains yet, among which fewer witnesses are enough.
-    """
-    in_toxic = [is_toxic[owner] for owner in owners]
-    hashes = np.concatenate([chain.features[0][mask] for chain, mask in zip(chains, in_toxic)])
-    texts = np.concatenate([owner[mask] for owner, mask in zip(owners, in_toxic)])
-    vocabulary, words = np.unique(hashes, return_inverse=True)
-    if not len(vocabulary):
-        return known
-
-    def distinct_per_word(indices: np.ndarray, partners: np.ndarray) -> np.ndarray:
-        pairs = np.sort(indices << 32 | partners)
-        return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32, minlength=len(vocabulary))
-
-    clean = np.zeros(len(vocabulary))
-    for chain, owner, mask in zip(chains, owners, in_toxic):
-        found = np.searchsorted(vocabulary, chain.features[0])
-        counts = ~mask & (vocabulary.take(found, mode="clip") == chain.features[0])
-        clean += distinct_per_word(found[counts], owner[counts])
-
-    chosen = np.isin(vocabulary, known)
-    for _ in range(_LABELLING_PASSES):
-        is_open = is_toxic.copy()
-        is_open[texts[chosen[words]]] = False
-        here = is_open[texts]
-        partners = (texts, np.roll(words, 1), np.roll(words, -1))
-        witnesses = np.min([distinct_per_word(words[here], each[here]) for each in partners], 0)
-        by_chance = (is_open.sum() + 1) / (is_open.sum() + (~is_toxic).sum() + 2)
-        evidence = witnesses * np.log(_TOXIC_GIVEN_WORD / by_chance)
-        evidence += clean * np.log((1 - _TOXIC_GIVEN_WORD) / (1 - by_chance))
-        chosen |= (witnesses > 1) & (evidence > -np.log(_TOXIC_WORD_ODDS))
-    return np.union1d(known, vocabulary[chosen])

@@ -1,6 +1,6 @@
 """Finding and hashing the words of many texts at once, in array operations."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,6 +11,7 @@ _BASE = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 # From this code point on, all characters are taken to be letters, as it is itself.
 _LAST_TABULATED = 0x20000
+_PART_CHARS = 1 << 18
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -87,3 +88,10 @@ class Splitter:
         edges = np.flatnonzero(np.diff(is_in_word, prepend=False, append=False))
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         return Words(letters, edges[::2].copy(), edges[1::2].copy(), text_starts)
+
+    def in_parts(self, texts: Sequence[str]) -> Iterator[tuple[int, Words]]:
+        """Split many texts a few at a time; each part comes with the index of its first text."""
+        part_of_text = np.cumsum([len(text) for text in texts]) // _PART_CHARS
+        firsts = np.flatnonzero(np.diff(part_of_text, prepend=-1)).tolist()
+        for first, end in zip(firsts, [*firsts[1:], len(texts)]):
+            yield first, self(texts[first:end])

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from stafflake.llm import crf, queries, toxicity
+from stafflake.llm.toxicity import Example
 from tests.llm.support import documents, labels, prose, stored, text_of
 
 INSULTS = ["grobnik", "zurgle", "flemp"]
@@ -27,12 +28,12 @@ def model():
 
 def test_marginals_equal_a_sum_over_all_taggings():
     chance = np.random.default_rng(1)
-    emissions, transitions = chance.normal(size=9) * 2, chance.normal(size=(2, 2))
+    emissions, transitions = chance.normal(size=9) * 2, chance.normal(size=2)
     opens = np.isin(np.arange(9), [0, 4, 5])
     expected = np.zeros((2, 2, 9))
     for tags in map(np.array, product((0, 1), repeat=9)):
         before = np.concatenate([[0], tags[:-1]])
-        score = emissions @ tags + transitions[before * ~opens, tags].sum()
+        score = (emissions + transitions[before * ~opens]) @ tags
         expected[before, tags, np.arange(9)] += np.exp(score)
     found = crf.pair_marginals(emissions, transitions, opens)
     assert found == pytest.approx(expected / expected.sum(axis=(0, 1)))
@@ -58,6 +59,14 @@ def test_spans_point_at_the_insults_of_every_row(spark, model):
         assert (row.score >= 0.5) == (row.doc_id in wanted)
 
 
+def test_labelled_spans_teach_a_word_that_is_toxic_only_in_a_phrase(spark):
+    examples = [Example(f"so flemp off {text_of(n, 9)}", True, [(3, 12)]) for n in range(40)]
+    examples += [Example(f"day off {text_of(n, 9)}", False) for n in range(40)]
+    docs = documents(spark, [(1, "a day off"), (2, "just flemp off now")])
+    found = sorted(toxicity.score_toxicity(docs, toxicity.fit_to_examples(examples)).collect())
+    assert [[span[:2] for span in row.spans] for row in found] == [[], [(5, 14)]]
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "grobnik")])
     blank = toxicity.fit_toxicity(docs, labels(spark, [(1, None)]))
