@@ -19,7 +19,7 @@ from stafflake.llm.simhash import drop_near_duplicates
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score below 0.5. Without any label, all stay."""
-    return keep_good(docs, quality_model(docs, sf_dir))
+    return keep_good(docs, quality_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
