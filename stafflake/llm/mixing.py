@@ -68,12 +68,14 @@ class Mix:
         """
         middle = F.floor(F.col("size") / 2) - F.col("first_word")
         chosen = self.pieces.where((middle >= 0) & (middle < F.col("words")))
-        return _in_mix_order(_with_rows(chosen, docs, packed(docs))).select("row.*")
+        return _in_mix_order(_joined(chosen, _identified(docs))).select("row.*")
 
     def passages(self, docs: DataFrame) -> DataFrame:
         """Return in order the ``text`` that each ``position`` of a ``shard`` takes of a row."""
-        spaced = F.regexp_extract_all(whole_text(), F.lit(rf"{WORD_PATTERN}[\x20\x09-\x0D]*"), 0)
-        drawn = _with_rows(self.pieces.where(F.col("words") > 0), docs, spaced.alias("spaced"))
+        word_and_space = F.lit(rf"{WORD_PATTERN}[\x20\x09-\x0D]*")
+        spaced = F.regexp_extract_all("row.text", word_and_space, 0).alias("spaced")
+        texts = _identified(docs).select("identity", spaced)
+        drawn = _joined(self.pieces.where(F.col("words") > 0), texts)
         text = F.array_join(F.slice("spaced", F.col("first_word") + 1, "words"), "")
         return _in_mix_order(drawn.withColumn("text", text)).select(
             "shard", "position", "epoch", "source", "doc_id", "first_word", "words", "text"
@@ -189,10 +191,14 @@ def _pieces(placed: DataFrame, draws: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _with_rows(pieces: DataFrame, docs: DataFrame, payload: Column) -> DataFrame:
+def _identified(docs: DataFrame) -> DataFrame:
+    """Give each ``row`` the ``identity`` by which pieces name it, and keep one of repeated rows."""
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _digest()).alias("identity")
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    rows = docs.select(identity, payload).withColumn("copy", copy).where(F.col("copy") == 1)
+    return docs.select(identity, packed(docs)).withColumn("copy", copy).where(F.col("copy") == 1)
+
+
+def _joined(pieces: DataFrame, rows: DataFrame) -> DataFrame:
     wanted = pieces.withColumn("identity", F.struct("doc_id", "digest"))
     return wanted.join(rows.hint("merge"), "identity")
 
