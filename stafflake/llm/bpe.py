@@ -174,7 +174,8 @@ def encode_documents(
     """Give every row its ``doc_id`` and ``token_ids``, and on request their ``decoded`` text.
 
     The ids do not depend on ``leaf_chars``. A text that fits in one leaf is never shuffled. Null
-    and empty texts have no ids, and repeated rows and null ids pass through.
+    and empty texts have no ids, and repeated rows and null ids pass through. Other columns are
+    ignored, and no rows give no rows.
     """
     result_columns = "doc_id long, token_ids array<int>" + (", decoded string" if decoded else "")
 

@@ -42,6 +42,7 @@ def mark_copies(
     ``content`` is the normalised text in UTF-8. Of the rows with equal content exactly one is
     ``kept``, even if rows are repeated: the one with the smallest or largest id, which is the
     ``keep_id`` of them all. A null id loses to any other. Null and empty texts form one group.
+    Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     """
     marked = _marked_rows(docs, normalise, keep)
     return marked.select("doc_id", "keep_id", "group_size", "kept", "content")

@@ -136,6 +136,7 @@ def fingerprint_documents(docs: DataFrame, scheme: Syncmers = Syncmers()) -> Dat
 
     Rows are independent, so repeated rows and null ids pass through. Equal texts get equal
     fingerprints, and so do null, empty and, by words, blank ones. Work is linear in the text.
+    Other columns are ignored, and no rows give no rows.
     """
     anchored = texts_of(docs).select("doc_id", scheme.anchors(F.col("text")).alias("anchors"))
     return anchored.withColumn("fingerprint", as_fingerprint(anchor_set(F.col("anchors"))))

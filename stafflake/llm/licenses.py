@@ -59,7 +59,8 @@ def scan_licenses(
     "All rights reserved" counts only where no other licence is found. Other ties go to the higher
     similarity, then to the least licence and path. A null repository is one repository, a file
     with a null path neither inherits nor bequeaths, and null or empty texts declare nothing.
-    Repeated rows and null ids pass through.
+    Long texts are searched whole. Repeated rows and null ids pass through, other columns are
+    ignored, and no rows give no rows.
     """
     if templates is None:
         templates = built_in_templates(files.sparkSession)

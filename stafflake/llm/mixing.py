@@ -109,7 +109,8 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
 
     A document's size is its number of words. A null source is a source like any other, and one
     without a weight is left out. Null, empty and blank texts are never taken. Repeated rows each
-    count, and so do rows without an id.
+    count, and so do rows without an id. A long text spans many blocks. Other columns are ignored,
+    and no rows give an empty mix.
     """
     spark = docs.sparkSession
     size = F.size(words_of(whole_text())).cast("long").alias("size")

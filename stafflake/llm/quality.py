@@ -69,7 +69,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Give every row its ``doc_id`` and a ``score`` from 0 to 1, higher for better texts.
 
     Rows are independent, so repeated rows and null ids pass through. Null and empty texts show no
-    difference, and get the score that the calibration gives to that.
+    difference, and get the score that the calibration gives to that. Every window of a long text
+    counts. Other columns are ignored, and no rows give no rows.
     """
     return _with_scores(texts_of(docs), model).select("doc_id", "score")
 

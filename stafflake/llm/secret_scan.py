@@ -82,7 +82,8 @@ def scan_secrets(
     - ``live``: one owner's, in however many repositories, and random-looking.
 
     All null owners count as one owner, and an owner's null repositories as one repository. A
-    repeated row repeats its findings but not its ownership. Null and empty texts have no findings.
+    repeated row repeats its findings but not its ownership. Null and empty texts have no findings,
+    and neither has an empty table. Long texts are scanned whole, and other columns are ignored.
     """
     owned = texts_of(
         docs, owner.cast("string").alias("owner"), repository.cast("string").alias("repository")

@@ -94,7 +94,9 @@ def group_fingerprints(prints: DataFrame, settings: SimHash = SimHash()) -> Data
 def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Give every row, repeated or not, its ``doc_id``, ``fingerprint`` and ``component_id``.
 
-    Null, empty and blank texts have the fingerprint 0, which links like any other.
+    Null, empty and blank texts have the fingerprint 0, which links like any other. Every shingle of
+    a long text votes. ``group_fingerprints`` tells what becomes of null and shared ids. Other
+    columns are ignored, and no rows give no rows.
     """
     prints = materialize(fingerprint_documents(docs, settings.shingle_words))
     return group_fingerprints(prints, settings)

@@ -91,6 +91,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, span_threshold: float
     A span is a run of words whose marginals reach the threshold: ``start`` and ``end`` in code
     points, the end excluded, and its highest ``marginal``. Rows are independent, so repeated rows
     and null ids pass through. Null and empty texts score as texts without any toxic word do.
+    A long text is one sequence. Other columns are ignored, and no rows give no rows.
     """
     schema = arrow_schema(_SCORES)
 

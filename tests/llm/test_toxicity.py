@@ -1,5 +1,6 @@
 """The field against enumeration, and toxicity on held-out labels. The insults are made up."""
 
+import os
 import random
 import zlib
 from itertools import product
@@ -80,8 +81,8 @@ def test_a_model_can_be_fitted_to_next_to_nothing(toxic, clean):
     assert np.isfinite(toxicity.fit_to_texts(toxic, clean).calibration.intercept)
 
 
-def test_held_out_labels_are_predicted(spark, medium_dir):
-    folder = medium_dir.replace("sf0.01", "sf0.1")
+def test_held_out_labels_are_predicted(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in stored(folder, "labels")}
     scores = queries.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scores)
