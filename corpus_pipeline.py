@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``
 and ``labels`` tables. All but the last return whole documents with the columns that they were
-given, and all treat odd rows as their operators do. An empty table stays empty.
+given, nulls and extra columns included, whatever those are called. Texts of any length are read
+whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +19,42 @@ from stafflake.llm.simhash import drop_near_duplicates
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score below 0.5. Without any label, all stay."""
+    """Drop the documents that score below 0.5. Without any label, all stay.
+
+    Each row is judged alone by its text, and a null text as an empty one.
+    """
     return keep_good(docs, quality_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. Null counts as empty."""
+    """Keep one row of each text, that with the largest id.
+
+    A null text counts as empty, a null id loses to any other, and of repeated rows one stays.
+    """
     return drop_copies(docs, keep="largest")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that three bits of SimHash on 3-word shingles link."""
+    """Keep the least id of each group that three bits of SimHash on 3-word shingles link.
+
+    Texts without words form one group. Of repeated rows one stays, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix draws it: up to three times, never if wordless."""
+    """Return each document as often as the mix draws it: up to three times, never if wordless.
+
+    A null source is a source of its own, and repeated rows and rows without an id each count.
+    """
     return standard_mix(docs).documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, its ``doc_id``, ``token_ids`` and ``n_tokens``."""
+    """Give every row, repeated or not, its ``doc_id``, ``token_ids`` and ``n_tokens``.
+
+    Null and empty texts have no tokens, and a null id stays null.
+    """
     encoded = encode_documents(docs, Codec(TOKENIZER_FILE))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
