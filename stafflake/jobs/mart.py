@@ -9,9 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stafflake import files
 from stafflake.days import Day
+from stafflake.errors import MissingDataError
 from stafflake.frames import materialize, small_frame
 from stafflake.functions.events import detail, details_digest
+from stafflake.labels import GOLD
 from stafflake.lake import Lake
 from stafflake.operators.joins import attach
 from stafflake.operators.numbering import number_in_order
@@ -46,7 +49,7 @@ class Dimension:
     def table(self, lake: Lake) -> VersionedTable:
         """Return the stored keys and labels."""
         schema = record(**{self.key: LONG, self.label: TEXT})
-        return VersionedTable(lake.spark, lake.path("gold", self.name), schema)
+        return VersionedTable(lake.spark, lake.path(GOLD, self.name), schema)
 
     @property
     def fields(self) -> tuple[str, str, str]:
@@ -64,7 +67,7 @@ def load_movement_mart(lake: Lake, day: Day) -> None:
     New labels are numbered in code point order. Loading a day again, even after a stop halfway,
     adds only what is missing.
     """
-    fact_name, fact_path = lake.table_name(MOVEMENT_FACT), lake.path("gold", MOVEMENT_FACT)
+    fact_path = lake.path(GOLD, MOVEMENT_FACT)
     labels = (detail(field).alias(field) for field in ROLES.fields + DEPARTMENTS.fields)
     sent = typed_movements(lake.raw_movements(day)).withColumn(_DIGEST, details_digest())
     stored = read_table_or_empty(lake.spark, fact_path, _STORED).select(*_IDENTITY)
@@ -76,7 +79,16 @@ def load_movement_mart(lake: Lake, day: Day) -> None:
         register_table(table, lake.table_name(dimension.name))
         keyed = _with_keys(keyed, dimension, table.read())
     append_table(keyed.select(*_STORED.names), fact_path)
-    register_folder(lake.spark, fact_name, _PUBLISHED, fact_path, home=lake.path("gold"))
+    published_movements(lake)
+
+
+def published_movements(lake: Lake) -> DataFrame:
+    """Read the lake's movement fact by name, making the name known to this session first."""
+    name, path = lake.table_name(MOVEMENT_FACT), lake.path(GOLD, MOVEMENT_FACT)
+    if not files.exists(lake.spark, path):
+        raise MissingDataError(f"{path} has not been written yet")
+    register_folder(lake.spark, name, _PUBLISHED, path, home=lake.path(GOLD))
+    return lake.spark.table(name)
 
 
 def _add_labels(table: VersionedTable, dimension: Dimension, events: DataFrame) -> None:

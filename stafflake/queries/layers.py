@@ -132,4 +132,4 @@ def publish_movement_mart(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     lake = dataset(spark, data_dir).bronze_lake()
     for day in lake.movement_days():
         mart.load_movement_mart(lake, day)
-    return spark.table(lake.table_name(mart.MOVEMENT_FACT))
+    return mart.published_movements(lake)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stafflake.errors import ForeignFilesError
+from stafflake.errors import ForeignFilesError, NotConvergedError
 from stafflake.frames import small_frame
 from stafflake.labels import PROMOTION
 from stafflake.models import attrition
@@ -107,6 +107,24 @@ def test_degenerate_histories_still_give_results(spark, tmp_path, history):
     assert attrition.odds_ratios(frame).count() == 5
 
 
+def test_the_area_under_the_curve_uses_every_score(spark):
+    scores = spark.range(5000, numPartitions=1).selectExpr(
+        "(id + 1) / 5002 AS leave_probability", "pmod(hash(id), 9000) < id AS left_within_year"
+    )
+    rows = scores.toPandas()
+    exact = area_under_roc(rows.leave_probability, rows.left_within_year)
+    assert attrition.evaluate(scores).first().area_under_roc == pytest.approx(exact, abs=1e-12)
+
+
+def test_a_fit_that_has_not_converged_is_not_used(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(attrition, "_MOST_STEPS", 2)
+    rows = [(HELD_OUT, n, 20 + n, 37 * n % 999, 91 * n % 777, n % 4, n % 5 == 0) for n in range(40)]
+    history = small_frame(spark, rows, AT_CUTOFFS)
+    with pytest.raises(NotConvergedError):
+        attrition.train(history, str(tmp_path))
+    assert bag(attrition.odds_ratios(history), "odds_ratio") == {(None,): 5}
+
+
 def test_a_model_replaces_only_an_earlier_model(spark, tmp_path):
     history = small_frame(spark, [(HELD_OUT, 1, 30, 400, 400, 1, False)], AT_CUTOFFS)
     for _ in range(2):

@@ -10,6 +10,7 @@ from stafflake.queries import upkeep
 from stafflake.queries.dataset import Dataset
 from stafflake.tables.events import EventTable
 from stafflake.tables.versioned import VersionedTable
+from tests.odd_tables import MOVEMENT_DAYS
 from tests.support import DAY_1, DAY_2, DAY_3, bag, employee, event, land, values
 
 
@@ -34,6 +35,11 @@ def test_compaction_leaves_one_copy_and_one_file_per_date(lake):
     assert bag(second, "rows_before", "rows_after") == Counter([(2, 2), (1, 1)])
 
 
+def test_each_feed_is_appended_on_its_own_and_leaves_its_own_files(spark, odd_dir):
+    lake = upkeep._lake_with_every_feed_appended(Dataset(spark, odd_dir))
+    assert len(stored_files(lake.silver_movements.read(), "2021-09-24")) == len(MOVEMENT_DAYS)
+
+
 def test_compaction_merges_small_files_and_leaves_tidy_dates_alone(lake):
     land(lake, DAY_1, events=[event(1, day="2020-01-01"), event(2, day="2021-01-01")])
     land(lake, DAY_2, events=[event(3, day="2021-01-01")])
