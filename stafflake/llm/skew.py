@@ -37,11 +37,14 @@ class HotKeys:
         """Pick the hot keys from a frame with one row per key and its ``count``."""
         spark = counts.sparkSession
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        large = counts.where(F.col("count") > _LEAST_ROWS_PER_PIECE).select(*keys, "count")
-        largest = large.orderBy(F.desc("count"), *keys).limit(tasks).collect()
-        share = max(_LEAST_ROWS_PER_PIECE, sum(row[-1] for row in largest) / tasks)
-        hot = [(*key, math.ceil(count / share)) for *key, count in largest if count > share]
-        return cls(keys, small_frame(spark, hot, large.withColumnRenamed("count", _PIECES).schema))
+        # Keys with few rows count only towards the total, as one row without a key.
+        large_key = F.when(F.col("count") > _LEAST_ROWS_PER_PIECE, F.struct(*keys)).alias("key")
+        sizes = counts.groupBy(large_key).agg(F.sum("count").alias("rows"))
+        largest = sizes.orderBy(F.desc("rows"), "key").take(tasks + 1)
+        share = max(_LEAST_ROWS_PER_PIECE, sum(rows for _, rows in largest) / tasks)
+        hot = [(*key, math.ceil(rows / share)) for key, rows in largest if key and rows > share]
+        schema = counts.select(*keys, F.col("count").alias(_PIECES)).schema
+        return cls(keys, small_frame(spark, hot, schema))
 
     def only(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of hot keys."""
