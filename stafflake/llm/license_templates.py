@@ -28,6 +28,17 @@ _ONE_LINERS = (
     "This work is licensed under the {}.",
 )
 
+# The titles with which the long licences' own texts open.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+}
+
 # The granting sentences of the licences' own texts and recommended headers.
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
@@ -83,6 +94,7 @@ _GRANTS = {
 
 TEMPLATES = (
     *_GRANTS.items(),
+    *_TITLES.items(),
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
     *(
         (license_id, wording.format(name))

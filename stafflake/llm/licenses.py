@@ -22,6 +22,9 @@ _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/]*|\.(md|txt|rst|les
 # Parts of the words by which a sentence shows that it is about licensing.
 _CUES = ("licen", "rights reserved", "public domain", "permission", "redistribut", "free software")
 _SENTENCE_END = r"\.\s+(?=\D)|\n[^\w\n]*\n|\n(?=[^\w\n]*(SPDX|Copyright|Licen|Released|This))"
+_FIRST_PARAGRAPH = r"(?s)\S.*?(?=\n\s*\n|\z)"
+# Related licences differ by a word or a version in their titles, so these must match closely.
+_LEAST_TITLE_SIMILARITY = 0.9
 
 
 def built_in_templates(spark: SparkSession) -> DataFrame:
@@ -65,10 +68,10 @@ def scan_licenses(
     if templates is None:
         templates = built_in_templates(files.sparkSession)
     rows = materialize(_with_evidence(files))
-    evidence = rows.where(F.size("evidence") > 0).select("digest", "evidence").distinct()
-    passages = evidence.select("digest", F.posexplode("evidence").alias("part", "text"))
+    passages = rows.select("digest", F.inline("evidence")).distinct()
     similar = template_similarities(passages, ["digest", "part"], templates)
-    is_similar = F.col("similarity") >= least_similarity
+    needed = F.when(F.col("part") == "title", _LEAST_TITLE_SIMILARITY).otherwise(least_similarity)
+    is_similar = F.col("similarity") >= needed
     best = similar.where(is_similar).groupBy("digest").agg(_best_match().alias("own"))
 
     matched = salted_join(rows.drop("evidence"), best, ["digest"], by=["doc_id", "path"])
@@ -133,18 +136,23 @@ def template_similarities(passages: DataFrame, keys: list[str], templates: DataF
 
 
 def _with_evidence(files: DataFrame) -> DataFrame:
-    """Keep of each file its place, and the texts to match: its header, and a licence file whole."""
+    """Keep of each file its place and header, and of a licence file its whole text and title."""
     path = F.col("path").cast("string")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     names = F.filter(F.split(path, "/"), lambda name: ~name.isin("", "."))
-    evidence = F.array(header_of(whole_text()), F.when(is_license_file, whole_text()))
+    whole = F.when(is_license_file, whole_text())
+    title = F.regexp_extract(whole, _FIRST_PARAGRAPH, 0)
+    parts = {"header": header_of(whole_text()), "whole": whole, "title": title}
+    evidence = F.array(
+        *(F.struct(F.lit(part).alias("part"), text.alias("text")) for part, text in parts.items())
+    )
     return files.select(
         F.col("doc_id").cast("long"),
         F.col("repository").cast("string"),
         path,
         F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0))).alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.array_compact(evidence).alias("evidence"),
+        F.filter(evidence, lambda part: part["text"].isNotNull()).alias("evidence"),
     ).withColumn("digest", F.md5(F.to_json("evidence")))
 
 

@@ -21,12 +21,14 @@ GPL_HEADER = fill(
     initial_indent="# ",
     subsequent_indent="# ",
 )
+GPL_TITLE = "\n   GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n"
 PUBLIC_DOMAIN = "This is free and unencumbered software released into the public domain."
 APACHE = "Licensed under the Apache License, Version 2.0."
 
 
 def test_files_declare_or_inherit_their_licence(spark):
     long = f"{text_of(1, 200_000)}\nLicensed under CC BY-NC 4.0."
+    clauses = " ".join(f"This licence says {text_of(seed, 30)}." for seed in range(40))
     cases = [
         ("a", "LICENSE", MIT_TEXT, "MIT", "license_file", "LICENSE"),
         ("a", "src/deep/x.py", None, "MIT", "inherited", "LICENSE"),
@@ -45,6 +47,7 @@ def test_files_declare_or_inherit_their_licence(spark):
         ("b", "d", "All rights reserved.", PROPRIETARY, "header", "d"),
         ("b", "e", f"All rights reserved.\n{APACHE}", "Apache-2.0", "header", "e"),
         ("b", "f", long, "CC-BY-NC-4.0", "header", "f"),
+        ("c", "COPYING", GPL_TITLE + clauses, "GPL-3.0", "license_file", "COPYING"),
         (None, "UNLICENSE", PUBLIC_DOMAIN, "Unlicense", "license_file", "UNLICENSE"),
         *((None, f"{n}/x", "", "Unlicense", "inherited", "UNLICENSE") for n in range(300)),
     ]
