@@ -8,16 +8,19 @@ import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 19
+_BYTES_PER_LIST_ITEM = 16
 
 
-def slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text, or one longer text."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches to about half a megabyte of a text or list column, or to one larger row."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        slice_of_row = np.cumsum(sizes, dtype=np.int64) // limit
+        values = batch[column]
+        if pa.types.is_nested(values.type):
+            sizes = pc.multiply(pc.list_value_length(values), _BYTES_PER_LIST_ITEM)
+        else:
+            sizes = pc.binary_length(values)
+        slice_of_row = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // _SLICE_BYTES
         starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)

@@ -1,12 +1,11 @@
 """Substring deduplication: passages that repeat, word for word or nearly, across documents.
 
-Documents are seeded with the minimisers of their word k-mers. Each seed is joined to its first
-occurrence in the corpus alone, so a passage held n times gives n - 1 matches and never all pairs.
-A document's matches with each source are chained, and only the text around chains is aligned.
+Documents are seeded with the minimisers of their word k-mers. A document's matches with each source
+are chained, and only the text around chains is fetched and aligned.
 
 A seed's first holder may have too little of a passage that two later documents share. A second
-pass closes that gap: wherever all seeds had been seen before, yet no exact passage came of it,
-every run of the least passage length is a seed of its own.
+pass closes that gap. Where all seeds had been seen before, yet words are left uncovered, every run
+of the least passage length is a seed of its own.
 """
 
 from collections import defaultdict
@@ -15,22 +14,25 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stafflake.frames import materialize, spread
-from stafflake.llm import chaining
+from stafflake.frames import materialize
+from stafflake.llm import chaining, seeds
 from stafflake.llm.batches import arrow_schema, batch_of_rows, slices
 from stafflake.llm.chaining import Anchor
 from stafflake.llm.corpus import packed, texts_of
-from stafflake.llm.skew import SALT, HotKeys
-from stafflake.llm.words import RunHashes, Splitter, Words
-
-_SEEDS = "seed long, doc_id long, position int, is_first boolean, is_sought boolean"
+from stafflake.llm.excerpts import with_excerpts
+from stafflake.llm.skew import HotKeys
+from stafflake.llm.words import Splitter
+
+# Kinds of region: a chain with its margins, a stretch in which every seed was seen before, an
+# anchor inside such a stretch, and an aligned passage with or without edits.
+_CHAIN, _STRETCH, _LEAD, _INEXACT, _EXACT = range(5)
+_RANGES = "doc_id long, first int, last int, is_sought boolean"
 _REGIONS = (
-    "doc_id long, first int, last int, source_doc_id long, source_first int, source_last int, "
-    "anchors array<array<int>>"
+    "doc_id long, kind int, first int, last int, source_doc_id long, source_first int, "
+    "source_last int, anchors array<array<int>>"
 )
 _PASSAGES = (
     "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, "
@@ -73,22 +75,24 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
     A row has the passage (``doc_id``, ``start``, ``end``, in code points with the end excluded),
     its source likewise, and its numbers of ``words`` and ``edits``. Words end at white space, and
-    case is ignored. Every exact repeat of ``least_words`` words lies inside a listed passage;
-    inexact ones are found as far as their seeds survive. Passages may overlap.
+    case is ignored. The passages cover every exact repeat of ``least_words`` words; inexact ones
+    are found as far as their seeds survive. Passages may overlap, but none lies inside another.
 
     Repeats within one document are not listed, nor are rows without an id or with a short, empty
-    or null text. Rows that share an id are one document, with the greatest of their texts.
+    or null text. Rows that share an id are one document, with the greatest of their texts. Long
+    texts are searched whole, other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    regions = materialize(_chained(_repeated_seeds(_minimisers(texts, search)), search))
-    involved = regions.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
-    texts = materialize(texts.join(involved.distinct().hint("shuffle_hash"), "doc_id", "left_semi"))
+    sparse = seeds.minimisers(texts, search.seed_words, search.stride, search.least_words)
+    regions = materialize(_regions(seeds.match_seeds(sparse), search))
+    texts = _involved(texts, regions)
     found = materialize(_aligned(regions, texts, search))
 
-    exact = replace(search, seed_words=search.least_words, stride=1)
-    leftovers = _leftover_seeds(regions.where(F.isnull("source_doc_id")), found, texts, exact)
-    missed = _aligned(materialize(_chained(_repeated_seeds(leftovers), exact)), texts, exact)
-    return found.union(materialize(missed)).drop("first_word")
+    exact = replace(search, seed_words=search.least_words, stride=1, longest_gap=0)
+    dense = seeds.every_run(texts, _open_runs(regions, found, exact.seed_words), exact.seed_words)
+    regions = materialize(_regions(seeds.match_seeds(dense), exact).where(F.col("kind") == _CHAIN))
+    missed = _aligned(regions, _involved(texts, regions), exact)
+    return materialize(_outermost(found.union(missed).drop("first_word")))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -117,104 +121,33 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return joined.select(F.col("row").withField("text", rest).alias("row")).select("row.*")
 
 
-def _k_mers(words: Words, length: int) -> np.ndarray:
-    """Hash the run of words from each word on. Runs that leave their text mean nothing."""
-    starts = np.arange(len(words.starts))
-    return RunHashes(words.hashes())(starts, np.minimum(starts + length, len(starts)))
-
-
-def _words_left(words: Words) -> np.ndarray:
-    """Count for each word how many its text has from it on."""
-    return words.bounds[1:][words.text_of_word] - np.arange(len(words.starts))
-
-
-def _seed_batch(
-    doc_ids: pa.Array, words: Words, seeds: np.ndarray, places: np.ndarray, is_sought: np.ndarray
-) -> list:
-    texts = words.text_of_word[places]
-    is_first = np.zeros(len(places), dtype=bool)
-    is_first[np.unique(seeds + texts.astype(np.uint64), return_index=True)[1]] = True
-    positions = (places - words.bounds[texts]).astype(np.int32)
-    return [seeds.view(np.int64), doc_ids.take(texts), positions, is_first, is_sought]
-
+def _involved(texts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Store the texts that regions name, so that the others are never shuffled again."""
+    named = regions.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
+    return materialize(texts.join(named.distinct().hint("shuffle_hash"), "doc_id", "left_semi"))
 
-def _minimisers(texts: DataFrame, search: Search) -> DataFrame:
-    schema = arrow_schema(_SEEDS)
 
-    def seed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = Splitter(keep_punctuation=True)
-        for batch in slices(batches):
-            words = split(batch["text"].to_pylist())
-            is_long = (np.diff(words.bounds) >= search.least_words)[words.text_of_word]
-            windows = np.flatnonzero(is_long & (_words_left(words) >= search.window))
-            if len(windows):
-                k_mers = _k_mers(words, search.seed_words)
-                least = windows + sliding_window_view(k_mers, search.stride).argmin(axis=1)[windows]
-                places = least[np.diff(least, prepend=-1) > 0]
-                columns = _seed_batch(batch["doc_id"], words, k_mers[places], places, places >= 0)
-                yield pa.record_batch(columns, schema=schema)
-
-    return spread(texts).mapInArrow(seed, _SEEDS)
-
-
-def _leftover_seeds(
-    stretches: DataFrame, found: DataFrame, texts: DataFrame, search: Search
-) -> DataFrame:
-    """Seed the runs of stretches that are no exact copy; those in no passage at all are sought."""
-    schema, length = arrow_schema(_SEEDS), search.seed_words
-    stretch, inexact, exact = range(3)
-    marks = stretches.select("doc_id", F.array(F.lit(stretch), "first", "last").alias("mark"))
-    kind = F.when(F.col("edits") == 0, exact).otherwise(inexact)
-    last = F.col("first_word") + F.col("words")
-    marks = marks.union(found.select("doc_id", F.array(kind, "first_word", last)))
-
-    def seed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = Splitter(keep_punctuation=True)
-        for batch in slices(batches):
-            words = split(batch["text"].to_pylist())
-            inside = np.zeros((3, len(words.starts)), dtype=bool)
-            for low, high, spans in zip(words.bounds, words.bounds[1:], batch["marks"].to_pylist()):
-                for kind, first, last in spans:
-                    inside[kind, low:high][first : max(0, last - length + 1)] = True
-            fits = _words_left(words) >= length
-            places = np.flatnonzero(fits & inside[stretch] & ~inside[exact])
-            seeds, is_sought = _k_mers(words, length)[places], ~inside[inexact][places]
-            columns = _seed_batch(batch["doc_id"], words, seeds, places, is_sought)
-            yield pa.record_batch(columns, schema=schema)
-
-    per_document = marks.groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
-    return texts.join(per_document.hint("merge"), "doc_id").mapInArrow(seed, _SEEDS)
-
-
-def _repeated_seeds(seeds: DataFrame) -> DataFrame:
-    """Join each sought seed to its first occurrence in the corpus, unless it is that one."""
-    seeds = materialize(seeds)
-    firsts = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source"),
-        F.min_by("position", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_position"),
-        F.count("*").alias("count"),
-        F.bool_or("is_sought").alias("is_wanted"),
-    )
-    firsts = materialize(firsts.where((F.col("count") > 1) & F.col("is_wanted")))
-    hot = HotKeys.from_counts(firsts, ["seed"])
-    joined = hot.join(seeds.where("is_sought"), firsts, by=["doc_id", "position"], how="inner")
-    return joined.where("doc_id != source OR position != source_position")
+def _outermost(passages: DataFrame) -> DataFrame:
+    longest_first = ["start", F.desc("end"), "edits", *passages.columns]
+    in_order = Window.partitionBy("doc_id").orderBy(*longest_first)
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_outermost = F.col("end") > F.coalesce("reached", F.lit(0))
+    return passages.withColumn("reached", reached).where(is_outermost).drop("reached")
 
 
-def _chained(matches: DataFrame, search: Search) -> DataFrame:
-    """Give each document the regions of its chains, and without a source its ``_stretches``."""
+def _regions(matches: DataFrame, search: Search) -> DataFrame:
+    """Turn each document's seed matches into its chains, stretches and leads, in word positions."""
     schema = arrow_schema(_REGIONS)
 
-    def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "matches"):
             fields = np.stack([field.to_numpy() for field in batch["matches"].flatten().flatten()])
-            per_document = np.hsplit(fields, np.cumsum(batch["matches"].value_lengths()))
-            rows = []
-            for doc_id, own in zip(batch["doc_id"].to_pylist(), per_document):
-                stretches = _stretches(own[0].tolist(), search)
-                rows += [(doc_id, *span, None, None, None, None) for span in stretches]
-                foreign = own[:, own[1] != doc_id].T.tolist()
-                rows += [(doc_id, *region) for region in _regions(foreign, search)]
+            per_document = np.split(fields.T, np.cumsum(batch["matches"].value_lengths()))
+            rows = [
+                (doc_id, *region)
+                for doc_id, own in zip(batch["doc_id"].to_pylist(), per_document)
+                for region in (*_chains(doc_id, own, search), *_stretches(doc_id, own, search))
+            ]
             yield batch_of_rows(rows, schema)
 
     match = F.struct("position", "source", "source_position")
@@ -222,77 +155,124 @@ def _chained(matches: DataFrame, search: Search) -> DataFrame:
     per_document = matches.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(match)).alias("matches"), seeded.alias("seeded")
     )
-    return per_document.where(F.col("seeded") >= search.least_seeded).mapInArrow(chain, _REGIONS)
+    return per_document.where(F.col("seeded") >= search.least_seeded).mapInArrow(describe, _REGIONS)
 
 
-def _stretches(positions: Sequence[int], search: Search) -> Iterator[tuple[int, int]]:
-    """Yield the spans in which every seed may have been seen before, as in any exact repeat."""
-    runs = chaining.merge_seeds(zip(positions, positions), search.seed_words, search.stride)
-    for run in runs:
+def _anchors(
+    doc_id: int, matches: np.ndarray, search: Search
+) -> Iterator[tuple[int, list[Anchor]]]:
+    """Yield each other document that the matches name, with the anchors that they merge into."""
+    by_source = defaultdict(list)
+    for position, source, source_position in matches.tolist():
+        by_source[source].append((position, source_position))
+    by_source.pop(doc_id, None)
+    for source, pairs in by_source.items():
+        yield source, chaining.merge_seeds(pairs, search.seed_words, search.stride)
+
+
+def _chains(doc_id: int, matches: np.ndarray, search: Search) -> Iterator[tuple]:
+    """Chain a document's matches by source, and put a margin around the chains worth aligning."""
+    chains = [
+        (part[0].start, part[-1].end, source, part)
+        for source, anchors in _anchors(doc_id, matches, search)
+        for whole in chaining.chain_anchors(anchors, search.gap_cost)
+        for part in chaining.split_at_gaps(whole, search.longest_gap)
+        if part[-1].end - part[0].start >= search.least_seeded
+    ]
+    margin = search.least_words
+    for start, end, source, chain in _least_cover(chains):
+        first, source_first = max(0, start - margin), max(0, chain[0].source_start - margin)
+        last, source_last = end + margin, chain[-1].source_end + margin
+        anchors = [(at - first, source_at - source_first, size) for at, source_at, size in chain]
+        yield _CHAIN, first, last, source, source_first, source_last, anchors
+
+
+def _stretches(doc_id: int, matches: np.ndarray, search: Search) -> Iterator[tuple]:
+    """Yield the stretches, in one of which any exact repeat must lie, and their leads."""
+    positions, slack = matches[:, 0], search.stride - 1
+    on_one_diagonal = ((position, position) for position in positions.tolist())
+    for run in chaining.merge_seeds(on_one_diagonal, search.seed_words, search.stride):
         if run.length >= search.least_seeded:
-            yield max(0, run.start - search.stride + 1), run.end + search.stride - 1
+            yield _STRETCH, max(0, run.start - slack), run.end + slack, None, None, None, None
+            inside = matches[slice(*np.searchsorted(positions, [run.start, run.end]))]
+            for source, anchors in _anchors(doc_id, inside, search):
+                for start, source_start, length in anchors:
+                    yield _LEAD, start, start + length, source, source_start, None, None
 
 
-def _regions(matches: Iterable[Sequence[int]], search: Search) -> Iterator[tuple]:
-    """Chain a document's matches by source, and give each chain that no other spans a margin."""
-    by_source = defaultdict(list)
-    for position, source, source_position in matches:
-        by_source[source].append((position, source_position))
-    chains = []
-    for source, seeds in by_source.items():
-        anchors = chaining.merge_seeds(seeds, search.seed_words, search.stride)
-        for whole in chaining.chain_anchors(anchors, search.gap_cost):
-            for part in chaining.split_at_gaps(whole, search.longest_gap):
-                if part[-1].end - part[0].start >= search.least_seeded:
-                    chains.append((part[0].start, -part[-1].end, source, part))
-    covered, margin = 0, search.least_words
-    for _, _, source, chain in sorted(chains):
-        head, tail = chain[0], chain[-1]
-        if tail.end > covered:
-            covered = tail.end
-            first, source_first = max(0, head.start - margin), max(0, head.source_start - margin)
-            anchors = [(at - first, source_at - source_first, size) for at, source_at, size in chain]
-            yield first, tail.end + margin, source, source_first, tail.source_end + margin, anchors
-
-
-def _with_excerpts(regions: DataFrame, texts: DataFrame, side: str, hot: HotKeys) -> DataFrame:
-    """Add the ``excerpt`` that one side of each region covers, and its ``offset`` in the text.
-
-    A text is sorted ahead of the regions that ask for it. It is thus sent to Python and split into
-    words once per task, where a join would do so once per region.
+def _least_cover(spans: Iterable[tuple]) -> list[tuple]:
+    """Pick the fewest of some ``(start, end, ...)`` that cover all that the others do.
+
+    A word repeated n times matches at every shift, and would otherwise be aligned n times.
     """
-    doc_id, first, last = (side + name for name in ("doc_id", "first", "last"))
-    offered = hot.replicate(texts.withColumnRenamed("doc_id", doc_id))
-    asked = hot.scatter(regions, by=["doc_id", "first", "source_first"])
-    queue = asked.unionByName(offered, allowMissingColumns=True).repartition(doc_id, SALT)
-    result = regions.withColumns({f"{side}offset": F.lit(0), f"{side}excerpt": F.lit("")}).schema
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, text, words = Splitter(keep_punctuation=True), "", None
-        for batch in slices(batches):
-            offsets, excerpts = [], []
-            for new_text, low, high in zip(*batch.select(["text", first, last]).to_pydict().values()):
-                if new_text is not None:
-                    text, words = new_text, None
-                    continue
-                words = words or split([text])
-                high = min(high, len(words.starts))
-                start, end = words.span(low, high) if low < high else (0, 0)
-                offsets.append(start)
-                excerpts.append(text[start:end])
-            answered = batch.filter(batch["text"].is_null()).drop_columns([SALT, "text"])
-            more = [pa.array(offsets, pa.int32()), pa.array(excerpts, pa.string())]
-            yield pa.record_batch(answered.columns + more, names=result.names)
-
-    ordered = queue.sortWithinPartitions(doc_id, SALT, F.asc_nulls_last("text"))
-    return ordered.mapInArrow(cut, result)
+    chosen: list[tuple] = []
+    for span in sorted(spans, key=lambda span: (span[0], -span[1], span[2:])):
+        if not chosen or span[1] > chosen[-1][1]:
+            if len(chosen) > 1 and span[0] <= chosen[-2][1]:
+                chosen.pop()
+            chosen.append(span)
+    return chosen
+
+
+def _open_runs(regions: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """List as ranges the runs of words that the second pass has to seed."""
+    schema = arrow_schema(_RANGES)
+    covered = found.select(
+        "doc_id",
+        F.when(F.col("edits") == 0, _EXACT).otherwise(_INEXACT).alias("kind"),
+        F.col("first_word").alias("first"),
+        (F.col("first_word") + F.col("words")).alias("last"),
+    )
+    marks = regions.where(F.col("kind") != _CHAIN).unionByName(covered, allowMissingColumns=True)
+    mark = F.array("kind", "first", "last", "source_doc_id", "source_first")
+
+    def plan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "marks"):
+            documents = zip(batch["doc_id"].to_pylist(), batch["marks"].to_pylist())
+            rows = [row for doc_id, own in documents for row in _runs_to_seed(doc_id, own, length)]
+            yield batch_of_rows(rows, schema)
+
+    per_document = marks.groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
+    return per_document.mapInArrow(plan, _RANGES)
+
+
+def _runs_to_seed(doc_id: int, marks: Sequence[Sequence[int]], length: int) -> Iterator[tuple]:
+    """Seek the runs in stretches that have an uncovered word, and offer all that may answer one.
+
+    Take the first occurrence of a sought run. Either one of its seeds first occurs there too, and
+    then a lead of the sought run points at it. Or it lies in a stretch of its own document, though
+    in no exact passage, since nothing precedes it.
+    """
+
+    def as_ranges(owner: int, starts: np.ndarray, is_sought: bool) -> Iterator[tuple]:
+        for run in filter(len, np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1)):
+            yield owner, int(run[0]), int(run[-1]) + 1, is_sought
+
+    size = max(last for _, _, last, _, _ in marks)
+    is_covered, is_run_in = np.zeros(size, dtype=bool), np.zeros((_EXACT + 1, size), dtype=bool)
+    for kind, first, last, _, _ in marks:
+        is_run_in[kind, first : max(0, last - length + 1)] = True
+        if kind in (_INEXACT, _EXACT):
+            is_covered[first:last] = True
+    offered = np.flatnonzero(is_run_in[_STRETCH] & ~is_run_in[_EXACT])
+    uncovered_before = np.concatenate([[0], np.cumsum(~is_covered)])
+    sought = offered[uncovered_before[offered + length] > uncovered_before[offered]]
+    yield from as_ranges(doc_id, offered, False)
+    yield from as_ranges(doc_id, sought, True)
+    for kind, first, last, source, source_first in marks:
+        if kind == _LEAD:
+            shift = source_first - first
+            low, high = sought.searchsorted([max(first - length + 1, -shift), last])
+            if low < high:
+                yield from as_ranges(source, sought[low:high] + shift, False)
 
 
 def _aligned(regions: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     schema = arrow_schema(_PASSAGES)
-    chains = with_texts = regions.where(F.isnotnull("source_doc_id"))
+    chains = with_texts = regions.where(F.col("kind") == _CHAIN)
     for side in ("", "source_"):
-        with_texts = _with_excerpts(with_texts, texts, side, HotKeys.of(chains, [f"{side}doc_id"]))
+        hot = HotKeys.of(chains, [f"{side}doc_id"])
+        with_texts = with_excerpts(with_texts, texts, side, hot, spread_by=["doc_id", "first"])
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = Splitter(keep_punctuation=True)
@@ -300,7 +280,7 @@ def _aligned(regions: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
             rows = [row for region in batch.to_pylist() for row in _passages(region, split, search)]
             yield batch_of_rows(rows, schema)
 
-    return with_texts.mapInArrow(align, _PASSAGES).distinct()
+    return with_texts.mapInArrow(align, _PASSAGES)
 
 
 def _passages(region: dict, split: Splitter, search: Search) -> Iterator[tuple]:

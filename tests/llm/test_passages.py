@@ -99,11 +99,42 @@ def test_exact_and_edited_passages_are_found_and_cut(spark):
     cleaned = passages.remove_passages(docs, repeats)
     assert cleaned.columns == docs.columns
     rest = f"{' '.join(prose(4, 30))}  {' '.join(prose(5, 30))}"
-    assert bag(cleaned.where("doc_id IN (1, 2, 8, 9) OR doc_id IS NULL"), "doc_id", "text") == Counter(
+    shown = cleaned.where("doc_id IN (1, 2, 8, 9) OR doc_id IS NULL")
+    assert bag(shown, "doc_id", "text") == Counter(
         [(1, texts[1]), (2, rest), (2, rest), (8, ""), (9, None), (None, texts[2])]
     )
 
 
+def test_a_long_run_of_one_word_is_cut_out_in_few_passages(spark):
+    docs = documents(spark, [(1, "ha " * 60), (2, "so " + "ha " * 3000 + "there")])
+    repeats = passages.find_passages(docs)
+    assert repeats.count() <= 3000 / 25
+    rest = passages.remove_passages(docs, repeats).where("doc_id = 2").first().text
+    assert rest.split() == ["so", "there"]
+
+
+def test_every_exact_repeat_in_a_patchwork_of_edited_fragments_is_covered(spark):
+    chance = random.Random(5)
+    pool = [*(prose(seed, 150) for seed in range(12)), ["a"] * 70, prose(99, 7) * 12]
+    for _ in range(400):
+        patchwork = []
+        for source in chance.choices(pool, k=chance.randint(1, 4)):
+            fragment = source[chance.randrange(len(source)) :][: chance.randint(20, 120)]
+            patchwork += fragment + prose(chance.random(), chance.choice([0, 1, 20]))
+        pool.append(patchwork)
+    chance.shuffle(pool)
+    texts = [" ".join(words) for words in pool]
+    covered = defaultdict(set)
+    for row in passages.find_passages(documents(spark, list(enumerate(texts)))).collect():
+        first = texts[row.doc_id].count(" ", 0, row.start)
+        covered[row.doc_id].update(range(first, first + row.words))
+    first_holders = {}
+    for doc_id, words in enumerate(pool):
+        for at in range(len(words) - 49):
+            if first_holders.setdefault(tuple(words[at : at + 50]), doc_id) < doc_id:
+                assert covered[doc_id].issuperset(range(at, at + 50))
+
+
 def test_no_documents_have_no_passages(spark):
     assert passages.find_passages(documents(spark, [])).collect() == []
 
