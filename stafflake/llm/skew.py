@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stafflake.frames import small_frame
 from stafflake.operators.joins import attach
+from stafflake.schemas import LONG, record
 
 SALT = "_salt"
 
@@ -43,12 +44,15 @@ class HotKeys:
         largest = sizes.orderBy(F.desc("rows"), "key").take(tasks + 1)
         share = max(_LEAST_ROWS_PER_PIECE, sum(rows for _, rows in largest) / tasks)
         hot = [(*key, math.ceil(rows / share)) for key, rows in largest if key and rows > share]
-        schema = counts.select(*keys, F.col("count").alias(_PIECES)).schema
-        return cls(keys, small_frame(spark, hot, schema))
+        # The table is never empty, so that a job has the same plan with and without hot keys.
+        unsplit_null_key = (*[None] * len(keys), 1)
+        schema = record(**{key: counts.schema[key].dataType for key in keys}, **{_PIECES: LONG})
+        return cls(keys, small_frame(spark, hot or [unsplit_null_key], schema))
 
     def only(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of hot keys."""
-        return attach(rows, F.broadcast(self.pieces), self.keys, "left_semi")
+        split = self.pieces.where(F.col(_PIECES) > 1)
+        return attach(rows, F.broadcast(split), self.keys, "left_semi")
 
     def scatter(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add ``SALT``, the piece that a hash of the ``by`` columns picks; 0 for other keys."""
