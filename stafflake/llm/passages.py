@@ -8,6 +8,7 @@ pass closes that gap. Where all seeds had been seen before, yet words are left u
 of the least passage length is a seed of its own.
 """
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -243,28 +244,33 @@ def _runs_to_seed(doc_id: int, marks: Sequence[Sequence[int]], length: int) -> I
     then a lead of the sought run points at it. Or it lies in a stretch of its own document, though
     in no exact passage, since nothing precedes it.
     """
-
-    def as_ranges(owner: int, starts: np.ndarray, is_sought: bool) -> Iterator[tuple]:
-        for run in filter(len, np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1)):
-            yield owner, int(run[0]), int(run[-1]) + 1, is_sought
-
     size = max(last for _, _, last, _, _ in marks)
-    is_covered, is_run_in = np.zeros(size, dtype=bool), np.zeros((_EXACT + 1, size), dtype=bool)
-    for kind, first, last, _, _ in marks:
-        is_run_in[kind, first : max(0, last - length + 1)] = True
-        if kind in (_INEXACT, _EXACT):
-            is_covered[first:last] = True
-    offered = np.flatnonzero(is_run_in[_STRETCH] & ~is_run_in[_EXACT])
-    uncovered_before = np.concatenate([[0], np.cumsum(~is_covered)])
-    sought = offered[uncovered_before[offered + length] > uncovered_before[offered]]
-    yield from as_ranges(doc_id, offered, False)
-    yield from as_ranges(doc_id, sought, True)
+    is_covered, is_in_stretch, is_in_exact = np.zeros((3, size), dtype=bool)
+    leads = []
     for kind, first, last, source, source_first in marks:
         if kind == _LEAD:
-            shift = source_first - first
-            low, high = sought.searchsorted([max(first - length + 1, -shift), last])
-            if low < high:
-                yield from as_ranges(source, sought[low:high] + shift, False)
+            leads.append((first - length + 1, last, source, source_first - first))
+        elif kind == _STRETCH:
+            is_in_stretch[first : max(0, last - length + 1)] = True
+        else:
+            is_covered[first:last] = True
+            is_in_exact[first : last - length + 1] |= kind == _EXACT
+    is_offered = is_in_stretch & ~is_in_exact
+    gaps_before = np.concatenate([[0], np.cumsum(~is_covered)])
+    has_gap = gaps_before.take(np.arange(size) + length, mode="clip") > gaps_before[:-1]
+    sought = _ranges(is_offered & has_gap)
+    yield from ((doc_id, *span, False) for span in _ranges(is_offered))
+    yield from ((doc_id, *span, True) for span in sought)
+    starts, ends = [start for start, _ in sought], [end for _, end in sought]
+    for first, last, source, shift in leads:
+        first = max(first, -shift)
+        for start, end in sought[bisect_right(ends, first) : bisect_left(starts, last)]:
+            yield source, max(start, first) + shift, min(end, last) + shift, False
+
+
+def _ranges(flags: np.ndarray) -> list[list[int]]:
+    """List the start and end of each run of true flags."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
 
 
 def _aligned(regions: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
