@@ -124,7 +124,9 @@ def template_similarities(passages: DataFrame, keys: list[str], templates: DataF
         F.collect_list(F.struct("license", "template", "unit")).alias("postings")
     )
 
-    vectors = _term_counts(passages, keys).join(F.broadcast(materialize(postings)), "term", "left")
+    # With all terms of a text in one task, the sums and the join below need no further shuffle.
+    counts = _term_counts(passages.repartition(*keys), keys)
+    vectors = counts.join(F.broadcast(materialize(postings)), "term", "left")
     norms = vectors.groupBy(*keys).agg(F.sqrt(F.sum(weight**2)).alias("norm"))
     products = (
         vectors.select(*keys, weight.alias("weight"), F.inline("postings"))
