@@ -67,13 +67,18 @@ class Stream:
         return epochs * self.blocks - (-rest // self.block_words)
 
     def draws(self, first: int, count: int, seed: int) -> np.ndarray:
-        """Give the block, epoch and words of some draws. No block comes twice in an epoch."""
+        """Give the block, epoch and words of some draws. No block comes twice in an epoch.
+
+        The words lie in a random order of documents, so a last, partial epoch permutes just the
+        leading blocks. That is as fair as drawing from all, and cuts through only one document.
+        """
         epochs, turns = np.divmod(np.arange(first, first + count), self.blocks)
-        full_blocks, blocks = self.size // self.block_words, turns.copy()
-        for epoch in np.unique(epochs).tolist():
+        epoch_words, blocks = np.minimum(self.size, self.goal - epochs * self.size), turns.copy()
+        for epoch, at in zip(*np.unique(epochs, return_index=True), strict=True):
+            full_blocks = int(epoch_words[at]) // self.block_words
             moved = (epochs == epoch) & (turns < full_blocks)
-            blocks[moved] = permute(turns[moved], full_blocks, (seed, self.first_block, epoch))
-        left = np.minimum(self.size, self.goal - epochs * self.size) - turns * self.block_words
+            blocks[moved] = permute(turns[moved], full_blocks, (seed, self.first_block, int(epoch)))
+        left = epoch_words - turns * self.block_words
         return np.stack([self.first_block + blocks, epochs, np.minimum(left, self.block_words)])
 
 

@@ -53,7 +53,7 @@ class Mix:
         """Give each input row ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``.
 
         ``taken`` counts the row's words in the mix, repeats included. Over a source it adds up to
-        the target, rounded down to a whole word.
+        the target, rounded down to a whole word, and at most one row is taken in part.
         """
         columns = ["doc_id", "size", "source_size", "target", "source"]
         taken = self.pieces.groupBy("start", *columns).agg(F.sum("words").alias("taken"))
@@ -63,8 +63,8 @@ class Mix:
     def documents(self, docs: DataFrame) -> DataFrame:
         """Return the planned ``docs`` whole and with all their columns, in the order of the mix.
 
-        A document comes once for each draw of its middle word. Its source's words then meet the
-        target on average, where ``passages`` meet it exactly.
+        A document comes once for each draw of its middle word. A source's words then miss the
+        target by at most half of one document, where ``passages`` meet it exactly.
         """
         middle = F.floor(F.col("size") / 2) - F.col("first_word")
         chosen = self.pieces.where((middle >= 0) & (middle < F.col("words")))

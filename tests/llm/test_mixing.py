@@ -80,6 +80,21 @@ def test_passages_and_documents_follow_the_plan(spark):
     assert (taken[2, "a b", "tiny"], taken[2, "c\n d ", "tiny"], taken[rows[-1]]) == (6, 3, 0)
 
 
+def test_whole_documents_miss_a_target_by_half_of_one_document_at_most(spark):
+    rows = [(number, text_of(number, 5 + number % 90), "abc"[number % 3]) for number in range(900)]
+    docs = documents(spark, rows)
+    recipe = mixing.Recipe(block_words=16, blocks_per_shard=200)
+    mix = mixing.plan_mix(docs, {"a": 5, "b": 2, "c": 1}, recipe)
+    usage, whole = mix.usage().collect(), mix.documents(docs).collect()
+    for source, target in {row.source: row.target for row in usage}.items():
+        cut = [row.size for row in usage if row.source == source and row.taken % row.size]
+        written = sum(len(row.text.split()) for row in whole if row.source == source)
+        assert len(cut) <= 1
+        assert abs(written - int(target)) <= sum(cut) / 2
+    sampled = [row.doc_id for row in whole if row.source == "c"]
+    assert np.mean(sampled) == pytest.approx(450, abs=60)
+
+
 def test_no_documents_give_no_mix(spark):
     assert queries.standard_mix(documents(spark, [])).usage().collect() == []
 
