@@ -51,3 +51,13 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     )
     merged = flagged.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
     return merged.where(~F.col("_seen")).drop("_seen")
+
+
+def unseen_wide_rows(rows: DataFrame, seen: DataFrame, wide: str, digest: Column) -> DataFrame:
+    """Do as ``unseen_rows``, but shuffle only a ``digest`` of the ``wide`` column of ``seen``."""
+    narrow = [name for name in rows.columns if name != wide]
+    known = seen.select(*narrow, digest.alias("_digest"), F.lit(True).alias("_seen"))
+    arrived = rows.withColumns({"_digest": digest, "_seen": F.lit(False)})
+    flagged = arrived.unionByName(known, allowMissingColumns=True)
+    firsts = dedupe_by_key(flagged, [*narrow, "_digest"], [F.desc("_seen")])
+    return firsts.where(~F.col("_seen")).select(*rows.columns)

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stafflake.frames import materialize
+from stafflake.functions.events import details_digest
 from stafflake.jobs import gold, silver
 from stafflake.operators import graphs
 from stafflake.operators.aggregates import with_group_values
+from stafflake.operators.dedupe import unseen_wide_rows
 from stafflake.operators.flows import page_rank
 from stafflake.operators.joins import keep_keys_of
 from stafflake.plans import risk
@@ -55,6 +57,17 @@ def test_gold_does_not_read_event_details(lake):
     assert "detalhes" not in plan
 
 
+def test_stored_events_are_compared_by_a_digest_of_their_details(spark):
+    schema = "id long, detalhes struct<cargo: string, motivo: string>"
+    known = [(1, None), (2, ("a", None)), (None, (None, "long " * 5000))]
+    new = [(1, (None, None)), (2, (None, "a")), (2, ("a", "")), (None, (None, "long " * 5001))]
+    sent, stored = (spark.createDataFrame(rows, schema) for rows in (2 * (known + new), known))
+    unseen = unseen_wide_rows(sent, stored, "detalhes", details_digest())
+    assert bag(unseen) == dict.fromkeys(new, 1)
+    before_shuffle = SHUFFLE.split(executed_plan(unseen))[1]
+    assert "WindowGroupLimit" in before_shuffle and "null AS detalhes" in before_shuffle
+
+
 def test_spells_read_only_the_event_types_and_columns_they_need(spark, small_dir):
     plan = executed_plan(careers.employment_spells(spark, small_dir))
     assert "detalhes" not in plan
