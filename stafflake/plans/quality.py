@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stafflake.days import Day
+from stafflake.frames import materialize
 from stafflake.functions.dates import date_of
 from stafflake.functions.events import detail, has_known_type
 from stafflake.functions.metrics import is_plausible_age, is_unknown
@@ -15,8 +16,8 @@ from stafflake.functions.numbers import count_or_zero, sum_if
 from stafflake.functions.parsing import parse_date, to_int
 from stafflake.functions.text import is_blank, names_that_apply
 from stafflake.labels import EMPLOYEES_TABLE, EXPECTED_DETAILS, MOVEMENTS_TABLE
-from stafflake.operators.joins import attach
 from stafflake.operators.rows import all_present, filter_event_type, one_row_each
+from stafflake.operators.skew import HotKeys
 from stafflake.plans import silver
 from stafflake.schemas import (
     DETAILS,
@@ -39,10 +40,13 @@ def faulty_employees(bronze: DataFrame) -> DataFrame:
     """Keep the raw rows that cleaning drops, blanks or chooses between, and name their faults.
 
     Ids that were landed as text are read as cleaning reads them, so only they can be a ``bad_id``.
+    The rows without an id, and those of a widely shared one, are spread over many tasks.
     """
     keys = ["_id", INGESTION_DAY]
     numbered = bronze.withColumn("_id", silver.typed_id(bronze))
-    copies = numbered.where(F.isnotnull("_id")).groupBy(*keys).agg(F.count("*").alias("_copies"))
+    counts = materialize(numbered.groupBy(*keys).count())
+    repeated = counts.where(F.isnotnull("_id") & (F.col("count") > 1))
+    copies = repeated.withColumnRenamed("count", "_copies")
     faults = {
         "missing_id": F.isnull("id"),
         "bad_id": F.isnotnull("id") & F.isnull("_id"),
@@ -52,7 +56,7 @@ def faulty_employees(bronze: DataFrame) -> DataFrame:
         "bad_hire_date": F.isnotnull(HIRE_DATE) & parse_date(F.col(HIRE_DATE)).isNull(),
         "repeated_id": F.isnotnull("_copies"),
     }
-    counted = attach(numbered, copies.where(F.col("_copies") > 1), keys)
+    counted = HotKeys.from_counts(counts, keys).join(numbered, copies, by=EMPLOYEE_SOURCE.names)
     return _with_faults(counted, faults, silver.REQUIRED_OF_EMPLOYEES).drop("_id", "_copies")
 
 
