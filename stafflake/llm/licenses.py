@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from stafflake.frames import materialize, small_frame
 from stafflake.llm.corpus import let, whole_text
 from stafflake.llm.license_templates import PROPRIETARY, TEMPLATES
-from stafflake.llm.skew import HotKeys, salted_join
+from stafflake.operators.skew import HotKeys, salted_join
 
 UNRECOGNISED = "NOASSERTION"
 # Templates are broadcast, so their size is checked against this.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stafflake.frames import materialize, spread
 from stafflake.llm.batches import arrow_schema, batch_of_rows, slices
 from stafflake.llm.corpus import texts_of
-from stafflake.llm.skew import salted_join
+from stafflake.operators.skew import salted_join
 
 
 @dataclass(frozen=True)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from stafflake.frames import materialize, spread
 from stafflake.llm.batches import slices
 from stafflake.llm.corpus import packed, texts_of
-from stafflake.llm.skew import HotKeys, salted_join
 from stafflake.operators.graphs import connected_components
+from stafflake.operators.skew import HotKeys, salted_join
 
 _BITS = 64
 _HASH_SEED = 42
