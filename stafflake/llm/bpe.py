@@ -8,7 +8,7 @@ encoded again, and doubled until its tokens agree exactly with those on both sid
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -43,12 +43,12 @@ class Codec:
 
     def __init__(self, path: str, folder: str | None = None) -> None:
         file = Path(folder or os.environ.get("TOKENIZER_DIR", ""), path)
-        self.__setstate__(file.read_text(encoding="utf-8"))
+        self._load(file.read_text(encoding="utf-8"))
 
-    def __getstate__(self) -> str:
-        return self._definition
+    def __reduce__(self) -> tuple:
+        return _codec_of_worker, (self._definition,)
 
-    def __setstate__(self, definition: str) -> None:
+    def _load(self, definition: str) -> None:
         self._definition = definition
         self._word_ids: dict[bytes, bytes] = {}
         self._cached_bytes = 0
@@ -157,6 +157,14 @@ class Codec:
         )
 
 
+@lru_cache(maxsize=1)
+def _codec_of_worker(definition: str) -> Codec:
+    """Let the tasks of one worker process share a loaded tokenizer and the words that it knows."""
+    codec = Codec.__new__(Codec)
+    codec._load(definition)
+    return codec
+
+
 def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
     shorter = min(len(one), len(other))
     differing = np.flatnonzero(one[:shorter] != other[:shorter])

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pickle
 import random
 from collections import Counter
 
@@ -78,3 +79,10 @@ def test_the_query_digests_the_ids_and_texts_of_the_library(spark, small_dir):
         ids, text = round_trip(tokenizer, doc["text"])
         expected[doc["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(text)] += 1
     assert bag(queries.token_round_trip(spark, small_dir)) == expected
+
+
+def test_the_tasks_of_a_worker_share_a_codec_only_for_the_same_file():
+    sent = [pickle.dumps(bpe.Codec(file)) for file in FILES]
+    assert pickle.loads(sent[0]) is pickle.loads(sent[0])
+    for file, codec in zip(FILES, map(pickle.loads, sent), strict=True):
+        assert tuple(codec.encode(["Two words"])[0]) == round_trip(library(file), "Two words")[0]
