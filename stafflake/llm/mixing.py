@@ -48,6 +48,8 @@ class Mix:
 
     layout: DataFrame
     pieces: DataFrame
+    shards: int
+    positions_per_shard: int
 
     def usage(self) -> DataFrame:
         """Give each input row ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``.
@@ -68,7 +70,7 @@ class Mix:
         """
         middle = F.floor(F.col("size") / 2) - F.col("first_word")
         chosen = self.pieces.where((middle >= 0) & (middle < F.col("words")))
-        return _in_mix_order(_joined(chosen, _identified(docs))).select("row.*")
+        return self._in_order(_joined(chosen, _identified(docs))).select("row.*")
 
     def passages(self, docs: DataFrame) -> DataFrame:
         """Return in order the ``text`` that each ``position`` of a ``shard`` takes of a row."""
@@ -77,10 +79,17 @@ class Mix:
         texts = _identified(docs).select("identity", spaced)
         drawn = _joined(self.pieces.where(F.col("words") > 0), texts)
         text = F.array_join(F.slice("spaced", F.col("first_word") + 1, "words"), "")
-        return _in_mix_order(drawn.withColumn("text", text)).select(
+        return self._in_order(drawn.withColumn("text", text)).select(
             "shard", "position", "epoch", "source", "doc_id", "first_word", "words", "text"
         )
 
+    def _in_order(self, drawn: DataFrame) -> DataFrame:
+        """Sort by shard and position. Shards are even, so the ranges need no pass for a sample."""
+        tasks = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        progress = (F.col("shard") + F.col("position") / self.positions_per_shard) / self.shards
+        ranged = drawn.repartitionById(tasks, (progress * tasks).cast("int"))
+        return ranged.sortWithinPartitions("shard", "position", "start")
+
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> Weights:
     """Give the sources, in code point order with null last, the pattern's weights in turn."""
@@ -125,12 +134,14 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
         origin = first_block * recipe.block_words
         sources.append((name, words, float(target), origin, math.isqrt(rows)))
         first_block += streams[-1].blocks
-    shards = max(1, math.ceil(sum(stream.quota for stream in streams) / recipe.blocks_per_shard))
+    positions = max(1, sum(stream.quota for stream in streams))
+    shards = math.ceil(positions / recipe.blocks_per_shard)
 
     plan = F.broadcast(small_frame(spark, sources, StructType.fromDDL(_SOURCES)))
     layout = attach(sized, plan, ["source"], "inner")
     draws = _draws(spark, SplittingTree(streams, shards, recipe.seed))
-    return Mix(layout, _pieces(_with_starts(layout, recipe.seed), draws, recipe.block_words))
+    pieces = _pieces(_with_starts(layout, recipe.seed), draws, recipe.block_words)
+    return Mix(layout, pieces, shards, math.ceil(positions / shards))
 
 
 def _source() -> Column:
@@ -202,7 +213,3 @@ def _identified(docs: DataFrame) -> DataFrame:
 def _joined(pieces: DataFrame, rows: DataFrame) -> DataFrame:
     wanted = pieces.withColumn("identity", F.struct("doc_id", "digest"))
     return wanted.join(rows.hint("merge"), "identity")
-
-
-def _in_mix_order(pieces: DataFrame) -> DataFrame:
-    return pieces.orderBy("shard", "position", "start")

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stafflake.llm import block_draws, mixing, queries
 from stafflake.llm.block_draws import SplittingTree, Stream
@@ -95,6 +96,14 @@ def test_whole_documents_miss_a_target_by_half_of_one_document_at_most(spark):
     assert np.mean(sampled) == pytest.approx(450, abs=60)
 
 
+def test_the_mix_is_dealt_evenly_to_tasks(spark):
+    docs = documents(spark, [(number, text_of(number, 16), "hot") for number in range(800)])
+    mix = mixing.plan_mix(docs, {"hot": 1}, mixing.Recipe(block_words=16, blocks_per_shard=300))
+    per_task = bag(mix.documents(docs), F.spark_partition_id())
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert np.ptp(list(per_task.values())) <= 3
+
+
 def test_no_documents_give_no_mix(spark):
     assert queries.standard_mix(documents(spark, [])).usage().collect() == []
 
