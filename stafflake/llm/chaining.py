@@ -146,6 +146,43 @@ def align_chain(
         yield _extended(current, words, source, error_rate)
 
 
+def align_through(
+    words: Sequence, source: Sequence, anchor: Anchor, error_rate: float, least_words: int
+) -> Alignment | None:
+    """Find the longest alignment through an anchor that has ``least_words`` beyond its edits.
+
+    Only the whole must keep to the error rate, so the edits may crowd anywhere inside it. Each end
+    takes edits in only if at least as many matching words follow.
+    """
+
+    def ends(one: Sequence, other: Sequence) -> Iterator[tuple[int, int, int]]:
+        surplus, best_score = 0, 0.0
+        for edits, front in enumerate(_wavefronts(one, other)):
+            diagonal = max(front, key=front.get)
+            reached = front[diagonal]
+            if reached - 2 * edits >= surplus:
+                surplus = reached - 2 * edits
+                yield reached, reached + diagonal, edits
+            score = reached * error_rate - edits
+            best_score = max(best_score, score)
+            # Whatever could make up for such a loss is long enough to be found by itself.
+            if score < best_score - least_words * error_rate - 1:
+                return
+
+    start, source_start = anchor.start, anchor.source_start
+    if start >= len(words) or source_start >= len(source):
+        return None
+    backs = ends(words[:start][::-1], source[:source_start][::-1])
+    ons = list(ends(words[start:], source[source_start:]))
+    fitting = (
+        Alignment(start - back, start + on, source_start - before, source_start + after, few + more)
+        for back, before, few in backs
+        for on, after, more in ons
+        if few + more <= min(back + on - least_words, error_rate * (back + on))
+    )
+    return max(fitting, key=lambda found: (found.end - found.start, -found.edits), default=None)
+
+
 def edit_distance(one: Sequence, other: Sequence) -> int:
     """The Levenshtein distance, in time that grows with the distance times the length."""
     goal = len(other) - len(one)

@@ -6,12 +6,17 @@ are chained, and only the text around chains is fetched and aligned.
 A seed's first holder may have too little of a passage that two later documents share. A second
 pass closes that gap. Where all seeds had been seen before, yet words are left uncovered, every run
 of the least passage length is a seed of its own.
+
+Edits can destroy all of those seeds. What is still uncovered is therefore seeded with every run of
+so few words that no passage can lose them all, and aligned with the first holders of these.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stafflake.frames import materialize
-from stafflake.llm import chaining, seeds
+from stafflake.llm import chaining, seeds, short_seeds
 from stafflake.llm.batches import arrow_schema, batch_of_rows, slices
-from stafflake.llm.chaining import Anchor
+from stafflake.llm.chaining import Alignment, Anchor
 from stafflake.llm.corpus import packed, texts_of
 from stafflake.llm.excerpts import with_excerpts
 from stafflake.llm.words import Splitter
@@ -46,7 +51,8 @@ class Search:
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has ``least_words`` words or more beyond its edits, and at most ``error_rate`` edits
-    per word. One of every ``stride`` consecutive k-mers of ``seed_words`` words is a seed.
+    per word. In the first pass, one of every ``stride`` consecutive k-mers of ``seed_words`` words
+    is a seed. The seeds of the later passes follow from what counts as a passage.
     """
 
     least_words: int = 50
@@ -70,29 +76,56 @@ class Search:
         """The seeds of an exact passage span at least this many words."""
         return self.least_words - 2 * (self.stride - 1)
 
+    @cached_property
+    def short_seed_words(self) -> int:
+        """Every passage has this many unchanged words in a row, wherever its edits lie."""
+        return max(size for size, count in self.least_shared.items() if count > 0)
+
+    @cached_property
+    def least_shared(self) -> dict[int, int]:
+        """For each k, how many k-mers of any passage are unchanged; an edit spoils at most k."""
+        lengths = range(self.least_words, 4 * self.least_words)
+        return {
+            k: min(length - k + 1 - k * self.most_edits(length) for length in lengths)
+            for k in range(1, self.least_words + 2)
+        }
+
+    def most_edits(self, length: int) -> int:
+        """The edits that a passage of this many words may have; negative if it is too short."""
+        return min(length - self.least_words, int(self.error_rate * length))
+
 
 def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """List the passages that repeat one in a document with a smaller id.
 
     A row has the passage (``doc_id``, ``start``, ``end``, in code points with the end excluded),
     its source likewise, and its numbers of ``words`` and ``edits``. Words end at white space, and
-    case is ignored. The passages cover every exact repeat of ``least_words`` words; inexact ones
-    are found as far as their seeds survive. Passages may overlap, but none lies inside another.
+    case is ignored. The passages cover every exact repeat of ``least_words`` words. Inexact ones
+    are sought by seeds that no edits within the error rate can destroy. Passages may overlap, but
+    none lies inside another.
 
     Repeats within one document are not listed, nor are rows without an id or with a short, empty
     or null text. Rows that share an id are one document, with the greatest of their texts. Long
     texts are searched whole, other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
+    short = search.short_seed_words
+    shared = short_seeds.shared_seeds(texts, short, search.least_words)
+
     sparse = seeds.minimisers(texts, search.seed_words, search.stride, search.least_words)
     regions = materialize(_regions(seeds.match_seeds(sparse), search))
-    texts = _involved(texts, regions)
-    found = materialize(_aligned(regions, texts, search))
+    involved = _involved(texts, regions)
+    found = materialize(_aligned(regions, involved, search, _along_chain))
 
     exact = replace(search, seed_words=search.least_words, stride=1, longest_gap=0)
-    dense = seeds.every_run(texts, _open_runs(regions, found, exact.seed_words), exact.seed_words)
+    open_runs = _open_runs(regions, found, exact.seed_words)
+    dense = seeds.every_run(involved, open_runs, exact.seed_words)
     regions = materialize(_regions(seeds.match_seeds(dense), exact).where(F.col("kind") == _CHAIN))
-    missed = _aligned(regions, _involved(texts, regions), exact)
+    missed = _aligned(regions, _involved(involved, regions), exact, _along_chain)
+    found = found.union(materialize(missed))
+
+    sought = short_seeds.uncovered(shared, found, short)
+    missed = _edited(short_seeds.first_holders(sought), search.least_shared[short], texts, search)
     return materialize(_outermost(found.union(missed).drop("first_word")))
 
 
@@ -273,7 +306,51 @@ def _ranges(flags: np.ndarray) -> list[list[int]]:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
 
 
-def _aligned(regions: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+def _edited(matches: DataFrame, least_matches: int, texts: DataFrame, search: Search) -> DataFrame:
+    """Align around each cluster of ``least_matches`` or more short seeds of two documents."""
+    schema = arrow_schema(_REGIONS)
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "matches"):
+            rows = [
+                (doc_id, *region)
+                for doc_id, source, own in zip(*(column.to_pylist() for column in batch.columns))
+                for region in _clusters(source, own, least_matches, search)
+            ]
+            yield batch_of_rows(rows, schema)
+
+    listed = F.sort_array(F.collect_list(F.array("position", "source_position"))).alias("matches")
+    pairs = matches.groupBy("doc_id", "source").agg(listed)
+    pairs = pairs.where(F.size("matches") >= least_matches)
+    regions = materialize(pairs.mapInArrow(describe, _REGIONS))
+    return _aligned(regions, _involved(texts, regions), search, _around_anchors)
+
+
+def _clusters(source: int, matches: list, least_matches: int, search: Search) -> Iterator[tuple]:
+    """Group the matches that are close in both documents, and put a margin around each group."""
+    short, margin = search.short_seed_words, 2 * search.least_words + search.longest_gap
+
+    def groups(anchors: list[Anchor], side: int) -> list[list[Anchor]]:
+        parts, reached = [], -1
+        for anchor in sorted(anchors, key=lambda anchor: anchor[side]):
+            if anchor[side] > reached:
+                parts.append([])
+            parts[-1].append(anchor)
+            reached = max(reached, anchor[side] + anchor.length + 2 * margin)
+        return parts
+
+    for near in groups(chaining.merge_seeds(matches, short, 1), 1):
+        for cluster in groups(near, 0):
+            if sum(anchor.length - short + 1 for anchor in cluster) >= least_matches:
+                first = max(0, cluster[0].start - margin)
+                last = max(anchor.end for anchor in cluster) + margin
+                source_first = max(0, min(anchor.source_start for anchor in cluster) - margin)
+                source_last = max(anchor.source_end for anchor in cluster) + margin
+                anchors = [(at - first, other - source_first, size) for at, other, size in cluster]
+                yield _CHAIN, first, last, source, source_first, source_last, anchors
+
+
+def _aligned(regions: DataFrame, texts: DataFrame, search: Search, method: Callable) -> DataFrame:
     schema = arrow_schema(_PASSAGES)
     chains = with_texts = regions.where(F.col("kind") == _CHAIN)
     for side in ("", "source_"):
@@ -283,19 +360,43 @@ def _aligned(regions: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = Splitter(keep_punctuation=True)
         for batch in slices(batches, "excerpt"):
-            rows = [row for region in batch.to_pylist() for row in _passages(region, split, search)]
+            fetched = batch.to_pylist()
+            rows = [row for region in fetched for row in _passages(region, split, search, method)]
             yield batch_of_rows(rows, schema)
 
     return with_texts.mapInArrow(align, _PASSAGES)
 
 
-def _passages(region: dict, split: Splitter, search: Search) -> Iterator[tuple]:
+def _along_chain(
+    words: list[int], source: list[int], chain: list[Anchor], search: Search
+) -> Iterator[Alignment]:
+    return chaining.align_chain(words, source, chain, search.error_rate)
+
+
+def _around_anchors(
+    words: list[int], source: list[int], anchors: list[Anchor], search: Search
+) -> Iterator[Alignment]:
+    """Align through every anchor that no alignment has covered yet, the best chain first."""
+    source_pairs = set(pairwise(source))
+    if sum(map(source_pairs.__contains__, pairwise(words))) < search.least_shared[2]:
+        return
+    is_covered = np.zeros(len(words), dtype=bool)
+    limits = search.error_rate, search.least_words
+    for chain in chaining.chain_anchors(anchors, search.gap_cost):
+        for anchor in chain:
+            is_open = not is_covered[anchor.start : anchor.end].all()
+            if is_open and (found := chaining.align_through(words, source, anchor, *limits)):
+                is_covered[found.start : found.end] = True
+                yield found
+
+
+def _passages(region: dict, split: Splitter, search: Search, method: Callable) -> Iterator[tuple]:
     words = split([region["excerpt"], region["source_excerpt"]])
     hashes, middle = words.hashes().tolist(), int(words.bounds[1])
-    chain = (Anchor(*anchor) for anchor in region["anchors"])
-    for found in chaining.align_chain(hashes[:middle], hashes[middle:], chain, search.error_rate):
+    anchors = [Anchor(*anchor) for anchor in region["anchors"]]
+    for found in method(hashes[:middle], hashes[middle:], anchors, search):
         length = found.end - found.start
-        if found.edits <= min(length - search.least_words, search.error_rate * length):
+        if found.edits <= search.most_edits(length):
             source_span = words.span(middle + found.source_start, middle + found.source_end)
             yield (
                 region["doc_id"],

@@ -28,9 +28,9 @@ def minimisers(texts: DataFrame, length: int, stride: int, least_words: int) ->
         for batch in slices(batches):
             words = split(batch["text"].to_pylist())
             is_long = (np.diff(words.bounds) >= least_words)[words.text_of_word]
-            windows = np.flatnonzero(is_long & (_words_left(words) >= length + stride - 1))
+            windows = np.flatnonzero(is_long & (words_left(words) >= length + stride - 1))
             if len(windows):
-                runs = _run_hashes(words, length)
+                runs = run_hashes(words, length)
                 is_least = np.zeros(len(runs), dtype=bool)
                 is_least[windows + sliding_window_view(runs, stride).argmin(axis=1)[windows]] = True
                 yield _seed_batch(batch["doc_id"], words, runs, is_least, is_least)
@@ -54,8 +54,8 @@ def every_run(texts: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
                 for span in own:
                     is_seed[low:high][span["first"] : span["last"]] = True
                     is_sought[low:high][span["first"] : span["last"]] |= span["is_sought"]
-            is_seed &= _words_left(words) >= length
-            runs = _run_hashes(words, length)
+            is_seed &= words_left(words) >= length
+            runs = run_hashes(words, length)
             yield _seed_batch(batch["doc_id"], words, runs, is_seed, is_sought)
 
     listed = F.collect_list(F.struct("first", "last", "is_sought")).alias("ranges")
@@ -78,13 +78,13 @@ def match_seeds(seeds: DataFrame) -> DataFrame:
     return joined.where("doc_id != source OR position != source_position")
 
 
-def _run_hashes(words: Words, length: int) -> np.ndarray:
+def run_hashes(words: Words, length: int) -> np.ndarray:
     """Hash the run of words from each word on. Runs that leave their text mean nothing."""
     starts = np.arange(len(words.starts))
     return RunHashes(words.hashes())(starts, np.minimum(starts + length, len(starts)))
 
 
-def _words_left(words: Words) -> np.ndarray:
+def words_left(words: Words) -> np.ndarray:
     """Count for each word how many its text has from it on."""
     return words.bounds[1:][words.text_of_word] - np.arange(len(words.starts))
 

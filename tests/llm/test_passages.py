@@ -135,6 +135,40 @@ def test_every_exact_repeat_in_a_patchwork_of_edited_fragments_is_covered(spark)
                 assert covered[doc_id].issuperset(range(at, at + 50))
 
 
+def with_edits(words, places, chance):
+    """Replace the words at some places, or put a new word before them. The damage is made up."""
+    edited = list(words)
+    for at in sorted(places, reverse=True):
+        edited[at : at + chance.randint(0, 1)] = [f"edit{chance.random()}"]
+    return edited
+
+
+def planted_passages():
+    """Yield passages of 50 to 100 words, each with a copy that has edits up to the error rate."""
+    chance = random.Random(7)
+    for length, edits in [(50, 0), (55, 5), (60, 2), (60, 10), (65, 13), (100, 10), (100, 20)]:
+        for trial in range(20):
+            words = prose(chance.random(), length)
+            even = [(at + 1) * length // (edits + 1) for at in range(edits)]
+            places = chance.sample(range(4, length - 4), edits) if trial % 2 else even
+            yield words, with_edits(words, places, chance)
+    for _ in range(20):
+        words = prose(chance.random(), 100)
+        yield words, [word for at, word in enumerate(words) if at % 7 != 3]
+
+
+def test_edited_passages_are_found_up_to_the_error_rate(spark):
+    holders = (words for pair in planted_passages() for words in pair)
+    texts = {
+        n: " ".join(prose(f"before{n}", n % 40) + words + prose(f"after{n}", n % 30))
+        for n, words in enumerate(holders)
+    }
+    found = passages.find_passages(documents(spark, list(texts.items()))).collect()
+    assert_sound_and_complete(texts, found)
+    repeats = {row.doc_id for row in found if row.source_doc_id == row.doc_id - 1}
+    assert len(repeats) == len(texts) // 2
+
+
 def test_no_documents_have_no_passages(spark):
     assert passages.find_passages(documents(spark, [])).collect() == []
 
