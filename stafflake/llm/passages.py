@@ -9,6 +9,8 @@ of the least passage length is a seed of its own.
 
 Edits can destroy all of those seeds. What is still uncovered is therefore seeded with every run of
 so few words that no passage can lose them all, and aligned with the first holders of these.
+Those too may hold only scraps of a passage. So in a last pass, any two uncovered seeds that could
+be the ends of a passage, or of a part that long, meet all earlier documents that hold both.
 """
 
 from bisect import bisect_left, bisect_right
@@ -90,6 +92,17 @@ class Search:
             for k in range(1, self.least_words + 2)
         }
 
+    @property
+    def seeds_apart(self) -> range:
+        """A chain that spans ``least_words`` has two short seeds at one of these distances."""
+        return range(self.least_words - self.short_seed_words, self.least_words + self.longest_gap)
+
+    @property
+    def source_seeds_apart(self) -> range:
+        """Their distances in the source, at up to twice the error rate between the two."""
+        apart, slack = self.seeds_apart, 2 * self.error_rate
+        return range(max(0, int(apart.start * (1 - slack))), int(apart.stop * (1 + slack)) + 1)
+
     def most_edits(self, length: int) -> int:
         """The edits that a passage of this many words may have; negative if it is too short."""
         return min(length - self.least_words, int(self.error_rate * length))
@@ -101,8 +114,9 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     A row has the passage (``doc_id``, ``start``, ``end``, in code points with the end excluded),
     its source likewise, and its numbers of ``words`` and ``edits``. Words end at white space, and
     case is ignored. The passages cover every exact repeat of ``least_words`` words. Inexact ones
-    are sought by seeds that no edits within the error rate can destroy. Passages may overlap, but
-    none lies inside another.
+    are sought in the remaining words, by seeds that no edits within the error rate can destroy: in
+    every earlier document if the seeds span ``least_words``, and else in their first holders.
+    Passages may overlap, but none lies inside another.
 
     Repeats within one document are not listed, nor are rows without an id or with a short, empty
     or null text. Rows that share an id are one document, with the greatest of their texts. Long
@@ -126,6 +140,12 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
     sought = short_seeds.uncovered(shared, found, short)
     missed = _edited(short_seeds.first_holders(sought), search.least_shared[short], texts, search)
+    missed = materialize(missed)
+    found = found.union(missed)
+
+    sought = short_seeds.uncovered(sought, missed, short)
+    matches = short_seeds.all_holders(sought, shared, search.seeds_apart, search.source_seeds_apart)
+    missed = _edited(matches, 1, texts, search)
     return materialize(_outermost(found.union(missed).drop("first_word")))
 
 
@@ -328,7 +348,8 @@ def _edited(matches: DataFrame, least_matches: int, texts: DataFrame, search: Se
 
 def _clusters(source: int, matches: list, least_matches: int, search: Search) -> Iterator[tuple]:
     """Group the matches that are close in both documents, and put a margin around each group."""
-    short, margin = search.short_seed_words, 2 * search.least_words + search.longest_gap
+    short = search.short_seed_words
+    margin = search.source_seeds_apart.stop + short
 
     def groups(anchors: list[Anchor], side: int) -> list[list[Anchor]]:
         parts, reached = [], -1

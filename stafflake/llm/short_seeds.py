@@ -18,8 +18,10 @@ from stafflake.llm.words import Splitter
 from stafflake.operators.skew import HotKeys
 
 _PACKED = "bucket long, piece int, seed array<int>, doc_id array<long>, position array<int>"
+_PAIRS = "seed long, doc_id long, position int, count long, partners array<long>"
 _TEXT_BYTES_PER_BUCKET = 1 << 23
 _PIECES_PER_BUCKET = 8
+_SEEDS_PER_BATCH = 2048
 
 
 def shared_seeds(texts: DataFrame, length: int, least_words: int) -> DataFrame:
@@ -63,6 +65,61 @@ def first_holders(sought: DataFrame) -> DataFrame:
     return sought.select("doc_id", F.inline("seeds"))
 
 
+def all_holders(
+    sought: DataFrame, shared: DataFrame, apart: range, source_apart: range
+) -> DataFrame:
+    """Match two seeds that lie ``apart`` with every earlier place that has both ``source_apart``.
+
+    The rarer of the two is looked up, and the other compared within the join. So a frequent line
+    does not bring its holders together unless they share something else at that distance.
+    """
+    probes = materialize(_with_partners(sought, apart))
+    counts = materialize(probes.groupBy("seed").agg(F.sum("count").alias("count")))
+    hot = HotKeys.from_counts(counts, ["seed"])
+    places = shared.select("doc_id", F.posexplode("seeds.seed").alias("index", "seed"))
+    asked = hot.join(places, counts, by=["doc_id", "index"], how="inner")
+    asked = asked.groupBy("doc_id").agg(F.collect_list("index").alias("asked"))
+    offers = _with_partners(shared.join(asked.hint("shuffle_hash"), "doc_id"), source_apart)
+    offers = offers.drop("count").toDF("seed", "source", "source_position", "source_partners")
+    joined = hot.join(offers, probes, by=["source", "source_position"], how="inner")
+    return joined.where("source < doc_id AND arrays_overlap(partners, source_partners)")
+
+
+def _with_partners(shared: DataFrame, apart: range) -> DataFrame:
+    """List seeds with the ``partners`` that lie ``apart`` from them, those before them inverted.
+
+    Seeds whose index is in a column ``asked`` get all their partners. Without that column, every
+    seed gets those that are at least as frequent as itself.
+    """
+
+    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "seeds"):
+            seeds, rows, places = _flat(batch["seeds"])
+            hashes, positions, counts = (
+                seeds.field(name).to_numpy() for name in ("seed", "position", "count")
+            )
+            columns = hashes, batch["doc_id"].to_numpy()[rows], positions, counts
+            chosen, least_counts = np.arange(len(seeds)), counts
+            if "asked" in batch.column_names:
+                origins = np.searchsorted(rows, batch["asked"].value_parent_indices().to_numpy())
+                chosen = np.sort(origins + batch["asked"].flatten().to_numpy())
+                least_counts = np.zeros_like(counts)
+            for part in np.array_split(chosen, 1 + len(chosen) // _SEEDS_PER_BATCH):
+                centres = places[part, None]
+                lows = np.searchsorted(places, centres + [1 - apart.stop, apart.start]).ravel()
+                highs = np.searchsorted(places, centres + [1 - apart.start, apart.stop]).ravel()
+                sizes = highs - lows
+                own = part.repeat(2).repeat(sizes)
+                other = np.arange(len(own)) + (highs - sizes.cumsum()).repeat(sizes)
+                partners = np.where(other < own, ~hashes[other], hashes[other])
+                kept = counts[other] >= least_counts[own]
+                own, lists = _grouped(own[kept], partners[kept])
+                names = ["seed", "doc_id", "position", "count", "partners"]
+                yield pa.record_batch([*(column[own] for column in columns), lists], names=names)
+
+    return shared.mapInArrow(pair, _PAIRS)
+
+
 def _repeated_runs(texts: DataFrame, length: int, least_words: int) -> DataFrame:
     """List ``seed``, ``doc_id`` and ``position`` of the runs of words that occur twice or more."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

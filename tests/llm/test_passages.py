@@ -169,6 +169,22 @@ def test_edited_passages_are_found_up_to_the_error_rate(spark):
     assert len(repeats) == len(texts) // 2
 
 
+def test_edited_passages_are_found_though_earlier_documents_hold_their_parts(spark):
+    whole = prose("whole", 90)
+    holders, expected = [], set()
+    for words, edited in [(whole, [*whole[:45], "changed", *whole[46:]]), *planted_passages()]:
+        parts = [copy[at : at + 45] for copy in (words, edited) for at in range(0, len(copy), 22)]
+        for part in parts:
+            holders.append(part + [f"{len(holders)}-{at}" for at in range(50)])
+        holders += [words, edited]
+        expected.add((len(holders) - 1, len(holders) - 2))
+    texts = {n: " ".join(words) for n, words in enumerate(holders)}
+    found = passages.find_passages(documents(spark, list(texts.items()))).collect()
+    assert_sound_and_complete(texts, found)
+    assert len(expected & {(row.doc_id, row.source_doc_id) for row in found}) == len(expected)
+    assert (min(found).words, min(found).edits) == (90, 1)
+
+
 def test_no_documents_have_no_passages(spark):
     assert passages.find_passages(documents(spark, [])).collect() == []
 
