@@ -5,6 +5,8 @@ templates through an inverted index, so only terms that they share cost anything
 declares no licence inherits that of the nearest directory above it with a licence file.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +27,9 @@ _SENTENCE_END = r"\.\s+(?=\D)|\n[^\w\n]*\n|\n(?=[^\w\n]*(SPDX|Copyright|Licen|Re
 _FIRST_PARAGRAPH = r"(?s)\S.*?(?=\n\s*\n|\z)"
 # Related licences differ by a word or a version in their titles, so these must match closely.
 _LEAST_TITLE_SIMILARITY = 0.9
+# A scrap such as "licensed under the" resembles many templates. So an excerpt counts only for a
+# template of which it holds more than this share, both of the terms and of their weight.
+_EXCERPT_SHARE = 0.5
 
 
 def built_in_templates(spark: SparkSession) -> DataFrame:
@@ -41,12 +46,7 @@ def read_templates(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_of(text: Column) -> Column:
     """Join the sentences about licensing, wherever in a text they stand; null if there are none."""
-
-    def has_cue(part: Column) -> Column:
-        return part.rlike(f"(?i){'|'.join(_CUES)}")
-
-    sentences = F.split(F.regexp_replace(text, r"(SPDX-License.*)", "$1\n\n"), _SENTENCE_END)
-    return F.when(has_cue(text), F.array_join(F.array_distinct(F.filter(sentences, has_cue)), "\n"))
+    return F.array_join(_cue_sentences(text), "\n")
 
 
 def scan_licenses(
@@ -59,6 +59,7 @@ def scan_licenses(
     cosine to the best template. All four are null where nothing applies. A licence file that
     matches no template is ``UNRECOGNISED``, and hides the licences above it.
 
+    A header is scored as a whole, and so is each of its sentences and lines; the best match wins.
     "All rights reserved" counts only where no other licence is found. Other ties go to the higher
     similarity, then to the least licence and path. A null repository is one repository, a file
     with a null path neither inherits nor bequeaths, and null or empty texts declare nothing.
@@ -69,10 +70,12 @@ def scan_licenses(
         templates = built_in_templates(files.sparkSession)
     rows = materialize(_with_evidence(files))
     passages = rows.select("digest", F.inline("evidence")).distinct()
-    similar = template_similarities(passages, ["digest", "part"], templates)
+    similar = _matches(passages, ["digest", "part", "within", "key"], templates)
     needed = F.when(F.col("part") == "title", _LEAST_TITLE_SIMILARITY).otherwise(least_similarity)
-    is_similar = F.col("similarity") >= needed
-    best = similar.where(is_similar).groupBy("digest").agg(_best_match().alias("own"))
+    is_enough = (F.col("part") != "excerpt") | (F.col("share") > _EXCERPT_SHARE)
+    is_similar = (F.col("similarity") >= needed) & is_enough
+    candidates = _fullest_in_sentence(similar.where(is_similar))
+    best = candidates.groupBy("digest").agg(_best_match().alias("own"))
 
     matched = salted_join(rows.drop("evidence"), best, ["digest"], by=["doc_id", "path"])
     unknown = F.when(F.col("is_license_file"), UNRECOGNISED)
@@ -109,6 +112,11 @@ def template_similarities(passages: DataFrame, keys: list[str], templates: DataF
     A term weighs ``(1 + ln count) * idf``. The idf counts the licences whose templates use the
     term, so that the terms which tell licences apart weigh most.
     """
+    return _matches(passages, keys, templates).drop("product", "share")
+
+
+def _matches(passages: DataFrame, keys: list[str], templates: DataFrame) -> DataFrame:
+    """Add the dot ``product``, and the lesser ``share`` of the template's terms and weight."""
     chars, licenses = templates.agg(F.sum(F.length("text")), F.count_distinct("license")).first()
     if (chars or 0) > MOST_TEMPLATE_CHARS:
         raise ValueError(f"templates may hold {MOST_TEMPLATE_CHARS} characters in all")
@@ -118,23 +126,80 @@ def template_similarities(passages: DataFrame, keys: list[str], templates: DataF
     numbered = templates.select("license", "text").dropna().distinct()
     terms = _term_counts(numbered.withColumn("template", F.md5("text")), ["license", "template"])
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template")))
-    index = terms.withColumn("users", users).withColumn("unit", weight / length)
+    template = Window.partitionBy("license", "template")
+    length, size = F.sqrt(F.sum(weight**2).over(template)), F.count("*").over(template)
+    index = terms.withColumn("users", users).withColumns({"unit": weight / length, "size": size})
     postings = index.groupBy("term", "users").agg(
-        F.collect_list(F.struct("license", "template", "unit")).alias("postings")
+        F.collect_list(F.struct("license", "template", "unit", "size")).alias("postings")
     )
 
     # With all terms of a text in one task, the sums and the join below need no further shuffle.
     counts = _term_counts(passages.repartition(*keys), keys)
     vectors = counts.join(F.broadcast(materialize(postings)), "term", "left")
     norms = vectors.groupBy(*keys).agg(F.sqrt(F.sum(weight**2)).alias("norm"))
+    share = F.least(F.count("*") / F.max("size"), F.round(F.sum(F.col("unit") ** 2), 9))
     products = (
         vectors.select(*keys, weight.alias("weight"), F.inline("postings"))
         .groupBy(*keys, "license", "template")
-        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
+        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"), share.alias("share"))
     )
     similarity = F.round(F.col("product") / F.col("norm"), 9).alias("similarity")
-    return products.join(norms.hint("merge"), keys).select(*keys, "license", similarity)
+    scored = products.join(norms.hint("merge"), keys)
+    return scored.select(*keys, "license", similarity, "product", "share")
+
+
+def _has_cue(text: Column) -> Column:
+    return text.rlike(f"(?i){'|'.join(_CUES)}")
+
+
+def _sentences(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, r"(SPDX-License.*)", "$1\n\n"), _SENTENCE_END)
+
+
+def _cue_sentences(text: Column) -> Column:
+    return F.when(_has_cue(text), F.array_distinct(F.filter(_sentences(text), _has_cue)))
+
+
+def _passage(part: str, text: Column, sentence: Column | None = None) -> Column:
+    """Name a text to be scored, and the sentence ``within`` which it lies, or else itself."""
+    within = F.xxhash64(text if sentence is None else sentence).alias("within")
+    key = F.xxhash64(text).alias("key")
+    return F.struct(F.lit(part).alias("part"), within, key, text.alias("text"))
+
+
+def _headers(text: Column) -> Column:
+    """List the sentences about licensing, joined and one by one."""
+    texts = F.array_union(F.coalesce(_cue_sentences(text), F.array()), F.array(header_of(text)))
+    return F.transform(texts, lambda each: _passage("header", each))
+
+
+def _excerpts(text: Column, matters: Callable[[Column], Column]) -> Column:
+    """List the lines that matter, both whole and cut at the ends of sentences."""
+
+    def lines(whole: Column) -> Column:
+        return F.array_distinct(F.filter(F.split(whole, r"\R"), matters))
+
+    def scraps(sentence: Column) -> Column:
+        return F.transform(lines(sentence), lambda line: _passage("excerpt", line, sentence))
+
+    def listed(sentences: Column) -> Column:
+        wholes = F.filter(lines(text), lambda line: F.size(F.filter(_sentences(line), matters)) > 1)
+        passages = F.transform(wholes, lambda each: _passage("excerpt", each))
+        return F.concat(passages, F.flatten(F.transform(sentences, scraps)))
+
+    sentences = F.array_distinct(F.filter(_sentences(text), matters))
+    return F.when(matters(text), let(sentences, listed)).otherwise(F.array())
+
+
+def _fullest_in_sentence(matches: DataFrame) -> DataFrame:
+    """Keep per sentence the licence it has most of; a line may begin after the word "Lesser"."""
+    per_license = matches.groupBy("digest", "within", "license").agg(
+        F.round(F.max("product"), 9).alias("product"), F.max("similarity").alias("similarity")
+    )
+    is_last = F.col("license") == PROPRIETARY
+    rank = F.struct(is_last, -F.col("product"), -F.col("similarity"), "license")
+    fullest = F.min_by(F.struct("license", "similarity"), rank).alias("fullest")
+    return per_license.groupBy("digest", "within").agg(fullest).select("digest", "fullest.*")
 
 
 def _with_evidence(files: DataFrame) -> DataFrame:
@@ -144,9 +209,10 @@ def _with_evidence(files: DataFrame) -> DataFrame:
     names = F.filter(F.split(path, "/"), lambda name: ~name.isin("", "."))
     whole = F.when(is_license_file, whole_text())
     title = F.regexp_extract(whole, _FIRST_PARAGRAPH, 0)
-    parts = {"header": header_of(whole_text()), "whole": whole, "title": title}
-    evidence = F.array(
-        *(F.struct(F.lit(part).alias("part"), text.alias("text")) for part, text in parts.items())
+    evidence = F.concat(
+        _headers(whole_text()),
+        _excerpts(whole_text(), _has_cue),
+        F.array(_passage("whole", whole), _passage("title", title)),
     )
     return files.select(
         F.col("doc_id").cast("long"),

@@ -58,6 +58,35 @@ def test_files_declare_or_inherit_their_licence(spark):
     assert shown == Counter(case[:2] + case[3:] for case in cases)
 
 
+def licences_of(spark, texts, templates=None):
+    files = small_frame(spark, [(n, "a", f"{n}.txt", text) for n, text in enumerate(texts)], FILES)
+    return [row.license for row in sorted(licenses.scan_licenses(files, templates).collect())]
+
+
+def test_a_notice_is_recognised_whatever_stands_around_it(spark):
+    notices = {
+        "Released under the MIT License.": "MIT",
+        APACHE: "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "All rights reserved.": PROPRIETARY,
+        "This work is licensed under the\nterms that we agreed on yesterday.": None,
+    }
+    before, after = text_of(1, 80), text_of(2, 80)
+    layouts = [
+        f"{before}\n{{}}",
+        f"{before}\n{{}} {after}",
+        f"{{}} Ask for permission before {after}.",
+    ]
+    texts = [layout.format(notice) for layout in layouts for notice in notices]
+    assert licences_of(spark, texts) == [*notices.values()] * len(layouts)
+
+
+def test_a_line_does_not_outvote_the_sentence_that_it_is_cut_from(spark):
+    wrapped = "It is licensed under the GNU Lesser\nGeneral Public License, version 3.\n"
+    assert licences_of(spark, [wrapped]) == ["LGPL-3.0"]
+
+
 def test_similarities_are_cosines_of_tf_idf_vectors(spark, tmp_path):
     templates = {"X": "use it freely use it", "Y": "use it never", "Z": "keep out"}
     for name, text in templates.items():
