@@ -60,6 +60,7 @@ def scan_licenses(
     matches no template is ``UNRECOGNISED``, and hides the licences above it.
 
     A header is scored as a whole, and so is each of its sentences and lines; the best match wins.
+    A line, or a sentence without a word about licensing, must hold most of its template.
     "All rights reserved" counts only where no other licence is found. Other ties go to the higher
     similarity, then to the least licence and path. A null repository is one repository, a file
     with a null path neither inherits nor bequeaths, and null or empty texts declare nothing.
@@ -68,9 +69,10 @@ def scan_licenses(
     """
     if templates is None:
         templates = built_in_templates(files.sparkSession)
-    rows = materialize(_with_evidence(files))
+    index, weight = _indexed(templates)
+    rows = materialize(_with_evidence(files, _gate(index)))
     passages = rows.select("digest", F.inline("evidence")).distinct()
-    similar = _matches(passages, ["digest", "part", "within", "key"], templates)
+    similar = _matches(passages, ["digest", "part", "within", "key"], index, weight)
     needed = F.when(F.col("part") == "title", _LEAST_TITLE_SIMILARITY).otherwise(least_similarity)
     is_enough = (F.col("part") != "excerpt") | (F.col("share") > _EXCERPT_SHARE)
     is_similar = (F.col("similarity") >= needed) & is_enough
@@ -112,11 +114,11 @@ def template_similarities(passages: DataFrame, keys: list[str], templates: DataF
     A term weighs ``(1 + ln count) * idf``. The idf counts the licences whose templates use the
     term, so that the terms which tell licences apart weigh most.
     """
-    return _matches(passages, keys, templates).drop("product", "share")
+    return _matches(passages, keys, *_indexed(templates)).drop("product", "share")
 
 
-def _matches(passages: DataFrame, keys: list[str], templates: DataFrame) -> DataFrame:
-    """Add the dot ``product``, and the lesser ``share`` of the template's terms and weight."""
+def _indexed(templates: DataFrame) -> tuple[DataFrame, Column]:
+    """Store each template's terms as a ``unit`` vector, and give the formula of a term's weight."""
     chars, licenses = templates.agg(F.sum(F.length("text")), F.count_distinct("license")).first()
     if (chars or 0) > MOST_TEMPLATE_CHARS:
         raise ValueError(f"templates may hold {MOST_TEMPLATE_CHARS} characters in all")
@@ -129,6 +131,24 @@ def _matches(passages: DataFrame, keys: list[str], templates: DataFrame) -> Data
     template = Window.partitionBy("license", "template")
     length, size = F.sqrt(F.sum(weight**2).over(template)), F.count("*").over(template)
     index = terms.withColumn("users", users).withColumns({"unit": weight / length, "size": size})
+    return materialize(index), weight
+
+
+def _gate(index: DataFrame) -> Callable[[Column], Column]:
+    """Build the test of whether a text has a term that distinguishes one of the templates.
+
+    These are each template's longest terms, so many that the rest are too few for an excerpt: a
+    text that fails the test could match no template. The templates' size bounds their number.
+    """
+    in_order = Window.partitionBy("license", "template").orderBy(F.length("term"), "term")
+    ranked = index.withColumn("rank", F.row_number().over(in_order))
+    needed = ranked.where(F.col("rank") / F.col("size") > _EXCERPT_SHARE)
+    terms = [F.lit(term) for (term,) in sorted(needed.select("term").distinct().collect())]
+    return lambda text: F.exists(_terms(text), lambda term: term.isin(terms))
+
+
+def _matches(passages: DataFrame, keys: list[str], index: DataFrame, weight: Column) -> DataFrame:
+    """Add the dot ``product``, and the lesser ``share`` of the template's terms and weight."""
     postings = index.groupBy("term", "users").agg(
         F.collect_list(F.struct("license", "template", "unit", "size")).alias("postings")
     )
@@ -174,7 +194,7 @@ def _headers(text: Column) -> Column:
 
 
 def _excerpts(text: Column, matters: Callable[[Column], Column]) -> Column:
-    """List the lines that matter, both whole and cut at the ends of sentences."""
+    """List the sentences that matter, also joined, and such lines, also cut at sentence ends."""
 
     def lines(whole: Column) -> Column:
         return F.array_distinct(F.filter(F.split(whole, r"\R"), matters))
@@ -184,6 +204,7 @@ def _excerpts(text: Column, matters: Callable[[Column], Column]) -> Column:
 
     def listed(sentences: Column) -> Column:
         wholes = F.filter(lines(text), lambda line: F.size(F.filter(_sentences(line), matters)) > 1)
+        wholes = F.array_union(F.concat(wholes, sentences), F.array(F.array_join(sentences, "\n")))
         passages = F.transform(wholes, lambda each: _passage("excerpt", each))
         return F.concat(passages, F.flatten(F.transform(sentences, scraps)))
 
@@ -202,8 +223,8 @@ def _fullest_in_sentence(matches: DataFrame) -> DataFrame:
     return per_license.groupBy("digest", "within").agg(fullest).select("digest", "fullest.*")
 
 
-def _with_evidence(files: DataFrame) -> DataFrame:
-    """Keep of each file its place and header, and of a licence file its whole text and title."""
+def _with_evidence(files: DataFrame, matters: Callable[[Column], Column]) -> DataFrame:
+    """Keep of each file its place and notices, and of a licence file its whole text and title."""
     path = F.col("path").cast("string")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     names = F.filter(F.split(path, "/"), lambda name: ~name.isin("", "."))
@@ -211,7 +232,7 @@ def _with_evidence(files: DataFrame) -> DataFrame:
     title = F.regexp_extract(whole, _FIRST_PARAGRAPH, 0)
     evidence = F.concat(
         _headers(whole_text()),
-        _excerpts(whole_text(), _has_cue),
+        _excerpts(whole_text(), matters),
         F.array(_passage("whole", whole), _passage("title", title)),
     )
     return files.select(
@@ -224,9 +245,9 @@ def _with_evidence(files: DataFrame) -> DataFrame:
     ).withColumn("digest", F.md5(F.to_json("evidence")))
 
 
-def _term_counts(passages: DataFrame, keys: list[str]) -> DataFrame:
-    """Count words and pairs of words. Both spellings of licence agree, as do versions 2 and 2.0."""
-    spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
+def _terms(text: Column) -> Column:
+    """List words and pairs of words. Both spellings of licence agree, as do versions 2 and 2.0."""
+    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     plain = F.regexp_replace(spelled, r"(?<=\d)\.0\b", "")
 
     def with_pairs(words: Column) -> Column:
@@ -234,7 +255,11 @@ def _term_counts(passages: DataFrame, keys: list[str]) -> DataFrame:
         return F.concat(words, pairs)
 
     terms = let(F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(\.\d+)?"), 0), with_pairs)
-    listed = passages.select(*keys, F.explode(F.array_compact(terms)).alias("term"))
+    return F.array_compact(terms)
+
+
+def _term_counts(passages: DataFrame, keys: list[str]) -> DataFrame:
+    listed = passages.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
     return listed.groupBy(*keys, "term").count()
 
 

@@ -87,6 +87,25 @@ def test_a_line_does_not_outvote_the_sentence_that_it_is_cut_from(spark):
     assert licences_of(spark, [wrapped]) == ["LGPL-3.0"]
 
 
+def test_every_template_is_recognised_as_a_header(spark):
+    unlabelled = ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International")
+    cases = [*TEMPLATES, unlabelled]
+    texts = [f"{notice}\n\n{text_of(1, 80)}." for _, notice in cases]
+    mentions = ["Version 2.0", "The MIT campus.", "Apache Spark", "In the source code.", "3."]
+    found = licences_of(spark, texts + mentions)
+    assert sum(name == license_id for name, (license_id, _) in zip(found, cases)) == len(cases)
+    assert found[len(cases) :] == [None] * len(mentions)
+
+
+def test_added_templates_need_no_word_about_licensing(spark, tmp_path):
+    # Both licences are made up for the test.
+    added = {"Tea": "Do as you like with this. If we meet, buy me a tea.", "Frei": "Für alle frei."}
+    for name, text in added.items():
+        (tmp_path / f"{name}.txt").write_text(text, encoding="utf-8")
+    texts = [f"{text_of(1, 80)}\n{notice}\n{text_of(2, 80)}" for notice in added.values()]
+    assert licences_of(spark, texts, licenses.read_templates(spark, str(tmp_path))) == [*added]
+
+
 def test_similarities_are_cosines_of_tf_idf_vectors(spark, tmp_path):
     templates = {"X": "use it freely use it", "Y": "use it never", "Z": "keep out"}
     for name, text in templates.items():
