@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from stafflake.llm.corpus import let, texts_of, words_of
 
+# A text has few word k-mers if it has fewer words than this, or lies mostly in runs this long.
+_FEW_WORDS = 40
+_UNSPACED_CHARS = 40
+
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -85,6 +89,37 @@ def likeness(hashes: Column, other: Column) -> Column:
     )
 
 
+def anchor_sets(text: Column) -> Column:
+    """Give a text an ``anchor_set`` of ``words``, and one of ``characters`` if it has few k-mers.
+
+    The second serves short texts and scripts without spaces; for all other texts it is empty.
+    """
+
+    def of_characters(words: Column) -> Column:
+        joined = F.array_join(words, " ")
+        unspaced = F.array_join(F.filter(words, lambda word: F.length(word) >= _UNSPACED_CHARS), "")
+        has_few = (F.size(words) < _FEW_WORDS) | (F.length(unspaced) > F.length(joined) / 2)
+        hashes = anchor_set(Syncmers(5, 3, "character").anchors(joined))
+        return F.when(has_few, hashes).otherwise(F.array())
+
+    return F.struct(
+        anchor_set(Syncmers().anchors(text)).alias("words"),
+        let(words_of(F.coalesce(text, F.lit(""))), of_characters).alias("characters"),
+    )
+
+
+def all_anchors(sets: Column) -> Column:
+    """Unite a text's ``anchor_sets`` into one ``anchor_set``."""
+    return F.array_union(sets["words"], sets["characters"])
+
+
+def likeness_of_sets(sets: Column, other: Column) -> Column:
+    """The ``likeness`` of two ``anchor_sets``, over the kinds of anchor that both have."""
+    both_have = F.least(F.size(sets["characters"]), F.size(other["characters"])) > 0
+    by_words = likeness(sets["words"], other["words"])
+    return F.when(both_have, likeness(all_anchors(sets), all_anchors(other))).otherwise(by_words)
+
+
 def best_shift(anchors: Column, other: Column) -> Column:
     """Match two texts by position: the ``shift`` on which most shared anchors agree.
 
