@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stafflake.errors import BadExportError
-from stafflake.frames import spread
+from stafflake.frames import materialize, spread
 from stafflake.schemas import EMPLOYEE_FILES, EMPLOYEE_SOURCE
 from stafflake.sources import text_files
 
@@ -48,6 +48,8 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _WITHOUT_QUOTES = r'[^"\r\n]*+'
 _LINE = rf"({_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# A line whose last field opens a quote and does not close it.
+_OPEN_LINE = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 @dataclass(frozen=True)
@@ -95,16 +97,51 @@ def read_csv(
 
     A ``strict`` read finds the columns by name, and fails on a file whose header is wrong.
 
-    Quoted line breaks force each file to be read by one task. If an export has none, pass
-    ``multiline=False`` and Spark splits large files too. A header is then any line that spells the
-    schema's names in order, and a strict read fails on a file without one.
+    A first pass finds the files with quoted line breaks. Each of those is read by one task, and
+    all others are split. If an export has none, ``multiline=False`` saves that pass. A header is
+    then any line that spells the schema's names in order, and a strict read fails on a file
+    without one.
     """
     if strict and text_files.count_empty_files(spark, path):
         raise BadExportError(f"{path} has an empty file")
     if not multiline:
         return _parse_lines(text_files.read_lines(spark, path), schema, strict)
-    files = text_files.read_whole_files(spark, path).withColumnRenamed("text", "csv_text")
-    return _parse_files(files, schema, strict)
+    lines = text_files.read_raw_lines(spark, path)
+    lines = lines.withColumn("line", F.regexp_replace("text", r"\r\z", ""))
+    files = materialize(_file_layouts(lines))
+    names = [name for (name,) in files.where("is_whole").select("file_name").collect()]
+    whole = text_files.read_whole_files(spark, path, names).withColumnRenamed("text", "csv_text")
+    split = files.where("NOT is_whole").select("file_name", "first_line")
+    if not strict:
+        fields = _after_header(lines, split).select(split_fields(F.col("line")).alias("fields"))
+        return parse_csv_texts(whole, schema).union(_by_position(fields, schema))
+    export = decode_export(whole, schema)
+    split = _with_header(split, F.col("first_line"), schema)
+    records = _by_name(_after_header(lines, split), schema, [])
+    headers = export.headers.union(split.select(export.headers.columns))
+    return Export(export.records.union(records), headers).complete_records()
+
+
+def _file_layouts(lines: DataFrame) -> DataFrame:
+    """Give each file its ``first_line`` that is not blank, and tell if it must be read whole."""
+    text, line, place = F.col("text"), F.col("line"), F.col("place")
+    # Lines do not show whether a last CR had an LF after it, but the size does, with or without
+    # the three bytes of a byte-order mark. Without an LF, the CR belongs to the last field.
+    lacks_last_lf = (F.max("file_size") - F.sum(F.octet_length(text) + 1)).isin(-1, 2)
+    ends_in_cr = lacks_last_lf & F.max_by(text.endswith("\r"), place)
+    return lines.groupBy("file_name").agg(
+        F.min_by(line, F.when(F.trim(line) != "", place)).alias("first_line"),
+        (F.bool_or(text.contains('"') & text.rlike(_OPEN_LINE)) | ends_in_cr).alias("is_whole"),
+    )
+
+
+def _after_header(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Keep the files' lines but for blank ones and one occurrence of each ``first_line``."""
+    own = lines.select("file_name", "line").join(F.broadcast(files), "file_name")
+    headers = own.where("line = first_line").groupBy(own.columns).count()
+    again = F.explode(F.array_repeat("line", F.col("count").cast("int") - 1))
+    repeats = headers.withColumn("line", again).select(own.columns)
+    return own.where("line != first_line AND trim(line) != ''").union(repeats)
 
 
 def _parse_files(files: DataFrame, schema: StructType, strict: bool) -> DataFrame:
@@ -162,18 +199,26 @@ def decode_export(files: DataFrame, schema: StructType = EMPLOYEE_SOURCE) -> Exp
     names and values of its other columns are kept as JSON in ``other_columns``. Further columns of
     ``files``, such as an id, pass through to the records.
     """
-    header, fields = F.col("header"), F.col("fields")
+    origin = files.drop("file_name", "csv_text").columns
+    described = files.withColumn("lines", split_records(F.col("csv_text")))
+    described = _with_header(described, F.get("lines", 0), schema)
+    body = F.when(_is_accepted(), F.slice("lines", 2, F.size("lines")))
+    split = described.select(*origin, "header", "names", "others", F.explode(body).alias("line"))
+    records = _by_name(split, schema, origin)
+    return Export(records, described.select(*origin, "file_name", "missing", "repeated"))
+
+
+def _with_header(files: DataFrame, line: Column, schema: StructType) -> DataFrame:
+    """Add the fields of the ``header``, their ``names``, and what is missing, repeated or other."""
     declared = [name.lower() for name in schema.names]
 
     def occurrences(name: Column) -> Column:
         return F.size(F.filter("names", lambda other: other == name))
 
-    origin = files.drop("file_name", "csv_text").columns
     is_other = F.transform("names", lambda name, at: F.when(~name.isin("", *declared), at))
-    described = (
-        files.withColumn("lines", split_records(F.col("csv_text")))
-        .withColumn("header", split_fields(F.coalesce(F.get("lines", 0), F.lit(""))))
-        .withColumn("names", _names(header))
+    return (
+        files.withColumn("header", split_fields(F.coalesce(line, F.lit(""))))
+        .withColumn("names", _names(F.col("header")))
         .withColumns(
             {
                 "missing": F.filter(F.lit(declared), lambda name: occurrences(name) == 0),
@@ -183,18 +228,20 @@ def decode_export(files: DataFrame, schema: StructType = EMPLOYEE_SOURCE) -> Exp
         )
         .withColumns({name: F.array_join(name, ",") for name in ("missing", "repeated")})
     )
-    body = F.when(_is_accepted(), F.slice("lines", 2, F.size("lines")))
-    split = described.select(*origin, header, "names", "others", F.explode(body).alias("line"))
+
+
+def _by_name(lines: DataFrame, schema: StructType, origin: list[str]) -> DataFrame:
+    header, fields = F.col("header"), F.col("fields")
+    declared = [name.lower() for name in schema.names]
     named = [F.get(fields, F.array_position("names", name).cast("int") - 1) for name in declared]
     others = F.transform(
         "others", lambda at: F.struct(header[at].alias("name"), F.get(fields, at).alias("value"))
     )
-    records = split.withColumn("fields", split_fields(F.col("line"))).select(
+    return lines.withColumn("fields", split_fields(F.col("line"))).select(
         *origin,
         *_typed(named, schema),
         F.when(F.size("others") > 0, F.to_json(others)).alias(OTHER_COLUMNS),
     )
-    return Export(records, described.select(*origin, "file_name", "missing", "repeated"))
 
 
 def read_file_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -11,9 +11,14 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.regexp_replace(text, r"\A\x{FEFF}", "")
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Give each file that is not empty its ``file_name`` and ``text``. A missing path fails."""
+def read_whole_files(spark: SparkSession, path: str, only: list[str] | None = None) -> DataFrame:
+    """Give each file that is not empty its ``file_name`` and ``text``. A missing path fails.
+
+    ``only`` picks files by the names that the line readers give them; no other file is opened.
+    """
     files = spark.read.format("binaryFile").load(path)
+    if only is not None:
+        files = files.where(F.col("_metadata.file_path").isin(only))
     return spread(files.selectExpr("path AS file_name", "CAST(content AS STRING) AS text"))
 
 
@@ -29,6 +34,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.trim("text") != "")
 
 
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Give all that stands between two LF as ``text``; large files are split.
+
+    A line has its ``file_name``, the ``file_size``, and a ``place`` that sorts as the file does.
+    """
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        "_metadata.file_size",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("text"),
+    )
+
+
 def count_empty_files(spark: SparkSession, path: str) -> int:
     """Count the files without any byte, which Spark's readers pass over in silence."""
     files = spark.read.format("binaryFile").load(path)

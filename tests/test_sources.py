@@ -18,6 +18,7 @@ from stafflake.errors import BadExportError, BadFeedError
 from stafflake.frames import small_frame
 from stafflake.plans.source_audits import feed_schema_drift
 from stafflake.schemas import RESPONSES, TEXT, record
+from stafflake.session import scoped_settings
 from stafflake.sources import csv_exports, endpoints, json_feed, transports
 from tests.support import bag, executed_plan, values
 
@@ -101,6 +102,25 @@ def test_files_and_their_archive_give_the_same_records(spark, odd_dir, tmp_path)
     assert bag(from_files) == bag(csv_exports.read_csv_archive(spark, archive))
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path, strict):
+    body = "".join(f'{number},"Ana, ""A""",3" tall\r\n' for number in range(5000))
+    texts = {
+        "large file.csv": f"\ufeff\n{HEADER}{body}{HEADER}",
+        "broken 100%.csv": f'{HEADER}1,5" tall,"two\nlines"\n',
+        "cut.csv": f"{HEADER}2,Bia\r",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        records = csv_exports.read_csv(spark, str(tmp_path), strict=strict)
+        assert bag(records.drop(csv_exports.OTHER_COLUMNS)) == bag(
+            parse_texts(spark, *texts.values())
+        )
+        most_in_a_task = max(bag(records.selectExpr("spark_partition_id()")).values())
+    assert most_in_a_task < 1000
+
+
 def test_files_with_a_record_per_line_can_be_split(spark, tmp_path):
     (tmp_path / "staff.csv").write_text(HEADER + "1,Ana\n2,NA\n")
     (tmp_path / "feed.json").write_text('{"colaborador_id": 1}\n{"colaborador_id": 2}\n')
