@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from stafflake.llm import chaining, passages, queries
+from stafflake.llm import chaining, passages, queries, short_seeds
 from stafflake.llm.chaining import Anchor
 from tests.llm.support import documents, prose, stored
 from tests.support import bag
@@ -185,6 +185,25 @@ def test_edited_passages_are_found_though_earlier_documents_hold_their_parts(spa
     assert (min(found).words, min(found).edits) == (90, 1)
 
 
+def test_holders_offer_only_the_pairs_of_seeds_that_can_be_asked_for(spark, monkeypatch):
+    def with_seeds(*rows):
+        seed = "struct<position: int, seed: long, count: long>"
+        return spark.createDataFrame(list(rows), f"doc_id long, seeds array<{seed}>")
+
+    def record(*arguments):
+        listed.append(with_partners(*arguments))
+        return listed[-1]
+
+    listed, with_partners = [], short_seeds._with_partners
+    monkeypatch.setattr(short_seeds, "_with_partners", record)
+    rare, frequent = (0, 7, 2), (50, 8, 90)
+    sought = with_seeds((2, [rare, frequent]))
+    shared = sought.union(with_seeds((1, [rare, frequent, *((n, n, 99) for n in range(51, 99))])))
+    matches = short_seeds.all_holders(sought, shared, range(46, 114), range(27, 160))
+    assert bag(matches, "doc_id", "position", "source", "source_position") == {(2, 0, 1, 0): 1}
+    assert [(row.seed, row.partners) for row in listed[-1].collect()] == [(7, [8])] * 2
+
+
 def test_no_documents_have_no_passages(spark):
     assert passages.find_passages(documents(spark, [])).collect() == []
 
