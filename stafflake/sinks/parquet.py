@@ -21,6 +21,10 @@ from stafflake.sources.parquet import (
 
 # A small write to many folders is bound by creating files, so it should still use all cores.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# By default a task keeps one file open, and sorts all its rows by folder before it writes any.
+_KEEP_FILES_OPEN = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Each open file buffers one row group, which is also the least that a later task can read.
+_ROW_GROUP_BYTES = 8 << 20
 
 
 def _new_attempt(rows: DataFrame) -> DataFrameWriter:
@@ -53,10 +57,19 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def write_unsorted(rows: DataFrame, path: str, by: str, mode: str = "error") -> None:
+    """Stream rows to the folders of their ``by`` values; ``overwrite`` replaces only those.
+
+    Nothing is shuffled, and a task sorts only what is left once it has met 16 values.
+    """
+    writer = rows.write.partitionBy(by).option("partitionOverwriteMode", "dynamic")
+    with scoped_settings(rows.sparkSession, _KEEP_FILES_OPEN):
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode=mode)
+
+
 def write_snapshots(rows: DataFrame, path: str) -> None:
     """Replace, without a shuffle, each ingestion day of a table that occurs among the rows."""
-    writer = rows.write.partitionBy(INGESTION_DAY).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite")
+    write_unsorted(rows, path, INGESTION_DAY, "overwrite")
 
 
 def write_snapshot(rows: DataFrame, path: str, day: Day) -> None:

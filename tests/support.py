@@ -69,8 +69,8 @@ def executed_plan(rows):
     return re.split(r"^\+- == Initial Plan ==", plan, flags=re.MULTILINE)[0]
 
 
-def shuffled_rows(spark, action):
-    """Run an action, and count the rows that its stages wrote to shuffles."""
+def stages_of(spark, action):
+    """Run an action, and list the metrics of its stages."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage():
@@ -82,8 +82,12 @@ def shuffled_rows(spark, action):
 
     first = next_stage()
     action()
-    stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
-    return sum(stage.shuffleWriteRecords() for stage in stages)
+    return list(map(context.statusStore().lastStageAttempt, range(first, next_stage())))
+
+
+def shuffled_rows(spark, action):
+    """Run an action, and count the rows that its stages wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
 def run_sql(sql, folder):
