@@ -5,7 +5,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Event, Thread
 
 from pyspark.sql import SparkSession
@@ -28,6 +28,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    # Lowered in proportion, so that a task still takes as many small files.
+    "spark.sql.files.openCostInBytes": 256 << 10,
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -72,6 +78,17 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Scan files in splits of at most 8 MB, or one row group, inside a ``with`` block.
+
+    Events take about twenty times their stored size in memory. A task that sorts or groups them
+    before a shuffle would hold gigabytes for a split of Spark's usual 128 MB.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: min(most, in_bytes(spark.conf.get(key))) for key, most in _SMALL_SPLITS.items()}
+    return scoped_settings(spark, {key: str(size) for key, size in sizes.items()})
+
+
 @contextmanager
 def cancelled_after(spark: SparkSession, seconds: float | None) -> Iterator[Event]:
     """Cancel the jobs of a ``with`` block that outlasts a limit; the event tells if it did."""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stafflake import files
-from stafflake.session import work_folder
+from stafflake.session import small_splits, work_folder
+from stafflake.sinks.parquet import write_unsorted
 from stafflake.streaming.runtime import read_stream, run_until_idle
 
 StartJob = Callable[[DataFrame], StreamingQuery]
@@ -23,8 +24,9 @@ def replay(rows: DataFrame, start_job: StartJob, deliveries: int = 3) -> None:
     folder = work_folder(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(waiting)
+    write_unsorted(dealt, waiting, "delivery")
     for delivery in range(deliveries):
         if files.exists(spark, f"{waiting}/delivery={delivery}"):
             files.move(spark, f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
-        run_until_idle(start_job(read_stream(spark, f"{inbox}/*", rows.schema)))
+        with small_splits(spark):
+            run_until_idle(start_job(read_stream(spark, f"{inbox}/*", rows.schema)))

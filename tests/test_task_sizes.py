@@ -2,8 +2,36 @@
 
 import pytest
 
+from stafflake.schemas import BRONZE_MOVEMENTS
+from stafflake.session import scoped_settings
 from stafflake.sinks.parquet import write_snapshots
-from tests.support import bag, stages_of
+from stafflake.streaming.replay import replay
+from stafflake.streaming.silver import clean_movements
+from tests.support import DAY_1, DAY_2, bag, stages_of
+
+EVENTS = 4000
+
+
+@pytest.fixture(scope="module")
+def large_feed(spark, tmp_path_factory):
+    """Store 20 MB of distinct events. Their reasons are made up, and do not compress."""
+    path = str(tmp_path_factory.mktemp("large") / "feed")
+    reason = "array_join(transform(sequence(1, 40), n -> sha2(concat(id, '/', n), 512)), '')"
+    spark.range(EVENTS, numPartitions=8).selectExpr(
+        "id AS colaborador_id",
+        "'2020-01-01' AS data_movimentacao",
+        f"named_struct('motivo', {reason}) AS detalhes",
+        f"if(id % 2 = 0, '{DAY_1}', '{DAY_2}') AS dt_ingestao",
+    ).write.parquet(path, compression="none")
+    return path
+
+
+def assert_scanned_in_small_splits(spark, action):
+    """Run an action as on a table so large that Spark fills every split."""
+    with scoped_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        stages = stages_of(spark, action)
+    whole_events = [s for s in stages if s.inputRecords() and s.shuffleWriteBytes() > 1 << 20]
+    assert max(stage.inputRecords() / stage.numTasks() for stage in whole_events) < EVENTS / 2
 
 
 @pytest.mark.parametrize(("days", "is_sorted"), [(4, False), (40, True)])
@@ -13,3 +41,20 @@ def test_snapshots_are_sorted_only_if_a_task_has_many_days(spark, tmp_path, days
     stages = stages_of(spark, lambda: write_snapshots(rows, path))
     assert is_sorted or not any(stage.peakExecutionMemory() for stage in stages)
     assert bag(spark.read.schema(rows.schema).parquet(path)) == bag(rows)
+
+
+def test_deliveries_are_dealt_without_a_sort(spark):
+    def start_job(stream):
+        return stream.writeStream.format("noop").trigger(availableNow=True).start()
+
+    stages = stages_of(spark, lambda: replay(spark.range(90), start_job))
+    assert sum(stage.outputRecords() for stage in stages if stage.outputBytes()) == 90
+    assert not any(stage.peakExecutionMemory() for stage in stages)
+
+
+def test_a_large_delivery_is_replayed_in_small_splits(spark, lake, large_feed):
+    feed = read_table(spark, large_feed, BRONZE_MOVEMENTS)
+    assert_scanned_in_small_splits(
+        spark, lambda: replay(feed, lambda stream: clean_movements(lake, stream), deliveries=1)
+    )
+    assert lake.silver_movements.read().count() == EVENTS
