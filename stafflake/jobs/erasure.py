@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from stafflake import files
 from stafflake.frames import distinct_days, empty_frame, small_frame
 from stafflake.lake import Lake
-from stafflake.operators.joins import attach
 from stafflake.plans.silver import typed_id
 from stafflake.schemas import (
     BRONZE_EMPLOYEES,
@@ -32,6 +31,8 @@ from stafflake.tables.versioned import Version, VersionedTable
 
 _SLICE, _PERSON = "_slice", "_person"
 _READY, _APPLIED, _FINISHED = "_COMMITTED", "applied", "finished"
+# A broadcast table of this many 64-bit ids takes about 200 MB.
+_MOST_IDS_TO_BROADCAST = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,10 @@ def erase_people(lake: Lake, choose_ids: Callable[[], DataFrame], name: str) ->
 
     before = _stored_once(lake, f"{run}/before", count_all)
     before = before.withColumnRenamed("count", "rows_before")
+    people = ids.toDF(_PERSON)
+    people = people.hint("broadcast" if ids.count() <= _MOST_IDS_TO_BROADCAST else "merge")
     for table in tables:
-        _erase_from(lake, table, ids.toDF(_PERSON), f"{run}/{table.name}")
+        _erase_from(lake, table, people, f"{run}/{table.name}")
     compared = before.join(count_all(), ["table_name", "slice"], "left").fillna({"count": 0})
     report = store_table(compared.withColumnRenamed("count", "rows_after"), f"{run}/report")
     files.mark(lake.spark, f"{run}/{_FINISHED}")
@@ -84,8 +87,7 @@ def _stored_once(lake: Lake, path: str, compute: Callable[[], DataFrame]) -> Dat
 
 def _erase_from(lake: Lake, table: _SlicedTable, ids: DataFrame, staging: str) -> None:
     def matching(rows: DataFrame, how: str) -> DataFrame:
-        identified = rows.withColumn(_PERSON, typed_id(rows, table.id_column))
-        return attach(identified, ids, [_PERSON], how).drop(_PERSON)
+        return rows.join(ids, typed_id(rows, table.id_column) == F.col(_PERSON), how)
 
     def touched() -> DataFrame:
         found = distinct_days(matching(table.read(), "left_semi"), _SLICE)
@@ -114,7 +116,7 @@ def _tables(lake: Lake) -> list[_SlicedTable]:
             return rows.withColumn(_SLICE, F.col(by).cast("string"))
 
         def replace(rows: DataFrame, days: Sequence[str | None]) -> None:
-            replace_days(rows.drop(_SLICE), path, by, days)
+            replace_days(rows.drop(_SLICE), path, by, days, gather=by != INGESTION_DAY)
 
         def count() -> DataFrame:
             return read().groupBy(F.coalesce(_SLICE, F.lit("undated")).alias("slice")).count()

@@ -62,7 +62,7 @@ def write_unsorted(rows: DataFrame, path: str, by: str, mode: str = "error") ->
 
     Nothing is shuffled, and a task sorts only what is left once it has met 16 values.
     """
-    writer = rows.write.partitionBy(by).option("partitionOverwriteMode", "dynamic")
+    writer = _new_attempt(rows).partitionBy(by).option("partitionOverwriteMode", "dynamic")
     with scoped_settings(rows.sparkSession, _KEEP_FILES_OPEN):
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode=mode)
 
@@ -96,15 +96,19 @@ def append_partitioned(rows: DataFrame, path: str, by: str, only_new: bool = Fal
     _write_partitioned(rows, path, by, "append")
 
 
-def replace_days(rows: DataFrame, path: str, by: str, days: Collection[Day | None]) -> None:
+def replace_days(
+    rows: DataFrame, path: str, by: str, days: Collection[Day | None], gather: bool = True
+) -> None:
     """Make ``rows`` the content of the given days of a table partitioned by day, in one write.
 
-    A listed day that has no rows any more is emptied. Other days are left alone.
+    A listed day that has no rows any more is emptied. Other days are left alone. Rows that already
+    lie together by day need no shuffle to ``gather`` them.
     """
     spark = rows.sparkSession
     listed = {None if day is None else as_text(day) for day in days}
     replaced = listed.intersection(partition_days(spark, path, by))
-    _write_partitioned(rows, path, by, "overwrite")
+    write = _write_partitioned if gather else write_unsorted
+    write(rows, path, by, "overwrite")
     if replaced:
         nothing = empty_frame(spark, rows.drop(by).schema)
         for day in replaced.difference(distinct_days(rows, by)):

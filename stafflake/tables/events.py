@@ -12,7 +12,7 @@ from stafflake.errors import MissingDataError
 from stafflake.frames import distinct_days, empty_frame, small_frame
 from stafflake.functions.dates import is_one_of_days
 from stafflake.functions.events import details_digest
-from stafflake.operators.dedupe import unseen_wide_rows
+from stafflake.operators.dedupe import dedupe_rows, unseen_wide_rows
 from stafflake.schemas import BOOLEAN, DATE, EVENT_DATE, SILVER_MOVEMENTS, record
 from stafflake.sinks.parquet import append_partitioned, overwrite_table, replace_days
 from stafflake.sources.parquet import partition_days, partition_folder, read_table
@@ -78,8 +78,13 @@ class EventTable:
         Running this again after a partial write adds exactly what is missing. A caller who knows
         the ``dates`` of the events can pass them, so that no other date is read.
         """
-        sent, stored = events.select(*SILVER_MOVEMENTS.names), self.read_for_update(dates)
-        self.append(unseen_wide_rows(sent, stored, "detalhes", details_digest()))
+        sent = events.select(*SILVER_MOVEMENTS.names)
+        if self.exists():
+            stored = self.read_for_update(dates)
+            self.append(unseen_wide_rows(sent, stored, "detalhes", details_digest()))
+        else:
+            # Digests stand in for stored details. With none stored they only swell the shuffle.
+            self.append(dedupe_rows(sent))
 
     def rewrite(self, events: DataFrame, dates: Collection[Day | None]) -> None:
         """Replace the given dates by their rows in ``events``, and touch no other date.

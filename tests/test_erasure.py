@@ -10,7 +10,7 @@ from stafflake.jobs import erasure, gold, maintenance, silver
 from stafflake.queries.dataset import Dataset
 from stafflake.sinks.parquet import overwrite_table
 from stafflake.tables.versioned import VersionedTable
-from tests.support import DAY_1, DAY_2, bag, employee, event, land, values
+from tests.support import DAY_1, DAY_2, bag, employee, event, land, shuffled_rows, values
 
 
 def data_files(lake, folder=""):
@@ -68,3 +68,13 @@ def test_a_stopped_erasure_is_finished_with_the_same_ids(spark, lake, monkeypatc
 def test_bronze_that_is_used_in_place_is_never_changed(spark, odd_dir):
     with pytest.raises(LakeError, match="in place"):
         erasure.erase_people(Dataset(spark, odd_dir).bronze_lake(), lambda: spark.range(1), "any")
+
+
+@pytest.mark.parametrize(("most_ids", "is_shuffled"), [(2, False), (1, True)])
+def test_bronze_is_shuffled_only_for_very_many_ids(spark, lake, monkeypatch, most_ids, is_shuffled):
+    monkeypatch.setattr(erasure, "_MOST_IDS_TO_BROADCAST", most_ids, raising=False)
+    land(lake, DAY_1, [employee(5)], [event(None), *map(event, range(1000))])
+    shuffled = shuffled_rows(spark, lambda: erasure.erase_people(lake, lambda: spark.range(2), "a"))
+    assert (shuffled > 900) == is_shuffled
+    left = bag(lake.raw_movements(DAY_1), "colaborador_id")
+    assert left == {(number,): 1 for number in (None, *range(2, 1000))}
