@@ -11,7 +11,7 @@ from stafflake.frames import distinct_days, empty_frame
 from stafflake.operators.dedupe import unseen_rows
 from stafflake.operators.rows import stamp_ingestion_date
 from stafflake.schemas import INGESTION_DAY
-from stafflake.session import scoped_settings
+from stafflake.session import scoped_settings, small_splits
 from stafflake.sources.parquet import (
     partition_days,
     partition_folder,
@@ -36,7 +36,7 @@ def _new_attempt(rows: DataFrame) -> DataFrameWriter:
 def _write_partitioned(rows: DataFrame, path: str, by: str, mode: str) -> None:
     """Write one file per partition value, or several of even size where a value is hot."""
     writer = _new_attempt(rows.hint("rebalance", by)).partitionBy(by)
-    with scoped_settings(rows.sparkSession, _USE_ALL_CORES):
+    with scoped_settings(rows.sparkSession, _USE_ALL_CORES), small_splits(rows.sparkSession):
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode=mode)
 
 

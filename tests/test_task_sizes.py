@@ -2,9 +2,11 @@
 
 import pytest
 
-from stafflake.schemas import BRONZE_MOVEMENTS
+from stafflake.plans.silver import typed_movements
+from stafflake.schemas import BRONZE_MOVEMENTS, EVENT_DATE
 from stafflake.session import scoped_settings
-from stafflake.sinks.parquet import write_snapshots
+from stafflake.sinks.parquet import append_partitioned, write_snapshots
+from stafflake.sources.parquet import read_table
 from stafflake.streaming.replay import replay
 from stafflake.streaming.silver import clean_movements
 from tests.support import DAY_1, DAY_2, bag, stages_of
@@ -58,3 +60,11 @@ def test_a_large_delivery_is_replayed_in_small_splits(spark, lake, large_feed):
         spark, lambda: replay(feed, lambda stream: clean_movements(lake, stream), deliveries=1)
     )
     assert lake.silver_movements.read().count() == EVENTS
+
+
+def test_new_rows_are_sought_in_small_splits(spark, tmp_path, large_feed):
+    events, path = typed_movements(read_table(spark, large_feed, BRONZE_MOVEMENTS)), f"{tmp_path}/t"
+    assert_scanned_in_small_splits(
+        spark, lambda: append_partitioned(events, path, EVENT_DATE, only_new=True)
+    )
+    assert spark.read.parquet(path).count() == EVENTS
