@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stafflake.frames import materialize
 from stafflake.functions.dates import DAYS_PER_YEAR, date_of
 from stafflake.functions.numbers import count_or_zero
 from stafflake.labels import EMPLOYEES_TABLE, MOVEMENTS_TABLE
@@ -10,6 +11,7 @@ from stafflake.operators.aggregates import with_group_values
 from stafflake.operators.rows import one_row_each
 from stafflake.plans.silver import typed_movements
 from stafflake.schemas import EVENT_DATE, EVENT_TYPE, INGESTION_DAY, SILVER_MOVEMENTS
+from stafflake.session import small_splits
 
 _LONGEST_MONTH = 31
 
@@ -50,7 +52,9 @@ def _sightings(bronze: DataFrame) -> DataFrame:
     """Give each distinct event the dates of the first and the last delivery that held it."""
     day = date_of(F.col(INGESTION_DAY))
     events = typed_movements(bronze, INGESTION_DAY).groupBy(*SILVER_MOVEMENTS.names)
-    return events.agg(F.min(day).alias("first_seen"), F.max(day).alias("last_seen"))
+    seen = events.agg(F.min(day).alias("first_seen"), F.max(day).alias("last_seen"))
+    with small_splits(bronze.sparkSession):
+        return materialize(seen)
 
 
 def late_movements(bronze: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from stafflake.plans.deliveries import late_movements
 from stafflake.plans.silver import typed_movements
 from stafflake.schemas import BRONZE_MOVEMENTS, EVENT_DATE
 from stafflake.session import scoped_settings
@@ -68,3 +69,11 @@ def test_new_rows_are_sought_in_small_splits(spark, tmp_path, large_feed):
         spark, lambda: append_partitioned(events, path, EVENT_DATE, only_new=True)
     )
     assert spark.read.parquet(path).count() == EVENTS
+
+
+def test_arrivals_are_grouped_in_small_splits(spark, large_feed):
+    def report():
+        late = late_movements(read_table(spark, large_feed, BRONZE_MOVEMENTS))
+        assert bag(late, "lateness", "event_count") == {("older", EVENTS // 2): 1}
+
+    assert_scanned_in_small_splits(spark, report)
