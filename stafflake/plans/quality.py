@@ -28,6 +28,7 @@ from stafflake.schemas import (
     INGESTION_DAY,
     LAST_MOVEMENT,
 )
+from stafflake.session import small_splits
 
 
 def _with_faults(rows: DataFrame, faults: dict[str, Column], required: Sequence[str]) -> DataFrame:
@@ -83,6 +84,8 @@ def _account_for_rows(
     kept = cleaned.groupBy(INGESTION_DAY).agg(
         F.count("*").alias("kept"), F.count_if(F.isnull(date_column)).alias("undated")
     )
+    with small_splits(bronze.sparkSession):
+        kept = materialize(kept)
     complete = F.col("bronze_rows") - F.col("incomplete_rows")
     return received.join(kept, INGESTION_DAY, "left").select(
         F.lit(table).alias("table_name"),

@@ -2,9 +2,11 @@
 
 import pytest
 
+from stafflake.frames import empty_frame
 from stafflake.plans.deliveries import late_movements
+from stafflake.plans.quality import layer_reconciliation
 from stafflake.plans.silver import typed_movements
-from stafflake.schemas import BRONZE_MOVEMENTS, EVENT_DATE
+from stafflake.schemas import BRONZE_EMPLOYEES, BRONZE_MOVEMENTS, EVENT_DATE
 from stafflake.session import scoped_settings
 from stafflake.sinks.parquet import append_partitioned, write_snapshots
 from stafflake.sources.parquet import read_table
@@ -77,3 +79,12 @@ def test_arrivals_are_grouped_in_small_splits(spark, large_feed):
         assert bag(late, "lateness", "event_count") == {("older", EVENTS // 2): 1}
 
     assert_scanned_in_small_splits(spark, report)
+
+
+def test_layers_are_reconciled_in_small_splits(spark, large_feed):
+    def report():
+        feed = read_table(spark, large_feed, BRONZE_MOVEMENTS)
+        days = layer_reconciliation(empty_frame(spark, BRONZE_EMPLOYEES), feed)
+        assert bag(days, "silver_rows", "duplicate_rows") == {(EVENTS // 2, 0): 2}
+
+    assert_scanned_in_small_splits(spark, report)
