@@ -20,6 +20,7 @@ from stafflake.operators.joins import attach
 from stafflake.operators.numbering import number_in_order
 from stafflake.plans.silver import typed_movements
 from stafflake.schemas import BINARY, EVENT_DATE, EVENT_TYPE, LONG, SILVER_MOVEMENTS, TEXT, record
+from stafflake.session import small_splits
 from stafflake.sinks.catalog import register_folder, register_table
 from stafflake.sinks.parquet import append_table
 from stafflake.sources.parquet import read_table_or_empty
@@ -34,6 +35,7 @@ _PUBLISHED = record(
     *SILVER_MOVEMENTS[:3], role_key=LONG, old_role_key=LONG, area_key=LONG, old_area_key=LONG
 )
 _STORED = record(*_PUBLISHED, **{_DIGEST: BINARY})
+_MOST_LABELS_TO_BROADCAST = 500_000
 
 
 @dataclass(frozen=True)
@@ -71,8 +73,10 @@ def load_movement_mart(lake: Lake, day: Day) -> None:
     labels = (detail(field).alias(field) for field in ROLES.fields + DEPARTMENTS.fields)
     sent = typed_movements(lake.raw_movements(day)).withColumn(_DIGEST, details_digest())
     stored = read_table_or_empty(lake.spark, fact_path, _STORED).select(*_IDENTITY)
-    distinct = sent.select(*_IDENTITY, *labels).distinct()
-    keyed = unseen = materialize(attach(distinct, stored.hint("merge"), _IDENTITY, "left_anti"))
+    # Most of a feed is stored already, so repeats are removed only from what the join leaves.
+    arrived = attach(sent.select(*_IDENTITY, *labels), stored.hint("merge"), _IDENTITY, "left_anti")
+    with small_splits(lake.spark):
+        keyed = unseen = materialize(arrived.distinct())
     for dimension in (ROLES, DEPARTMENTS):
         table = dimension.table(lake)
         _add_labels(table, dimension, unseen)
@@ -102,6 +106,8 @@ def _add_labels(table: VersionedTable, dimension: Dimension, events: DataFrame)
 
 
 def _with_keys(events: DataFrame, dimension: Dimension, keys: DataFrame) -> DataFrame:
+    if keys.count() <= _MOST_LABELS_TO_BROADCAST:
+        keys = F.broadcast(keys)
     current = events.withColumn(dimension.label, F.coalesce(dimension.new_label, dimension.label))
     old_keys = keys.toDF(f"old_{dimension.key}", dimension.old_label)
     return attach(attach(current, keys, [dimension.label]), old_keys, [dimension.old_label])

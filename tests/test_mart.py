@@ -3,7 +3,7 @@
 from stafflake.jobs.mart import load_movement_mart
 from stafflake.operators.numbering import number_in_order
 from stafflake.session import scoped_settings
-from tests.support import DAY_1, DAY_2, bag, event, land
+from tests.support import DAY_1, DAY_2, bag, event, land, shuffled_rows
 
 
 def test_keys_stay_and_a_second_load_adds_nothing(spark, lake):
@@ -24,3 +24,11 @@ def test_rows_in_many_ranges_are_numbered_without_gaps(spark):
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = sorted(bag(number_in_order(rows, "value", "number", first=5)))
     assert numbered == [(value + 5, value) for value in range(1000)]
+
+
+def test_a_load_shuffles_two_rows_per_event(spark, lake):
+    land(lake, DAY_1, events=[event(number, cargo="Dev", area="Ops") for number in range(1000)])
+    # A new event is deduplicated and dealt to a file. A known one is joined with its stored row.
+    for _ in range(2):
+        assert shuffled_rows(spark, lambda: load_movement_mart(lake, DAY_1)) < 2100
+    assert spark.table("gold.fato_movimentacao").count() == 1000
