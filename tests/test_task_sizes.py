@@ -3,6 +3,8 @@
 import pytest
 
 from stafflake.frames import empty_frame
+from stafflake.jobs import silver
+from stafflake.lake import Lake
 from stafflake.plans.deliveries import late_movements
 from stafflake.plans.quality import layer_reconciliation
 from stafflake.plans.silver import typed_movements
@@ -88,3 +90,9 @@ def test_layers_are_reconciled_in_small_splits(spark, large_feed):
         assert bag(days, "silver_rows", "duplicate_rows") == {(EVENTS // 2, 0): 2}
 
     assert_scanned_in_small_splits(spark, report)
+
+
+def test_silver_catches_up_in_small_splits(spark, tmp_path, large_feed):
+    lake = Lake(spark, str(tmp_path), bronze_movements=large_feed)
+    assert_scanned_in_small_splits(spark, lambda: silver.catch_up_silver(lake, [DAY_1, DAY_2]))
+    assert lake.silver_movements.read().count() == EVENTS
