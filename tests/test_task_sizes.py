@@ -96,3 +96,10 @@ def test_silver_catches_up_in_small_splits(spark, tmp_path, large_feed):
     lake = Lake(spark, str(tmp_path), bronze_movements=large_feed)
     assert_scanned_in_small_splits(spark, lambda: silver.catch_up_silver(lake, [DAY_1, DAY_2]))
     assert lake.silver_movements.read().count() == EVENTS
+
+
+def test_a_partial_load_is_completed_in_small_splits(spark, lake, large_feed):
+    events = typed_movements(read_table(spark, large_feed, BRONZE_MOVEMENTS))
+    lake.silver_movements.append_new(events.where("id < 10"))
+    assert_scanned_in_small_splits(spark, lambda: lake.silver_movements.append_new(events))
+    assert lake.silver_movements.read().count() == EVENTS
