@@ -82,7 +82,9 @@ def stages_of(spark, action):
 
     first = next_stage()
     action()
-    return list(map(context.statusStore().lastStageAttempt, range(first, next_stage())))
+    # A long session forgets skipped stages first. They did no work.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
+    return list(map(context.statusStore().lastStageAttempt, known))
 
 
 def shuffled_rows(spark, action):
