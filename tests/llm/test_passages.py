@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from stafflake import session
 from stafflake.llm import chaining, passages, queries, short_seeds
 from stafflake.llm.chaining import Anchor
 from tests.llm.support import documents, prose, stored
-from tests.support import bag
+from tests.support import bag, stages_of
 
 GAP_COST = 0.15
 
@@ -204,6 +205,26 @@ def test_holders_offer_only_the_pairs_of_seeds_that_can_be_asked_for(spark, monk
     assert [(row.seed, row.partners) for row in listed[-1].collect()] == [(7, [8])] * 2
 
 
+def test_the_short_seeds_of_known_passages_never_become_rows(spark):
+    def search():
+        found = passages.find_passages(documents(spark, [(1, text), (2, text)]))
+        assert bag(found, "doc_id", "source_doc_id", "words") == {(2, 1, words): 1}
+
+    words = 20_000
+    text = " ".join(f"{number:030}" for number in range(words))
+    assert max(stage.outputRecords() for stage in stages_of(spark, search)) < words / 2
+
+
+def test_a_search_leaves_only_its_result_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    foreign = tmp_path / "stafflake" / "scratch-of-another-run"
+    foreign.mkdir(parents=True)
+    text = " ".join(prose("twice", 60))
+    found = passages.find_passages(documents(spark, [(1, text), (2, text)]))
+    assert foreign.exists() and len(list(foreign.parent.iterdir())) == 2
+    assert bag(found, "doc_id", "source_doc_id", "words") == {(2, 1, 60): 1}
+
+
 def test_no_documents_have_no_passages(spark):
     assert passages.find_passages(documents(spark, [])).collect() == []
 
