@@ -5,8 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stafflake.frames import materialize, spread
 from stafflake.operators.rows import flatten_details
 from stafflake.queries.dataset import DataDir, dataset
+from stafflake.session import small_splits
 from stafflake.streaming import alerts, bronze, gold, silver
-from stafflake.streaming.replay import replay
+from stafflake.streaming.replay import StartJob, replay
+
+
+def _replay_table(scan: DataFrame, start_job: StartJob) -> None:
+    """Replay a table on all cores. Spreading sorts each split, so only a small table is spread."""
+    with small_splits(scan.sparkSession):
+        replay(spread(scan), start_job)
 
 
 def stream_ingest_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -21,7 +28,7 @@ def stream_clean_movements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Clean all bronze days as one stream, and return the events that silver stores once each."""
     data = dataset(spark, data_dir)
     lake = data.empty_lake()
-    replay(spread(data.bronze_movements()), lambda stream: silver.clean_movements(lake, stream))
+    _replay_table(data.bronze_movements(), lambda stream: silver.clean_movements(lake, stream))
     return flatten_details(lake.silver_movements.read_or_empty())
 
 
@@ -29,7 +36,7 @@ def stream_upsert_employees(spark: SparkSession, data_dir: DataDir) -> DataFrame
     """Merge a stream of all exports, and return the newest stored row of each employee."""
     data = dataset(spark, data_dir)
     lake = data.empty_lake()
-    replay(spread(data.bronze_employees()), lambda stream: silver.upsert_employees(lake, stream))
+    _replay_table(data.bronze_employees(), lambda stream: silver.upsert_employees(lake, stream))
     return silver.newest_employees(lake).read()
 
 
@@ -37,8 +44,8 @@ def stream_employee_fact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep the fact current while all days' events stream in, and return the stored rows."""
     data = dataset(spark, data_dir)
     lake, employees = data.empty_lake(), data.employees()
-    replay(
-        spread(data.bronze_movements()),
+    _replay_table(
+        data.bronze_movements(),
         lambda stream: gold.maintain_fact(lake, employees, stream, data.run_day),
     )
     return gold.read_live_fact(lake)
@@ -48,8 +55,8 @@ def stream_department_activity(spark: SparkSession, data_dir: DataDir) -> DataFr
     """Keep weekly event counts per department while all days' events stream in."""
     data = dataset(spark, data_dir)
     lake, employees = data.empty_lake(), materialize(data.employees().select("id", "area"))
-    replay(
-        spread(data.bronze_movements()),
+    _replay_table(
+        data.bronze_movements(),
         lambda stream: gold.maintain_department_activity(lake, employees, stream),
     )
     return gold.read_department_activity(lake)
@@ -59,8 +66,8 @@ def stream_early_exits(spark: SparkSession, data_dir: DataDir, within_days: int
     """Raise an alert for each termination soon after a hire while all days' events stream in."""
     data = dataset(spark, data_dir)
     lake = data.empty_lake()
-    replay(
-        spread(data.bronze_movements()),
+    _replay_table(
+        data.bronze_movements(),
         lambda stream: alerts.alert_early_exits(lake, stream, within_days),
     )
     return alerts.read_early_exits(lake)

@@ -1,6 +1,7 @@
 """What one task holds in memory does not grow with the table."""
 
 import pytest
+from pyspark import SparkContext
 
 from stafflake.frames import empty_frame
 from stafflake.jobs import silver
@@ -8,6 +9,7 @@ from stafflake.lake import Lake
 from stafflake.plans.deliveries import late_movements
 from stafflake.plans.quality import layer_reconciliation
 from stafflake.plans.silver import typed_movements
+from stafflake.queries import streams
 from stafflake.schemas import BRONZE_EMPLOYEES, BRONZE_MOVEMENTS, EVENT_DATE
 from stafflake.session import scoped_settings
 from stafflake.sinks.parquet import append_partitioned, write_snapshots
@@ -103,3 +105,14 @@ def test_a_partial_load_is_completed_in_small_splits(spark, lake, large_feed):
     lake.silver_movements.append_new(events.where("id < 10"))
     assert_scanned_in_small_splits(spark, lambda: lake.silver_movements.append_new(events))
     assert lake.silver_movements.read().count() == EVENTS
+
+
+def test_a_table_with_a_small_split_per_core_is_dealt_without_a_shuffle(
+    spark, tmp_path, large_feed, monkeypatch
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    (tmp_path / "bronze_movimentacoes.parquet").symlink_to(large_feed)
+    with scoped_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        stages = stages_of(spark, lambda: streams.stream_early_exits(spark, str(tmp_path)))
+    assert max(stage.outputRecords() for stage in stages) == EVENTS
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 1 << 20
