@@ -54,7 +54,9 @@ def stream_employee_fact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def stream_department_activity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep weekly event counts per department while all days' events stream in."""
     data = dataset(spark, data_dir)
-    lake, employees = data.empty_lake(), materialize(data.employees().select("id", "area"))
+    lake = data.empty_lake()
+    with small_splits(spark):
+        employees = materialize(data.employees().select("id", "area"))
     _replay_table(
         data.bronze_movements(),
         lambda stream: gold.maintain_department_activity(lake, employees, stream),

@@ -35,6 +35,16 @@ def large_feed(spark, tmp_path_factory):
     return path
 
 
+@pytest.fixture(scope="module")
+def large_export(spark, tmp_path_factory, large_feed):
+    """Store 20 MB of employees, one per event. Their names are made up, and do not compress."""
+    path = str(tmp_path_factory.mktemp("large") / "export")
+    spark.read.parquet(large_feed).repartition(8).selectExpr(
+        "colaborador_id AS id", "detalhes.motivo AS nome", f"'{DAY_2}' AS dt_ingestao"
+    ).write.parquet(path, compression="none")
+    return path
+
+
 def assert_scanned_in_small_splits(spark, action):
     """Run an action as on a table so large that Spark fills every split."""
     with scoped_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
@@ -116,3 +126,13 @@ def test_a_table_with_a_small_split_per_core_is_dealt_without_a_shuffle(
         stages = stages_of(spark, lambda: streams.stream_early_exits(spark, str(tmp_path)))
     assert max(stage.outputRecords() for stage in stages) == EVENTS
     assert max(stage.shuffleWriteBytes() for stage in stages) < 1 << 20
+
+
+def test_departments_are_looked_up_in_small_splits(spark, tmp_path, large_feed, large_export):
+    def report():
+        weeks = streams.stream_department_activity(spark, str(tmp_path))
+        assert bag(weeks, "event_count") == {(EVENTS,): 1}
+
+    (tmp_path / "bronze_movimentacoes.parquet").symlink_to(large_feed)
+    (tmp_path / "bronze_colaboradores.parquet").symlink_to(large_export)
+    assert_scanned_in_small_splits(spark, report)
