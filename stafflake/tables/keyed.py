@@ -45,7 +45,9 @@ class KeyedTable:
         if among is not None:
             rows = keep_keys_of(rows.where(self._in_buckets_of(among)), among, self._keys)
         if len(versions) > 1:
-            rows = dedupe_by_key(rows, self._keys, [F.desc(VERSION)])
+            # A key has one row per version, so none is hot. Picking the newest before the shuffle
+            # too would drop few rows, and sort each whole split for it.
+            rows = dedupe_by_key(rows.repartition(*self._keys), self._keys, [F.desc(VERSION)])
         return rows.drop(VERSION, _BUCKET)
 
     def seed(self, rows: DataFrame) -> None:

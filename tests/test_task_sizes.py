@@ -16,6 +16,7 @@ from stafflake.sinks.parquet import append_partitioned, write_snapshots
 from stafflake.sources.parquet import read_table
 from stafflake.streaming.replay import replay
 from stafflake.streaming.silver import clean_movements
+from stafflake.tables.keyed import KeyedTable
 from tests.support import DAY_1, DAY_2, bag, stages_of
 
 EVENTS = 4000
@@ -136,3 +137,15 @@ def test_departments_are_looked_up_in_small_splits(spark, tmp_path, large_feed,
     (tmp_path / "bronze_movimentacoes.parquet").symlink_to(large_feed)
     (tmp_path / "bronze_colaboradores.parquet").symlink_to(large_export)
     assert_scanned_in_small_splits(spark, report)
+
+
+def test_the_versions_of_a_live_table_are_merged_without_sorting_its_splits(spark, tmp_path):
+    def read():
+        assert bag(table.read(), "batch") == {(0,): 60, (1,): 30}
+
+    rows = spark.range(90).selectExpr("id", "0 AS batch")
+    table = KeyedTable(spark, str(tmp_path / "table"), rows.schema, ["id"])
+    table.upsert(rows, 0)
+    table.upsert(spark.range(30).selectExpr("id", "1 AS batch"), 1)
+    scans = [stage for stage in stages_of(spark, read) if stage.inputBytes()]
+    assert scans and not any(stage.peakExecutionMemory() for stage in scans)
