@@ -4,7 +4,7 @@ import pytest
 from pyspark import SparkContext
 
 from stafflake.frames import empty_frame
-from stafflake.jobs import silver
+from stafflake.jobs import gold, silver
 from stafflake.lake import Lake
 from stafflake.plans.deliveries import late_movements
 from stafflake.plans.quality import layer_reconciliation
@@ -149,3 +149,11 @@ def test_the_versions_of_a_live_table_are_merged_without_sorting_its_splits(spar
     table.upsert(spark.range(30).selectExpr("id", "1 AS batch"), 1)
     scans = [stage for stage in stages_of(spark, read) if stage.inputBytes()]
     assert scans and not any(stage.peakExecutionMemory() for stage in scans)
+
+
+def test_gold_is_built_in_small_splits(spark, tmp_path, large_feed, large_export):
+    lake = Lake(spark, str(tmp_path), large_export, large_feed)
+    assert_scanned_in_small_splits(spark, lambda: silver.catch_up_silver(lake, [DAY_1, DAY_2]))
+    lake.silver_employees.replace(lake.silver_employees.read().repartition(8))
+    assert_scanned_in_small_splits(spark, lambda: gold.publish_gold(lake, DAY_2))
+    assert bag(gold.published_fact(lake), "total_movimentacoes") == {(1,): EVENTS}
