@@ -157,3 +157,9 @@ def test_gold_is_built_in_small_splits(spark, tmp_path, large_feed, large_export
     lake.silver_employees.replace(lake.silver_employees.read().repartition(8))
     assert_scanned_in_small_splits(spark, lambda: gold.publish_gold(lake, DAY_2))
     assert bag(gold.published_fact(lake), "total_movimentacoes") == {(1,): EVENTS}
+
+
+def test_a_day_of_employees_is_cleaned_in_small_splits(spark, tmp_path, large_export):
+    lake = Lake(spark, str(tmp_path), bronze_employees=large_export)
+    assert_scanned_in_small_splits(spark, lambda: silver.replace_employees(lake, DAY_2))
+    assert lake.silver_employees.read().count() == EVENTS
