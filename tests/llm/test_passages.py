@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from stafflake import session
-from stafflake.llm import chaining, passages, queries, short_seeds
+from stafflake.llm import chaining, passages, queries, seeds, short_seeds
 from stafflake.llm.chaining import Anchor
 from tests.llm.support import documents, prose, stored
 from tests.support import bag, stages_of
@@ -215,6 +215,30 @@ def test_the_short_seeds_of_known_passages_never_become_rows(spark):
     assert max(stage.outputRecords() for stage in stages_of(spark, search)) < words / 2
 
 
+def test_documents_that_share_only_two_lines_never_meet_in_pairs(spark):
+    def search():
+        assert passages.find_passages(documents(spark, texts)).collect() == []
+
+    head, foot, count = prose("head", 6), prose("foot", 6), 150
+    texts = [(n, " ".join(head + [f"{n}-{at}" for at in range(60)] + foot)) for n in range(count)]
+    pairs = count * (count - 1) // 2
+    assert max(stage.shuffleWriteRecords() for stage in stages_of(spark, search)) < pairs / 4
+
+
+def test_python_gets_long_texts_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 4 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from slices([batch])
+
+    slices = seeds.slices
+    monkeypatch.setattr(seeds, "slices", checked)
+    monkeypatch.setattr(seeds, "spread", lambda texts: texts)
+    docs = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat('x', 100000 + id) AS text")
+    assert passages.find_passages(docs).collect() == []
+
+
 def test_a_search_leaves_only_its_result_on_disk(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
     foreign = tmp_path / "stafflake" / "scratch-of-another-run"
