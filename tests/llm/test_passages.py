@@ -215,6 +215,16 @@ def test_the_short_seeds_of_known_passages_never_become_rows(spark):
     assert max(stage.outputRecords() for stage in stages_of(spark, search)) < words / 2
 
 
+def test_the_seeds_of_a_frequent_line_are_neither_stored_nor_shuffled_one_by_one(spark):
+    def search():
+        assert passages.find_passages(documents(spark, texts)).collect() == []
+
+    line, count = [f"word{at}" for at in range(40)], 200
+    texts = [(n, " ".join(line + [f"{n}-{at}" for at in range(200)])) for n in range(count)]
+    rows = (each.shuffleWriteRecords() + each.outputRecords() for each in stages_of(spark, search))
+    assert max(rows) < count * len(line) / 4
+
+
 def test_documents_that_share_only_two_lines_never_meet_in_pairs(spark):
     def search():
         assert passages.find_passages(documents(spark, texts)).collect() == []
